@@ -45,7 +45,7 @@ def with_seams(blocks: DataFrame, widen: bool) -> DataFrame:
     )
     wanted = blocks.where("block = 0").selectExpr(*BLOCK, "array(array()) AS queues").unionByName(later)
 
-    run = array_function(partial(_transitions, widen=widen), f"taken {_QUEUES}, hosts {_QUEUES}")
+    run = array_function(partial(_transitions, widen=widen), f"taken {_QUEUES}, waiting {_QUEUES}")
     known = None
     while True:
         tried = (
@@ -98,17 +98,17 @@ def _walk(transitions: pa.Table) -> pa.Table:
     """
     by_block = {}
     for row in transitions.drop_columns(TOURNAMENT).to_pylist():
-        outcomes = zip(map(tuple, row["queues"]), zip(row["taken"], row["hosts"]))
+        outcomes = zip(map(tuple, row["queues"]), zip(row["taken"], row["waiting"]))
         by_block.setdefault(row["block"], {}).update(outcomes)
 
     seams, queue = [], ()
     for block, outcomes in sorted(by_block.items()):
-        taken, hosts = outcomes.get(queue, outcomes[()])
+        taken, waiting = outcomes.get(queue, outcomes[()])
         if seams:
-            seams[-1]["guests"] = taken
+            seams[-1] |= {"hosts": queue, "guests": taken}
         unforeseen = None if queue in outcomes else queue
-        seams.append({"block": block, "taken": taken, "hosts": hosts, "guests": [], "unforeseen": unforeseen})
-        queue = tuple(hosts)
+        seams.append({"block": block, "taken": taken, "hosts": [], "guests": [], "unforeseen": unforeseen})
+        queue = tuple(waiting)
 
     lists = [(name, pa.list_(pa.int64())) for name in ("taken", "hosts", "guests", "unforeseen")]
     table = pa.Table.from_pylist(seams, pa.schema([("block", pa.int64()), *lists]))

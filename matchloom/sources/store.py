@@ -70,8 +70,9 @@ class Store:
         self._tables = saved.get("tables", {})
         self._batches = saved.get("batches", {})
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._tables
+    def __iter__(self) -> Iterator[str]:
+        """The names of the tables."""
+        return iter(self._tables)
 
     def seed(self, source: str, *tables: str) -> "Store":
         """Copy those of the named tables from ``source`` that the store does not hold yet."""
