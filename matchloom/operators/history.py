@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from matchloom.functions.calendar import HOUR_MICROS
 from matchloom.functions.expressions import MATCH, PLAYER, TOURNAMENT, TWO_PLAYERS, exprs
 from matchloom.operators.meetings import attach
-from matchloom.operators.skew import lookup, number_rows, over, rank_rows, running, score_ranks, slice_of
+from matchloom.operators.skew import lookup, number_rows, over, rank_rows, running, score_ranks, slice_large_groups
 from matchloom.operators.standings import appearances, with_places, with_wins
 from matchloom.scratch import materialize
 
@@ -15,14 +15,8 @@ _PLAY_ORDER = ["match_id", "side = 'loser'"]
 
 def running_records(matches: DataFrame) -> DataFrame:
     """Every appearance with its ``round_no`` for that player and the player's ``wins`` after it."""
-    return running(
-        appearances(matches),
-        PLAYER,
-        [slice_of(matches, "match_id")],
-        _PLAY_ORDER,
-        round_no=("sum", "1"),
-        wins=("sum", "int(won)"),
-    )
+    rows, slices = slice_large_groups(appearances(matches), PLAYER, "match_id")
+    return running(rows, PLAYER, slices, _PLAY_ORDER, round_no=("sum", "1"), wins=("sum", "int(won)"))
 
 
 def standings_by_round(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -79,24 +73,24 @@ def tiebreak_standings(players: DataFrame, matches: DataFrame) -> DataFrame:
 def crosstables(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's line of the wall chart, with ``results`` such as ``W4 B L1 D7``.
 
-    A letter stands for a win, bye, loss or draw, and the number for the opponent's place. The text is
-    joined slice by slice, so nothing larger than the finished line is ever gathered for one player.
+    A letter stands for a win, bye, loss or draw, and the number for the opponent's place. The text of a
+    very busy player is joined slice by slice, so that no more than the finished line is ever gathered.
     """
-    placed = materialize(with_places(with_wins(players.select(*PLAYER, "name"), matches)))
-    letter = "CASE WHEN is_draw THEN 'D' WHEN loser_id IS NULL THEN 'B' WHEN won THEN 'W' ELSE 'L' END"
-    tokens = attach(appearances(matches, "loser_id"), placed, "place", "left", opponent_place="opponent_id")
-    lines = (
-        tokens.selectExpr(
-            *PLAYER,
-            f"{slice_of(matches, 'match_id')} AS slice",
-            f"struct({', '.join(_PLAY_ORDER)}, concat_ws('', {letter}, opponent_place) AS text) AS token",
-        )
-        .groupBy(*PLAYER, "slice")
-        .agg(*exprs("array_join(sort_array(collect_list(token)).text, ' ') AS text"))
-        .groupBy(PLAYER)
-        .agg(*exprs("array_join(sort_array(collect_list(struct(slice, text))).text, ' ') AS results"))
+    placed = materialize(with_places(materialize(with_wins(players.select(*PLAYER, "name"), matches))))
+    rows, slices = slice_large_groups(appearances(matches, "loser_id IS NULL AS is_bye"), PLAYER, "match_id")
+    letter = "CASE WHEN is_draw THEN 'D' WHEN is_bye THEN 'B' WHEN won THEN 'W' ELSE 'L' END"
+    tokens = attach(rows, placed, "place", "left", opponent_place="opponent_id").selectExpr(
+        "*", f"struct({', '.join(_PLAY_ORDER)}, concat_ws('', {letter}, opponent_place) AS text) AS token"
+    )
+    joined = "array_join(sort_array(collect_list(token)).text, ' ')"
+    if slices:
+        tokens = tokens.groupBy(*exprs(*PLAYER, *slices)).agg(*exprs(f"struct(min(match_id), {joined} AS text) AS token"))
+    return (
+        placed.join(tokens.select(*PLAYER, "token"), PLAYER, "left")
+        .groupBy(*PLAYER, "name", "place", "wins")
+        .agg(*exprs(f"{joined} AS results"))
+        .replace("", None, ["results"])
     )
-    return placed.join(lines, PLAYER, "left").select(*PLAYER, "name", "place", "wins", "results")
 
 
 def playing_sessions(matches: DataFrame, gap_hours: int, earlier: DataFrame | None = None) -> DataFrame:

@@ -19,26 +19,15 @@ from matchloom.scratch import materialize
 BLOCK = ["tournament_id", "block"]
 
 
-def whole_blocks(fields: Fields, matches: DataFrame) -> DataFrame:
-    """One block for each pool that fits into one."""
-    pools = fields.pools(f"pool_size <= {slice_width(matches)}")
-    return _pack(pools.selectExpr("*", "0L AS block"), matches)
-
-
-def cut_blocks(fields: Fields, matches: DataFrame) -> DataFrame | None:
-    """The blocks of all larger pools, if there are any. ``block`` is the number of players before it."""
+def pack_blocks(fields: Fields, matches: DataFrame) -> DataFrame:
+    """The blocks of all pools. ``block`` is the number of the pool's players in the blocks before it."""
+    if not fields.has_large_pools:
+        return _pack(fields.pools().selectExpr("*", "0L AS block"), matches)
     width = slice_width(matches)
-    if fields.largest_pool <= width:
-        return None
-    pools = fields.pools(f"pool_size > {width}").selectExpr("*", f"{slice_of(matches, 'player_id')} AS slice")
-    placed = pools.join(materialize(_place_cuts(pools, width)), [*TOURNAMENT, "wins", "slice"])
-    return _pack(placed.selectExpr("*", "if(player_id = first_id, first_block, main_block) AS block"), matches)
-
-
-def all_blocks(fields: Fields, matches: DataFrame) -> DataFrame:
-    """The blocks of all pools."""
-    whole, cut = whole_blocks(fields, matches), cut_blocks(fields, matches)
-    return whole if cut is None else whole.unionByName(cut)
+    pools = fields.pools().selectExpr("*", f"{slice_of(matches, 'player_id')} AS slice")
+    cuts = materialize(_place_cuts(pools.where(f"pool_size > {width}"), width))
+    block = "coalesce(if(player_id = first_id, first_block, main_block), 0) AS block"
+    return _pack(pools.join(cuts, [*TOURNAMENT, "wins", "slice"], "left").selectExpr("*", block), matches)
 
 
 def _place_cuts(pools: DataFrame, width: int) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from matchloom.functions.arrays import array_function
 from matchloom.functions.expressions import PLAYER, TOURNAMENT
-from matchloom.operators.pairing.blocks import all_blocks, cut_blocks, whole_blocks
+from matchloom.operators.pairing.blocks import pack_blocks
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.matching import closest_pairs, pair_upwards, past_opponents
-from matchloom.operators.pairing.seams import with_seams, without_seams
+from matchloom.operators.pairing.seams import with_seams
 from matchloom.operators.skew import lookup, number_rows, over
 from matchloom.scratch import materialize
 
@@ -29,25 +29,54 @@ def balance_brackets(fields: Fields) -> DataFrame:
     return seated.selectExpr("*", f"min(wins) {over([*TOURNAMENT, '(pos + 1) DIV 2'])} AS bracket")
 
 
+def pair_pools(fields: Fields, matches: DataFrame, widen: bool) -> DataFrame:
+    """One row per pair, and one with ``feasible`` false for each bracket that cannot be paired.
+
+    In a tournament without such a bracket, ``pair_no`` numbers the pairs from 1 by their earlier player.
+    """
+    pair = array_function(
+        partial(_pair_block, widen=widen),
+        "pairs array<struct<seat bigint, bracket bigint, id1 bigint, id2 bigint>>",
+    )
+    return (
+        with_seams(fields, pack_blocks(fields, matches), widen)
+        .withColumn("paired", pair(*_CONTENT, "taken", "hosts", "guests"))
+        .selectExpr(
+            "tournament_id",
+            "block",
+            "(block + size(taken)) DIV 2 AS earlier_pairs",
+            "posexplode(paired.pairs) AS (number, pair)",
+        )
+        .selectExpr(
+            "tournament_id",
+            "block + pair.seat + 1 AS pos",
+            "pair.bracket",
+            "pair.id1",
+            "pair.id2",
+            "pair.id1 IS NOT NULL AS feasible",
+            "earlier_pairs + number + 1 AS pair_no",
+        )
+    )
+
+
 def pair_brackets(fields: Fields, matches: DataFrame) -> DataFrame:
-    """Pair each bracket on its own. One that cannot be paired is a single row with ``feasible`` false."""
-    return _pair_blocks(fields, matches, widen=False).drop("pair_no")
+    """Pair each bracket on its own, or say that it cannot be done."""
+    return pair_pools(fields, matches, widen=False).drop("pair_no")
 
 
 def widen_brackets(fields: Fields, matches: DataFrame) -> DataFrame:
     """Pair brackets from the bottom up, adding players from above to any that cannot be paired.
 
-    If the players run out, only the failing bracket's row is left of the tournament. Otherwise
-    ``pair_no`` numbers its pairs from 1 in the order of their earlier player.
+    If the players run out, only the failing bracket's row is left of the tournament.
     """
-    pairs = materialize(_pair_blocks(fields, matches, widen=True))
+    pairs = materialize(pair_pools(fields, matches, widen=True).drop("pair_no"))
     failed = pairs.where("NOT feasible")
     return lookup(pairs, failed.select(TOURNAMENT), TOURNAMENT, "left_anti").unionByName(failed)
 
 
 def unpairable(fields: Fields, matches: DataFrame) -> DataFrame:
     """The tournaments in which widening runs out of players, which only a pool's last block can show."""
-    last_blocks = all_blocks(fields, matches).where("block + size(ids) = pool_size")
+    last_blocks = pack_blocks(fields, matches).where("block + size(ids) = pool_size")
     runs_out = array_function(_runs_out, "runs_out boolean")
     return last_blocks.where(runs_out(*_CONTENT)["runs_out"]).select(TOURNAMENT)
 
@@ -60,7 +89,7 @@ def whole_field_pairings(fields: Fields, matches: DataFrame) -> DataFrame:
     """
     choose = array_function(_opponents, "opponents array<bigint>, unpaired bigint")
     return (
-        all_blocks(fields, matches)
+        pack_blocks(fields, matches)
         .withColumn("chosen", choose(*_CONTENT))
         .selectExpr(
             "tournament_id",
@@ -71,34 +100,6 @@ def whole_field_pairings(fields: Fields, matches: DataFrame) -> DataFrame:
     )
 
 
-def _pair_blocks(fields: Fields, matches: DataFrame, widen: bool) -> DataFrame:
-    blocks, cut = without_seams(whole_blocks(fields, matches)), cut_blocks(fields, matches)
-    if cut is not None:
-        blocks = blocks.unionByName(with_seams(cut, widen))
-    pair = array_function(
-        partial(_pair_block, widen=widen),
-        "pairs array<struct<seat bigint, bracket bigint, id1 bigint, id2 bigint>>",
-    )
-    return (
-        blocks.withColumn("paired", pair(*_CONTENT, "taken", "hosts", "guests"))
-        .selectExpr(
-            "tournament_id",
-            "block",
-            "(block + size(taken)) DIV 2 AS earlier_pairs",
-            "posexplode(paired.pairs) AS (number, pair)",
-        )
-        .selectExpr(
-            "tournament_id",
-            "block + pair.seat + 1 AS pos",
-            "pair.bracket",
-            "pair.id1",
-            "pair.id2",
-            "pair.id1 IS NOT NULL AS feasible",
-            "earlier_pairs + number + 1 AS pair_no",
-        )
-    )
-
-
 def _pair_block(
     ids: list, wins: list, lows: list, highs: list, taken: list, hosts: list, guests: list, widen: bool
 ) -> tuple:

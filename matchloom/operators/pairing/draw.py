@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from matchloom.functions.expressions import BOARD, PLAYER, TOURNAMENT, exprs
-from matchloom.operators.skew import lookup, running, slice_width
+from matchloom.functions.expressions import TOURNAMENT, exprs
+from matchloom.operators.skew import lookup, over, slice_width
 
 DEFAULT_SEED = 42
 
@@ -11,19 +11,46 @@ DEFAULT_SEED = 42
 def draw_boards(
     players: DataFrame, sizes: DataFrame, seed: int = DEFAULT_SEED, event: str = "tournament_id"
 ) -> DataFrame:
-    """Draw the tournaments in ``sizes``, which gives their ``n_players``. The first of an odd field sits out.
+    """Pair players off in the order of their lots, after giving the first of an odd field the bye.
 
     A player's lot is the MD5 digest of ``<seed>:<event>:<player_id>``. Anybody can check it, and it does
-    not depend on row order or partitioning. Lots are uniform, so equal ranges of them make even slices.
+    not depend on row order or partitioning. Lots are uniform, so a field whose ``n_players`` in ``sizes``
+    is large is cut into equal ranges of them. If the players have names, so do the boards.
     """
-    lots = lookup(players.select(PLAYER), sizes.select(*TOURNAMENT, "n_players"), TOURNAMENT, "inner").selectExpr(
-        "*", f"md5(concat_ws(':', {seed:d}, {event}, player_id)) AS lot"
+    width, key = slice_width(players), [*TOURNAMENT, "slice"]
+    shown = {"player_id": "id", "name": "name"} if "name" in players.columns else {"player_id": "id"}
+    lots = (
+        lookup(players, sizes.where(f"n_players > {width}").select(*TOURNAMENT, "n_players"), TOURNAMENT)
+        .selectExpr("*", f"md5(concat_ws(':', {seed:d}, {event}, player_id)) AS lot")
+        .selectExpr(
+            "*",
+            f"struct({', '.join(shown)}) AS host",
+            f"coalesce(bigint(conv(left(lot, 7), 16, 10)) * (n_players DIV {width} + 1) >> 28, 0) AS slice",
+        )
+    )
+    by_slice, by_lot = over(TOURNAMENT, ["slice"]), over(key, ["lot", "player_id"])
+    neighbours = (
+        lots.where("n_players IS NOT NULL")
+        .groupBy(key)
+        .agg(*exprs("count(*) AS n", "min(struct(lot, host)).host AS first"))
+        .selectExpr(*key, f"sum(n) {by_slice} - n AS ahead", f"lead(first) {by_slice} AS next_first")
     )
-    n_slices = f"(n_players DIV {slice_width(players)} + 1)"
-    lot_range = f"shiftright(bigint(conv(left(lot, 7), 16, 10)) * {n_slices}, 28)"
     return (
-        running(lots, TOURNAMENT, [lot_range], ["lot", "player_id"], drawn=("sum", "1"))
-        .selectExpr(*PLAYER, "drawn", "(drawn + n_players % 2 + 1) DIV 2 AS board")
-        .groupBy(BOARD)
-        .agg(*exprs("min_by(player_id, drawn) AS id1", "max_by(player_id, drawn) AS id2"))
+        lots.selectExpr(
+            *key,
+            "host",
+            f"row_number() {by_lot} AS drawn",
+            f"lead(host) {by_lot} AS next_drawn",
+            f"coalesce(n_players, count(*) {over(key)}) % 2 AS odd",
+        )
+        .join(neighbours, key, "left")
+        .selectExpr("*", "coalesce(ahead, 0) + drawn AS pos")
+        .where("pos = 1 OR pos % 2 <> odd")
+        .selectExpr("*", "if(pos = odd, host, coalesce(next_drawn, next_first)) AS guest")
+        .selectExpr(
+            "tournament_id",
+            "pos DIV 2 + 1 AS board",
+            *(f"host.{column} AS {label}1" for column, label in shown.items()),
+            *(f"guest.{column} AS {label}2" for column, label in shown.items()),
+        )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import PLAYER, TOURNAMENT
 from matchloom.operators.progress import summarize_fields
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, slice_width
 from matchloom.operators.standings import with_records
 from matchloom.scratch import materialize, measure
 
@@ -21,7 +21,7 @@ class Fields:
 
     records: DataFrame
     summary: DataFrame
-    largest_pool: int
+    has_large_pools: bool
 
     @classmethod
     def from_matches(cls, players: DataFrame, matches: DataFrame) -> "Fields":
@@ -39,14 +39,13 @@ class Fields:
             """if(status = 'READY' AND (n_players % 2 = 0 OR n_candidates > 0), n_players DIV 2 * 2, 0)
                AS pool_size""",
         )
-        summary, seen = measure(summary, largest="max(pool_size)")
-        return cls(records, summary, seen["largest"] or 0)
+        summary, seen = measure(summary, large=f"count_if(pool_size > {slice_width(records)})")
+        return cls(records, summary, seen["large"] > 0)
 
-    def pools(self, condition: str = "true") -> DataFrame:
-        """The players in the pools of those tournaments whose summary meets the condition."""
-        chosen = self.summary.where(f"pool_size > 0 AND {condition}")
+    def pools(self) -> DataFrame:
+        """The players who need an opponent, with the number of matches that each of them has ``played``."""
         return (
-            lookup(self.records, chosen, TOURNAMENT, "inner")
+            lookup(self.records, self.summary.where("pool_size > 0"), TOURNAMENT, "inner")
             .where("player_id IS DISTINCT FROM bye_id")
             .select(*PLAYER, "wins", "played", "pool_size")
         )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.arrays import array_function
 from matchloom.functions.expressions import TOURNAMENT
 from matchloom.operators.pairing.blocks import BLOCK
+from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.matching import pair_upwards, past_opponents, sweep
 from matchloom.scratch import materialize, measure
 
@@ -27,25 +28,30 @@ _STRIDE = 128
 
 _IDS = "array<bigint>"
 _QUEUES = f"array<{_IDS}>"
+_SEAM = ["taken", "hosts", "guests"]
 
 
-def without_seams(blocks: DataFrame) -> DataFrame:
-    """Add empty seam columns to blocks that hold a whole pool."""
-    return blocks.selectExpr("*", *(f"CAST(array() AS {_IDS}) AS {name}" for name in ("taken", "hosts", "guests")))
-
-
-def with_seams(blocks: DataFrame, widen: bool) -> DataFrame:
+def with_seams(fields: Fields, blocks: DataFrame, widen: bool) -> DataFrame:
     """Add the players ``taken`` by the previous block, and the ``hosts`` who get ``guests`` from the next."""
+    nobody = F.array().cast(_IDS)
+    if not fields.has_large_pools:
+        return blocks.withColumns(dict.fromkeys(_SEAM, nobody))
     blocks = materialize(blocks)
+    seams = _resolve_seams(blocks.where("size(ids) < pool_size"), widen)
+    return blocks.join(seams, BLOCK, "left").withColumns({name: F.coalesce(name, nobody) for name in _SEAM})
+
+
+def _resolve_seams(blocks: DataFrame, widen: bool) -> DataFrame:
     foresee = array_function(partial(_possible_queues, limit=FORESEEN_QUEUES), f"queues {_QUEUES}")
+    run = array_function(partial(_transitions, widen=widen), f"taken {_QUEUES}, waiting {_QUEUES}")
+    walked = blocks.selectExpr(*BLOCK, *(f"ids AS {name}" for name in [*_SEAM, "unforeseen"])).schema.toNullable()
+
     later = blocks.where("block + size(ids) < pool_size").select(
         "tournament_id",
         F.expr("block + size(ids) AS block"),
         foresee("ids", "lows", "highs", "played")["queues"].alias("queues"),
     )
     wanted = blocks.where("block = 0").selectExpr(*BLOCK, "array(array()) AS queues").unionByName(later)
-
-    run = array_function(partial(_transitions, widen=widen), f"taken {_QUEUES}, waiting {_QUEUES}")
     known = None
     while True:
         tried = (
@@ -54,10 +60,9 @@ def with_seams(blocks: DataFrame, widen: bool) -> DataFrame:
             .select(*BLOCK, "queues", "after.*")
         )
         known = materialize(tried if known is None else known.unionByName(tried))
-        schema = without_seams(known.select(BLOCK)).selectExpr("*", "taken AS unforeseen").schema.toNullable()
-        seams, seen = measure(known.groupBy(TOURNAMENT).applyInArrow(_walk, schema), gaps="count(unforeseen)")
+        seams, seen = measure(known.groupBy(TOURNAMENT).applyInArrow(_walk, walked), gaps="count(unforeseen)")
         if not seen["gaps"]:
-            return blocks.join(seams.drop("unforeseen"), BLOCK)
+            return seams.drop("unforeseen")
         wanted = seams.where("unforeseen IS NOT NULL").selectExpr(*BLOCK, "array(unforeseen) AS queues")
 
 
@@ -110,6 +115,6 @@ def _walk(transitions: pa.Table) -> pa.Table:
         seams.append({"block": block, "taken": taken, "hosts": [], "guests": [], "unforeseen": unforeseen})
         queue = tuple(waiting)
 
-    lists = [(name, pa.list_(pa.int64())) for name in ("taken", "hosts", "guests", "unforeseen")]
+    lists = [(name, pa.list_(pa.int64())) for name in [*_SEAM, "unforeseen"]]
     table = pa.Table.from_pylist(seams, pa.schema([("block", pa.int64()), *lists]))
     return table.add_column(0, "tournament_id", transitions["tournament_id"].slice(0, len(seams)))

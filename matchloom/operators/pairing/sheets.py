@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import BOARD, PLAYER, TOURNAMENT
 from matchloom.operators.meetings import attach
-from matchloom.operators.pairing.brackets import unpairable, widen_brackets
+from matchloom.operators.pairing.brackets import pair_pools, unpairable
 from matchloom.operators.pairing.draw import DEFAULT_SEED, draw_boards
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.progress import count_rows
 from matchloom.operators.skew import lookup
+from matchloom.scratch import materialize
 
 # What a sheet shows in place of an opponent's name.
 BYE_LABEL = "Give a Bye"
@@ -38,16 +39,16 @@ def next_round(
 
     The bye is board 1 and the pairs follow from the fewest wins to the most. Nothing is recorded.
     """
-    pairs = widen_brackets(fields, matches)
+    pairs = materialize(pair_pools(fields, matches, widen=True).drop("pos", "bracket"))
     outcomes = _outcomes(fields, pairs.where("NOT feasible"))
-    drawn = draw_boards(fields.records, fields.summary.where("status = 'FIRST_ROUND'"), seed, event)
-    byes = outcomes.where("outcome = 'PAIRED' AND bye_id IS NOT NULL").selectExpr(
-        "tournament_id", "1L AS board", "bye_id AS id1", "bye_id AS id2"
-    )
-    paired = lookup(pairs.where("feasible"), fields.summary, TOURNAMENT).selectExpr(
-        "tournament_id", "pair_no + n_players % 2 AS board", "id1", "id2"
-    )
-    return NextRound(drawn.unionByName(byes).unionByName(paired), outcomes.drop("bye_id"))
+    ready = outcomes.where("outcome = 'PAIRED'")
+    byes = ready.where("bye_id IS NOT NULL").selectExpr("*", "1L AS board", "bye_id AS id1", "bye_id AS id2")
+    paired = lookup(pairs, ready, TOURNAMENT, "inner").selectExpr("*", "pair_no + n_players % 2 AS board")
+
+    starting = fields.summary.where("status = 'FIRST_ROUND'")
+    drawn = draw_boards(lookup(fields.records.select(PLAYER), starting, TOURNAMENT, "left_semi"), starting, seed, event)
+    boards = drawn.union(byes.select(drawn.columns)).union(paired.select(drawn.columns))
+    return NextRound(boards, outcomes.drop("bye_id"))
 
 
 def pairing_outcomes(fields: Fields, matches: DataFrame) -> DataFrame:
@@ -57,14 +58,12 @@ def pairing_outcomes(fields: Fields, matches: DataFrame) -> DataFrame:
 
 def first_round_pairings(players: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A first-round sheet for every tournament, whatever has been played."""
-    return with_names(draw_boards(players, count_rows(players, "n_players"), seed), players)
+    return _as_posted(draw_boards(players, count_rows(players, "n_players"), seed))
 
 
 def with_names(boards: DataFrame, players: DataFrame) -> DataFrame:
     """Boards as they are posted: both players by id and name."""
-    return attach(boards, players, "name", name1="id1", name2="id2").selectExpr(
-        *BOARD, "id1", "name1", "id2", f"if(id1 = id2, '{BYE_LABEL}', name2) AS name2", "id1 = id2 AS is_bye"
-    )
+    return _as_posted(attach(boards, players, "name", name1="id1", name2="id2"))
 
 
 def seat_players(records: DataFrame, statuses: DataFrame, boards: DataFrame) -> DataFrame:
@@ -76,6 +75,12 @@ def seat_players(records: DataFrame, statuses: DataFrame, boards: DataFrame) ->
     return seated.select(*PLAYER, "wins", "matches", "status", "board", "opponent_id")
 
 
+def _as_posted(boards: DataFrame) -> DataFrame:
+    return boards.selectExpr(
+        *BOARD, "id1", "name1", "id2", f"if(id1 = id2, '{BYE_LABEL}', name2) AS name2", "id1 = id2 AS is_bye"
+    )
+
+
 def _outcomes(fields: Fields, failed: DataFrame) -> DataFrame:
     return (
         fields.summary.join(failed.selectExpr("tournament_id", "true AS failed"), TOURNAMENT, "left")

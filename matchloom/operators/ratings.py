@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.calendar import month_label, utc_month
 from matchloom.functions.expressions import exprs
 from matchloom.operators.members import head_to_head, with_member_values
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, slice_width
 from matchloom.scratch import materialize, measure
 
 # The Elo scale: everybody's first rating, and the lead at which the odds are ten to one.
@@ -63,28 +63,36 @@ def win_graph_rank(games: DataFrame, updates: int = 20, damping: float = 0.85) -
     The unbeaten share their credit among everybody. What they hold is whatever was not passed on along
     a game, so one total per update accounts for it.
     """
-    defeats = materialize(
-        games.where("lo_won OR hi_won")
-        .groupBy(*exprs("if(lo_won, member_hi, member_lo) AS member_id", "if(lo_won, member_lo, member_hi) AS winner"))
-        .count()
-    )
+    sides = exprs("if(lo_won, member_hi, member_lo) AS member_id", "if(lo_won, member_lo, member_hi) AS winner")
+    defeats = materialize(games.where("lo_won OR hi_won").groupBy(*sides).count())
     members, seen = measure(
         defeats.selectExpr("stack(2, member_id, count, winner, 0L) AS (member_id, lost)")
         .groupBy("member_id")
-        .agg(*exprs("sum(lost) AS losses")),
+        .agg(*exprs("sum(lost) AS losses", f"count_if(lost > 0) DIV {slice_width(games)} AS last_shard")),
         n="count(*)",
     )
-    scores = members.withColumn("score", F.lit(1.0))
-    for _ in range(updates if seen["n"] else 0):
-        shares = lookup(defeats, scores, ["member_id"]).selectExpr(
-            "winner AS member_id", "0L AS losses", "score * count / losses AS credit"
-        )
-        received, passed_on = measure(
-            shares.union(scores.selectExpr("member_id", "losses", "0D AS credit"))
-            .groupBy("member_id")
-            .agg(*exprs("sum(losses) AS losses", "sum(credit) AS credit")),
-            total="sum(credit)",
-        )
-        base = 1 - damping * passed_on["total"] / seen["n"]
-        scores = received.selectExpr("member_id", "losses", f"{base!r}D + {damping!r}D * credit AS score")
+    # The links are shuffled once and stay where they are. A much beaten member's lie in several shards.
+    shard = ["member_id", "shard"]
+    links = (
+        lookup(defeats, members, ["member_id"])
+        .selectExpr("member_id", "pmod(xxhash64(winner), last_shard + 1) AS shard", "winner", "count / losses AS share")
+        .repartition(*shard)
+        .sortWithinPartitions(*shard)
+        .persist()
+    )
+    scores = members.selectExpr("member_id", "last_shard", "1D AS score")
+    try:
+        for _ in range(updates if seen["n"] else 0):
+            shares = links.join(scores.selectExpr("*", "explode(sequence(0, last_shard)) AS shard"), shard)
+            received, passed_on = measure(
+                shares.selectExpr("winner AS member_id", "0L AS last_shard", "score * share AS credit")
+                .union(scores.selectExpr("member_id", "last_shard", "0D AS credit"))
+                .groupBy("member_id")
+                .agg(*exprs("max(last_shard) AS last_shard", "sum(credit) AS credit")),
+                total="sum(credit)",
+            )
+            base = 1 - damping * passed_on["total"] / seen["n"]
+            scores = received.withColumn("score", base + damping * F.col("credit"))
+    finally:
+        links.unpersist()
     return scores.select("member_id", "score")

@@ -28,10 +28,11 @@ def judge_reports(players: DataFrame, reports: DataFrame) -> DataFrame:
     Only unknown players and second byes are refused. Rematches, self-matches and results without a
     winner are recorded as they are, and left for the audits to find.
     """
+    # A batch names few of all players. Picking those out first spares the others a shuffle.
+    ids = reports.selectExpr("tournament_id", "explode(array(winner_id, loser_id)) AS player_id").distinct()
+    named = players.join(ids, PLAYER, "left_semi")
     distinct = mark_first_byes(reports.dropDuplicates(REQUEST), reports)
-    known = attach(
-        distinct, players, "had_bye IS TRUE", "left", winner_had_bye="winner_id", loser_had_bye="loser_id"
-    )
+    known = attach(distinct, named, "had_bye IS TRUE", "left", winner_had_bye="winner_id", loser_had_bye="loser_id")
     return known.selectExpr(*reports.columns, f"{_REASON} AS reason")
 
 

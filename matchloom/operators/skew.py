@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import exprs
+from matchloom.scratch import measure
 
 SLICE_BITS_SETTING = "spark.matchloom.sliceBits"
 DEFAULT_SLICE_BITS = 14
 
 _COMBINE = {"sum": "{0} + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 _NO_LIMIT = 2**30
+_PROBES_PER_SLICE = 64
 
 
 def slice_bits(rows: DataFrame) -> int:
@@ -63,6 +65,7 @@ def running(
     """Add running totals, the current row included, over each group in the order ``slices + order``.
 
     A total is given as ``name=(function, value)``, where the function is ``sum``, ``min`` or ``max``.
+    Without ``slices`` this is a plain window, for groups that are known to be small.
     """
     slice_names = [f"_slice{number}" for number in range(len(slices))]
     key = [*group, *slice_names]
@@ -77,6 +80,8 @@ def running(
         local.append(f"{function}({value}) {so_far} AS {name}")
         combined.append(f"{_COMBINE[function].format(name, f'_{name}')} AS {name}")
 
+    if not slices:
+        return rows.selectExpr("*", *local)
     summary = (
         sliced.groupBy(key)
         .agg(*exprs(*per_slice))
@@ -86,6 +91,22 @@ def running(
     return sliced.selectExpr("*", *local).join(summary, key, "left").selectExpr(*rows.columns, *combined)
 
 
+def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tuple[DataFrame, list[str]]:
+    """The rows and their ``slices`` for groups that are nearly always small, such as one player's matches.
+
+    Slicing those would only scatter them. The rare large ones are found by counting a hashed fraction of
+    the rows, which costs a scan but next to no shuffle. Only they are sliced, and without any there are
+    no slices at all. The count decides how the work is split, never what comes out of it.
+    """
+    width = slice_width(rows)
+    stride = max(1, width // _PROBES_PER_SLICE)
+    probes = rows.where(f"pmod(xxhash64({serial}), {stride}) = 0").groupBy(*group).count()
+    large, seen = measure(probes.where(f"count * {stride} > {width}").selectExpr(*group, "true AS _large"), n="count(*)")
+    if not seen["n"]:
+        return rows, []
+    return lookup(rows, large, group), [f"if(_large, {slice_of(rows, serial)}, 0)"]
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], serial: str, name: str, scores: Sequence[str] = ()
 ) -> DataFrame:

@@ -62,7 +62,7 @@ def with_places(records: DataFrame, score: str = "wins") -> DataFrame:
 
 def player_standings(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Every player's name, wins, matches and place."""
-    return with_places(with_records(players, matches).select(*PLAYER, "name", "wins", "matches"))
+    return with_places(materialize(with_records(players, matches).select(*PLAYER, "name", "wins", "matches")))
 
 
 def standings_with_draws(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def standings_with_draws(players: DataFrame, matches: DataFrame) -> DataFrame:
     records = with_records(players, matches).selectExpr(
         *PLAYER, "name", "wins", "draws", "matches", "wins + draws / 2 AS points"
     )
-    return with_places(records, "(2 * wins + draws)")
+    return with_places(materialize(records), "(2 * wins + draws)")
 
 
 def players_with_wins(players: DataFrame, matches: DataFrame, wins: int) -> DataFrame:

@@ -60,7 +60,7 @@ def pair_brackets(spark: SparkSession, source: str) -> DataFrame:
 def widen_brackets(spark: SparkSession, source: str) -> DataFrame:
     """The pairs of each bracket once those that need it have taken in players from above."""
     players, matches = read_play(spark, source)
-    return brackets.widen_brackets(Fields.from_matches(players, matches), matches).drop("pair_no")
+    return brackets.widen_brackets(Fields.from_matches(players, matches), matches)
 
 
 def whole_field_pairings(spark: SparkSession, source: str) -> DataFrame:

@@ -100,7 +100,11 @@ class Store:
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
         """The rows of a feed whose key is not yet in the table that lists the handled ones."""
-        return feed.join(self.read(ledger), key, "left_anti") if ledger in self else feed
+        if ledger not in self:
+            return feed
+        # Asking the ledger for the feed's keys spares it a shuffle whenever the feed is small.
+        handled = self.read(ledger).join(feed.select(key).distinct(), key, "left_semi")
+        return feed.dropDuplicates(key).join(handled, key, "left_anti")
 
     def write(self, **changes: Change) -> None:
         """Apply one change to each named table. The tables are written side by side."""

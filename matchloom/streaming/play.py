@@ -94,5 +94,5 @@ def _open_first_rounds(tables: Store, players: DataFrame, seed: int) -> None:
     tables.write(
         round_records=Replace(players.selectExpr(*PLAYER, "had_bye", *_NO_RESULTS)),
         round_statuses=Replace(sizes.selectExpr("tournament_id", *opening)),
-        round_sheets=Replace(draw_boards(players, sizes, seed).selectExpr("*", "0L AS played")),
+        round_sheets=Replace(draw_boards(players.select(PLAYER), sizes, seed).selectExpr("*", "0L AS played")),
     )

@@ -147,7 +147,7 @@ def test_advance_round(spark, source):
 class TestFieldsCutIntoBlocks:
     def test_blocks_are_small_even_and_complete(self, spark, large_fields):
         players, matches = read_play(spark, large_fields)
-        cut = blocks.cut_blocks(Fields.from_matches(players, matches), matches)
+        cut = blocks.pack_blocks(Fields.from_matches(players, matches), matches)
         pools = defaultdict(list)
         for number, block, played, ids in sorted(tuples(cut.select(*blocks.BLOCK, "played", "ids"))):
             assert block == len(pools[number]) and len(ids) % 2 == 0

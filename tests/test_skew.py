@@ -1,7 +1,8 @@
 """The sliced windows give what plain ones give, and no task is left with a hot key."""
 
+from collections import Counter
+
 import pytest
-from pyspark.sql import functions as F
 
 from matchloom.operators import graphs
 from matchloom.operators.members import win_streaks
@@ -29,8 +30,8 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])))]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row[-1] for row in tuples(rows.selectExpr("*", "spark_partition_id()")))
+    return max(sizes.values()) / sizes.total()
 
 
 def plan_of(rows):
