@@ -47,18 +47,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source", help="folder of input tables")
         command.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.name == "store":
-                command.add_argument("--store", help="folder of the tables to keep (default: a scratch folder)")
-            elif option.name == "pace":
-                command.add_argument("--files-per-batch", type=int, help="most files to take at a time")
-                command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-            else:
-                flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            _add_option(command, parameter.name, parameter.default)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    if name == "store":
+        command.add_argument("--store", help="folder of the tables to keep (default: a scratch folder)")
+    elif name == "pace":
+        command.add_argument("--files-per-batch", type=int, help="most files to take at a time")
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    else:
+        command.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help="(%(default)s)")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")

@@ -6,7 +6,6 @@ a time, until what is left of it is few enough as well.
 
 from collections import defaultdict
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +13,16 @@ from matchloom.functions.arrays import array_function
 from matchloom.functions.expressions import DECISIVE, PLAYER, TOURNAMENT, TWO_PLAYERS, exprs, unordered_pair
 from matchloom.operators.meetings import among_registered, attach, meetings
 from matchloom.operators.progress import count_rows
-from matchloom.operators.skew import lookup, slice_width
+from matchloom.operators.skew import lookup, only_tournaments, slice_width
 from matchloom.operators.standings import with_wins
 from matchloom.scratch import materialize, measure
 
 # A task takes a tournament with up to this many links for each player that fits into a slice.
 _LINKS_PER_PLAYER = 8
 
+# Pruning the steps of a search rewrites them, so it is done only after this many hops.
+_HOPS_BETWEEN_PRUNINGS = 4
+
 
 def victories(matches: DataFrame) -> DataFrame:
     """Each distinct ``winner_id`` and ``loser_id`` of a decisive match between two players."""
@@ -74,23 +76,29 @@ def victory_chains(players: DataFrame, matches: DataFrame) -> DataFrame:
     frontier = materialize(leaders.selectExpr(*PLAYER, "0L AS hops", "player_id AS leader_id"))
     steps = among_registered(victories(matches), players, "loser_id")
 
-    reached = []
-    for hops in count(1):
+    reached, recent, hops = [frontier], frontier, 1
+    while True:
         # Steps into reached players are spent. Those that leave the frontier learn its leader.
-        steps = lookup(steps, frontier.withColumnRenamed("player_id", "loser_id"), [*TOURNAMENT, "loser_id"], "left_anti")
+        spent = recent.withColumnRenamed("player_id", "loser_id")
+        steps = lookup(steps, spent, [*TOURNAMENT, "loser_id"], "left_anti")
         small, large = _split_by_size(attach(steps, frontier, "leader_id", "left", leader_id="winner_id"))
-        reached += [frontier, _finish_chains(small, hops)]
+        reached.append(_finish_chains(small, hops))
         if large is None:
-            break
-        frontier = materialize(
-            large.where("leader_id IS NOT NULL")
-            .groupBy(*TOURNAMENT, large.loser_id.alias("player_id"))
-            .agg(*exprs(f"{hops}L AS hops", "min(leader_id) AS leader_id"))
-        )
-        steps = lookup(large.drop("leader_id"), frontier.select(TOURNAMENT).distinct(), TOURNAMENT, "left_semi")
-        if hops % 16 == 0:
-            reached = [materialize(reduce(DataFrame.unionByName, reached))]
-    return players.select(PLAYER).join(reduce(DataFrame.unionByName, reached), PLAYER, "left")
+            return players.select(PLAYER).join(reduce(DataFrame.unionByName, reached), PLAYER, "left")
+        steps, recent = large.drop("leader_id"), frontier.limit(0)
+        for _ in range(_HOPS_BETWEEN_PRUNINGS):
+            frontier = materialize(_one_hop(steps, frontier).join(recent, PLAYER, "left_anti"))
+            recent, hops = recent.unionByName(frontier), hops + 1
+        reached.append(recent)
+        steps = only_tournaments(steps, frontier)
+
+
+def _one_hop(steps: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The players beaten by somebody on the frontier."""
+    taken = lookup(steps, frontier.withColumnRenamed("player_id", "winner_id"), [*TOURNAMENT, "winner_id"], "inner")
+    return taken.groupBy(*exprs("tournament_id", "loser_id AS player_id")).agg(
+        *exprs("min(hops) + 1 AS hops", "min(leader_id) AS leader_id")
+    )
 
 
 def _split_by_size(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -139,7 +147,7 @@ def _component_labels(links: DataFrame, level: int = 0) -> DataFrame:
 
 
 def _connect(lows: list, highs: list) -> tuple:
-    """Union-find over the links of one tournament."""
+    """Union-find in which the lowest id is the root, so that a retried task gives the same labels."""
     parent = {player: player for player in lows + highs}
 
     def root(player: int) -> int:
@@ -149,7 +157,8 @@ def _connect(lows: list, highs: list) -> tuple:
         return player
 
     for low, high in zip(lows, highs):
-        parent[root(high)] = root(low)
+        first, second = sorted((root(low), root(high)))
+        parent[second] = first
     return list(parent), [root(player) for player in parent]
 
 

@@ -12,11 +12,14 @@ from matchloom.scratch import materialize
 # In a self-match the winner's side comes first.
 _PLAY_ORDER = ["match_id", "side = 'loser'"]
 
+_IS_BYE = "loser_id IS NULL AS is_bye"
+
 
 def running_records(matches: DataFrame) -> DataFrame:
-    """Every appearance with its ``round_no`` for that player and the player's ``wins`` after it."""
-    rows, slices = slice_large_groups(appearances(matches), PLAYER, "match_id")
-    return running(rows, PLAYER, slices, _PLAY_ORDER, round_no=("sum", "1"), wins=("sum", "int(won)"))
+    """Every appearance with its ``round_no`` for that player, and their ``wins`` and ``byes`` after it."""
+    rows, slices = slice_large_groups(appearances(matches, _IS_BYE), PLAYER, "match_id")
+    totals = {"round_no": ("sum", "1"), "wins": ("sum", "int(won)"), "byes": ("sum", "int(is_bye)")}
+    return running(rows, PLAYER, slices, _PLAY_ORDER, **totals)
 
 
 def standings_by_round(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -45,6 +48,30 @@ def pairing_quality(matches: DataFrame) -> DataFrame:
     )
 
 
+def audit_byes(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Judge each recorded bye by the rule that it goes to a player with the fewest wins who has had none.
+
+    Players are compared as they stood before the same ``round_no``. ``fewest_wins`` is the lowest count
+    among those still eligible then. The verdict is ``SECOND_BYE``, ``NOT_WEAKEST`` or ``FAIR``.
+    """
+    same_round = [*TOURNAMENT, "round_no"]
+    before = running_records(matches).selectExpr(
+        *PLAYER, "match_id", "round_no", "is_bye", "wins - int(won) AS wins_before", "byes = int(is_bye) AS eligible"
+    )
+    before = materialize(lookup(before, players, PLAYER, "left_semi"))
+    weakest = before.where("eligible").groupBy(same_round).agg(*exprs("min(wins_before) AS fewest_wins"))
+    return lookup(before.where("is_bye"), weakest, same_round).selectExpr(
+        *MATCH,
+        "player_id",
+        "round_no",
+        "wins_before",
+        "fewest_wins",
+        """CASE WHEN NOT eligible THEN 'SECOND_BYE'
+                WHEN wins_before > fewest_wins THEN 'NOT_WEAKEST'
+                ELSE 'FAIR' END AS verdict""",
+    )
+
+
 def tiebreak_standings(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Standings in which ties go by the wins of opponents met, then of those beaten, then direct wins."""
     tiebreaks = ["opponent_wins", "beaten_wins", "direct_wins"]
@@ -77,14 +104,15 @@ def crosstables(players: DataFrame, matches: DataFrame) -> DataFrame:
     very busy player is joined slice by slice, so that no more than the finished line is ever gathered.
     """
     placed = materialize(with_places(materialize(with_wins(players.select(*PLAYER, "name"), matches))))
-    rows, slices = slice_large_groups(appearances(matches, "loser_id IS NULL AS is_bye"), PLAYER, "match_id")
+    rows, slices = slice_large_groups(appearances(matches, _IS_BYE), PLAYER, "match_id")
     letter = "CASE WHEN is_draw THEN 'D' WHEN is_bye THEN 'B' WHEN won THEN 'W' ELSE 'L' END"
     tokens = attach(rows, placed, "place", "left", opponent_place="opponent_id").selectExpr(
         "*", f"struct({', '.join(_PLAY_ORDER)}, concat_ws('', {letter}, opponent_place) AS text) AS token"
     )
     joined = "array_join(sort_array(collect_list(token)).text, ' ')"
     if slices:
-        tokens = tokens.groupBy(*exprs(*PLAYER, *slices)).agg(*exprs(f"struct(min(match_id), {joined} AS text) AS token"))
+        per_slice = tokens.groupBy(*exprs(*PLAYER, *slices))
+        tokens = per_slice.agg(*exprs(f"struct(min(match_id), {joined} AS text) AS token"))
     return (
         placed.join(tokens.select(*PLAYER, "token"), PLAYER, "left")
         .groupBy(*PLAYER, "name", "place", "wins")

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from matchloom.functions.calendar import HOUR_MICROS, MINUTE_MICROS
 from matchloom.functions.expressions import BOARD, PAIR, PLAYER, TOURNAMENT, exprs, unordered_pair
 from matchloom.operators.meetings import attach
-from matchloom.operators.skew import lookup, running
+from matchloom.operators.pairing.fields import Fields
+from matchloom.operators.pairing.sheets import next_round
+from matchloom.operators.skew import lookup, only_tournaments, running
 
 
 def player_names(players: DataFrame, boards: DataFrame) -> DataFrame:
@@ -68,6 +70,37 @@ def validate_sheets(players: DataFrame, matches: DataFrame, boards: DataFrame) -
     )
 
 
+def compare_sheets(players: DataFrame, matches: DataFrame, boards: DataFrame, seed: int) -> DataFrame:
+    """Set each hand-made sheet beside the one that is due by the rules.
+
+    Boards count as distinct pairs of registered players, in any order. A sheet's gap is the sum of the
+    differences in wins over its pairs, so a hand-made sheet with the larger gap pairs less evenly.
+    """
+    fields = Fields.from_matches(only_tournaments(players, boards), matches)
+    due = next_round(fields, matches, seed)
+    pair = ["tournament_id", *unordered_pair("id1", "id2")]
+    pairs = (
+        boards.dropna(subset=["id1", "id2"])
+        .selectExpr(*pair, "true AS by_hand")
+        .union(due.boards.selectExpr(*pair, "false AS by_hand"))
+        .groupBy(PAIR)
+        .agg(*exprs("any(by_hand) AS proposed", "any(NOT by_hand) AS due"))
+    )
+    totals = {
+        "proposed_pairs": "count_if(proposed)",
+        "due_pairs": "count_if(due)",
+        "shared_pairs": "count_if(proposed AND due)",
+        "proposed_gap": "sum(if(proposed, abs(wins_lo - wins_hi), 0))",
+        "due_gap": "sum(if(due, abs(wins_lo - wins_hi), 0))",
+    }
+    compared = (
+        attach(pairs, fields.records, "wins", wins_lo="id_lo", wins_hi="id_hi")
+        .groupBy(TOURNAMENT)
+        .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
+    )
+    return due.outcomes.select("tournament_id", "outcome").join(compared, TOURNAMENT, "left").fillna(0, list(totals))
+
+
 def pairs_reported(reports: DataFrame) -> DataFrame:
     """The reports that can answer a board, keyed like it: results between two players, and byes."""
     fitting = reports.where("winner_id IS NOT NULL AND winner_id IS DISTINCT FROM loser_id")

@@ -38,6 +38,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     ratings = scores.limit(0).selectExpr("member_lo AS member_id", "n_games", "lo_score AS rating", "month")
     lists = [ratings]
     expected = f"1 / (1 + power(10, (rating_hi - rating_lo) / {TENFOLD_LEAD}))"
+    gain = f"coalesce(least({POINTS_PER_GAME}, {POINTS_PER_MONTH} / sum(n_games)) * sum(surprise), 0)"
     for month in sorted(seen["months"]):
         surprises = (
             with_member_values(scores.where(F.col("month") == month), ratings, "rating")
@@ -45,11 +46,10 @@ def elo_ratings(games: DataFrame) -> DataFrame:
             .selectExpr("*", f"lo_score - n_games * {expected} AS lo_surprise")
             .selectExpr("stack(2, member_lo, lo_surprise, member_hi, -lo_surprise) AS (member_id, surprise)", "n_games")
         )
-        gain = f"least({POINTS_PER_GAME}, {POINTS_PER_MONTH} / sum(n_games)) * sum(surprise)"
         ratings = materialize(
             surprises.unionByName(ratings.select("member_id", "rating"), allowMissingColumns=True)
             .groupBy("member_id")
-            .agg(*exprs("sum(n_games) AS n_games", f"coalesce(max(rating), {INITIAL_RATING}) + coalesce({gain}, 0) AS rating"))
+            .agg(*exprs("sum(n_games) AS n_games", f"coalesce(max(rating), {INITIAL_RATING}) + {gain} AS rating"))
         )
         lists.append(ratings.where("n_games > 0").withColumn("month", F.lit(month)))
     return reduce(DataFrame.unionByName, lists).select(

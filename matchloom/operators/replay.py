@@ -164,9 +164,8 @@ def _resolve_removals(calls: DataFrame, most_attempts: int) -> DataFrame:
     while unsettled:
         end = "array(element_at(states.removed, -1), element_at(states.blocked_era, -1))"
         folded = materialize(slices.withColumn("states", states).selectExpr("* EXCEPT (states)", f"{end} AS end"))
-        starts = folded.selectExpr(
-            *TOURNAMENT, "slice", "start AS assumed", f"coalesce(lag(end) {over(TOURNAMENT, ['slice'])}, start) AS start"
-        )
+        handed_over = f"coalesce(lag(end) {over(TOURNAMENT, ['slice'])}, start)"
+        starts = folded.selectExpr(*TOURNAMENT, "slice", "start AS assumed", f"{handed_over} AS start")
         starts, seen = measure(starts, changed="count_if(start <> assumed)")
         slices = folded.drop("start", "end").join(starts.drop("assumed"), [*TOURNAMENT, "slice"])
         unsettled = seen["changed"] > 0

@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import PLAYER, REQUEST, TOURNAMENT, exprs
 from matchloom.operators.progress import count_rows
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, only_tournaments
 from matchloom.operators.standings import with_records
 from matchloom.scratch import materialize
 
 
-def only_tournaments(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """The rows of the tournaments that occur in ``tournaments``."""
-    return lookup(rows, tournaments.select(TOURNAMENT).distinct(), TOURNAMENT, "left_semi")
-
-
-def without_tournaments(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """The rows of all other tournaments."""
-    return lookup(rows, tournaments.select(TOURNAMENT).distinct(), TOURNAMENT, "left_anti")
-
-
 def judge_resets(players: DataFrame, matches: DataFrame, requests: DataFrame) -> DataFrame:
     """What each distinct request does when a tournament's requests are carried out in order.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchloom.functions.expressions import exprs
+from matchloom.functions.expressions import TOURNAMENT, exprs
 from matchloom.scratch import measure
 
 SLICE_BITS_SETTING = "spark.matchloom.sliceBits"
@@ -48,6 +48,16 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(facts.coalesce(_NO_LIMIT), list(key), how).coalesce(_NO_LIMIT)
 
 
+def only_tournaments(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The rows of the tournaments that occur in ``tournaments``."""
+    return lookup(rows, tournaments.select(TOURNAMENT).distinct(), TOURNAMENT, "left_semi")
+
+
+def without_tournaments(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The rows of all other tournaments."""
+    return lookup(rows, tournaments.select(TOURNAMENT).distinct(), TOURNAMENT, "left_anti")
+
+
 def over(group: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window."""
     partition = f"PARTITION BY {', '.join(group)}" if group else ""
@@ -101,7 +111,8 @@ def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tu
     width = slice_width(rows)
     stride = max(1, width // _PROBES_PER_SLICE)
     probes = rows.where(f"pmod(xxhash64({serial}), {stride}) = 0").groupBy(*group).count()
-    large, seen = measure(probes.where(f"count * {stride} > {width}").selectExpr(*group, "true AS _large"), n="count(*)")
+    large = probes.where(f"count * {stride} > {width}").selectExpr(*group, "true AS _large")
+    large, seen = measure(large, n="count(*)")
     if not seen["n"]:
         return rows, []
     return lookup(rows, large, group), [f"if(_large, {slice_of(rows, serial)}, 0)"]

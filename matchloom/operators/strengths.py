@@ -52,9 +52,8 @@ def _start(scores: DataFrame) -> _Point:
         scores.selectExpr("stack(2, member_lo, lo_wins, member_hi, n_games - lo_wins) AS (member_id, wins)", "n_games")
         .groupBy("member_id")
         .agg(*exprs("sum(n_games) AS n_games", "sum(wins) AS n_wins"))
-        .selectExpr(
-            "*", "0D AS skill", "n_games / 2 - n_wins AS slope", "1 + n_games / 4 AS curvature", "n_wins * ln(2) AS loss"
-        )
+        .selectExpr("*", "0D AS skill", "n_games / 2 - n_wins AS slope", "1 + n_games / 4 AS curvature")
+        .selectExpr("*", "n_wins * ln(2) AS loss")
     )
     return _summarize(members, 0)
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.operators import audits, proposals
+from matchloom.operators import audits, history, proposals
+from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.sources.tables import read_play, read_table, read_tables
 
 
@@ -21,6 +22,16 @@ def validate_pairing_sheets(spark: SparkSession, source: str) -> DataFrame:
     return proposals.validate_sheets(*read_play(spark, source), read_table(spark, source, "proposed_pairs"))
 
 
+def compare_pairing_sheets(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How far each proposed sheet departs from the sheet that the rules give."""
+    return proposals.compare_sheets(*read_play(spark, source), read_table(spark, source, "proposed_pairs"), seed)
+
+
+def audit_byes(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each recorded bye went to one of the weakest players who could still have it."""
+    return history.audit_byes(*read_play(spark, source))
+
+
 def audit_matches(spark: SparkSession, source: str) -> DataFrame:
     """The stored matches that name unknown players or break the rules of play."""
     return audits.audit_matches(*read_play(spark, source))

@@ -68,6 +68,22 @@ SELECT tournament_id, match_id, finding, winner_id, loser_id,
 FROM findings WHERE finding IS NOT NULL
 """
 
+BYE_VERDICTS = f"""
+WITH {RECORDS}, states AS (
+    SELECT tournament_id, match_id, player_id, count(*) OVER earlier + 1 AS round_no,
+           count(*) FILTER (won) OVER earlier AS wins_before,
+           count(*) FILTER (loser_id IS NULL) OVER earlier AS byes_before, loser_id
+    FROM records_mentions JOIN players USING (tournament_id, player_id)
+    WINDOW earlier AS (
+        PARTITION BY tournament_id, player_id ORDER BY match_id, side ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT * EXCLUDE (byes_before, loser_id),
+       min(wins_before) FILTER (byes_before = 0) OVER (PARTITION BY tournament_id, round_no) AS fewest_wins,
+       if(byes_before > 0, 'SECOND_BYE', if(wins_before = fewest_wins, 'FAIR', 'NOT_WEAKEST')) AS verdict
+FROM states QUALIFY loser_id IS NULL
+"""
+
 MISSING_RESULTS = f"""
 WITH {RECORDS}, lagging AS (
     SELECT tournament_id, player_id, name, matches, max(matches) OVER (PARTITION BY tournament_id) - matches AS behind

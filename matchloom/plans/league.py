@@ -7,8 +7,9 @@ from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import NextRound, next_round, with_names
 from matchloom.operators.registration import assign_ids, new_players
-from matchloom.operators.resets import carried_out, judge_resets, without_tournaments
+from matchloom.operators.resets import carried_out, judge_resets
 from matchloom.operators.results import accepted_results, flag_byes, judge_reports
+from matchloom.operators.skew import without_tournaments
 from matchloom.operators.standings import player_standings
 from matchloom.scratch import materialize, measure
 from matchloom.sources.store import Append, Replace, Store, Upsert
@@ -50,10 +51,7 @@ class League:
     def register(self, entries: DataFrame) -> None:
         """Add a player for each new entry. ``entry_ledger`` tells which id each entry was given."""
         added = materialize(new_players(self.players, self.store.unseen(entries, "entry_ledger", REQUEST)))
-        self.store.write(
-            players=Append(added.select(self.players.columns)),
-            entry_ledger=Append(added.select(*REQUEST, "player_id")),
-        )
+        self.store.write(players=Append(added.select(self.players.columns)), entry_ledger=Append(added))
 
     def report(self, reports: DataFrame) -> None:
         """Record new results and byes. ``report_ledger`` has each one's match id or reason for refusal."""

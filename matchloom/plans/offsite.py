@@ -7,8 +7,7 @@ from matchloom.operators import replay
 from matchloom.operators.integrity import judge_exports, key_violations
 from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.progress import table_sizes
-from matchloom.operators.resets import only_tournaments, without_tournaments
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, only_tournaments, without_tournaments
 from matchloom.operators.standings import with_records
 from matchloom.plans.league import League
 from matchloom.scratch import materialize

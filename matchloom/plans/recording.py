@@ -88,4 +88,6 @@ def refresh_standings(spark: SparkSession, source: str, store: str | None = None
 
 
 def _mark_new(rows: DataFrame, ledger: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(ledger.selectExpr(*key, "true AS is_new"), key, "left").fillna(False, ["is_new"])
+    # An id is in the ledger twice if it was given again after a wipe.
+    marks = ledger.selectExpr(*key, "true AS is_new").distinct()
+    return rows.join(marks, key, "left").fillna(False, ["is_new"])

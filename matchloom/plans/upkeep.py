@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchloom.functions.expressions import PLAYER, TOURNAMENT
 from matchloom.operators.audits import bye_flag_findings
 from matchloom.operators.progress import champions, table_sizes
-from matchloom.operators.resets import only_tournaments, without_tournaments
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, only_tournaments, without_tournaments
 from matchloom.operators.standings import with_records
 from matchloom.plans.league import League
 from matchloom.scratch import materialize, measure, new_folder

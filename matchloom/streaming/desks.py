@@ -16,8 +16,7 @@ def stream_register_players(
     """Register entrants as they arrive, and return each entry with the lasting id it was given."""
     league = League(Store(spark, store).seed(source, "players"))
     run_stream("entries", pace.read(spark, source, "entries"), league.store, league.register, pace)
-    entrants = league.store.read("entry_ledger").join(league.players, PLAYER)
-    return entrants.select(*REQUEST, "name", "member_id", "had_bye", "player_id")
+    return league.store.read("entry_ledger")
 
 
 def stream_report_matches(

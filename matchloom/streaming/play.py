@@ -8,8 +8,7 @@ from matchloom.operators.pairing.draw import DEFAULT_SEED, draw_boards
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import next_round, seat_players
 from matchloom.operators.progress import count_rows
-from matchloom.operators.resets import only_tournaments
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, only_tournaments
 from matchloom.operators.standings import add_results, tally
 from matchloom.sources.store import Append, Replace, Store, Upsert
 from matchloom.sources.tables import read_table

@@ -42,7 +42,8 @@ FROM (SELECT DISTINCT * FROM result_reports) GROUP BY ALL
 
 PLAYING_SESSIONS = """
 WITH paused AS (
-    SELECT *, played_at > lag(played_at) OVER (PARTITION BY tournament_id ORDER BY played_at) + INTERVAL 2 HOURS AS opens
+    SELECT *, played_at > lag(played_at) OVER (PARTITION BY tournament_id ORDER BY played_at) + INTERVAL 2 HOURS
+                  AS opens
     FROM match_records WHERE played_at IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY tournament_id ORDER BY played_at) AS session_no FROM paused

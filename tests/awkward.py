@@ -19,7 +19,10 @@ NAMES = [
     *("two\nlines\r", "﻿мир 🎲", "nul\x00byte", "long " * 3000),
 ]
 
-PRICES = [None, "", "$7.50", " $7.50 ", "7.5", "7", "$007", "7,50", "$", "free", "\t7", "7\n", "999999999.99", "1234567890"]
+PRICES = [
+    *("$7.50", " $7.50 ", "7", "$007", "999999999.99"),
+    *(None, "", "7.5", "7,50", "$", "free", "\t7", "7\n", "1234567890"),
+]
 
 BROKEN_CALLS = [
     *(None, "", " ", "null", "7", '"count"', "[]", '[{"call":"count"}]', "{}", "{'call':'count'}", '{"call":"count"'),

@@ -21,7 +21,8 @@ def test_active_members(spark, source):
         )
         SELECT d, m, count(*), count(DISTINCT member_id) FROM active GROUP BY ALL
     """
-    exact, estimated = sorted(tuples(run_sql(sql, source))), sorted(tuples(estimates.approx_active_members(spark, source)))
+    exact = sorted(tuples(run_sql(sql, source)))
+    estimated = sorted(tuples(estimates.approx_active_members(spark, source)))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert all(abs(got[3] - true[3]) <= max(2, 0.05 * true[3]) for got, true in zip(estimated, exact))
 

@@ -63,6 +63,7 @@ JOBS = [
     (audits.player_names, audits_sql.PLAYER_NAMES),
     (audits.flag_rematches, audits_sql.FLAG_REMATCHES),
     (audits.validate_pairing_sheets, audits_sql.SHEET_FAULTS),
+    (audits.audit_byes, audits_sql.BYE_VERDICTS),
     (audits.audit_matches, audits_sql.MATCH_FINDINGS),
     (audits.missing_results, audits_sql.MISSING_RESULTS),
     (audits.disputed_reports, audits_sql.DISPUTED_REPORTS),

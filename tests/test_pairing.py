@@ -7,7 +7,7 @@ import pytest
 
 from matchloom.operators.pairing import blocks, seams
 from matchloom.operators.pairing.fields import Fields
-from matchloom.plans import pairing, recording
+from matchloom.plans import audits, pairing, recording
 from matchloom.sources.store import Store
 from matchloom.sources.tables import read_play
 from tests.awkward import write_source
@@ -143,6 +143,20 @@ def test_advance_round(spark, source):
     assert_rows(recording.advance_round(spark, source), [seat for t in tournaments.values() for seat in t.seats()])
 
 
+def test_compare_pairing_sheets(spark, source):
+    tournaments, sheets, expected = stored_tournaments(source), defaultdict(set), []
+    for number, _, *ids, _ in feed(source, "proposed_pairs"):
+        sheets[number].add(frozenset(ids))
+    for number in sheets.keys() & tournaments.keys():
+        tournament = tournaments[number]
+        wins, (outcome, boards) = tournament.wins(), tournament.sheet()
+        proposed = {pair for pair in sheets[number] if pair <= tournament.names.keys()}
+        due = set(map(frozenset, boards))
+        gaps = [sum(abs(wins[min(pair)] - wins[max(pair)]) for pair in sheet) for sheet in (proposed, due)]
+        expected.append((number, outcome, len(proposed), len(due), len(proposed & due), *gaps))
+    assert_rows(audits.compare_pairing_sheets(spark, source), expected)
+
+
 @pytest.mark.usefixtures("tiny_slices")
 class TestFieldsCutIntoBlocks:
     def test_blocks_are_small_even_and_complete(self, spark, large_fields):

@@ -82,7 +82,8 @@ def test_strengths_settle_although_two_members_play_most_games(spark, tmp_path):
 def test_outcome_forecasts_beat_plain_win_rates(spark, sample, store):
     forecasts = tuples(models.match_outcome_model(spark, sample, store))
     columns = "tournament_id, match_id, least(winner, loser), greatest(winner, loser), winner < loser"
-    assert_rows([row[:5] for row in forecasts], games(sample, columns, f"is_draw IS NOT TRUE AND played_at >= {CUTOFF}"))
+    later = games(sample, columns, f"is_draw IS NOT TRUE AND played_at >= {CUTOFF}")
+    assert_rows([row[:5] for row in forecasts], later)
 
     training = games(sample, where=f"is_draw IS NOT TRUE AND played_at < {CUTOFF}")
     wins, played = Counter(game[0] for game in training), Counter(member for game in training for member in game)
@@ -98,7 +99,8 @@ def test_outcome_forecasts_beat_plain_win_rates(spark, sample, store):
 
 def test_outcome_forecasts_do_not_see_later_results(spark, tmp_path):
     later = START + timedelta(hours=4)
-    results = [(1, 2, False, later - timedelta(microseconds=1))] * 3 + [(2, 1, False, later)] * 50 + [(3, 4, False, later)]
+    results = [(1, 2, False, later - timedelta(microseconds=1))] * 3
+    results += [(2, 1, False, later)] * 50 + [(3, 4, False, later)]
     players = [(1, player, None, False, player) for player in range(1, 5)]
     source = write_source(tmp_path, players=players, match_records=[(1, n, *row) for n, row in enumerate(results)])
     chances = dict(tuples(models.match_outcome_model(spark, source).select("member_lo", "p_lo_wins")))
