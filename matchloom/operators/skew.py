@@ -20,7 +20,6 @@ DEFAULT_SLICE_BITS = 14
 
 _COMBINE = {"sum": "{0} + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 _NO_LIMIT = 2**30
-_PROBES_PER_SLICE = 64
 
 
 def slice_bits(rows: DataFrame) -> int:
@@ -39,12 +38,16 @@ def slice_of(rows: DataFrame, serial: str) -> str:
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to ``rows``, of which any number may share one key.
+    """Join ``facts``, one per key, to ``rows``, of which any number may share a key.
 
     Spark broadcasts the facts if it finds them small, and otherwise splits oversized partitions of the
     rows. But it declines to split a join that inherits its partitioning from an aggregate or hands it
     on to the next step. A ``coalesce`` that merges nothing rules out both without moving a row.
     """
+    if how in ("left_semi", "left_anti"):
+        # The optimiser would move these two kinds of join past an earlier lookup's ``coalesce``.
+        marked = lookup(rows, facts.selectExpr(*key, "true AS _found"), key)
+        return marked.where("_found" if how == "left_semi" else "_found IS NULL").drop("_found")
     return rows.join(facts.coalesce(_NO_LIMIT), list(key), how).coalesce(_NO_LIMIT)
 
 
@@ -104,15 +107,11 @@ def running(
 def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tuple[DataFrame, list[str]]:
     """The rows and their ``slices`` for groups that are nearly always small, such as one player's matches.
 
-    Slicing those would only scatter them. The rare large ones are found by counting a hashed fraction of
-    the rows, which costs a scan but next to no shuffle. Only they are sliced, and without any there are
-    no slices at all. The count decides how the work is split, never what comes out of it.
+    Slicing those would only scatter them. So the groups are counted, only the rare large ones are sliced,
+    and without any there are no slices at all.
     """
-    width = slice_width(rows)
-    stride = max(1, width // _PROBES_PER_SLICE)
-    probes = rows.where(f"pmod(xxhash64({serial}), {stride}) = 0").groupBy(*group).count()
-    large = probes.where(f"count * {stride} > {width}").selectExpr(*group, "true AS _large")
-    large, seen = measure(large, n="count(*)")
+    oversized = rows.groupBy(*group).count().where(f"count > {slice_width(rows)}")
+    large, seen = measure(oversized.selectExpr(*group, "true AS _large"), n="count(*)")
     if not seen["n"]:
         return rows, []
     return lookup(rows, large, group), [f"if(_large, {slice_of(rows, serial)}, 0)"]

@@ -7,7 +7,7 @@ from matchloom.operators.standings import with_records
 from matchloom.plans.league import League
 from matchloom.sources.calls import parse_calls
 from matchloom.sources.store import Append, Store
-from matchloom.streaming.runner import CATCH_UP, Pace, run_stream
+from matchloom.streaming.runner import CATCH_UP, Pace, run_stream, thin_copies
 
 
 def stream_register_players(
@@ -40,5 +40,6 @@ def stream_parse_calls(
             unreadable_calls=Append(calls.where("status <> 'OK'").select(*REQUEST, "status", "body")),
         )
 
-    run_stream("calls", parse_calls(pace.read(spark, source, "call_log")), tables, apply, pace)
+    call_log = thin_copies(pace.read(spark, source, "call_log"), REQUEST)
+    run_stream("calls", parse_calls(call_log), tables, apply, pace)
     return tables.read("calls").unionByName(tables.read("unreadable_calls").drop("body"), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from matchloom.operators.skew import lookup
 from matchloom.scratch import materialize
 from matchloom.sources.store import Append, Store, Upsert
 from matchloom.sources.tables import read_table
-from matchloom.streaming.runner import CATCH_UP, Pace, run_stream
+from matchloom.streaming.runner import CATCH_UP, Pace, run_stream, thin_copies
 
 
 def stream_rematch_alerts(
@@ -52,7 +52,7 @@ def stream_board_results(
         results = board_results(events.where("board IS NOT NULL"), events.where("board IS NULL"), hours)
         tables.write(board_results=Upsert(results, BOARD))
 
-    boards = pairs_proposed(pace.read(spark, source, "proposed_pairs")).drop("id1", "id2")
+    boards = pairs_proposed(thin_copies(pace.read(spark, source, "proposed_pairs"), BOARD)).drop("id1", "id2")
     reports = pairs_reported(_distinct_reports(spark, source, pace))
     run_stream("board_results", boards.unionByName(reports, allowMissingColumns=True), tables, apply, pace)
     return tables.read("board_results")
@@ -84,4 +84,4 @@ def stream_report_rates(
 
 
 def _distinct_reports(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return pace.read(spark, source, "result_reports").dropDuplicates(REQUEST)
+    return thin_copies(pace.read(spark, source, "result_reports"), REQUEST).dropDuplicates(REQUEST)

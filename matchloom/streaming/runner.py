@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.scratch import materialize, temporary_tables
@@ -31,6 +32,20 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def thin_copies(feed: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the copies that lie close together, ahead of the ``dropDuplicates`` that removes them all.
+
+    On a stream that step does no work before its shuffle, so a row sent millions of times would
+    otherwise land on one task millions of times.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return feed.mapInArrow(first_of_each, feed.schema)
+
+
 def run_stream(name: str, stream: DataFrame, tables: Store, apply: Callable[[DataFrame], None], pace: Pace) -> None:
     """Call ``apply`` with the new or updated rows of each batch, inside one transaction of the store.
 
