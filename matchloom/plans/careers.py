@@ -7,7 +7,11 @@ from matchloom.sources.tables import read_play, read_table, read_tables
 
 
 def season_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Play by discipline and month, with subtotals and a grand total."""
+    """Play by discipline and month, with subtotals and a grand total.
+
+    ``grain`` is ``both``, ``discipline``, ``month`` or ``total``, and what it sums over reads ``all``. A
+    missing discipline or time reads ``unknown``.
+    """
     return seasons.season_rollup(*read_tables(spark, source, "tournaments", "match_records"))
 
 
@@ -18,7 +22,10 @@ def season_leaderboards(spark: SparkSession, source: str, places: int = 10) -> D
 
 
 def career_records(spark: SparkSession, source: str) -> DataFrame:
-    """Each member's results and titles over all tournaments."""
+    """Each member's results and titles over all tournaments.
+
+    A title is an outright win of a tournament. Guests, who have no member number, are left out.
+    """
     return members.career_records(*read_play(spark, source))
 
 
@@ -28,15 +35,26 @@ def head_to_head_records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def win_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """Each member's longest and current run of wins."""
+    """Each member's longest and current run of wins.
+
+    Only timed games against other members count, so a bye neither extends nor ends a run. A draw ends one.
+    ``streak_started_at`` belongs to the earliest of the longest runs.
+    """
     return members.win_streaks(members.member_games(*read_play(spark, source)))
 
 
 def elo_ratings(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly Elo rating lists."""
+    """Monthly Elo rating lists.
+
+    One row per member and month in which they played another member, with the rating at its end. Everybody
+    starts at 1500, and all disciplines share one rating.
+    """
     return ratings.elo_ratings(members.member_games(*read_play(spark, source)))
 
 
 def win_graph_rank(spark: SparkSession, source: str, updates: int = 20) -> DataFrame:
-    """A score for each member that rises with the scores of those they beat."""
+    """A score for each member that rises with the scores of those they beat.
+
+    This is PageRank over decisive games between members. The average score is 1.
+    """
     return ratings.win_graph_rank(members.member_games(*read_play(spark, source)), updates)

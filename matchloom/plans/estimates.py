@@ -8,22 +8,37 @@ from matchloom.sources.tables import read_play, read_table, read_tables
 
 
 def approx_active_members(spark: SparkSession, source: str) -> DataFrame:
-    """About how many different members played, by discipline and month."""
+    """About how many different members played, by discipline and month.
+
+    The month ``all`` merges a discipline's monthly sketches, counting each member once. Estimates are typically
+    within 1%, and ``n_appearances`` is exact.
+    """
     return sketches.active_members(read_table(spark, source, "tournaments"), *read_play(spark, source))
 
 
 def approx_report_delays(spark: SparkSession, source: str) -> DataFrame:
-    """The typical and the worst delays between the end of a match and its report."""
+    """The typical and the worst delays between the end of a match and its report.
+
+    Percentiles per discipline, in microseconds. A sender's wrong clock can make a delay negative.
+    """
     return sketches.report_delays(*read_tables(spark, source, "tournaments", "result_reports"))
 
 
 def approx_busiest_members(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
-    """The members who account for a large share of all registrations."""
+    """The members who account for a large share of all registrations.
+
+    Everybody with at least ``share`` of them is listed. An estimate is never too high, and too low by at most a
+    quarter of that share.
+    """
     return sketches.busiest_members(read_table(spark, source, "players"), share)
 
 
 def approx_rematch_screen(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Store a compact summary of all meetings, and screen the proposed boards against it alone."""
+    """Store a compact summary of all meetings, and screen the proposed boards against it alone.
+
+    The summary takes about two bytes per match. ``maybe_rematch`` never misses a rematch and raises about one
+    false alarm in a thousand; ``flag_rematches`` gives the exact answer.
+    """
     tables = Store(spark, store)
     screen = sketches.RematchScreen.build(read_table(spark, source, "match_records"))
     tables.write(rematch_screen=Replace(screen.to_table()))

@@ -12,10 +12,17 @@ def circular_wins(spark: SparkSession, source: str) -> DataFrame:
 
 
 def meeting_components(spark: SparkSession, source: str) -> DataFrame:
-    """The groups into which meetings link each field. Records of different groups are not comparable."""
+    """The groups into which meetings link each field. Records of different groups are not comparable.
+
+    One row per player. A group is known by its lowest player id.
+    """
     return graphs.meeting_components(*read_play(spark, source))
 
 
 def victory_chains(spark: SparkSession, source: str) -> DataFrame:
-    """The shortest chain of wins from a tournament's leaders to each of its players."""
+    """The shortest chain of wins from a tournament's leaders to each of its players.
+
+    ``hops`` is 0 for a leader, 1 for somebody a leader beat, and so on, and ``leader_id`` is the lowest leader
+    that close. Both are null for a player whom no chain reaches.
+    """
     return graphs.victory_chains(*read_play(spark, source))

@@ -20,17 +20,28 @@ def list_menu_items(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Answer the requests to find items by name."""
+    """Answer the requests to find items by name.
+
+    A request may be limited to one restaurant. The outcome is ``NONE``, ``ONE`` or ``MANY``, with the price and
+    restaurant of the match that has the lowest id.
+    """
     return menus.find_items(*read_tables(spark, source, "restaurants", "menu_items", "menu_requests"))
 
 
 def compare_dish_prices(spark: SparkSession, source: str) -> DataFrame:
-    """What restaurants charge for dishes of the same name, and who is cheapest."""
+    """What restaurants charge for dishes of the same name, and who is cheapest.
+
+    Prices are stored as text. Only the ``n_priced`` that read like ``$7.50`` or ``12`` are compared.
+    """
     return menus.compare_dish_prices(*read_tables(spark, source, "restaurants", "menu_items"))
 
 
 def insert_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Add the requested items, opening restaurants where asked to, and return each request's outcome."""
+    """Add the requested items, opening restaurants where asked to, and return each request's outcome.
+
+    The outcome is ``ADDED``, ``ADDED_WITH_RESTAURANT`` or ``UNKNOWN_RESTAURANT``. New ids continue from the
+    highest stored one in the order of ``seq``.
+    """
     tables, restaurants, items, requests = _open(spark, source, store)
     _apply(tables, menus.judge_additions(restaurants, items, requests))
     outcomes = (
@@ -58,14 +69,21 @@ def update_rows(spark: SparkSession, source: str, store: str | None = None) -> D
 
 
 def delete_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Delete each item that a request names unambiguously, and return the remaining items."""
+    """Delete each item that a request names unambiguously, and return the remaining items.
+
+    A name that fits several items deletes none of them, and the request is set aside as ``AMBIGUOUS``.
+    """
     tables, _, items, requests = _open(spark, source, store)
     _apply(tables, menus.judge_deletions(items, requests))
     return tables.read("menu_items")
 
 
 def apply_menu_requests(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Apply additions, price changes and deletions together, and return the items with what befell them."""
+    """Apply additions, price changes and deletions together, and return the items with what befell them.
+
+    ``change_kind`` is ``ADDED``, ``REPRICED`` or ``KEPT``. All requests see the menus as they were before the
+    batch, and an item that is both repriced and deleted is gone.
+    """
     tables, restaurants, items, requests = _open(spark, source, store)
     _apply(
         tables,

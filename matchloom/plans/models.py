@@ -18,7 +18,11 @@ DEFAULT_CUTOFF = "2025-10-01"
 
 
 def member_strengths(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Each member's playing strength, allowing for the strength of their opponents."""
+    """Each member's playing strength, allowing for the strength of their opponents.
+
+    The odds that one member beats another are the ratio of their strengths. Those with few games stay close to
+    the average of 1.
+    """
     tables = Store(spark, store)
     tables.write(member_strengths=Replace(fit_strengths(member_games(*read_play(spark, source)))))
     return tables.read("member_strengths")

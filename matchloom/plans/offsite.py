@@ -18,7 +18,11 @@ from matchloom.sources.tables import read_table
 
 
 def load_tables(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Write the exports as typed tables, set malformed lines aside, and return every parsed line."""
+    """Write the exports as typed tables, set malformed lines aside, and return every parsed line.
+
+    The store's ``exported_players``, ``exported_matches`` and ``malformed_lines`` replace those of an earlier
+    run. Only the form of a line is judged here; ``check_integrity`` looks at the keys.
+    """
     lines = materialize(parse_lines(read_table(spark, source, "dump_lines")))
     Store(spark, store).write(
         exported_players=Replace(exported_players(lines)),
@@ -29,13 +33,21 @@ def load_tables(spark: SparkSession, source: str, store: str | None = None) -> D
 
 
 def check_integrity(spark: SparkSession, source: str) -> DataFrame:
-    """List the exported lines whose id is null or repeated, or that name an unknown player."""
+    """List the exported lines whose id is null or repeated, or that name an unknown player.
+
+    One row per line and violation: ``NULL_KEY``, ``DUPLICATE_KEY``, ``UNKNOWN_WINNER`` or ``UNKNOWN_LOSER``.
+    Malformed lines are skipped.
+    """
     lines = parse_lines(read_table(spark, source, "dump_lines"))
     return key_violations(materialize(lines.drop("line_text")))
 
 
 def import_tournaments(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Let each sound export replace its tournament, quarantine the others, and count what is stored."""
+    """Let each sound export replace its tournament, quarantine the others, and count what is stored.
+
+    An export is ``ADMITTED`` whole or, for a single malformed line or broken key, ``REFUSED`` whole and copied
+    to ``refused_exports``. Tournaments with ``NO_EXPORT`` stay as they are.
+    """
     league = League.open(spark, source, store)
     dump_lines = read_table(spark, source, "dump_lines")
     lines = materialize(parse_lines(dump_lines).drop("line_text"))
@@ -52,7 +64,11 @@ def import_tournaments(spark: SparkSession, source: str, store: str | None = Non
 
 
 def replay_call_log(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Rebuild players and matches from the logged calls, set useless calls aside, and return the records."""
+    """Rebuild players and matches from the logged calls, set useless calls aside, and return the records.
+
+    The nth registration of a log is player n, even after deletions. The store gets ``replayed_players``,
+    ``replayed_matches`` and ``refused_calls``.
+    """
     judged = materialize(replay.judge_calls(parse_calls(read_table(spark, source, "call_log"))))
     players, matches = replay.final_tables(judged)
     tables = Store(spark, store)
@@ -66,6 +82,10 @@ def replay_call_log(spark: SparkSession, source: str, store: str | None = None)
 
 
 def answer_logged_calls(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give each logged question the answer that was due at that point, to audit what desks were told."""
+    """Give each logged question the answer that was due at that point, to audit what desks were told.
+
+    Line 0 of an answer has the size of the field and, for pairings, the outcome. Lines from 1 are the places of
+    the standings or the boards of the sheet.
+    """
     judged = replay.judge_calls(parse_calls(read_table(spark, source, "call_log")).drop("body"))
     return replay.answer_calls(materialize(judged), seed)

@@ -14,28 +14,43 @@ from matchloom.sources.tables import read_play, read_table, read_tables
 
 
 def register_players(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Register the waiting entries and return all players, the entrants marked ``is_new``."""
+    """Register the waiting entries and return all players, the entrants marked ``is_new``.
+
+    No entry is refused and names stay as typed. Ids continue from the tournament's highest in the order of
+    ``seq``, and the store's ``entry_ledger`` tells which entry got which.
+    """
     league = League(Store(spark, store).seed(source, "players"))
     league.register(read_table(spark, source, "entries"))
     return _mark_new(league.players, league.store.read("entry_ledger"), PLAYER)
 
 
 def report_matches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Record the acceptable reports and return all matches, the reported ones marked ``is_new``."""
+    """Record the acceptable reports and return all matches, the reported ones marked ``is_new``.
+
+    Reports that name an unknown player or ask for a second bye go to the store's ``refused_reports``. An
+    accepted bye sets its player's flag in the same version as its match.
+    """
     league = League.open(spark, source, store)
     league.report(read_table(spark, source, "result_reports"))
     return _mark_new(league.matches, league.store.read("report_ledger"), MATCH)
 
 
 def report_byes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Grant requested byes, one per player ever, and tell each player what became of their requests."""
+    """Grant requested byes, one per player ever, and tell each player what became of their requests.
+
+    Other reports are left waiting. The flag alone decides, not the byes found among the matches.
+    ``granted_seq`` is the request that was granted, and ``recorded_byes`` includes it.
+    """
     league = League.open(spark, source, store)
     league.report(read_table(spark, source, "result_reports").where("loser_id IS NULL"))
     return results.bye_requests(league.players, league.matches, league.store.read("report_ledger"))
 
 
 def rejected_reports(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Publish the reports that would be refused, and why, so that desks can correct them in time."""
+    """Publish the reports that would be refused, and why, so that desks can correct them in time.
+
+    The reason is ``UNKNOWN_PLAYER`` or ``ALREADY_HAD_BYE``. Nothing is recorded.
+    """
     judged = results.judge_reports(*read_tables(spark, source, "players", "result_reports"))
     tables = Store(spark, store)
     tables.write(rejected_reports=Replace(judged.where("reason IS NOT NULL")))
@@ -45,7 +60,11 @@ def rejected_reports(spark: SparkSession, source: str, store: str | None = None)
 def advance_round(
     spark: SparkSession, source: str, store: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Register entrants, record results, and publish standings and the next round, all in one version."""
+    """Register entrants, record results, and publish standings and the next round, all in one version.
+
+    The job to schedule between rounds. It writes ``standings``, ``pairings`` and ``pairing_outcomes`` to the
+    store, and returns each player's record, board and opponent. A player with a bye is their own opponent.
+    """
     league = League.open(spark, source, store)
     tables = league.store
     with tables.transaction():

@@ -9,32 +9,54 @@ from matchloom.sources.tables import read_play, read_table, read_tables
 
 
 def player_standings(spark: SparkSession, source: str) -> DataFrame:
-    """Every registered player's name, wins, matches and place."""
+    """Every registered player's name, wins, matches and place.
+
+    A bye counts as a win, and a draw as a match without one. ``place`` runs from 1 in each tournament, by most
+    wins and then lowest id. Players who have not played yet are listed with zeros.
+    """
     return standings.player_standings(*read_play(spark, source))
 
 
 def standings_with_draws(spark: SparkSession, source: str) -> DataFrame:
-    """Standings by points, with half a point for a draw."""
+    """Standings by points, with half a point for a draw.
+
+    For events where draws are common. Pairing and the end of a tournament still go by wins alone.
+    """
     return standings.standings_with_draws(*read_play(spark, source))
 
 
 def tiebreak_standings(spark: SparkSession, source: str) -> DataFrame:
-    """Standings in which the strength of their opponents orders players on equal wins."""
+    """Standings in which the strength of their opponents orders players on equal wins.
+
+    ``opponent_wins`` adds up the wins of everybody a player met, ``beaten_wins`` those of everybody they beat,
+    and ``direct_wins`` counts their wins over players they are tied with. They apply in that order.
+    """
     return history.tiebreak_standings(*read_play(spark, source))
 
 
 def standings_by_round(spark: SparkSession, source: str) -> DataFrame:
-    """Every player's wins and rank after each of their rounds."""
+    """Every player's wins and rank after each of their rounds.
+
+    A player's nth match is taken as their round n, which allows progress to be charted although rounds are not
+    stored. Players on equal wins share a ``win_rank``.
+    """
     return history.standings_by_round(*read_play(spark, source))
 
 
 def podium_places(spark: SparkSession, source: str, ranks: int = 3) -> DataFrame:
-    """The top ranks of every tournament, with all who are tied for them."""
+    """The top ranks of every tournament, with all who are tied for them.
+
+    For handing out prizes: ``n_tied`` tells how many share one. A player without a win gets none.
+    """
     return standings.podium_places(*read_play(spark, source), ranks)
 
 
 def publish_crosstables(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Publish the wall charts as CSV files in place of the last edition, and return what the files hold."""
+    """Publish the wall charts as CSV files in place of the last edition, and return what the files hold.
+
+    A line has the player's place, wins and ``results`` such as ``W4 B L1``: a win against the player now in
+    place 4, a bye, and a loss to the leader. The store's table is ``crosstables``.
+    """
     charts = history.crosstables(*read_play(spark, source)).orderBy(*TOURNAMENT, "place")
     tables = Store(spark, store)
     tables.write(crosstables=Replace(charts, "csv"))
@@ -42,7 +64,10 @@ def publish_crosstables(spark: SparkSession, source: str, store: str | None = No
 
 
 def appearances(spark: SparkSession, source: str) -> DataFrame:
-    """One row per player per match."""
+    """One row per player per match.
+
+    The form in which per-player questions are easiest to ask. A bye gives one row, with no opponent.
+    """
     return standings.appearances(read_table(spark, source, "match_records"))
 
 
@@ -52,7 +77,10 @@ def win_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def match_counts(spark: SparkSession, source: str) -> DataFrame:
-    """The number of matches of every registered player."""
+    """The number of matches of every registered player.
+
+    A bye counts once, and a match entered against oneself twice.
+    """
     return standings.with_records(*read_play(spark, source)).select(*PLAYER, "matches")
 
 
@@ -67,17 +95,28 @@ def players_with_wins(spark: SparkSession, source: str, wins: int = 2) -> DataFr
 
 
 def win_groups(spark: SparkSession, source: str) -> DataFrame:
-    """The players at each win count of their tournament, empty groups included."""
+    """The players at each win count of their tournament, empty groups included.
+
+    These groups are what pairing starts from. ``place`` numbers a group's players by id, and an empty group is
+    one row with place 0 and no player.
+    """
     return standings.win_groups(*read_play(spark, source))
 
 
 def count_players(spark: SparkSession, source: str) -> DataFrame:
-    """The number of registered players of every tournament."""
+    """The number of registered players of every tournament.
+
+    A listed tournament that nobody has entered counts 0.
+    """
     return progress.count_players(*read_tables(spark, source, "tournaments", "players"))
 
 
 def round_status(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each tournament is yet to start, in mid-round, decided or ready for another round."""
+    """Whether each tournament is yet to start, in mid-round, decided or ready for another round.
+
+    The status is ``FIRST_ROUND``, ``INCOMPLETE``, ``DECIDED`` or ``READY``. Since a round is complete only when
+    all have played equally often, a late entry or a withdrawal leaves it ``INCOMPLETE``.
+    """
     return progress.round_status(read_table(spark, source, "tournaments"), *read_play(spark, source))
 
 

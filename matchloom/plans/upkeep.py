@@ -20,7 +20,11 @@ from matchloom.sources.tables import read_table
 def create_tables(
     spark: SparkSession, source: str, store: str | None = None, database: str = "matchloom"
 ) -> DataFrame:
-    """Declare the SQL tables and views anew, fill them, and count what each held before and after."""
+    """Declare the SQL tables and views anew, fill them, and count what each held before and after.
+
+    The database gets ``players`` and ``match_records``, and the views ``num_wins``, ``num_matches`` and
+    ``num_matches_wins``, which follow whatever is inserted later.
+    """
     folder = f"{store}/catalog-{uuid.uuid4().hex}" if store else new_folder(spark, "catalog")
     catalog.create_database(spark, database, folder)
     created = materialize(_count_relations(spark, database, "created"))
@@ -37,7 +41,11 @@ def delete_matches(spark: SparkSession, source: str, store: str | None = None) -
 
 
 def delete_players(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Remove the players of the tournaments that asked for it, unless a match refers to one of them."""
+    """Remove the players of the tournaments that asked for it, unless a match refers to one of them.
+
+    Returns the remaining players. A refused tournament keeps all of its own, marked ``delete_refused``, so that
+    no match is left pointing at nobody.
+    """
     league = League.open(spark, source, store)
     league.reset(read_table(spark, source, "reset_requests").where("wipe = 'players'"))
     refused = league.store.read("reset_ledger").where("outcome = 'REFUSED'")
@@ -46,14 +54,22 @@ def delete_players(spark: SparkSession, source: str, store: str | None = None) -
 
 
 def reset_tournaments(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Carry out all requests to wipe matches or players in their order, and return what each one did."""
+    """Carry out all requests to wipe matches or players in their order, and return what each one did.
+
+    The outcome is ``DONE``, ``REFUSED`` (players whom a match still refers to) or ``INVALID``, next to the rows
+    that the request removed and those left just after it.
+    """
     league = League.open(spark, source, store)
     league.reset(read_table(spark, source, "reset_requests"))
     return league.store.read("reset_ledger")
 
 
 def reconcile_bye_flags(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Correct the bye flags that are null or miss a recorded bye, and return all doubtful ones."""
+    """Correct the bye flags that are null or miss a recorded bye, and return all doubtful ones.
+
+    A ``MISSING_FLAG`` would allow a second bye and is set. A ``NULL_FLAG`` would keep a player from being
+    chosen for one and becomes false. ``FLAG_ONLY`` is just reported, since flags outlive deleted matches.
+    """
     league = League.open(spark, source, store)
     findings = materialize(bye_flag_findings(league.players, league.matches))
     corrected = findings.where("finding <> 'FLAG_ONLY'").withColumnRenamed("new_had_bye", "had_bye")
@@ -62,7 +78,11 @@ def reconcile_bye_flags(spark: SparkSession, source: str, store: str | None = No
 
 
 def archive_decided(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Move the tournaments that have a winner to the archive, and tell where each tournament is kept."""
+    """Move the tournaments that have a winner to the archive, and tell where each tournament is kept.
+
+    This keeps the live tables small. The store gets ``archived_players``, ``archived_matches`` and
+    ``champions``.
+    """
     league = League.open(spark, source, store)
     tables = league.store
     decided, seen = measure(champions(with_records(league.players, league.matches)), n="count(*)")

@@ -13,7 +13,10 @@ from matchloom.streaming.runner import CATCH_UP, Pace, run_stream, thin_copies
 def stream_register_players(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Register entrants as they arrive, and return each entry with the lasting id it was given."""
+    """Register entrants as they arrive, and return each entry with the lasting id it was given.
+
+    Ids follow the order of batches, and that of ``seq`` within a batch.
+    """
     league = League(Store(spark, store).seed(source, "players"))
     run_stream("entries", pace.read(spark, source, "entries"), league.store, league.register, pace)
     return league.store.read("entry_ledger")
@@ -31,7 +34,11 @@ def stream_report_matches(
 def stream_parse_calls(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn logged calls into a typed table, set unreadable ones aside, and return both with their status."""
+    """Turn logged calls into a typed table, set unreadable ones aside, and return both with their status.
+
+    The store's ``calls`` has those that are ``OK``. ``unreadable_calls`` has the original text of those that
+    are ``MALFORMED``, an ``UNKNOWN_CALL`` or have a ``BAD_FIELD``.
+    """
     tables = Store(spark, store)
 
     def apply(calls: DataFrame) -> None:

@@ -41,7 +41,11 @@ def stream_rematch_alerts(
 def stream_board_results(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP, hours: int = 6
 ) -> DataFrame:
-    """Keep track of which posted boards got a result in time. Either may arrive before the other."""
+    """Keep track of which posted boards got a result in time. Either may arrive before the other.
+
+    A report answers a board if it names its players and is received within ``hours`` of the posting. A posted
+    board ``is_overdue`` for as long as it has no such report.
+    """
     tables = Store(spark, store)
 
     def apply(arrivals: DataFrame) -> None:
@@ -61,7 +65,10 @@ def stream_board_results(
 def stream_report_rates(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count the reports for each hour of play (UTC), correcting an hour when late ones come in."""
+    """Count the reports for each hour of play (UTC), correcting an hour when late ones come in.
+
+    A report without a time of play counts when it was received. ``n_late`` took over an hour to arrive.
+    """
     tables = Store(spark, store)
 
     def apply(hours: DataFrame) -> None:

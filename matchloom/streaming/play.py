@@ -74,7 +74,10 @@ def stream_next_rounds(
 def stream_playing_sessions(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP, gap_hours: int = 2
 ) -> DataFrame:
-    """Keep each tournament's playing sessions. A late match may join two of them into one."""
+    """Keep each tournament's playing sessions. A late match may join two of them into one.
+
+    A session ends at a pause of more than ``gap_hours``. Matches without a time are ignored.
+    """
     tables = Store(spark, store)
 
     def apply(matches: DataFrame) -> None:

@@ -15,8 +15,8 @@ START = datetime(2025, 9, 30, 20, tzinfo=timezone.utc)
 
 NAMES = [
     *(None, "", " ", "Ola", " ola\t", "OLA  VIK", "ola\r\nvik", "Ola Vik", "Tam O'Dree", "Lis Ey-Orn"),
-    *("Zoë", "ZOË", "Zoë", 'Vik, "Ola"', '"', '""', "back\\slash\\", '\\"', "#1", "null"),
-    *("two\nlines\r", "﻿мир 🎲", "nul\x00byte", "long " * 3000),
+    *("Zoë", "ZOË", "Zoe\u0308", 'Vik, "Ola"', '"', '""', "back\\slash\\", '\\"', "#1", "null"),
+    *("two\nlines\r", "\ufeffмир 🎲", "nul\x00byte", "long " * 3000),
 ]
 
 PRICES = [
