@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 
 from matchloom.sources.tables import SCHEMAS
 
+# Slices of four ids, with which small tournaments take the paths that exist for huge ones.
+TINY_SLICE_BITS = 2
+
 START = datetime(2025, 9, 30, 20, tzinfo=timezone.utc)
 
 NAMES = [

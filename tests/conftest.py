@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
 from matchloom.operators.skew import SLICE_BITS_SETTING
 from matchloom.session import build_session
-from tests.awkward import awkward_tables, write_source
+from tests.awkward import TINY_SLICE_BITS, awkward_tables, write_source
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +48,27 @@ def configured(spark):
     return change
 
 
+@pytest.fixture
+def side_by_side(request):
+    """Call a check with the test's parameters, for all selected cases at once, and report this case's outcome.
+
+    One job on small tables keeps only a core or two busy.
+    """
+
+    def run(check):
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture
 def tiny_slices(configured):
-    """Slices of four ids, so that small tournaments take the paths that exist for huge ones."""
-    with configured({SLICE_BITS_SETTING: 2}):
+    with configured({SLICE_BITS_SETTING: TINY_SLICE_BITS}):
         yield
 
 

@@ -20,5 +20,9 @@ def test_a_stream_takes_a_store_and_a_pace(spark, tmp_path, store, capsys):
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_copes_with_empty_tables(spark, tmp_path, name):
-    assert len(all_jobs()[name](spark, write_source(tmp_path)).collect()) == (10 if name == "create_tables" else 0)
+def test_job_copes_with_empty_tables(spark, tmp_path, side_by_side, name):
+    def check(name):
+        rows = all_jobs()[name](spark.newSession(), write_source(tmp_path / name)).collect()
+        assert len(rows) == (10 if name == "create_tables" else 0)
+
+    side_by_side(check)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from matchloom.operators.skew import SLICE_BITS_SETTING
 from matchloom.plans import (
     audits,
     audits_sql,
@@ -22,6 +23,7 @@ from matchloom.plans import (
     upkeep,
     upkeep_sql,
 )
+from tests.awkward import TINY_SLICE_BITS
 from tests.comparing import assert_matches_sql
 
 JOBS = [
@@ -87,5 +89,13 @@ JOBS = [
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
-def test_job_returns_what_its_sql_states(spark, source, job, sql):
-    assert_matches_sql(job(spark, source), sql, source)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_returns_what_its_sql_states(spark, sample, awkward, side_by_side, tables, job, sql):
+    def check(tables, job, sql):
+        session, source = spark.newSession(), {"sample": sample, "awkward": awkward}[tables]
+        if tables == "awkward":
+            session.conf.set(SLICE_BITS_SETTING, TINY_SLICE_BITS)
+        options = {"database": tables} if job is upkeep.create_tables else {}
+        assert_matches_sql(job(session, source, **options), sql, source)
+
+    side_by_side(check)

@@ -1,6 +1,7 @@
 """A desk's day with one small tournament, and what jobs leave in their store."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,6 @@ from matchloom.operators.standings import standings_with_draws
 from matchloom.plans import menus, offsite, recording, standings, upkeep
 from matchloom.plans.league import League
 from matchloom.plans.shared_sql import JUDGED_REPORTS, records_of
-from matchloom.sources.files import Files
 from matchloom.sources.store import Store
 from matchloom.sources.tables import SCHEMAS, columns_of
 from tests.awkward import write_source
@@ -107,23 +107,19 @@ def contents(spark, store):
         standings.publish_crosstables,
     ],
 )
-def test_a_stop_changes_nothing_and_a_rerun_nothing_more(spark, awkward, store, monkeypatch, job):
-    clean = f"{store}-clean"
-    expected = tuples(job(spark, awkward, clean))
-    last_version, create = Store(spark, clean).version, Files.create
-
-    def stop_at_the_last_moment(files, name, text):
-        if name == f"{last_version}.json":
-            raise InterruptedError
-        create(files, name, text)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "create", stop_at_the_last_moment)
-        job(spark, awkward, store)
-    assert Store(spark, store).version == last_version - 1 <= 1
-    for _ in range(2):
-        assert_rows(job(spark, awkward, store), expected)
-    assert contents(spark, store) == contents(spark, clean)
+def test_a_stop_changes_nothing_and_a_rerun_nothing_more(spark, awkward, store, side_by_side, job):
+    def check(job):
+        clean, stopped = f"{store}/{job.__name__}", f"{store}/{job.__name__}-stopped"
+        expected = tuples(job(spark, awkward, clean))
+        # A job that stops at the last moment has written everything except its version file.
+        last_version = Store(spark, clean).version
+        shutil.copytree(clean, stopped, ignore=shutil.ignore_patterns(f"*{last_version}.json*"))
+        assert Store(spark, stopped).version == last_version - 1 <= 1
+        for _ in range(2):
+            assert_rows(job(spark, awkward, stopped), expected)
+        assert contents(spark, stopped) == contents(spark, clean)
+
+    side_by_side(check)
 
 
 def test_merged_standings_equal_fresh_ones(spark, awkward, store):
