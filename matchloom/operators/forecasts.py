@@ -1,13 +1,11 @@
 """Forecasts that are fitted on earlier play and scored on later play."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from matchloom.functions.expressions import MATCH, TOURNAMENT
+from matchloom.functions.expressions import MATCH, TOURNAMENT, exprs
 from matchloom.operators.members import MEMBER_PAIR, with_member_values
 from matchloom.operators.progress import summarize_fields
+from matchloom.operators.skew import lookup
 from matchloom.operators.standings import with_records
 from matchloom.operators.strengths import fit_strengths
 
@@ -17,6 +15,10 @@ _FORECAST_TOLERANCE = 0.5
 # No game is forecast as certain.
 _LEAST_CHANCE = 1e-9
 
+# Field sizes are compared on a logarithmic scale with this many classes for each doubling.
+_CLASSES_PER_DOUBLING = 8
+_SIZE_CLASS = f"int(round({_CLASSES_PER_DOUBLING} * log2(n_players))) AS size_class"
+
 
 def fit_outcome_model(games: DataFrame) -> DataFrame:
     """The model of who wins: a table of members' strengths."""
@@ -53,29 +55,30 @@ def decided_tournaments(tournaments: DataFrame, players: DataFrame, matches: Dat
     """The listed tournaments that have a winner: what was known before play, and ``n_rounds``."""
     decided = summarize_fields(with_records(players, matches)).where("status = 'DECIDED'")
     return decided.join(tournaments, TOURNAMENT).selectExpr(
-        "tournament_id", "opened_at", "discipline", "n_players", "max_matches AS n_rounds"
+        "tournament_id", "opened_at", "n_players", "max_matches AS n_rounds"
     )
 
 
-def fit_rounds_model(training: DataFrame) -> PipelineModel:
-    """Learn how far tournaments run over or under the rule of thumb, by field size and discipline.
+def fit_rounds_model(training: DataFrame) -> DataFrame:
+    """The model of how long tournaments last: a table of ``typical_rounds`` by the size of the field.
 
-    The rule is that each round halves the number of unbeaten players. With nothing to learn from, the
-    model is the rule alone. Hashing keeps the model's size fixed however many disciplines there are.
+    That is a median, because a few tournaments drag on while most end near the same round. It is taken
+    over the fields from half to twice the size, whose weight halves with each class of distance.
     """
-    stages = [
-        FeatureHasher(inputCols=["halvings", "discipline"], outputCol="features", numFeatures=256),
-        LinearRegression(labelCol="overrun", predictionCol="expected_overrun", solver="normal", regParam=0.01),
-    ]
-    examples = _with_halvings(training).selectExpr("*", "n_rounds - halvings AS overrun")
-    return Pipeline(stages=[] if training.isEmpty() else stages).fit(examples)
-
-
-def forecast_rounds(model: PipelineModel, tournaments: DataFrame) -> DataFrame:
-    """Add ``predicted_rounds``, from ``n_players`` and ``discipline`` alone."""
-    overrun = "expected_overrun" if model.stages else "0"
-    return model.transform(_with_halvings(tournaments)).selectExpr(
-        *tournaments.columns, f"greatest(halvings + {overrun}, 1) AS predicted_rounds"
+    reach = _CLASSES_PER_DOUBLING
+    return (
+        training.groupBy(*exprs(_SIZE_CLASS, "n_rounds"))
+        .count()
+        .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS distance")
+        .groupBy(*exprs("size_class + distance AS size_class"))
+        .agg(*exprs(f"percentile(n_rounds, 0.5, shiftleft(count, {reach} - abs(distance))) AS typical_rounds"))
+    )
+
+
+def forecast_rounds(model: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Add ``predicted_rounds``. For a size unlike any seen, each round is taken to halve the unbeaten."""
+    return lookup(tournaments.selectExpr("*", _SIZE_CLASS), model, ["size_class"]).selectExpr(
+        *tournaments.columns, "coalesce(typical_rounds, greatest(log2(n_players), 1)) AS predicted_rounds"
     )
 
 
@@ -86,7 +89,3 @@ def score_rounds(forecasts: DataFrame, training: DataFrame) -> DataFrame:
         "avg(abs(predicted_rounds - n_rounds)) AS model_error",
         "avg(abs(baseline - n_rounds)) AS baseline_error",
     )
-
-
-def _with_halvings(tournaments: DataFrame) -> DataFrame:
-    return tournaments.selectExpr("*", "log2(n_players) AS halvings")

@@ -1,8 +1,5 @@
 """Jobs that fit models, keep them in a store and forecast from the kept copy."""
 
-import uuid
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +47,16 @@ def rounds_to_winner_model(
 ) -> DataFrame:
     """Learn from tournaments opened before the cutoff how many rounds a winner takes, and forecast the rest.
 
-    The store's table ``rounds_model_scores`` has the model's folder and its error beside the baseline's.
+    The store's table ``rounds_model_scores`` compares the error with that of always forecasting the mean.
     """
     tournaments = read_table(spark, source, "tournaments")
     decided = materialize(forecasts.decided_tournaments(tournaments, *read_play(spark, source)))
     is_early = _before("opened_at", cutoff)
     tables = Store(spark, store)
-    folder = f"{tables.folder}/rounds_model/{uuid.uuid4().hex}"
-    forecasts.fit_rounds_model(decided.where(is_early)).save(folder)
-    forecast = forecasts.forecast_rounds(PipelineModel.load(folder), decided.where(~is_early))
-    scores = forecasts.score_rounds(forecast, decided.where(is_early))
-    tables.write(rounds_model_scores=Replace(scores.withColumn("model_folder", F.lit(folder))))
+    with tables.transaction():
+        tables.write(rounds_model=Replace(forecasts.fit_rounds_model(decided.where(is_early))))
+        forecast = forecasts.forecast_rounds(tables.read("rounds_model"), decided.where(~is_early))
+        tables.write(rounds_model_scores=Replace(forecasts.score_rounds(forecast, decided.where(is_early))))
     return forecast.select("tournament_id", "n_players", "n_rounds", "predicted_rounds")
 
 

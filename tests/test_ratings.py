@@ -124,7 +124,7 @@ def test_round_forecasts_beat_the_mean(spark, sample, store):
 
 
 @pytest.mark.parametrize("n_early", [0, 1])
-def test_round_forecasts_need_no_more_than_the_rule_of_thumb(spark, tmp_path, n_early):
+def test_round_forecasts_with_little_or_nothing_to_learn_from(spark, tmp_path, n_early):
     opened = [START] * n_early + [START + timedelta(days=9)]
     source = write_source(
         tmp_path,
