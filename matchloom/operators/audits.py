@@ -9,6 +9,7 @@ from matchloom.operators.meetings import meetings
 from matchloom.operators.results import count_byes
 from matchloom.operators.skew import lookup
 from matchloom.operators.standings import appearances, with_records
+from matchloom.scratch import materialize
 
 
 def repeats(rows: DataFrame, key: list[str], serial: str, name: str) -> DataFrame:
@@ -17,7 +18,8 @@ def repeats(rows: DataFrame, key: list[str], serial: str, name: str) -> DataFram
     Each row is compared with its group's first only, so a large group of copies costs no more per row.
     """
     groups = rows.groupBy(key).agg(*exprs(f"min({serial}) AS {name}", "count(*) AS copies"))
-    return lookup(rows, groups.where("copies > 1").drop("copies"), key, "inner").where(f"{serial} > {name}")
+    firsts = materialize(groups.where("copies > 1").drop("copies").dropna())
+    return lookup(rows, firsts, key, "inner").where(f"{serial} > {name}")
 
 
 def audit_matches(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def bye_flag_findings(players: DataFrame, matches: DataFrame) -> DataFrame:
 
 def missing_results(players: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFrame:
     """The players with fewer matches than somebody else in their field, and the reports that name them."""
-    records = with_records(players, matches)
+    records = materialize(with_records(players, matches).select(*PLAYER, "name", "matches"))
     furthest = records.groupBy(TOURNAMENT).agg(*exprs("max(matches) AS most", "min(matches) AS fewest"))
     waiting = (
         reports.dropDuplicates(REQUEST)
@@ -69,8 +71,9 @@ def missing_results(players: DataFrame, matches: DataFrame, reports: DataFrame)
         .agg(*exprs("count(*) AS waiting"))
     )
     return (
-        lookup(records.join(waiting, PLAYER, "left"), furthest.where("fewest < most"), TOURNAMENT, "inner")
+        lookup(records, furthest.where("fewest < most"), TOURNAMENT, "inner")
         .where("matches < most")
+        .join(waiting, PLAYER, "left")
         .selectExpr(*PLAYER, "name", "matches", "most - matches AS behind", "coalesce(waiting, 0) AS waiting_reports")
     )
 

@@ -10,7 +10,7 @@ from matchloom.operators.pairing.brackets import pair_pools, unpairable
 from matchloom.operators.pairing.draw import DEFAULT_SEED, draw_boards
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.progress import count_rows
-from matchloom.operators.skew import lookup
+from matchloom.operators.skew import lookup, slice_width
 from matchloom.scratch import materialize
 
 # What a sheet shows in place of an opponent's name.
@@ -58,7 +58,8 @@ def pairing_outcomes(fields: Fields, matches: DataFrame) -> DataFrame:
 
 def first_round_pairings(players: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A first-round sheet for every tournament, whatever has been played."""
-    return _as_posted(draw_boards(players, count_rows(players, "n_players"), seed))
+    large = materialize(count_rows(players, "n_players").where(f"n_players > {slice_width(players)}"))
+    return _as_posted(draw_boards(players, large, seed))
 
 
 def with_names(boards: DataFrame, players: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def win_groups(players: DataFrame, matches: DataFrame) -> DataFrame:
 
 def podium_places(players: DataFrame, matches: DataFrame, ranks: int = 3) -> DataFrame:
     """The players with a win whose rank is ``ranks`` or better. Tied players share a rank and all stay."""
-    winners = with_wins(players, matches).where("wins > 0")
+    winners = materialize(with_wins(players.select(*PLAYER, "name"), matches).where("wins > 0"))
     podium = score_ranks(winners, TOURNAMENT, ["wins"], "win_rank").where(F.col("win_rank") <= ranks)
     placed = lookup(winners, podium, [*TOURNAMENT, "wins"], "inner")
     return placed.select(*PLAYER, "name", "wins", "win_rank", "n_tied")

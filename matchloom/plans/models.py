@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchloom.operators import forecasts
 from matchloom.operators.members import member_games
 from matchloom.operators.strengths import fit_strengths
-from matchloom.scratch import materialize
+from matchloom.scratch import materialize, temporary_tables
 from matchloom.sources.store import Replace, Store
 from matchloom.sources.tables import read_play, read_table
 
@@ -21,7 +21,8 @@ def member_strengths(spark: SparkSession, source: str, store: str | None = None)
     the average of 1.
     """
     tables = Store(spark, store)
-    tables.write(member_strengths=Replace(fit_strengths(member_games(*read_play(spark, source)))))
+    with temporary_tables(spark):
+        tables.write(member_strengths=Replace(fit_strengths(member_games(*read_play(spark, source)))))
     return tables.read("member_strengths")
 
 
@@ -35,7 +36,7 @@ def match_outcome_model(
     games = materialize(member_games(*read_play(spark, source)).where("lo_won OR hi_won"))
     is_early = _before("played_at", cutoff)
     tables = Store(spark, store)
-    with tables.transaction():
+    with temporary_tables(spark), tables.transaction():
         tables.write(outcome_model=Replace(forecasts.fit_outcome_model(games.where(is_early))))
         forecast = forecasts.forecast_outcomes(tables.read("outcome_model"), games.where(~is_early))
         tables.write(outcome_model_scores=Replace(forecasts.score_outcomes(forecast)))

@@ -88,7 +88,7 @@ def refresh_standings(spark: SparkSession, source: str, store: str | None = None
     columns = [*PLAYER, "had_bye", "wins", "matches"]
     tables = Store(spark, store)
     if "ranked_standings" not in tables:
-        records = standings.with_records(*read_play(spark, source)).select(columns)
+        records = materialize(standings.with_records(*read_play(spark, source)).select(columns))
         tables.write(ranked_standings=Replace(standings.with_win_ranks(records)))
 
     ranked = tables.read("ranked_standings")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.functions.expressions import PLAYER, TOURNAMENT
 from matchloom.operators import history, progress, standings
+from matchloom.scratch import materialize
 from matchloom.sources.store import Replace, Store
 from matchloom.sources.tables import read_play, read_table, read_tables
 
@@ -57,7 +58,8 @@ def publish_crosstables(spark: SparkSession, source: str, store: str | None = No
     A line has the player's place, wins and ``results`` such as ``W4 B L1``: a win against the player now in
     place 4, a bye, and a loss to the leader. The store's table is ``crosstables``.
     """
-    charts = history.crosstables(*read_play(spark, source)).orderBy(*TOURNAMENT, "place")
+    # Sorting reads its input twice, once to choose the ranges.
+    charts = materialize(history.crosstables(*read_play(spark, source))).orderBy(*TOURNAMENT, "place")
     tables = Store(spark, store)
     tables.write(crosstables=Replace(charts, "csv"))
     return tables.read("crosstables")

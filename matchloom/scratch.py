@@ -61,9 +61,9 @@ def measure(
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep what is materialized in the block in a new folder of its own, and remove that afterwards.
 
-    A stream would otherwise leave intermediate tables behind for every batch it ever handled.
+    A stream or a long fit would otherwise leave tables behind for every batch or pass.
     """
-    folder = new_folder(spark, "batch")
+    folder = new_folder(spark, "temporary")
     token = _temporary_folder.set(folder)
     try:
         with Files(spark, folder).temporary():

@@ -93,9 +93,10 @@ class Store:
             return reader.schema(schema).load(self.paths(table))
         columns = schema.fieldNames()
         reader = reader.schema(schema.add("part", "string")).option("basePath", f"{self.folder}/{table}")
+        number = F.substring_index("part", "-", 1).cast("int")
         upserts = reader.load([self._path(table, part) for part in entry["upserts"]])
-        newest = upserts.groupBy(entry["key"]).agg(F.max("part").alias("newest_part"))
-        rows = lookup(reader.load(self.paths(table)), newest, entry["key"])
+        newest = upserts.groupBy(entry["key"]).agg(F.max(number).alias("newest_part"))
+        rows = lookup(reader.load(self.paths(table)).withColumn("part", number), newest, entry["key"])
         return rows.where("newest_part IS NULL OR part >= newest_part").select(columns)
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
