@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame
 from matchloom.functions.calendar import HOUR_MICROS
 from matchloom.functions.expressions import MATCH, PLAYER, TOURNAMENT, TWO_PLAYERS, exprs
 from matchloom.operators.meetings import attach
-from matchloom.operators.skew import lookup, number_rows, over, rank_rows, running, score_ranks, slice_large_groups
+from matchloom.operators.skew import (
+    BEFORE,
+    lookup,
+    number_rows,
+    over,
+    rank_rows,
+    running,
+    score_ranks,
+    slice_large_groups,
+)
 from matchloom.operators.standings import appearances, with_places, with_wins
 from matchloom.scratch import materialize
 
@@ -144,7 +153,7 @@ def playing_sessions(matches: DataFrame, gap_hours: int, earlier: DataFrame | No
     )
     if earlier is not None:
         spans = spans.unionByName(earlier)
-    before = over(TOURNAMENT, ["started_at"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    before = over(TOURNAMENT, ["started_at"], BEFORE)
     return (
         spans.selectExpr("*", f"unix_micros(started_at) - unix_micros(max(ended_at) {before}) AS pause")
         .selectExpr("*", f"count_if(pause > {gap}) {over(TOURNAMENT, ['started_at'])} AS session")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from matchloom.functions.expressions import PLAYER, TOURNAMENT, exprs
 from matchloom.operators.meetings import attach, meetings
 from matchloom.operators.pairing.fields import Fields
-from matchloom.operators.skew import over, slice_of, slice_width
+from matchloom.operators.skew import BEFORE, lookup, number_rows, over, slice_width
 from matchloom.scratch import materialize
 
 BLOCK = ["tournament_id", "block"]
@@ -21,51 +21,36 @@ BLOCK = ["tournament_id", "block"]
 
 def pack_blocks(fields: Fields, matches: DataFrame) -> DataFrame:
     """The blocks of all pools. ``block`` is the number of the pool's players in the blocks before it."""
-    if not fields.has_large_pools:
-        return _pack(fields.pools().selectExpr("*", "0L AS block"), matches)
-    width = slice_width(matches)
-    pools = fields.pools().selectExpr("*", f"{slice_of(matches, 'player_id')} AS slice")
-    cuts = materialize(_place_cuts(pools.where(f"pool_size > {width}"), width))
-    block = "coalesce(if(player_id = first_id, first_block, main_block), 0) AS block"
-    return _pack(pools.join(cuts, [*TOURNAMENT, "wins", "slice"], "left").selectExpr("*", block), matches)
+    pools, width = fields.pools(), slice_width(matches)
+    placed = pools.where(f"pool_size <= {width}").selectExpr("*", "0L AS block")
+    if fields.has_large_pools:
+        placed = placed.unionByName(materialize(_cut(pools.where(f"pool_size > {width}"), width)))
+    return _pack(placed, matches)
 
 
-def _place_cuts(pools: DataFrame, width: int) -> DataFrame:
-    """Assign each slice of each win group to a block, from the sizes of the slices alone.
-
-    A cut falls just before a slice's first player, or just after them if that makes the count even.
-    """
-    in_pool = over(TOURNAMENT, ["wins", "slice"])
+def _cut(pools: DataFrame, width: int) -> DataFrame:
+    """Add ``block``. Each win group is cut at even steps that keep a margin from both of its ends."""
     group = [*TOURNAMENT, "wins"]
+    # Twice the size from which any bracket can be paired.
+    margin = "(4 * played + 4)"
+    last_cut = "if(n_cuts > 0, origin + n_cuts * step, 0)"
+    cuts = (
+        pools.groupBy(*group, "played")
+        .count()
+        .selectExpr("*", f"sum(count) {over(TOURNAMENT, ['wins'])} AS end", f"{width // 2 * 2} + {margin} AS step")
+        .selectExpr("*", "(end - count + 1) DIV 2 * 2 AS origin")
+        .selectExpr("*", f"(end - {margin} - origin) DIV step AS n_cuts")
+        .selectExpr("*", f"coalesce(max({last_cut}) {over(TOURNAMENT, ['wins'], BEFORE)}, 0) AS earlier_cut")
+    )
     return (
-        pools.groupBy(*group, "slice", "played")
-        .agg(*exprs("count(*) AS n", "min(player_id) AS first_id"))
-        .selectExpr(
-            "*",
-            # Twice the size from which any bracket can be paired.
-            "4 * played + 4 AS margin",
-            f"sum(n) {in_pool} - n AS ahead",
-            f"sum(n) {over(group, ['slice'])} - n AS ahead_in_group",
-            f"sum(n) {over(group)} AS group_size",
-        )
-        .selectExpr(
-            "*",
-            f"""if((ahead + n) DIV ({width} + margin) > ahead DIV ({width} + margin)
-                   AND ahead_in_group BETWEEN margin AND group_size - margin, ahead + ahead % 2, 0) AS cut""",
-        )
-        .selectExpr("*", f"max(cut) {in_pool} AS main_block")
-        .selectExpr(
-            *group,
-            "slice",
-            "first_id",
-            "main_block",
-            f"if(main_block > ahead, lag(main_block) {in_pool}, main_block) AS first_block",
-        )
+        lookup(number_rows(pools, TOURNAMENT, "player_id", "pos", ["wins"]), cuts.drop("played"), group)
+        .selectExpr("*", "least((pos - 1 - origin) DIV step, n_cuts) AS cuts_passed")
+        .selectExpr(*pools.columns, "if(cuts_passed > 0, origin + cuts_passed * step, earlier_cut) AS block")
     )
 
 
 def _pack(pools: DataFrame, matches: DataFrame) -> DataFrame:
-    """Gather each block's ``ids`` and ``wins`` in pairing order, and its meetings as ``lows``, ``highs``.
+    """Gather each block's ``ids`` and ``wins`` in pairing order, and its distinct meetings as ``lows``, ``highs``.
 
     A meeting goes to the block of its higher id. Within a win group that is the later player, so a
     block also knows its meetings with those who wait at the cut before it.
@@ -77,7 +62,7 @@ def _pack(pools: DataFrame, matches: DataFrame) -> DataFrame:
             "max(played) AS played",
             "max(pool_size) AS pool_size",
             "sort_array(collect_list(struct(wins, player_id)) FILTER (WHERE wins IS NOT NULL)) AS seats",
-            "collect_list(struct(id_lo, id_hi)) FILTER (WHERE wins IS NULL) AS met",
+            "collect_set(struct(id_lo, id_hi)) FILTER (WHERE wins IS NULL) AS met",
         )
     )
     return packed.selectExpr(

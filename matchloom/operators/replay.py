@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.arrays import array_function
-from matchloom.functions.expressions import BYE, PLAYER, REQUEST, TOURNAMENT, exprs
+from matchloom.functions.expressions import BYE, PAIR, PLAYER, REQUEST, TOURNAMENT, exprs
 from matchloom.operators.meetings import meetings
 from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import next_round, with_names
 from matchloom.operators.results import accepted_results, flag_byes, mark_first_byes
-from matchloom.operators.skew import explode_range, lookup, over, running, slice_of, slice_width
+from matchloom.operators.skew import explode_range, lookup, only_tournaments, over, running, slice_of, slice_width
 from matchloom.operators.standings import appearances, with_places
 from matchloom.scratch import materialize, measure
 
@@ -78,14 +78,9 @@ def answer_calls(judged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "tournament_id.*", "call_name", "place AS line_no", "player_id", "name", "wins", "matches"
     )
 
-    earlier_meetings = (
-        records.where("call_name = 'pairings' AND matches > 0")
-        .join(meetings(_matches(judged), "era", "match_id").withColumnRenamed("id_hi", "player_id"), [*PLAYER, "era"])
-        .where("match_id < seq")
-        .selectExpr(_SNAPSHOT, "player_id AS winner_id", "id_lo AS loser_id")
-    )
     entrants = snapshots.where("call_name = 'pairings'")
-    due = next_round(Fields.from_records(entrants), earlier_meetings, seed, event="tournament_id.tournament_id")
+    fields = Fields.from_records(entrants, "era")
+    due = next_round(fields, _meetings_before(fields, judged), seed, event="tournament_id.tournament_id")
     boards = with_names(due.boards, entrants).selectExpr(
         "tournament_id.*",
         "'pairings' AS call_name",
@@ -136,6 +131,19 @@ def _records_at(questions: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
+def _meetings_before(fields: Fields, judged: DataFrame) -> DataFrame:
+    """Who had met whom when a question was asked, for just those questions that need a search."""
+    pairs = meetings(_matches(judged), "era", "match_id").groupBy(*PAIR, "era")
+    firsts = pairs.agg(*exprs("min(match_id) AS met_at")).withColumnRenamed("id_hi", "player_id")
+    return (
+        only_tournaments(fields.records, fields.summary.where("pool_size > 0"))
+        .select("tournament_id.*", "player_id", "era")
+        .join(firsts, [*PLAYER, "era"])
+        .where("met_at < seq")
+        .selectExpr(_SNAPSHOT, "player_id AS winner_id", "id_lo AS loser_id")
+    )
+
+
 def _resolve_removals(calls: DataFrame, most_attempts: int) -> DataFrame:
     """``removed`` after each attempt to delete the players, and the era of the last one that failed.
 

@@ -2,7 +2,8 @@
 
 A window partitioned by tournament would sort such a tournament in a single task. Here a group is cut
 into *slices* of consecutive serial numbers instead. Rows are ordered within their slice only, and what
-they need to know about earlier slices comes from a summary that has one row per slice.
+they need to know about earlier slices comes from a summary that has one row per slice. Where even
+that is long, because the group is vast or its numbers lie far apart, it is sliced in the same way.
 
 Groups, slices and orders are given as SQL expressions. They must not be null, and they sort ascending:
 write ``-wins`` for most wins first. These helpers read their input twice, once for the summary.
@@ -18,7 +19,13 @@ from matchloom.scratch import measure
 SLICE_BITS_SETTING = "spark.matchloom.sliceBits"
 DEFAULT_SLICE_BITS = 14
 
-_COMBINE = {"sum": "{0} + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+# Summary rows are narrow, so a task may sort 2 ** 4 slice widths of them.
+_SUMMARY_EXTRA_BITS = 4
+
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 _NO_LIMIT = 2**30
 
 
@@ -80,28 +87,9 @@ def running(
     A total is given as ``name=(function, value)``, where the function is ``sum``, ``min`` or ``max``.
     Without ``slices`` this is a plain window, for groups that are known to be small.
     """
-    slice_names = [f"_slice{number}" for number in range(len(slices))]
-    key = [*group, *slice_names]
-    sliced = rows.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(slices, slice_names)))
-
-    earlier_slices = over(group, slice_names, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    so_far = over(key, order, "ROWS UNBOUNDED PRECEDING")
-    per_slice, carried, local, combined = [], [], [], []
-    for name, (function, value) in totals.items():
-        per_slice.append(f"{function}({value}) AS _{name}")
-        carried.append(f"{function}(_{name}) {earlier_slices} AS _{name}")
-        local.append(f"{function}({value}) {so_far} AS {name}")
-        combined.append(f"{_COMBINE[function].format(name, f'_{name}')} AS {name}")
-
-    if not slices:
-        return rows.selectExpr("*", *local)
-    summary = (
-        sliced.groupBy(key)
-        .agg(*exprs(*per_slice))
-        .selectExpr(*key, *carried)
-        .where(" OR ".join(f"_{name} IS NOT NULL" for name in totals))
-    )
-    return sliced.selectExpr("*", *local).join(summary, key, "left").selectExpr(*rows.columns, *combined)
+    values = rows.selectExpr("*", *(f"{value} AS {name}" for name, (_, value) in totals.items()))
+    functions = {name: function for name, (function, _) in totals.items()}
+    return _accumulate(values, group, slices, order, functions, _SO_FAR)
 
 
 def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tuple[DataFrame, list[str]]:
@@ -146,3 +134,36 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
         .hint("rebalance")
         .selectExpr(*rows.columns, f"explode(sequence(_start, least(_start + {width - 1}, {last}))) AS {name}")
     )
+
+
+def _accumulate(
+    rows: DataFrame,
+    group: Sequence[str],
+    slices: Sequence[str],
+    order: Sequence[str],
+    functions: dict[str, str],
+    frame: str,
+    level: int = 0,
+) -> DataFrame:
+    """Replace each column named in ``functions`` by its total over the ``frame`` within the whole group."""
+    names = [f"_slice{level}_{number}" for number in range(len(slices))]
+    key = [*group, *names]
+    kept = [column for column in rows.columns if column not in functions]
+    sliced = rows.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(slices, names)))
+    within = (f"{function}({name}) {over(key, order, frame)} AS {name}" for name, function in functions.items())
+    local = sliced.selectExpr(*kept, *names, *within)
+    if not slices:
+        return local
+
+    per_slice = exprs(*(f"{function}({name}) AS {name}" for name, function in functions.items()))
+    summary, seen = measure(sliced.groupBy(key).agg(*per_slice), n="count(*)")
+    bits = slice_bits(rows) + _SUMMARY_EXTRA_BITS
+    too_long = seen["n"] > 2**bits and not summary.groupBy(*group).count().where(f"count > {2**bits}").isEmpty()
+    coarser = [*names[:-1], f"shiftright({names[-1]}, {bits})"] if too_long and level * bits < 64 else []
+    carried = (
+        _accumulate(summary, group, coarser, names, functions, BEFORE, level + 1)
+        .dropna(how="all", subset=list(functions))
+        .withColumnsRenamed({name: f"_{name}" for name in functions})
+    )
+    combined = (f"{_COMBINE[function].format(name, f'_{name}')} AS {name}" for name, function in functions.items())
+    return local.join(carried, key, "left").selectExpr(*kept, *combined)

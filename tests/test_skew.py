@@ -53,6 +53,15 @@ def test_sliced_windows_equal_plain_ones_and_are_spread_out(configured, skewed):
         assert_rows(ranked, tuples(skewed.selectExpr("*", "rank() OVER (PARTITION BY grp ORDER BY score DESC)")))
 
 
+def test_ids_scattered_over_all_64_bits_are_sliced_in_several_levels(configured, skewed):
+    scattered = skewed.selectExpr("grp", "xxhash64(id) AS id", "score")
+    with configured(LARGE_DATA):
+        numbered = number_rows(scattered, ["grp"], "id", "n", ["score"])
+        assert "_slice3_1" in plan_of(numbered)
+        plain = scattered.selectExpr("*", "row_number() OVER (PARTITION BY grp ORDER BY score, id)")
+        assert_rows(numbered, tuples(plain))
+
+
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(configured, skewed):
     facts = skewed.groupBy("grp").count()
     with configured(LARGE_DATA):
