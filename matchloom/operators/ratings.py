@@ -23,6 +23,9 @@ TENFOLD_LEAD = 400
 POINTS_PER_GAME = 20
 POINTS_PER_MONTH = 700
 
+_SHARD = ["member_id", "shard"]
+_FEWEST_LINKS_PER_PARTITION = 50_000
+
 
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each member's rating at the end of every month (UTC) in which they played.
@@ -64,26 +67,18 @@ def win_graph_rank(games: DataFrame, updates: int = 20, damping: float = 0.85) -
     a game, so one total per update accounts for it.
     """
     sides = exprs("if(lo_won, member_hi, member_lo) AS member_id", "if(lo_won, member_lo, member_hi) AS winner")
-    defeats = materialize(games.where("lo_won OR hi_won").groupBy(*sides).count())
+    defeats, counted = measure(games.where("lo_won OR hi_won").groupBy(*sides).count(), links="count(*)")
     members, seen = measure(
         defeats.selectExpr("stack(2, member_id, count, winner, 0L) AS (member_id, lost)")
         .groupBy("member_id")
         .agg(*exprs("sum(lost) AS losses", f"count_if(lost > 0) DIV {slice_width(games)} AS last_shard")),
         n="count(*)",
     )
-    # The links are shuffled once and stay where they are. A much beaten member's lie in several shards.
-    shard = ["member_id", "shard"]
-    links = (
-        lookup(defeats, members, ["member_id"])
-        .selectExpr("member_id", "pmod(xxhash64(winner), last_shard + 1) AS shard", "winner", "count / losses AS share")
-        .repartition(*shard)
-        .sortWithinPartitions(*shard)
-        .persist()
-    )
+    links = _sharded_links(defeats, members, counted["links"]).persist()
     scores = members.selectExpr("member_id", "last_shard", "1D AS score")
     try:
         for _ in range(updates if seen["n"] else 0):
-            shares = links.join(scores.selectExpr("*", "explode(sequence(0, last_shard)) AS shard"), shard)
+            shares = links.join(scores.selectExpr("*", "explode(sequence(0, last_shard)) AS shard"), _SHARD)
             received, passed_on = measure(
                 shares.selectExpr("winner AS member_id", "0L AS last_shard", "score * share AS credit")
                 .union(scores.selectExpr("member_id", "last_shard", "0D AS credit"))
@@ -96,3 +91,19 @@ def win_graph_rank(games: DataFrame, updates: int = 20, damping: float = 0.85) -
     finally:
         links.unpersist()
     return scores.select("member_id", "score")
+
+
+def _sharded_links(defeats: DataFrame, members: DataFrame, n_links: int) -> DataFrame:
+    """Each winner's ``share`` of a loser's score, laid out so that no update has to shuffle or sort it.
+
+    The links of a much beaten member are spread over several shards.
+    """
+    # Adaptive execution does not merge the partitions of a cached table, so few links are given few.
+    configured = int(defeats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, n_links // _FEWEST_LINKS_PER_PARTITION + 1)
+    return (
+        lookup(defeats, members, ["member_id"])
+        .selectExpr("member_id", "pmod(xxhash64(winner), last_shard + 1) AS shard", "winner", "count / losses AS share")
+        .repartition(partitions, *_SHARD)
+        .sortWithinPartitions(*_SHARD)
+    )

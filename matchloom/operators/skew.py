@@ -19,7 +19,7 @@ from matchloom.scratch import measure
 SLICE_BITS_SETTING = "spark.matchloom.sliceBits"
 DEFAULT_SLICE_BITS = 14
 
-# Summary rows are narrow, so a task may sort 2 ** 4 slice widths of them.
+# Summary rows are narrow, so one task may sort 16 times as many of them as a slice holds.
 _SUMMARY_EXTRA_BITS = 4
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -131,7 +131,7 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     return (
         rows.where(f"{first} <= {last}")
         .selectExpr("*", f"explode(sequence({first}, {last}, {width})) AS _start")
-        .hint("rebalance")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .selectExpr(*rows.columns, f"explode(sequence(_start, least(_start + {width - 1}, {last}))) AS {name}")
     )
 

@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/matchloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(
@@ -63,10 +63,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
     A stream or a long fit would otherwise leave tables behind for every batch or pass.
     """
-    folder = new_folder(spark, "temporary")
-    token = _temporary_folder.set(folder)
-    try:
-        with Files(spark, folder).temporary():
+    with Files(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        token = _temporary_folder.set(folder)
+        try:
             yield
-    finally:
-        _temporary_folder.reset(token)
+        finally:
+            _temporary_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/matchloom-{spark.sparkContext.applicationId}"

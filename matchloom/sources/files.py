@@ -37,12 +37,11 @@ class Files:
             raise FileExistsError(f"{self._folder.toString()}/{name}")
 
     @contextmanager
-    def temporary(self) -> Iterator[None]:
-        """Create the folder, which must be new, and remove it again at the end of the block."""
-        if self._system.exists(self._folder):
-            raise FileExistsError(self._folder.toString())
-        self._system.mkdirs(self._folder)
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove that subfolder at the end of the block."""
+        subfolder = self._path(self._folder, f"temporary-{uuid.uuid4().hex}")
+        self._system.mkdirs(subfolder)
         try:
-            yield
+            yield subfolder.toString()
         finally:
-            self._system.delete(self._folder, True)
+            self._system.delete(subfolder, True)

@@ -27,6 +27,7 @@ PRICES = [
     *(None, "", "7.5", "7,50", "$", "free", "\t7", "7\n", "1234567890"),
 ]
 
+# Made up for the tests, and corrupted on purpose.
 BROKEN_CALLS = [
     *(None, "", " ", "null", "7", '"count"', "[]", '[{"call":"count"}]', "{}", "{'call':'count'}", '{"call":"count"'),
     *('{"call":"count"} x', '{"call":"count"}{"call":"count"}', '{"call":"count"},{"seal":1}]}', '{"call":"count",}'),
@@ -43,6 +44,7 @@ ODD_CALLS = [
     *('{"call":"report","winner":-9223372036854775808,"name":7}', '{"call":"register","name":"","draw":3}'),
 ]
 
+# Made up for the tests. Most are corrupted on purpose.
 ODD_LINES = [
     *(None, "", ",,", '"","",""', "1,2", "1,2,3,", " 1,2,3", "1,2,3\n", "1,a,f\r", "+1,2,3", "-1,2,3", "١,2,3"),
     *('"1","2","3"', '"7","a","t"', "001,a,t", "1,a,T", '1,a"b,f', '1,"a"b,f', '1,"a,f', '1,"a\nb",f', "1,a\nb,f"),
@@ -58,7 +60,9 @@ def add_file(folder: Path, table: str, rows: list[tuple]) -> None:
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     records = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(records, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(records, path / "_draft")
+    (path / "_draft").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_source(folder: Path, **tables: list[tuple]) -> str:

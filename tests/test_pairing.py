@@ -96,6 +96,12 @@ def test_a_draw_depends_on_the_seed_alone(spark, tmp_path):
     assert draw(42) == [(1, 2, 2), (2, 5, 1), (3, 3, 4)] != draw(7)
 
 
+def test_a_block_holds_a_much_repeated_meeting_once(spark, tmp_path):
+    players, matches = read_play(spark, source_of(tmp_path, [(2, [(1, 2), (2, 1)] * 20_000)]))
+    packed = blocks.pack_blocks(Fields.from_matches(players, matches), matches)
+    assert tuples(packed.select("ids", "lows", "highs")) == [([1, 2], [1], [2])]
+
+
 def test_swiss_pairings(spark, source):
     assert_rows(pairing.swiss_pairings(spark, source), expected_boards(source))
 

@@ -1,6 +1,8 @@
 """Streams end in the same tables however their rows are batched, and wherever they are stopped."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -96,6 +98,27 @@ def test_a_late_match_joins_two_sessions(spark, tmp_path, store):
     assert_rows(play.stream_playing_sessions(spark, source, store), [(1, at(0), at(4), 3)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
+    source = write_source(tmp_path, call_log=[(1, 1, '{"call":"count"}')])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while Store(spark, store).last_batch("calls") < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(desks.stream_parse_calls, spark, source, store, Pace(every="1 second"))
+        try:
+            wait_for_batch(0)
+            add_file(tmp_path, "call_log", [(1, 2, "")])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("seq", "status"), [(1, "OK"), (2, "MALFORMED")])
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_stop_around_the_commit_loses_and_doubles_nothing(spark, tmp_path, store, monkeypatch, after_publishing):
     calls = [(1, seq, '{"call":"count"}') for seq in range(5)]
