@@ -14,7 +14,7 @@ from matchloom.functions.expressions import exprs
 from matchloom.operators.members import MEMBER_PAIR, head_to_head, with_member_values
 from matchloom.scratch import materialize, measure
 
-_REMEMBERED_STEPS = 4
+_REMEMBERED_STEPS = 3
 _MAX_PASSES = 1000
 
 
@@ -93,7 +93,9 @@ def _advance(scores: DataFrame, point: _Point, step: str) -> _Point:
 def _summarize(members: DataFrame, n_steps: int) -> _Point:
     # A slope that sums millions of games carries rounding noise, for which its limit is eased.
     totals = {"loss": "sum(loss)", "steepest": "max(abs(slope) / (1 + n_games * 1e-6))"}
+    totals["g_mean"] = "avg(slope / curvature)"
     for i in range(n_steps):
+        totals[f"y_mean{i}"] = f"avg(y{i} / curvature)"
         totals |= {f"sg{i}": f"sum(s{i} * slope)", f"yg{i}": f"sum(y{i} * slope / curvature)"}
         for j in range(i + 1):
             totals |= {f"sy{i}{j}": f"sum(s{i} * y{j})", f"yy{i}{j}": f"sum(y{i} * y{j} / curvature)"}
@@ -102,22 +104,23 @@ def _summarize(members: DataFrame, n_steps: int) -> _Point:
 
 
 def _direction(point: _Point) -> str:
-    """The L-BFGS direction as an expression: its two loops run on the weights of the stored columns."""
-    if not point.n_steps:
-        return "-slope / curvature"
-    ages, totals = range(point.n_steps), point.totals
-    sy = np.array([[totals.get(f"sy{i}{j}", 0.0) for j in ages] for i in ages])
-    yy = np.array([[totals[f"yy{max(i, j)}{min(i, j)}"] for j in ages] for i in ages])
-    sg, yg = (np.array([totals[f"{product}{i}"] for i in ages]) for product in ("sg", "yg"))
-
-    scale = float(sy[0, 0] / yy[0, 0])
-    y_weights = np.linalg.solve(sy, sg)
-    s_weights = np.linalg.solve(sy.T, np.diag(sy) * y_weights - scale * (yg - yy @ y_weights))
-
-    def weighted(vector: str, weights: np.ndarray) -> str:
-        return " + ".join(f"{weight!r}D * {vector}{age}" for age, weight in enumerate(weights.tolist()))
+    """The L-BFGS direction as an expression: its two loops run on the weights of the stored columns.
 
-    return f"{scale!r}D * ({weighted('y', y_weights)} - slope) / curvature - ({weighted('s', s_weights)})"
+    Games only show differences in skill, so the best skills average zero. Keeping that average fixed
+    removes the direction in which the fit would otherwise creep most slowly.
+    """
+    ages, totals = range(point.n_steps), point.totals
+    terms, mean = ["-slope / curvature"], -totals["g_mean"]
+    if point.n_steps:
+        sy = np.array([[totals.get(f"sy{i}{j}", 0.0) for j in ages] for i in ages])
+        yy = np.array([[totals[f"yy{max(i, j)}{min(i, j)}"] for j in ages] for i in ages])
+        sg, yg = (np.array([totals[f"{product}{i}"] for i in ages]) for product in ("sg", "yg"))
+        y_weights = np.linalg.solve(sy, sg)
+        s_weights = np.linalg.solve(sy.T, np.diag(sy) * y_weights - yg + yy @ y_weights)
+        for age, y_weight, s_weight in zip(ages, y_weights.tolist(), s_weights.tolist()):
+            terms += [f"{y_weight!r}D * y{age} / curvature", f"{-s_weight!r}D * s{age}"]
+            mean += y_weight * totals[f"y_mean{age}"]
+    return " + ".join([*terms, f"{-mean!r}D"])
 
 
 def _is_progress(point: _Point, trial: _Point) -> bool:
