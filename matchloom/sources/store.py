@@ -27,7 +27,7 @@ from matchloom.sources.files import Files
 from matchloom.sources.formats import reader_for, writer_for
 from matchloom.sources.tables import read_table
 
-# A table with more parts than this is rewritten as one, to keep reads cheap.
+# Once a table has more parts than this, its changes are merged to keep reads cheap.
 MAX_PARTS = 64
 
 
@@ -84,20 +84,13 @@ class Store:
         """The folders that hold the table's current files."""
         return [self._path(table, part) for part in self._tables[table]["parts"]]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        reader = reader_for(self.spark, entry["format"])
-        if not entry["upserts"]:
-            return reader.schema(schema).load(self.paths(table))
-        columns = schema.fieldNames()
-        reader = reader.schema(schema.add("part", "string")).option("basePath", f"{self.folder}/{table}")
-        number = F.substring_index("part", "-", 1).cast("int")
-        upserts = reader.load([self._path(table, part) for part in entry["upserts"]])
-        newest = upserts.groupBy(entry["key"]).agg(F.max(number).alias("newest_part"))
-        rows = lookup(reader.load(self.paths(table)).withColumn("part", number), newest, entry["key"])
-        return rows.where("newest_part IS NULL OR part >= newest_part").select(columns)
+    def read(self, table: str, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        With ``among``, a DataFrame of some key columns, only rows that occur there are read on. A small
+        batch uses this to avoid working through the upserts of the whole table.
+        """
+        return self._current_rows(table, self._tables[table]["parts"], among)
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
         """The rows of a feed whose key is not yet in the table that lists the handled ones."""
@@ -117,8 +110,9 @@ class Store:
                 for table, change in changes.items()
             }
             self._tables = self._tables | {table: entry.result() for table, entry in entries.items()}
-            scattered = [table for table in changes if len(self.paths(table)) > MAX_PARTS]
-            self.write(**{table: Replace(self.read(table)) for table in scattered})
+            for table in changes:
+                if len(self.paths(table)) > MAX_PARTS:
+                    self._merge_changes(table)
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch of a stream that the store holds, or -1."""
@@ -152,6 +146,35 @@ class Store:
     def _path(self, table: str, part: str) -> str:
         return f"{self.folder}/{table}/part={part}"
 
+    def _current_rows(self, table: str, parts: list[str], among: DataFrame | None = None) -> DataFrame:
+        """The rows of some parts that no later upsert has replaced."""
+        entry = self._tables[table]
+        columns = StructType.fromJson(entry["schema"]).fieldNames()
+        schema = StructType.fromJson(entry["schema"]).add("part", "string")
+        reader = reader_for(self.spark, entry["format"]).schema(schema).option("basePath", f"{self.folder}/{table}")
+
+        def scan(some_parts: list[str]) -> DataFrame:
+            rows = reader.load([self._path(table, part) for part in some_parts])
+            rows = rows.withColumn("part", F.substring_index("part", "-", 1).cast("int"))
+            return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
+
+        rows = scan(parts)
+        if entry["upserts"]:
+            newest = scan(entry["upserts"]).groupBy(entry["key"]).agg(F.max("part").alias("newest_part"))
+            rows = lookup(rows, newest, entry["key"]).where("newest_part IS NULL OR part >= newest_part")
+        return rows.select(columns)
+
+    def _merge_changes(self, table: str) -> None:
+        """Rewrite the upserts as one part and the appends as another. The first part, the bulk, stays."""
+        entry = self._tables[table]
+        bulk, *later = entry["parts"]
+        appends = [part for part in later if part not in entry["upserts"]]
+        merged = [Upsert(self._current_rows(table, entry["upserts"]), entry["key"])] if entry["upserts"] else []
+        merged += [Append(self._current_rows(table, appends))] if appends else []
+        self._tables = self._tables | {table: entry | {"parts": [bulk], "upserts": []}}
+        for change in merged:
+            self._tables = self._tables | {table: self._write_part(table, change)}
+
     def _write_part(self, table: str, change: Change) -> dict:
         """Write the rows of a change and return the table's new entry."""
         entry = self._tables.get(table)

@@ -8,7 +8,7 @@ from matchloom.operators.pairing.draw import DEFAULT_SEED, draw_boards
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import next_round, seat_players
 from matchloom.operators.progress import count_rows
-from matchloom.operators.skew import lookup, only_tournaments
+from matchloom.operators.skew import lookup
 from matchloom.operators.standings import add_results, tally
 from matchloom.sources.store import Append, Replace, Store, Upsert
 from matchloom.sources.tables import read_table
@@ -55,9 +55,10 @@ def stream_next_rounds(
 
     def apply(matches: DataFrame) -> None:
         tables.write(round_matches=Append(matches))
-        records = add_results(only_tournaments(tables.read("round_records"), matches), matches)
+        records = add_results(tables.read("round_records", among=matches.select(TOURNAMENT)), matches)
         fields = Fields.from_records(records, "old_matches")
-        due = next_round(fields, tables.read("round_matches"), seed)
+        ready = fields.summary.where("pool_size > 0").select(TOURNAMENT)
+        due = next_round(fields, tables.read("round_matches", among=ready), seed)
         statuses = due.outcomes.selectExpr(*_SHEET, "status", "outcome", "n_boards > 0 AS sheet_stands")
         tables.write(
             round_records=Upsert(fields.records.where("matches <> old_matches").drop("old_matches"), PLAYER),
@@ -81,7 +82,7 @@ def stream_playing_sessions(
     tables = Store(spark, store)
 
     def apply(matches: DataFrame) -> None:
-        earlier = only_tournaments(tables.read("sessions"), matches) if "sessions" in tables else None
+        earlier = tables.read("sessions", among=matches.select(TOURNAMENT)) if "sessions" in tables else None
         tables.write(sessions=Upsert(playing_sessions(matches, gap_hours, earlier), TOURNAMENT))
 
     times = pace.read(spark, source, "match_records").select(*TOURNAMENT, "played_at")

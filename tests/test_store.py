@@ -50,13 +50,18 @@ def test_a_writer_that_missed_a_version_is_refused(spark, store, rows):
     assert_rows(Store(spark, store).read("notes"), [(1, "a")])
 
 
-def test_many_parts_are_folded_into_one(spark, store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+def test_many_changes_are_merged_without_rewriting_the_bulk(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
     tables = Store(spark, store)
-    for number, text in enumerate("abc"):
-        tables.write(notes=Upsert(rows((number % 2, text)), ["id"]))
-    assert len(tables.paths("notes")) == 1
-    assert_rows(tables.read("notes"), [(0, "c"), (1, "b")])
+    tables.write(notes=Replace(rows((1, "a"), (2, "b"), (3, "c"))))
+    [bulk] = tables.paths("notes")
+    tables.write(notes=Upsert(rows((1, "d")), ["id"]))
+    tables.write(notes=Append(rows((1, "e"), (2, "f"))))
+    tables.write(notes=Upsert(rows((1, "g"), (4, "h")), ["id"]))
+    tables.write(notes=Append(rows((4, "i"))))
+    assert len(tables.paths("notes")) == 3 and tables.paths("notes")[0] == bulk
+    assert_rows(tables.read("notes"), [(1, "g"), (2, "b"), (2, "f"), (3, "c"), (4, "h"), (4, "i")])
+    assert_rows(tables.read("notes", among=spark.range(1, 4, 2)), [(1, "g"), (3, "c")])
 
 
 def test_any_text_survives_csv(spark, store, rows):
