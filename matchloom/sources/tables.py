@@ -34,11 +34,6 @@ SCHEMAS = {
 }
 
 
-def columns_of(table: str) -> list[str]:
-    """The column names of a table, in their declared order."""
-    return [column.split()[0] for column in SCHEMAS[table].split(", ")]
-
-
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan one table of a source."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")

@@ -11,7 +11,7 @@ from matchloom.plans import menus, offsite, recording, standings, upkeep
 from matchloom.plans.league import League
 from matchloom.plans.shared_sql import JUDGED_REPORTS, records_of
 from matchloom.sources.store import Store
-from matchloom.sources.tables import SCHEMAS, columns_of
+from matchloom.sources.tables import SCHEMAS
 from tests.awkward import write_source
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
@@ -23,7 +23,7 @@ class Desk:
         self.spark, self.league, self.sent = spark, League(Store(spark, store)), 0
 
     def feed(self, table, requests):
-        width = len(columns_of(table))
+        width = len(SCHEMAS[table].split(","))
         rows = [((1, seq, *request) + (None,) * width)[:width] for seq, request in enumerate(requests, self.sent)]
         self.sent += len(rows)
         return self.spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1)
