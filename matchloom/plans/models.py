@@ -21,7 +21,7 @@ def member_strengths(spark: SparkSession, source: str, store: str | None = None)
     the average of 1.
     """
     tables = Store(spark, store)
-    with temporary_tables(spark):
+    with temporary_tables():
         tables.write(member_strengths=Replace(fit_strengths(member_games(*read_play(spark, source)))))
     return tables.read("member_strengths")
 
@@ -36,7 +36,7 @@ def match_outcome_model(
     games = materialize(member_games(*read_play(spark, source)).where("lo_won OR hi_won"))
     is_early = _before("played_at", cutoff)
     tables = Store(spark, store)
-    with temporary_tables(spark), tables.transaction():
+    with temporary_tables(), tables.transaction():
         tables.write(outcome_model=Replace(forecasts.fit_outcome_model(games.where(is_early))))
         forecast = forecasts.forecast_outcomes(tables.read("outcome_model"), games.where(~is_early))
         tables.write(outcome_model_scores=Replace(forecasts.score_outcomes(forecast)))

@@ -5,31 +5,38 @@ That cuts the lineage, survives the loss of executors, and gives the optimiser a
 join strategies by.
 """
 
-import tempfile
+import functools
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchloom.functions.expressions import exprs
 from matchloom.sources.files import Files
 
-_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The tables of the innermost ``temporary_tables`` block, each with the means to remove its folder.
+_temporary: ContextVar[dict[DataFrame, ExitStack] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It uses the session's own files folder, which Spark removes.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchloom-"))
-    return context.getCheckpointDir()
+    return Path(SparkFiles.getRootDirectory()).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,11 +48,18 @@ def materialize(
     rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None
 ) -> DataFrame:
     """Compute ``rows`` now and return a scan of the written result, in another ``session`` if given."""
-    spark = session or rows.sparkSession
-    parent = _temporary_folder.get()
-    folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    spark, temporary = session or rows.sparkSession, _temporary.get()
+    with ExitStack() as removal:
+        if temporary is None:
+            folder = new_folder(spark, "table")
+        else:
+            folder = removal.enter_context(Files(spark, _application_folder(spark)).temporary_subfolder()) + "/rows"
+        with _shuffle_files_released(rows.sparkSession):
+            rows.write.parquet(folder, partitionBy=partition_by)
+        table = spark.read.schema(rows.schema).parquet(folder)
+        if temporary is not None:
+            temporary[table] = removal.pop_all()
+    return table
 
 
 def measure(
@@ -58,17 +72,51 @@ def measure(
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Keep what is materialized in the block in a new folder of its own, and remove that afterwards.
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that are materialized in the block when it ends.
 
     A stream or a long fit would otherwise leave tables behind for every batch or pass.
     """
-    with Files(spark, _application_folder(spark)).temporary_subfolder() as folder:
-        token = _temporary_folder.set(folder)
-        try:
-            yield
-        finally:
-            _temporary_folder.reset(token)
+    tables = {}
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for removal in tables.values():
+            removal.close()
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table of the current ``temporary_tables`` block ahead of time. Any other is left alone."""
+    if removal := (_temporary.get() or {}).pop(table, None):
+        removal.close()
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator so that its result is written and all its other tables are removed."""
+
+    @functools.wraps(operator)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        outer = _temporary.get()
+        with temporary_tables():
+            result = operator(*arguments, **options)
+            _temporary.set(outer)
+            return materialize(result)
+
+    return run
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _application_folder(spark: SparkSession) -> str:

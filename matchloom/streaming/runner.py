@@ -55,7 +55,7 @@ def run_stream(name: str, stream: DataFrame, tables: Store, apply: Callable[[Dat
     spark = tables.spark
 
     def commit(batch: DataFrame, number: int) -> None:
-        with temporary_tables(spark), tables.transaction():
+        with temporary_tables(), tables.transaction():
             # The stream's own session may have adaptive execution off, which skewed joins depend on.
             rows = materialize(batch, session=spark)
             if number > tables.last_batch(name):

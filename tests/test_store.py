@@ -76,7 +76,7 @@ def test_temporary_tables_are_removed_and_others_kept(spark, rows):
         return [Path(name.removeprefix("file://")) for name in table.inputFiles()]
 
     kept = scratch.materialize(rows((1, "a")))
-    with scratch.temporary_tables(spark):
+    with scratch.temporary_tables():
         passing = files(scratch.materialize(kept))
         assert all(file.exists() for file in passing)
     assert not any(file.exists() for file in passing)
