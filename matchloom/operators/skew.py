@@ -1,12 +1,12 @@
 """Windows and joins that stay parallel when one tournament holds a large share of all rows.
 
-A window partitioned by tournament would sort such a tournament in a single task. Here a group is cut
+A window partitioned by tournament would sort such a tournament in a single task. Here a large group is cut
 into *slices* of consecutive serial numbers instead. Rows are ordered within their slice only, and what
 they need to know about earlier slices comes from a summary that has one row per slice. Where even
 that is long, because the group is vast or its numbers lie far apart, it is sliced in the same way.
 
-Groups, slices and orders are given as SQL expressions. They must not be null, and they sort ascending:
-write ``-wins`` for most wins first. These helpers read their input twice, once for the summary.
+Groups are columns, and slices and orders SQL expressions. They must not be null, and they sort ascending:
+write ``-wins`` for most wins first. These helpers read their input twice, once to count the groups.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import TOURNAMENT, exprs
-from matchloom.scratch import measure
+from matchloom.scratch import materialize, measure
 
 SLICE_BITS_SETTING = "spark.matchloom.sliceBits"
 DEFAULT_SLICE_BITS = 14
@@ -44,6 +44,11 @@ def slice_of(rows: DataFrame, serial: str) -> str:
     return f"shiftright({serial}, {slice_bits(rows)})"
 
 
+def partitions_for(rows: DataFrame, n_rows: int) -> int:
+    """The partitions for a table to be cached. Adaptive execution does not merge those, so few rows are given few."""
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // (4 * slice_width(rows)) + 1)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, one per key, to ``rows``, of which any number may share a key.
 
@@ -80,16 +85,27 @@ def running(
     group: Sequence[str],
     slices: Sequence[str],
     order: Sequence[str],
+    census: DataFrame | None = None,
     **totals: tuple[str, str],
 ) -> DataFrame:
     """Add running totals, the current row included, over each group in the order ``slices + order``.
 
     A total is given as ``name=(function, value)``, where the function is ``sum``, ``min`` or ``max``.
-    Without ``slices`` this is a plain window, for groups that are known to be small.
+    Without ``slices`` this is a plain window, for groups that are known to be small. For costly rows,
+    give a cheaper ``census`` whose groups are at least as large; the rows are then computed only once.
     """
     values = rows.selectExpr("*", *(f"{value} AS {name}" for name, (_, value) in totals.items()))
     functions = {name: function for name, (function, _) in totals.items()}
-    return _accumulate(values, group, slices, order, functions, _SO_FAR)
+    if not (group and slices):
+        return _accumulate(values, group, slices, order, functions, _SO_FAR)
+    large = _large_groups(rows if census is None else census, group)
+    if large is None:
+        return _accumulate(values, group, [], [*slices, *order], functions, _SO_FAR)
+
+    marked = materialize(lookup(values, large, group))
+    small, large = (marked.where(kind).select(values.columns) for kind in ("_large IS NULL", "_large"))
+    whole = _accumulate(small, group, [], [*slices, *order], functions, _SO_FAR)
+    return whole.union(_accumulate(large, group, slices, order, functions, _SO_FAR))
 
 
 def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tuple[DataFrame, list[str]]:
@@ -98,25 +114,30 @@ def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tu
     Slicing those would only scatter them. So the groups are counted, only the rare large ones are sliced,
     and without any there are no slices at all.
     """
-    oversized = rows.groupBy(*group).count().where(f"count > {slice_width(rows)}")
-    large, seen = measure(oversized.selectExpr(*group, "true AS _large"), n="count(*)")
-    if not seen["n"]:
+    large = _large_groups(rows, group)
+    if large is None:
         return rows, []
     return lookup(rows, large, group), [f"if(_large, {slice_of(rows, serial)}, 0)"]
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], serial: str, name: str, scores: Sequence[str] = ()
+    rows: DataFrame,
+    group: Sequence[str],
+    serial: str,
+    name: str,
+    scores: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 by ``scores``, which take few values, and then by ``serial``."""
-    return running(rows, group, [*scores, slice_of(rows, serial)], [serial], **{name: ("sum", "1")})
+    return running(rows, group, [*scores, slice_of(rows, serial)], [serial], census, **{name: ("sum", "1")})
 
 
 def score_ranks(rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
     """One row per group and distinct score: ``n_tied`` and the rank that they share, highest first."""
-    ahead = over(group, [f"{score} DESC" for score in scores])
     counts = rows.groupBy(*group, *scores).agg(*exprs("count(*) AS n_tied"))
-    return counts.selectExpr("*", f"sum(n_tied) {ahead} - n_tied + 1 AS {name}")
+    *leading, last = (f"-{score}" for score in scores)
+    ranked = running(counts, group, leading, [last], _so_far=("sum", "n_tied"))
+    return ranked.selectExpr(*counts.columns, f"_so_far - n_tied + 1 AS {name}")
 
 
 def rank_rows(rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
@@ -136,6 +157,12 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     )
 
 
+def _large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The groups with more rows than a slice holds, marked ``_large``, if there are any."""
+    large = rows.groupBy(*group).count().where(f"count > {slice_width(rows)}").selectExpr(*group, "true AS _large")
+    return None if large.isEmpty() else large
+
+
 def _accumulate(
     rows: DataFrame,
     group: Sequence[str],

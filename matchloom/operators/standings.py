@@ -55,14 +55,14 @@ def add_results(records: DataFrame, matches: DataFrame) -> DataFrame:
     return with_records(old, matches).drop("draws").withColumns(totals)
 
 
-def with_places(records: DataFrame, score: str = "wins") -> DataFrame:
+def with_places(records: DataFrame, score: str = "wins", census: DataFrame | None = None) -> DataFrame:
     """Add ``place``, from 1 in each tournament: the highest score first, ties to the lower id."""
-    return number_rows(records, TOURNAMENT, "player_id", "place", [f"-{score}"])
+    return number_rows(records, TOURNAMENT, "player_id", "place", [f"-{score}"], census)
 
 
 def player_standings(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Every player's name, wins, matches and place."""
-    return with_places(materialize(with_records(players, matches).select(*PLAYER, "name", "wins", "matches")))
+    return with_places(with_records(players, matches).select(*PLAYER, "name", "wins", "matches"), census=players)
 
 
 def standings_with_draws(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def standings_with_draws(players: DataFrame, matches: DataFrame) -> DataFrame:
     records = with_records(players, matches).selectExpr(
         *PLAYER, "name", "wins", "draws", "matches", "wins + draws / 2 AS points"
     )
-    return with_places(materialize(records), "(2 * wins + draws)")
+    return with_places(records, "(2 * wins + draws)", players)
 
 
 def players_with_wins(players: DataFrame, matches: DataFrame, wins: int) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchloom.functions.expressions import exprs
+from matchloom.session import configured
 from matchloom.sources.files import Files
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark frees a write's shuffle files when it ends, not at some later garbage collection.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The tables of the innermost ``temporary_tables`` block, each with the means to remove its folder.
 _temporary: ContextVar[dict[DataFrame, ExitStack] | None] = ContextVar("temporary_tables", default=None)
@@ -54,7 +56,7 @@ def materialize(
             folder = new_folder(spark, "table")
         else:
             folder = removal.enter_context(Files(spark, _application_folder(spark)).temporary_subfolder()) + "/rows"
-        with _shuffle_files_released(rows.sparkSession):
+        with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
             rows.write.parquet(folder, partitionBy=partition_by)
         table = spark.read.schema(rows.schema).parquet(folder)
         if temporary is not None:
@@ -107,17 +109,5 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
-@contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/matchloom-{spark.sparkContext.applicationId}"

@@ -1,7 +1,13 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# A logged call may repeat a key inside an argument that is of no interest.
+LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -12,6 +18,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **LENIENT_JSON,
 }
 
 
@@ -21,3 +28,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings of a session for what runs in the block."""
+    before = {key: now for key, value in settings.items() if (now := spark.conf.get(key, None)) != str(value)}
+    for key in before:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

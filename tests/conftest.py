@@ -1,11 +1,11 @@
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
+from matchloom import session
 from matchloom.operators.skew import SLICE_BITS_SETTING
-from matchloom.session import build_session
 from tests.awkward import TINY_SLICE_BITS, awkward_tables, write_source
 
 _OUTCOME = pytest.StashKey[Future]()
@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -25,27 +26,14 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
-    yield session
-    session.stop()
+    with session.build_session("local[*]", settings) as started:
+        yield started
 
 
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for its duration."""
-
-    @contextmanager
-    def change(settings: dict):
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-    return change
+    return partial(session.configured, spark)
 
 
 @pytest.fixture
