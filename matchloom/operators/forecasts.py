@@ -9,9 +9,6 @@ from matchloom.operators.skew import lookup
 from matchloom.operators.standings import with_records
 from matchloom.operators.strengths import fit_strengths
 
-# A forecast gains nothing from explaining a member's wins more closely than to half a game.
-_FORECAST_TOLERANCE = 0.5
-
 # No game is forecast as certain.
 _LEAST_CHANCE = 1e-9
 
@@ -22,7 +19,7 @@ _SIZE_CLASS = f"int(round({_CLASSES_PER_DOUBLING} * log2(n_players))) AS size_cl
 
 def fit_outcome_model(games: DataFrame) -> DataFrame:
     """The model of who wins: a table of members' strengths."""
-    return fit_strengths(games, _FORECAST_TOLERANCE)
+    return fit_strengths(games)
 
 
 def forecast_outcomes(model: DataFrame, games: DataFrame) -> DataFrame:

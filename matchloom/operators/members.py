@@ -1,16 +1,23 @@
 """Results of members, who keep one number across tournaments. Guests have none."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import DECISIVE, MATCH, PLAYER, TWO_PLAYERS, exprs
 from matchloom.operators.meetings import attach
 from matchloom.operators.progress import champions
-from matchloom.operators.skew import lookup, over
+from matchloom.operators.skew import lookup, over, partitions_for
 from matchloom.operators.standings import with_records
 from matchloom.scratch import materialize
+from matchloom.session import configured
 
 MEMBER_PAIR = ["member_lo", "member_hi"]
 
+# Lets two tables that are partitioned by one of their join keys be joined where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def member_games(players: DataFrame, matches: DataFrame) -> DataFrame:
     """The matches between two different members, with ``lo_won`` and ``hi_won``. A draw has neither."""
@@ -50,6 +57,35 @@ def with_member_values(rows: DataFrame, members: DataFrame, column: str) -> Data
     return rows
 
 
+@contextmanager
+def resident_pairs(pairs: DataFrame, n_pairs: int) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Shuffle written pairs once, and give a form of ``with_member_values`` that moves only the members' values.
+
+    A pair lives in the cell of its less busy member, so no cell grows with a very busy one. A member's value
+    travels once to each cell that needs it.
+    """
+    ends, n_partitions = "explode(array(member_lo, member_hi)) AS member_id", partitions_for(pairs, n_pairs)
+    cell = f"pmod(xxhash64(if(count_lo <= count_hi, member_lo, member_hi)), {4 * n_partitions}) AS cell"
+    counted = with_member_values(pairs, pairs.selectExpr(ends).groupBy("member_id").count(), "count")
+    resident = materialize(counted.selectExpr(*pairs.columns, cell)).repartition(n_partitions, "cell").persist()
+    routes = resident.selectExpr("cell", ends).distinct().repartition(n_partitions, "member_id").persist()
+
+    def with_values(members: DataFrame, column: str) -> DataFrame:
+        rows = resident
+        sent = routes.join(members, "member_id").select("cell", "member_id", column).repartition(n_partitions, "cell")
+        for side in ("lo", "hi"):
+            key = ["cell", f"member_{side}"]
+            rows = rows.join(sent.toDF(*key, f"{column}_{side}"), key, "left")
+        return rows
+
+    try:
+        with configured(pairs.sparkSession, _JOIN_IN_PLACE):
+            yield with_values
+    finally:
+        routes.unpersist()
+        resident.unpersist()
+
+
 def career_records(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each member's tournaments, wins, draws, matches and titles."""
     records = materialize(with_records(players.drop("name"), matches))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from matchloom.functions.calendar import month_label, utc_month
 from matchloom.functions.expressions import exprs
 from matchloom.operators.members import head_to_head, with_member_values
-from matchloom.operators.skew import lookup, slice_width
-from matchloom.scratch import materialize, measure
+from matchloom.operators.skew import lookup, partitions_for, slice_width
+from matchloom.scratch import discard, keeps_only_result, materialize, measure
 
 # The Elo scale: everybody's first rating, and the lead at which the odds are ten to one.
 INITIAL_RATING = 1500.0
@@ -24,9 +24,9 @@ POINTS_PER_GAME = 20
 POINTS_PER_MONTH = 700
 
 _SHARD = ["member_id", "shard"]
-_FEWEST_LINKS_PER_PARTITION = 50_000
 
 
+@keeps_only_result
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each member's rating at the end of every month (UTC) in which they played.
 
@@ -60,6 +60,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def win_graph_rank(games: DataFrame, updates: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank with credit flowing from losers to winners. Scores average 1.
 
@@ -75,7 +76,7 @@ def win_graph_rank(games: DataFrame, updates: int = 20, damping: float = 0.85) -
         n="count(*)",
     )
     links = _sharded_links(defeats, members, counted["links"]).persist()
-    scores = members.selectExpr("member_id", "last_shard", "1D AS score")
+    scores, previous = members.selectExpr("member_id", "last_shard", "1D AS score"), None
     try:
         for _ in range(updates if seen["n"] else 0):
             shares = links.join(scores.selectExpr("*", "explode(sequence(0, last_shard)) AS shard"), _SHARD)
@@ -87,7 +88,8 @@ def win_graph_rank(games: DataFrame, updates: int = 20, damping: float = 0.85) -
                 total="sum(credit)",
             )
             base = 1 - damping * passed_on["total"] / seen["n"]
-            scores = received.withColumn("score", base + damping * F.col("credit"))
+            discard(previous)
+            scores, previous = received.withColumn("score", base + damping * F.col("credit")), received
     finally:
         links.unpersist()
     return scores.select("member_id", "score")
@@ -98,12 +100,9 @@ def _sharded_links(defeats: DataFrame, members: DataFrame, n_links: int) -> Data
 
     The links of a much beaten member are spread over several shards.
     """
-    # Adaptive execution does not merge the partitions of a cached table, so few links are given few.
-    configured = int(defeats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, n_links // _FEWEST_LINKS_PER_PARTITION + 1)
     return (
         lookup(defeats, members, ["member_id"])
         .selectExpr("member_id", "pmod(xxhash64(winner), last_shard + 1) AS shard", "winner", "count / losses AS share")
-        .repartition(partitions, *_SHARD)
+        .repartition(partitions_for(defeats, n_links), *_SHARD)
         .sortWithinPartitions(*_SHARD)
     )

@@ -5,14 +5,15 @@ of their squares. They are found with L-BFGS. All of its vectors are columns of
 only their dot products leave the cluster (Chen, Wang and Zhou, 2014), so the model may be of any size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import exprs
-from matchloom.operators.members import MEMBER_PAIR, head_to_head, with_member_values
-from matchloom.scratch import materialize, measure
+from matchloom.operators.members import MEMBER_PAIR, head_to_head, resident_pairs
+from matchloom.scratch import discard, keeps_only_result, measure
 
 _REMEMBERED_STEPS = 3
 _MAX_PASSES = 1000
@@ -31,18 +32,22 @@ class _Point:
     totals: dict[str, float]
 
 
+@keeps_only_result
 def fit_strengths(games: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """``n_games``, ``n_wins`` and ``strength`` of each member who has a decisive game.
 
     The fit ends when no slope exceeds ``tolerance``, which also bounds the error of every skill.
     """
-    scores = materialize(head_to_head(games.where("lo_won OR hi_won")).select(*MEMBER_PAIR, "n_games", "lo_wins"))
+    decisive = head_to_head(games.where("lo_won OR hi_won")).select(*MEMBER_PAIR, "n_games", "lo_wins")
+    scores, seen = measure(decisive, n="count(*)")
     point, stride = _start(scores), 1.0
-    for _ in range(_MAX_PASSES):
-        if (point.totals["steepest"] or 0) <= tolerance:
-            return point.members.selectExpr("member_id", "n_games", "n_wins", "exp(skill) AS strength")
-        trial = _advance(scores, point, f"{stride!r}D * ({_direction(point)})")
-        point, stride = (trial, 1.0) if _is_progress(point, trial) else (point, stride / 4)
+    with resident_pairs(scores, seen["n"]) as with_values:
+        for _ in range(_MAX_PASSES):
+            if (point.totals["steepest"] or 0) <= tolerance:
+                return point.members.selectExpr("member_id", "n_games", "n_wins", "exp(skill) AS strength")
+            trial = _advance(with_values, point, f"{stride!r}D * ({_direction(point)})")
+            point, spent, stride = (trial, point, 1.0) if _is_progress(point, trial) else (point, trial, stride / 4)
+            discard(spent.members)
     raise ArithmeticError(f"The strengths did not settle within {_MAX_PASSES} passes")
 
 
@@ -58,11 +63,11 @@ def _start(scores: DataFrame) -> _Point:
     return _summarize(members, 0)
 
 
-def _advance(scores: DataFrame, point: _Point, step: str) -> _Point:
+def _advance(with_values: Callable[[DataFrame, str], DataFrame], point: _Point, step: str) -> _Point:
     """Take a step and evaluate the loss there, in one pass over the scores."""
     moved = point.members.selectExpr("*", f"{step} AS step")
     sums = (
-        with_member_values(scores, moved.selectExpr("member_id", "skill + step AS skill"), "skill")
+        with_values(moved.selectExpr("member_id", "skill + step AS skill"), "skill")
         .selectExpr("*", "skill_lo - skill_hi AS lead")
         .selectExpr("*", "1 / (1 + exp(-lead)) AS chance", "greatest(lead, 0) + log1p(exp(-abs(lead))) AS defeat_loss")
         .selectExpr("*", "n_games * chance - lo_wins AS shortfall", "n_games * defeat_loss - lo_wins * lead AS loss")
@@ -91,9 +96,7 @@ def _advance(scores: DataFrame, point: _Point, step: str) -> _Point:
 
 
 def _summarize(members: DataFrame, n_steps: int) -> _Point:
-    # A slope that sums millions of games carries rounding noise, for which its limit is eased.
-    totals = {"loss": "sum(loss)", "steepest": "max(abs(slope) / (1 + n_games * 1e-6))"}
-    totals["g_mean"] = "avg(slope / curvature)"
+    totals = {"loss": "sum(loss)", "steepest": "max(abs(slope))", "g_mean": "avg(slope / curvature)"}
     for i in range(n_steps):
         totals[f"y_mean{i}"] = f"avg(y{i} / curvature)"
         totals |= {f"sg{i}": f"sum(s{i} * slope)", f"yg{i}": f"sum(y{i} * slope / curvature)"}

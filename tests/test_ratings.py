@@ -97,6 +97,16 @@ def test_outcome_forecasts_beat_plain_win_rates(spark, sample, store):
     assert_rows(Store(spark, store).read("outcome_model_scores"), [(len(forecasts), model_loss, baseline_loss)])
 
 
+def test_outcome_forecasts_learn_from_members_with_a_single_game(spark, tmp_path, store):
+    later = START + timedelta(days=1)
+    players = [(pair, player, None, False, 2 * pair + player) for pair in range(2500) for player in (1, 2)]
+    matches = [(pair, 1, 1, 2, False, START) for pair in range(2500)]
+    matches += [(pair, 2, *((1, 2) if pair % 5 < 3 else (2, 1)), False, later) for pair in range(2500)]
+    models.match_outcome_model(spark, write_source(tmp_path, players=players, match_records=matches), store)
+    scores = Store(spark, store).read("outcome_model_scores").first()
+    assert scores.model_log_loss < scores.baseline_log_loss
+
+
 def test_outcome_forecasts_do_not_see_later_results(spark, tmp_path):
     later = START + timedelta(hours=4)
     results = [(1, 2, False, later - timedelta(microseconds=1))] * 3
