@@ -1,11 +1,12 @@
 """The graph of who met or beat whom within a tournament.
 
-A tournament with few enough links is finished in one task. A larger one is shrunk by joins, one step at
-a time, until what is left of it is few enough as well.
+A tournament with few enough links is finished in one task. A larger one is shrunk by joins, pass by
+pass, until what is left of it is few enough as well.
 """
 
 from collections import defaultdict
 from functools import reduce
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,18 @@ from matchloom.functions.arrays import array_function
 from matchloom.functions.expressions import DECISIVE, PLAYER, TOURNAMENT, TWO_PLAYERS, exprs, unordered_pair
 from matchloom.operators.meetings import among_registered, attach, meetings
 from matchloom.operators.progress import count_rows
-from matchloom.operators.skew import lookup, only_tournaments, slice_width
+from matchloom.operators.skew import lookup, slice_width
 from matchloom.operators.standings import with_wins
-from matchloom.scratch import materialize, measure
+from matchloom.scratch import discard, keeps_only_result, materialize, measure
 
 # A task takes a tournament with up to this many links for each player that fits into a slice.
 _LINKS_PER_PLAYER = 8
 
-# Pruning the steps of a search rewrites them, so it is done only after this many hops.
-_HOPS_BETWEEN_PRUNINGS = 4
+# A pass of a search rewrites the remaining steps, so it looks this many hops ahead first.
+_HOPS_AHEAD = 3
+
+# Steps around a circle that nothing leads into would double in length for ever.
+_LONGER_THAN_ANY_CHAIN = 2**48
 
 
 def victories(matches: DataFrame) -> DataFrame:
@@ -55,6 +59,7 @@ def circular_wins(matches: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def meeting_components(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's group of players linked by chains of meetings: its lowest id and its size."""
     links = among_registered(meetings(matches), players, "id_lo", "id_hi")
@@ -68,42 +73,91 @@ def meeting_components(players: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup(labelled, components, group).drop("label")
 
 
+@keeps_only_result
 def victory_chains(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """The fewest wins that lead from one of the tournament's leaders to each player, and from which."""
+    """The fewest wins that lead from one of the tournament's leaders to each player, and from which.
+
+    The search works on *steps*: chains of some ``length`` that end at ``loser_id``. A step starts at ``winner_id``
+    or, once that player's distance is settled, at a ``leader_id``, which makes it an *offer*.
+    """
     winners = with_wins(players.select(PLAYER), matches).where("wins > 0")
     best = winners.groupBy(TOURNAMENT).agg(*exprs("max(wins) AS wins"))
     leaders = lookup(winners, best, [*TOURNAMENT, "wins"], "left_semi")
-    frontier = materialize(leaders.selectExpr(*PLAYER, "0L AS hops", "player_id AS leader_id"))
-    steps = among_registered(victories(matches), players, "loser_id")
+    offers = leaders.selectExpr("tournament_id", "player_id AS loser_id", "0L AS length", "player_id AS leader_id")
+    links = among_registered(victories(matches), players, "loser_id").selectExpr("*", "1L AS length")
 
-    reached, recent, hops = [frontier], frontier, 1
+    steps, reached, spent = links.unionByName(offers, allowMissingColumns=True), [], []
     while True:
-        # Steps into reached players are spent. Those that leave the frontier learn its leader.
-        spent = recent.withColumnRenamed("player_id", "loser_id")
-        steps = lookup(steps, spent, [*TOURNAMENT, "loser_id"], "left_anti")
-        small, large = _split_by_size(attach(steps, frontier, "leader_id", "left", leader_id="winner_id"))
-        reached.append(_finish_chains(small, hops))
+        steps = materialize(steps)
+        for table in spent:
+            discard(table)
+        small, large = _split_by_size(steps)
         if large is None:
-            return players.select(PLAYER).join(reduce(DataFrame.unionByName, reached), PLAYER, "left")
-        steps, recent = large.drop("leader_id"), frontier.limit(0)
-        for _ in range(_HOPS_BETWEEN_PRUNINGS):
-            frontier = materialize(_one_hop(steps, frontier).join(recent, PLAYER, "left_anti"))
-            recent, hops = recent.unionByName(frontier), hops + 1
-        reached.append(recent)
-        steps = only_tournaments(steps, frontier)
-
-
-def _one_hop(steps: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The players beaten by somebody on the frontier."""
-    taken = lookup(steps, frontier.withColumnRenamed("player_id", "winner_id"), [*TOURNAMENT, "winner_id"], "inner")
-    return taken.groupBy(*exprs("tournament_id", "loser_id AS player_id")).agg(
-        *exprs("min(hops) + 1 AS hops", "min(leader_id) AS leader_id")
+            found = reduce(DataFrame.unionByName, reached, _finish_chains(small))
+            return players.select(PLAYER).join(found, PLAYER, "left")
+        fates = materialize(_look_ahead(large))
+        settled = fates.where("is_settled").selectExpr(*PLAYER, "offer.length AS hops", "offer.leader_id")
+        reached.append(materialize(_finish_chains(small).unionByName(settled)))
+        steps, spent = _remaining_steps(large, fates), [steps, fates]
+
+
+def _look_ahead(steps: DataFrame) -> DataFrame:
+    """Pass the offers on for a few hops, and tell for each player their best ``offer`` and whether it ``is_settled``.
+
+    It is if no chain that has not been followed could be as short. ``only_way`` is the step to a player who can be
+    reached through just one other. A tournament without offers is finished and has no rows.
+    """
+    offers, links = steps.where("leader_id IS NOT NULL"), steps.where("leader_id IS NULL")
+    target, best_offer = exprs("tournament_id", "loser_id AS player_id"), "min(struct(length, leader_id))"
+    nearest = offers.groupBy(TOURNAMENT).agg(*exprs("min(length) AS nearest"))
+    ways = steps.selectExpr("*", "leader_id IS NOT NULL AS was_offered")
+    for _ in range(_HOPS_AHEAD):
+        frontier = offers.groupBy(*target).agg(*exprs(f"{best_offer} AS offer"))
+        offers = attach(links, frontier, "offer", offer="winner_id").selectExpr(
+            "tournament_id", "loser_id", "offer.length + length AS length", "offer.leader_id"
+        )
+        ways = ways.unionByName(offers, allowMissingColumns=True)
+    fates = ways.groupBy(*target).agg(
+        *exprs(
+            f"{best_offer} FILTER (WHERE leader_id IS NOT NULL) AS offer",
+            "min(struct(length, winner_id)) FILTER (WHERE leader_id IS NULL) AS link",
+            "min(winner_id) = max(winner_id) AND NOT any(was_offered) AS is_only",
+        )
+    )
+    return lookup(fates, nearest, TOURNAMENT, "inner").selectExpr(
+        *PLAYER,
+        "offer",
+        f"(link IS NULL OR offer.length <= nearest + {_HOPS_AHEAD}) IS TRUE AS is_settled",
+        "if(is_only AND NOT is_settled, link, NULL) AS only_way",
+    )
+
+
+def _remaining_steps(steps: DataFrame, fates: DataFrame) -> DataFrame:
+    """The steps to unsettled players. Those from a settled player become offers, and dead ends go.
+
+    A step from a player with only one way in is joined to that way. This is pointer doubling: the steps of an
+    unbranched chain double in length with every pass.
+    """
+    unsettled = attach(steps, fates.where("NOT is_settled"), "is_settled", is_settled="loser_id").select(steps.columns)
+    links = attach(unsettled.where("leader_id IS NULL"), fates, "only_way", way="winner_id").selectExpr(
+        "tournament_id",
+        "coalesce(way.winner_id, winner_id) AS winner_id",
+        "loser_id",
+        "coalesce(way.length, 0) + length AS length",
+    )
+    links = links.where(f"winner_id <> loser_id AND length < {_LONGER_THAN_ANY_CHAIN}")
+    extended = attach(links, fates, "if(is_settled, offer, NULL)", offer="winner_id").selectExpr(
+        "tournament_id",
+        "if(offer IS NULL, winner_id, NULL) AS winner_id",
+        "loser_id",
+        "coalesce(offer.length, 0) + length AS length",
+        "offer.leader_id",
     )
+    return extended.unionByName(unsettled.where("leader_id IS NOT NULL"))
 
 
 def _split_by_size(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The links of the tournaments that fit into a task, and those of the others if there are any."""
-    links = materialize(links)
+    """The written links of the tournaments that fit into a task, and those of the others if there are any."""
     oversized = count_rows(links, "n").where(f"n > {_LINKS_PER_PLAYER * slice_width(links)}")
     oversized, seen = measure(oversized, n="count(*)")
     if not seen["n"]:
@@ -117,7 +171,7 @@ def _component_labels(links: DataFrame, level: int = 0) -> DataFrame:
     In a large tournament each player joins the neighbour with the lowest hash, themselves included,
     which shrinks the graph by a constant factor or more (Łącki, Mirrokni and Włodarczyk, 2018).
     """
-    small, large = _split_by_size(links)
+    small, large = _split_by_size(materialize(links))
     connect = array_function(_connect, "ids array<bigint>, labels array<bigint>")
     labels = (
         small.groupBy(TOURNAMENT)
@@ -162,32 +216,33 @@ def _connect(lows: list, highs: list) -> tuple:
     return list(parent), [root(player) for player in parent]
 
 
-def _finish_chains(steps: DataFrame, hops: int) -> DataFrame:
-    """Follow the remaining steps of small tournaments. Those with a leader are the ``hops``-th."""
-    follow = array_function(_follow, "found array<struct<player_id bigint, further bigint, leader_id bigint>>")
+def _finish_chains(steps: DataFrame) -> DataFrame:
+    """Follow the remaining steps of small tournaments."""
+    follow = array_function(_follow, "found array<struct<player_id bigint, hops bigint, leader_id bigint>>")
+    offers = (f"offers.{field}" for field in ("length", "leader_id", "loser_id"))
+    links = (f"links.{field}" for field in ("length", "winner_id", "loser_id"))
     return (
         steps.groupBy(TOURNAMENT)
         .agg(
             *exprs(
-                "sort_array(collect_list(struct(leader_id, loser_id)) FILTER (WHERE leader_id IS NOT NULL)) AS first",
-                "collect_list(struct(winner_id, loser_id)) FILTER (WHERE leader_id IS NULL) AS later",
+                "collect_list(struct(length, leader_id, loser_id)) FILTER (WHERE leader_id IS NOT NULL) AS offers",
+                "collect_list(struct(length, winner_id, loser_id)) FILTER (WHERE leader_id IS NULL) AS links",
             )
         )
-        .withColumn("chains", follow("first.leader_id", "first.loser_id", "later.winner_id", "later.loser_id"))
+        .withColumn("chains", follow(*offers, *links))
         .selectExpr("tournament_id", "inline(chains.found)")
-        .selectExpr(*PLAYER, f"{hops} + further AS hops", "leader_id")
     )
 
 
-def _follow(leaders: list, starts: list, winners: list, losers: list) -> tuple:
-    """Breadth-first search. It starts in the order of the leaders, so the lowest one arrives first."""
-    beaten = defaultdict(list)
-    for winner, loser in zip(winners, losers):
-        beaten[winner].append(loser)
-    found = {}
-    queue = [(start, 0, leader) for leader, start in zip(leaders, starts)]
-    for player, further, leader in queue:
+def _follow(*columns: list) -> tuple:
+    """Dijkstra's search, given three columns of offers and three of links. The lowest leader arrives first."""
+    queue, beaten, found = sorted(zip(*columns[:3])), defaultdict(list), {}
+    for length, winner, loser in zip(*columns[3:]):
+        beaten[winner].append((length, loser))
+    while queue:
+        hops, leader, player = heappop(queue)
         if player not in found:
-            found[player] = (player, further, leader)
-            queue += [(loser, further + 1, leader) for loser in beaten[player]]
+            found[player] = (player, hops, leader)
+            for length, loser in beaten[player]:
+                heappush(queue, (hops + length, leader, loser))
     return (list(found.values()),)

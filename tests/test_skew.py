@@ -1,11 +1,13 @@
 """The sliced windows give what plain ones give, and no task is left with a hot key."""
 
+import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from matchloom.operators import graphs
-from matchloom.operators.members import win_streaks
+from matchloom.operators.members import resident_pairs, win_streaks
 from matchloom.operators.skew import SLICE_BITS_SETTING, explode_range, lookup, number_rows, rank_rows, running
 from matchloom.plans import careers, careers_sql, standings
 from tests.comparing import assert_matches_sql, assert_rows, tuples
@@ -106,9 +108,19 @@ def test_one_long_chain_that_no_task_may_hold(spark, configured):
     scrambled = f"id * 1237 % {length}", f"(id + 1) * 1237 % {length}"
     players = spark.range(length).selectExpr("1L AS tournament_id", "id AS player_id")
     matches = matches_of(spark.range(length - 1).union(spark.range(1)), *scrambled)
-    with configured({SLICE_BITS_SETTING: 5}):
+    with configured({SLICE_BITS_SETTING: 5}), patch.object(graphs, "_look_ahead", wraps=graphs._look_ahead) as passes:
         assert_rows(graphs.meeting_components(players, matches), [(1, player, 0, length) for player in range(length)])
-    assert_rows(graphs.victory_chains(players, matches), [(1, n * 1237 % length, n, 0) for n in range(length)])
+        assert_rows(graphs.victory_chains(players, matches), [(1, n * 1237 % length, n, 0) for n in range(length)])
+    assert 1 < passes.call_count <= 16
+
+
+def test_resident_pairs_are_not_shuffled_to_get_their_members_values(spark, configured):
+    pairs = spark.range(1, 9000).selectExpr("if(id % 2 = 0, 0, id - 1) AS member_lo", "id AS member_hi")
+    with configured(LARGE_DATA), resident_pairs(pairs, 9000) as with_values:
+        joined = with_values(spark.range(9000).selectExpr("id AS member_id", "-id AS skill"), "skill")
+        rows = joined.collect()
+        assert sum(row.skill_lo == -row.member_lo and row.skill_hi == -row.member_hi for row in rows) == 8999
+        assert not re.search(r"Exchange hashpartitioning\([^)]*member_(lo|hi)", plan_of(joined))
 
 
 def test_scans_read_only_what_a_job_needs(spark, sample):
