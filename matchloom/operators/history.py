@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from matchloom.functions.calendar import HOUR_MICROS
 from matchloom.functions.expressions import MATCH, PLAYER, TOURNAMENT, TWO_PLAYERS, exprs
 from matchloom.operators.meetings import attach
+from matchloom.operators.results import count_byes
 from matchloom.operators.skew import (
     BEFORE,
     lookup,
@@ -14,8 +15,9 @@ from matchloom.operators.skew import (
     running,
     score_ranks,
     slice_large_groups,
+    slice_of,
 )
-from matchloom.operators.standings import appearances, with_places, with_wins
+from matchloom.operators.standings import appearances, with_places, with_records, with_wins
 from matchloom.scratch import materialize
 
 # In a self-match the winner's side comes first.
@@ -26,9 +28,8 @@ _IS_BYE = "loser_id IS NULL AS is_bye"
 
 def running_records(matches: DataFrame) -> DataFrame:
     """Every appearance with its ``round_no`` for that player, and their ``wins`` and ``byes`` after it."""
-    rows, slices = slice_large_groups(appearances(matches, _IS_BYE), PLAYER, "match_id")
     totals = {"round_no": ("sum", "1"), "wins": ("sum", "int(won)"), "byes": ("sum", "int(is_bye)")}
-    return running(rows, PLAYER, slices, _PLAY_ORDER, **totals)
+    return running(appearances(matches, _IS_BYE), PLAYER, [slice_of(matches, "match_id")], _PLAY_ORDER, **totals)
 
 
 def standings_by_round(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -60,22 +61,30 @@ def pairing_quality(matches: DataFrame) -> DataFrame:
 def audit_byes(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Judge each recorded bye by the rule that it goes to a player with the fewest wins who has had none.
 
-    Players are compared as they stood before the same ``round_no``. ``fewest_wins`` is the lowest count
-    among those still eligible then. The verdict is ``SECOND_BYE``, ``NOT_WEAKEST`` or ``FAIR``.
+    Players are compared as they stood before the same ``round_no``, those who have yet to play it included.
+    ``fewest_wins`` is the lowest count among the registered ones still eligible then. The verdict is
+    ``UNKNOWN_PLAYER``, ``SECOND_BYE``, ``NOT_WEAKEST`` or ``FAIR``.
     """
     same_round = [*TOURNAMENT, "round_no"]
     before = running_records(matches).selectExpr(
         *PLAYER, "match_id", "round_no", "is_bye", "wins - int(won) AS wins_before", "byes = int(is_bye) AS eligible"
     )
-    before = materialize(lookup(before, players, PLAYER, "left_semi"))
-    weakest = before.where("eligible").groupBy(same_round).agg(*exprs("min(wins_before) AS fewest_wins"))
+    before = materialize(lookup(before, players.selectExpr(*PLAYER, "true AS registered"), PLAYER))
+    waiting = with_records(players.join(count_byes(matches), PLAYER, "left_anti"), matches)
+    weakest = (
+        waiting.selectExpr("tournament_id", "matches + 1 AS round_no", "wins AS wins_before")
+        .union(before.where("registered AND eligible").select(*same_round, "wins_before"))
+        .groupBy(same_round)
+        .agg(*exprs("min(wins_before) AS fewest_wins"))
+    )
     return lookup(before.where("is_bye"), weakest, same_round).selectExpr(
         *MATCH,
         "player_id",
         "round_no",
         "wins_before",
         "fewest_wins",
-        """CASE WHEN NOT eligible THEN 'SECOND_BYE'
+        """CASE WHEN registered IS NULL THEN 'UNKNOWN_PLAYER'
+                WHEN NOT eligible THEN 'SECOND_BYE'
                 WHEN wins_before > fewest_wins THEN 'NOT_WEAKEST'
                 ELSE 'FAIR' END AS verdict""",
     )
@@ -112,7 +121,7 @@ def crosstables(players: DataFrame, matches: DataFrame) -> DataFrame:
     A letter stands for a win, bye, loss or draw, and the number for the opponent's place. The text of a
     very busy player is joined slice by slice, so that no more than the finished line is ever gathered.
     """
-    placed = materialize(with_places(materialize(with_wins(players.select(*PLAYER, "name"), matches))))
+    placed = materialize(with_places(with_wins(players.select(*PLAYER, "name"), matches), census=players))
     rows, slices = slice_large_groups(appearances(matches, _IS_BYE), PLAYER, "match_id")
     letter = "CASE WHEN is_draw THEN 'D' WHEN is_bye THEN 'B' WHEN won THEN 'W' ELSE 'L' END"
     tokens = attach(rows, placed, "place", "left", opponent_place="opponent_id").selectExpr(

@@ -73,15 +73,28 @@ WITH {RECORDS}, states AS (
     SELECT tournament_id, match_id, player_id, count(*) OVER earlier + 1 AS round_no,
            count(*) FILTER (won) OVER earlier AS wins_before,
            count(*) FILTER (loser_id IS NULL) OVER earlier AS byes_before, loser_id
-    FROM records_mentions JOIN players USING (tournament_id, player_id)
+    FROM records_mentions
     WINDOW earlier AS (
         PARTITION BY tournament_id, player_id ORDER BY match_id, side ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
+), weakest AS (
+    SELECT tournament_id, round_no, min(wins_before) AS fewest_wins
+    FROM (
+        SELECT tournament_id, round_no, wins_before
+        FROM states JOIN players USING (tournament_id, player_id) WHERE byes_before = 0
+        UNION ALL
+        SELECT tournament_id, matches + 1, wins
+        FROM records ANTI JOIN (FROM states WHERE loser_id IS NULL) USING (tournament_id, player_id)
+    )
+    GROUP BY ALL
 )
-SELECT * EXCLUDE (byes_before, loser_id),
-       min(wins_before) FILTER (byes_before = 0) OVER (PARTITION BY tournament_id, round_no) AS fewest_wins,
-       if(byes_before > 0, 'SECOND_BYE', if(wins_before = fewest_wins, 'FAIR', 'NOT_WEAKEST')) AS verdict
-FROM states QUALIFY loser_id IS NULL
+SELECT s.* EXCLUDE (byes_before, loser_id), fewest_wins,
+       CASE WHEN p.player_id IS NULL THEN 'UNKNOWN_PLAYER' WHEN byes_before > 0 THEN 'SECOND_BYE'
+            WHEN wins_before = fewest_wins THEN 'FAIR' ELSE 'NOT_WEAKEST' END AS verdict
+FROM states s
+LEFT JOIN weakest w ON w.tournament_id = s.tournament_id AND w.round_no = s.round_no
+LEFT JOIN players p ON p.tournament_id = s.tournament_id AND p.player_id = s.player_id
+WHERE loser_id IS NULL
 """
 
 MISSING_RESULTS = f"""
