@@ -69,10 +69,11 @@ def answer_calls(judged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """What each ``count``, ``standings`` and ``pairings`` call should have been told.
 
     Line 0 of every answer has ``n_players`` and, for pairings, the ``outcome``. The lines from 1 are the
-    places of the standings or the boards of the sheet.
+    places of the standings or the boards of the sheet. A question that is repeated while nothing changes is
+    answered once: its line 0 points by ``answer_seq`` to the question that has the other lines.
     """
-    questions = judged.where("call_name IN ('count', 'standings', 'pairings')")
-    records = materialize(_records_at(questions.where("call_name <> 'count'"), judged))
+    questions = materialize(_questions(judged))
+    records = materialize(_records_at(questions.where("call_name <> 'count' AND seq = answer_seq"), judged))
     snapshots = records.selectExpr(_SNAPSHOT, "* EXCEPT (tournament_id, seq)")
     places = with_places(snapshots.where("call_name = 'standings'")).selectExpr(
         "tournament_id.*", "call_name", "place AS line_no", "player_id", "name", "wins", "matches"
@@ -90,16 +91,27 @@ def answer_calls(judged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "id2 AS opponent_id",
         "name2 AS opponent_name",
     )
-    heads = questions.join(due.outcomes.select("tournament_id.*", "outcome"), REQUEST, "left").selectExpr(
+    outcomes = due.outcomes.select("tournament_id.*", "outcome").withColumnRenamed("seq", "answer_seq")
+    heads = lookup(questions, outcomes, [*TOURNAMENT, "answer_seq"]).selectExpr(
         *REQUEST,
         "call_name",
         "0L AS line_no",
+        "answer_seq",
         "registered - removed AS n_players",
         "if(call_name = 'pairings', coalesce(outcome, 'FIRST_ROUND'), NULL) AS outcome",
     )
     return heads.unionByName(places, allowMissingColumns=True).unionByName(boards, allowMissingColumns=True)
 
 
+def _questions(judged: DataFrame) -> DataFrame:
+    """Each question with ``answer_seq``: the first one of its kind since its tournament last changed."""
+    is_question, same_answer = "call_name IN ('count', 'standings', 'pairings')", [*TOURNAMENT, "changes", "call_name"]
+    calls = judged.where("reason IS NULL").select(*REQUEST, "call_name", "era", "removed", "registered")
+    counted = running(calls, TOURNAMENT, [slice_of(calls, "seq")], ["seq"], changes=("sum", f"int(NOT {is_question})"))
+    questions = counted.where(is_question)
+    return lookup(questions, questions.groupBy(same_answer).agg(*exprs("min(seq) AS answer_seq")), same_answer)
+
+
 def _registrations(judged: DataFrame) -> DataFrame:
     return judged.where("call_name = 'register'").selectExpr("tournament_id", "registered AS player_id", "name")
 

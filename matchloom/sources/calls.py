@@ -32,10 +32,10 @@ _STATUS = f"""
 
 
 def parse_calls(call_log: DataFrame) -> DataFrame:
-    """One typed row per distinct call of a log or a stream, with its ``status`` and original ``body``.
+    """One typed row per distinct call of a log, with its ``status`` and original ``body``.
 
     Only calls whose status is ``OK`` have values. The others are ``MALFORMED`` (not one JSON object),
-    ``UNKNOWN_CALL`` or ``BAD_FIELD`` (an argument of the wrong type).
+    ``UNKNOWN_CALL`` or ``BAD_FIELD`` (an argument of the wrong type). Run it under ``session.LENIENT_JSON``.
     """
     # Spark stops reading at the end of the first JSON value. To notice text after it, the body goes
     # into a list whose second item must turn out to be the body's own hash.

@@ -42,6 +42,7 @@ ODD_CALLS = [
     *(' {"call":"count"}\n', '{"call":"undo","call":"count"}', '{"c\\u0061ll":"co\\u0075nt"}', '{"call":"register"}'),
     *('{"call":"count","name":7,"winner":"x","seal":[],"damage":1}', '{"call":"report"}'),
     *('{"call":"report","winner":-9223372036854775808,"name":7}', '{"call":"register","name":"","draw":3}'),
+    '{"call":"count","name":{"a":1,"a":2}}',
 ]
 
 # Made up for the tests. Most are corrupted on purpose.

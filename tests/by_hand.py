@@ -174,6 +174,7 @@ def parse_call(body: str | None) -> tuple:
 def replay(source: str) -> tuple[dict[int, Tournament], list[tuple], list[tuple]]:
     """The tournaments at the end of their logs, the refused calls, and the lines of all answers."""
     tournaments, registered, refused, answers = {}, defaultdict(int), [], []
+    first_asked = defaultdict(dict)
     for number, seq, body, _ in feed(source, "call_log"):
         state = tournaments.setdefault(number, Tournament(number))
         status, call, name, winner, loser, is_draw = parse_call(body)
@@ -190,9 +191,13 @@ def replay(source: str) -> tuple[dict[int, Tournament], list[tuple], list[tuple]
         elif call == "delete_players":
             state.names.clear()
         elif call:
-            answers += [(number, seq, call, *line) for line in _answer(state, call)]
+            answer_seq, (head, *lines) = first_asked[number].setdefault(call, seq), _answer(state, call)
+            answers.append((number, seq, call, 0, answer_seq, *head[1:]))
+            answers += [(number, seq, call, line[0], None, *line[1:]) for line in lines if answer_seq == seq]
         if reason:
             refused.append((number, seq, body, reason))
+        elif call not in ("count", "standings", "pairings"):
+            first_asked[number].clear()
     return tournaments, refused, answers
 
 

@@ -45,3 +45,11 @@ def test_each_deletion_may_depend_on_the_one_before(spark, tmp_path, store, tiny
 
 def test_answers(spark, source):
     assert_rows(offsite.answer_logged_calls(spark, source), by_hand.replay(source)[2])
+
+
+def test_a_question_that_is_repeated_without_a_change_is_answered_once(spark, tmp_path):
+    register, ask, refused = '{"call":"register"}', '{"call":"pairings"}', '{"call":"report","winner":9}'
+    source = log_of(tmp_path, [register, register, ask, refused, ask, register, ask])
+    answers = offsite.answer_logged_calls(spark, source)
+    expected = [(2, 0, 2), (2, 1, None), (4, 0, 2), (6, 0, 6), (6, 1, None), (6, 2, None)]
+    assert_rows(answers.select("seq", "line_no", "answer_seq"), expected)
