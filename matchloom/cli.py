@@ -3,12 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from matchloom.plans import (
     audits,
     careers,
+    cycles,
     estimates,
     graphs,
     menus,
@@ -20,28 +22,32 @@ from matchloom.plans import (
     upkeep,
 )
 from matchloom.session import build_session
+from matchloom.sources.store import Store
 from matchloom.streaming import desks, monitors, play
 from matchloom.streaming.runner import Pace
 
-_BATCH_MODULES = [standings, pairing, recording, upkeep, offsite, audits, careers, graphs, estimates, models, menus]
+_DESK_MODULES = [standings, pairing, recording, upkeep, offsite, cycles, menus]
+_ANALYSIS_MODULES = [audits, careers, graphs, estimates, models]
 _STREAM_MODULES = [desks, play, monitors]
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs(modules: Sequence[ModuleType] = (*_DESK_MODULES, *_ANALYSIS_MODULES, *_STREAM_MODULES)) -> Jobs:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's own parameters."""
     parser = argparse.ArgumentParser(prog="matchloom", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -49,21 +55,28 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
+    locate = commands.add_parser("locate", help="Print the folders that hold the current files of a stored table.")
+    locate.add_argument("store")
+    locate.add_argument("table")
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     if name == "store":
-        command.add_argument("--store", help="folder of the tables to keep (default: a scratch folder)")
+        command.add_argument("--store", help="folder of the kept tables (default: none, or a scratch folder)")
     elif name == "pace":
         command.add_argument("--files-per-batch", type=int, help="most files to take at a time")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     else:
-        command.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help="(%(default)s)")
+        kind = str if default is None else type(default)
+        command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help="(%(default)s)")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
+    if "job" not in options:
+        print(*Store(build_session(), options["store"]).paths(options["table"]), sep="\n")
+        return
     job, output = options.pop("job"), options.pop("output")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))

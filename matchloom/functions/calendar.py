@@ -21,3 +21,8 @@ def utc_hour(timestamp: str) -> Column:
     """The start of the clock hour in which the instant falls."""
     micros = f"unix_micros({timestamp})"
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, {HOUR_MICROS}))")
+
+
+def is_before(timestamp: str, day: str) -> Column:
+    """Whether a time lies before the start, in UTC, of a day such as ``2025-10-01``."""
+    return F.col(timestamp) < F.to_timestamp(F.lit(f"{day}T00:00:00Z"))

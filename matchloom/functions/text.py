@@ -24,6 +24,12 @@ def csv_field(content: str) -> str:
     return f'(?:"(?:{content})?"|(?:{content})?)'
 
 
+def quote(text: str) -> Column:
+    """A text as a CSV field, quoted only if it is empty or has to be. Null is the empty field."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(F.col(text).rlike(r'\A\z|[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def unquote(field: str) -> Column:
     """The value of a well-formed CSV field. An empty field is null, quoted or not."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""

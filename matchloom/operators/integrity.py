@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import PLAYER, TOURNAMENT, exprs
+from matchloom.operators.results import named_players
 from matchloom.operators.skew import lookup
-from matchloom.sources.exports import LINE, exported_players
+from matchloom.sources.exports import ID_DIGITS, LINE, exported_players
 
 
 def key_violations(lines: DataFrame) -> DataFrame:
@@ -34,3 +35,16 @@ def judge_exports(dump_lines: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(*exprs("sort_array(collect_set(violation)) AS reasons"))
         .selectExpr("tournament_id", "if(size(reasons) = 0, 'ADMITTED', 'REFUSED') AS outcome", "reasons")
     )
+
+
+def export_obstacles(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each stored tournament, the ``reasons`` why an export could not hold it: none, if it can."""
+    unfit = f"if({{}} BETWEEN 0 AND {10**ID_DIGITS - 1}, NULL, 'ID_OUT_OF_RANGE')"
+    strangers = named_players(matches).join(players, PLAYER, "left_anti")
+    return (
+        players.selectExpr("tournament_id", f"{unfit.format('player_id')} AS reason")
+        .union(matches.selectExpr("tournament_id", f"stack(2, {unfit.format('match_id')}, if(is_draw, 'DRAW', NULL))"))
+        .union(strangers.selectExpr("tournament_id", "'UNKNOWN_PLAYER'"))
+        .groupBy(TOURNAMENT)
+        .agg(*exprs("sort_array(collect_set(reason)) AS reasons"))
+    )

@@ -87,6 +87,12 @@ def latest_prices(judged: DataFrame) -> DataFrame:
     return accepted(judged, "set_price").groupBy("item_id").agg(*latest)
 
 
+def newer_prices(judged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The accepted price changes, less those that arrive after a later request for their item was applied."""
+    known = lookup(accepted(judged, "set_price"), latest_prices(earlier), ["item_id"])
+    return known.where("applied_seq IS NULL OR seq > applied_seq").select(judged.columns)
+
+
 def reprice(items: DataFrame, judged: DataFrame, how: str = "left") -> DataFrame:
     """The items at their new prices. With ``inner``, only those that a request hit."""
     priced = items.join(latest_prices(judged), "item_id", how)

@@ -67,12 +67,16 @@ def with_names(boards: DataFrame, players: DataFrame) -> DataFrame:
     return _as_posted(attach(boards, players, "name", name1="id1", name2="id2"))
 
 
-def seat_players(records: DataFrame, statuses: DataFrame, boards: DataFrame) -> DataFrame:
-    """What each player needs to know: their record, the tournament's status, their board and opponent."""
-    seats = boards.selectExpr("*", "explode(array_distinct(array(id1, id2))) AS player_id").selectExpr(
+def seats(boards: DataFrame) -> DataFrame:
+    """The ``board`` and ``opponent_id`` of each seated player. A player with a bye is their own opponent."""
+    return boards.selectExpr("*", "explode(array_distinct(array(id1, id2))) AS player_id").selectExpr(
         *PLAYER, "board", "if(player_id = id1, id2, id1) AS opponent_id"
     )
-    seated = lookup(records.join(seats, PLAYER, "left"), statuses.select(*TOURNAMENT, "status"), TOURNAMENT)
+
+
+def seat_players(records: DataFrame, statuses: DataFrame, boards: DataFrame) -> DataFrame:
+    """What each player needs to know: their record, the tournament's status, their board and opponent."""
+    seated = lookup(records.join(seats(boards), PLAYER, "left"), statuses.select(*TOURNAMENT, "status"), TOURNAMENT)
     return seated.select(*PLAYER, "wins", "matches", "status", "board", "opponent_id")
 
 

@@ -9,9 +9,11 @@ from matchloom.functions.expressions import REQUEST, TOURNAMENT
 from matchloom.operators.skew import lookup, number_rows
 
 
-def assign_ids(requests: DataFrame, stored: DataFrame, name: str, group: Sequence[str] = ()) -> DataFrame:
-    """Add the id ``name`` in ``seq`` order, without gaps, after the highest one stored for the group."""
-    numbered = number_rows(requests, group, "seq", "_position")
+def assign_ids(
+    requests: DataFrame, stored: DataFrame, name: str, group: Sequence[str] = (), order: str = "seq"
+) -> DataFrame:
+    """Add the id ``name`` by a serial ``order``, without gaps, after the highest one stored for the group."""
+    numbered = number_rows(requests, group, order, "_position")
     highest = stored.groupBy(*group).agg(F.max(name).alias("_highest"))
     numbered = lookup(numbered, highest, group) if group else numbered.withColumn("_highest", highest.scalar())
     return numbered.selectExpr(*requests.columns, f"coalesce(_highest, 0) + _position AS {name}")

@@ -22,17 +22,19 @@ def mark_first_byes(reports: DataFrame, requests: DataFrame) -> DataFrame:
     return marked.fillna(False, ["is_first_bye"])
 
 
+def named_players(reports: DataFrame) -> DataFrame:
+    """The ids that reports name. A batch names few of all players, and picking those out spares the rest a shuffle."""
+    return reports.selectExpr("tournament_id", "explode(array(winner_id, loser_id)) AS player_id").dropna().distinct()
+
+
 def judge_reports(players: DataFrame, reports: DataFrame) -> DataFrame:
     """Each distinct report with the ``reason`` for refusing it, or null if it is accepted.
 
     Only unknown players and second byes are refused. Rematches, self-matches and results without a
     winner are recorded as they are, and left for the audits to find.
     """
-    # A batch names few of all players. Picking those out first spares the others a shuffle.
-    ids = reports.selectExpr("tournament_id", "explode(array(winner_id, loser_id)) AS player_id").distinct()
-    named = players.join(ids, PLAYER, "left_semi")
     distinct = mark_first_byes(reports.dropDuplicates(REQUEST), reports)
-    known = attach(distinct, named, "had_bye IS TRUE", "left", winner_had_bye="winner_id", loser_had_bye="loser_id")
+    known = attach(distinct, players, "had_bye IS TRUE", "left", winner_had_bye="winner_id", loser_had_bye="loser_id")
     return known.selectExpr(*reports.columns, f"{_REASON} AS reason")
 
 
@@ -47,10 +49,10 @@ def count_byes(matches: DataFrame) -> DataFrame:
     return byes.groupBy(PLAYER).agg(*exprs("count(*) AS recorded_byes"))
 
 
-def flag_byes(players: DataFrame, accepted: DataFrame, how: str = "left") -> DataFrame:
-    """Set ``had_bye`` for the byes among the accepted results. With ``inner``, keep only those players."""
+def flag_byes(players: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Set ``had_bye`` for the byes among the accepted results."""
     return (
-        players.join(count_byes(accepted), PLAYER, how)
+        players.join(count_byes(accepted), PLAYER, "left")
         .withColumn("had_bye", F.expr("recorded_byes IS NOT NULL OR had_bye"))
         .drop("recorded_byes")
     )

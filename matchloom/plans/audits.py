@@ -4,68 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.operators import audits, history, proposals
 from matchloom.operators.pairing.draw import DEFAULT_SEED
-from matchloom.sources.tables import read_play, read_table, read_tables
+from matchloom.sources.store import current, current_play
+from matchloom.sources.tables import read_table
 
 
-def player_names(spark: SparkSession, source: str) -> DataFrame:
+def player_names(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The name behind every id on the proposed sheets.
 
     An id that is not registered has a null name, as may a player; ``is_registered`` tells them apart.
     """
-    return proposals.player_names(*read_tables(spark, source, "players", "proposed_pairs"))
+    return proposals.player_names(*current(spark, source, store, "players", "proposed_pairs"))
 
 
-def flag_rematches(spark: SparkSession, source: str) -> DataFrame:
+def flag_rematches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Whether the two players of each proposed board have met before.
 
     Any match of the tournament between the two counts, whoever won and also if it was drawn.
     """
-    return proposals.flag_rematches(*read_tables(spark, source, "proposed_pairs", "match_records"))
+    return proposals.flag_rematches(*current(spark, source, store, "proposed_pairs", "match_records"))
 
 
-def validate_pairing_sheets(spark: SparkSession, source: str) -> DataFrame:
+def validate_pairing_sheets(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The faults of each proposed sheet, and whether it may be posted.
 
     Counted are boards with a null or unknown id, rematches, byes for players who have had one, and players who
     are seated twice or not at all. A valid sheet has none of these, and one bye only if the field is odd.
     """
-    return proposals.validate_sheets(*read_play(spark, source), read_table(spark, source, "proposed_pairs"))
+    return proposals.validate_sheets(*current(spark, source, store, "players", "match_records", "proposed_pairs"))
 
 
-def compare_pairing_sheets(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_pairing_sheets(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, store: str | None = None
+) -> DataFrame:
     """How far each proposed sheet departs from the sheet that the rules give.
 
     A sheet can be valid and still pair unevenly. This counts the pairs on either sheet and on both, and adds up
     each sheet's differences in wins. ``outcome`` says whether a sheet was due at all.
     """
-    return proposals.compare_sheets(*read_play(spark, source), read_table(spark, source, "proposed_pairs"), seed)
+    return proposals.compare_sheets(*current(spark, source, store, "players", "match_records", "proposed_pairs"), seed)
 
 
-def audit_byes(spark: SparkSession, source: str) -> DataFrame:
+def audit_byes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Whether each recorded bye went to one of the weakest players who could still have it.
 
     A bye is a free win, so one given to a strong player can decide a tournament. The verdict is ``FAIR``,
-    ``NOT_WEAKEST`` or ``SECOND_BYE``.
+    ``NOT_WEAKEST``, ``SECOND_BYE`` or, for an id that is not registered, ``UNKNOWN_PLAYER``.
     """
-    return history.audit_byes(*read_play(spark, source))
+    return history.audit_byes(*current_play(spark, source, store))
 
 
-def audit_matches(spark: SparkSession, source: str) -> DataFrame:
+def audit_matches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The stored matches that name unknown players or break the rules of play.
 
     The findings are ``UNKNOWN_WINNER``, ``UNKNOWN_LOSER``, ``NO_WINNER``, ``SELF_MATCH``, ``REMATCH`` and
     ``SECOND_BYE``. For the last two, ``first_match_id`` is the match that is repeated.
     """
-    return audits.audit_matches(*read_play(spark, source))
+    return audits.audit_matches(*current_play(spark, source, store))
 
 
-def missing_results(spark: SparkSession, source: str) -> DataFrame:
+def missing_results(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The players who hold up a round, and how many reports about them are waiting.
 
     ``behind`` is how many matches they have fewer than the furthest player. Without a waiting report, somebody
     has to ask them.
     """
-    return audits.missing_results(*read_play(spark, source), read_table(spark, source, "result_reports"))
+    return audits.missing_results(*current(spark, source, store, "players", "match_records", "result_reports"))
 
 
 def disputed_reports(spark: SparkSession, source: str) -> DataFrame:
@@ -73,10 +76,10 @@ def disputed_reports(spark: SparkSession, source: str) -> DataFrame:
     return audits.disputed_reports(read_table(spark, source, "result_reports"))
 
 
-def duplicate_registrations(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_registrations(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The players who may have been registered twice in one tournament.
 
     ``same_member_as`` and ``same_name_as`` point to the first player with that member number, or with that name
     apart from case and white space. Namesakes are allowed, so nobody is removed.
     """
-    return audits.duplicate_registrations(read_table(spark, source, "players"))
+    return audits.duplicate_registrations(*current(spark, source, store, "players"))

@@ -3,58 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.operators import members, ratings, seasons
-from matchloom.sources.tables import read_play, read_table, read_tables
+from matchloom.sources.store import current, current_play
+from matchloom.sources.tables import read_table
 
 
-def season_rollup(spark: SparkSession, source: str) -> DataFrame:
+def season_rollup(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Play by discipline and month, with subtotals and a grand total.
 
     ``grain`` is ``both``, ``discipline``, ``month`` or ``total``, and what it sums over reads ``all``. A
     missing discipline or time reads ``unknown``.
     """
-    return seasons.season_rollup(*read_tables(spark, source, "tournaments", "match_records"))
+    return seasons.season_rollup(*current(spark, source, store, "tournaments", "match_records"))
 
 
-def season_leaderboards(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
+def season_leaderboards(spark: SparkSession, source: str, places: int = 10, store: str | None = None) -> DataFrame:
     """The members with the most wins in each discipline and month."""
     tournaments = read_table(spark, source, "tournaments")
-    return seasons.season_leaderboards(tournaments, *read_play(spark, source), places)
+    return seasons.season_leaderboards(tournaments, *current_play(spark, source, store), places)
 
 
-def career_records(spark: SparkSession, source: str) -> DataFrame:
+def career_records(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Each member's results and titles over all tournaments.
 
     A title is an outright win of a tournament. Guests, who have no member number, are left out.
     """
-    return members.career_records(*read_play(spark, source))
+    return members.career_records(*current_play(spark, source, store))
 
 
-def head_to_head_records(spark: SparkSession, source: str) -> DataFrame:
+def head_to_head_records(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The lifetime score between every two members who have met."""
-    return members.head_to_head(members.member_games(*read_play(spark, source)))
+    return members.head_to_head(members.member_games(*current_play(spark, source, store)))
 
 
-def win_streaks(spark: SparkSession, source: str) -> DataFrame:
+def win_streaks(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Each member's longest and current run of wins.
 
     Only timed games against other members count, so a bye neither extends nor ends a run. A draw ends one.
     ``streak_started_at`` belongs to the earliest of the longest runs.
     """
-    return members.win_streaks(members.member_games(*read_play(spark, source)))
+    return members.win_streaks(members.member_games(*current_play(spark, source, store)))
 
 
-def elo_ratings(spark: SparkSession, source: str) -> DataFrame:
+def elo_ratings(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Monthly Elo rating lists.
 
     One row per member and month in which they played another member, with the rating at its end. Everybody
     starts at 1500, and all disciplines share one rating.
     """
-    return ratings.elo_ratings(members.member_games(*read_play(spark, source)))
+    return ratings.elo_ratings(members.member_games(*current_play(spark, source, store)))
 
 
-def win_graph_rank(spark: SparkSession, source: str, updates: int = 20) -> DataFrame:
+def win_graph_rank(spark: SparkSession, source: str, updates: int = 20, store: str | None = None) -> DataFrame:
     """A score for each member that rises with the scores of those they beat.
 
     This is PageRank over decisive games between members. The average score is 1.
     """
-    return ratings.win_graph_rank(members.member_games(*read_play(spark, source)), updates)
+    return ratings.win_graph_rank(members.member_games(*current_play(spark, source, store)), updates)

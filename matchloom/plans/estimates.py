@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.operators import sketches
-from matchloom.sources.store import Replace, Store
-from matchloom.sources.tables import read_play, read_table, read_tables
+from matchloom.sources.store import Replace, Store, current
+from matchloom.sources.tables import read_table, read_tables
 
 
-def approx_active_members(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_members(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """About how many different members played, by discipline and month.
 
     The month ``all`` merges a discipline's monthly sketches, counting each member once. Estimates are typically
     within 1%, and ``n_appearances`` is exact.
     """
-    return sketches.active_members(read_table(spark, source, "tournaments"), *read_play(spark, source))
+    return sketches.active_members(*current(spark, source, store, "tournaments", "players", "match_records"))
 
 
 def approx_report_delays(spark: SparkSession, source: str) -> DataFrame:
@@ -24,13 +24,15 @@ def approx_report_delays(spark: SparkSession, source: str) -> DataFrame:
     return sketches.report_delays(*read_tables(spark, source, "tournaments", "result_reports"))
 
 
-def approx_busiest_members(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
+def approx_busiest_members(
+    spark: SparkSession, source: str, share: float = 0.001, store: str | None = None
+) -> DataFrame:
     """The members who account for a large share of all registrations.
 
     Everybody with at least ``share`` of them is listed. An estimate is never too high, and too low by at most a
     quarter of that share.
     """
-    return sketches.busiest_members(read_table(spark, source, "players"), share)
+    return sketches.busiest_members(*current(spark, source, store, "players"), share)
 
 
 def approx_rematch_screen(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def approx_rematch_screen(spark: SparkSession, source: str, store: str | None =
     false alarm in a thousand; ``flag_rematches`` gives the exact answer.
     """
     tables = Store(spark, store)
-    screen = sketches.RematchScreen.build(read_table(spark, source, "match_records"))
+    screen = sketches.RematchScreen.build(*current(spark, source, store, "match_records"))
     tables.write(rematch_screen=Replace(screen.to_table()))
     stored = sketches.RematchScreen.from_table(tables.read("rematch_screen"))
     return stored.test(read_table(spark, source, "proposed_pairs"))

@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.operators import graphs
-from matchloom.sources.tables import read_play, read_table
+from matchloom.sources.store import current, current_play
 
 
-def circular_wins(spark: SparkSession, source: str) -> DataFrame:
+def circular_wins(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The triples of players who beat each other in a circle, which direct results cannot order."""
-    return graphs.circular_wins(read_table(spark, source, "match_records"))
+    return graphs.circular_wins(*current(spark, source, store, "match_records"))
 
 
-def meeting_components(spark: SparkSession, source: str) -> DataFrame:
+def meeting_components(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The groups into which meetings link each field. Records of different groups are not comparable.
 
     One row per player. A group is known by its lowest player id.
     """
-    return graphs.meeting_components(*read_play(spark, source))
+    return graphs.meeting_components(*current_play(spark, source, store))
 
 
-def victory_chains(spark: SparkSession, source: str) -> DataFrame:
+def victory_chains(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The shortest chain of wins from a tournament's leaders to each of its players.
 
     ``hops`` is 0 for a leader, 1 for somebody a leader beat, and so on, and ``leader_id`` is the lowest leader
     that close. Both are null for a player whom no chain reaches.
     """
-    return graphs.victory_chains(*read_play(spark, source))
+    return graphs.victory_chains(*current_play(spark, source, store))

@@ -1,23 +1,28 @@
 """The players and matches of many tournaments in a store, and everything that a desk can do to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchloom.functions.expressions import PLAYER, REQUEST, TOURNAMENT
+from matchloom.functions.expressions import BOARD, BYE, PLAYER, REQUEST, TOURNAMENT
+from matchloom.operators import settlement
 from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import NextRound, next_round, with_names
+from matchloom.operators.progress import count_players, round_status
 from matchloom.operators.registration import assign_ids, new_players
 from matchloom.operators.resets import carried_out, judge_resets
-from matchloom.operators.results import accepted_results, flag_byes, judge_reports
-from matchloom.operators.skew import without_tournaments
+from matchloom.operators.results import accepted_results, judge_reports, named_players
+from matchloom.operators.skew import lookup, without_tournaments
 from matchloom.operators.standings import player_standings
-from matchloom.scratch import materialize, measure
-from matchloom.sources.store import Append, Replace, Store, Upsert
-from matchloom.sources.tables import SCHEMAS
+from matchloom.scratch import materialize, measure, temporary_tables
+from matchloom.sources.store import Append, Change, Replace, Store, Upsert
+
+# For each of the two tables: its serial id, and the table that notes the last one given in each tournament.
+_SERIALS = {"players": ("player_id", "last_player_ids"), "match_records": ("match_id", "last_match_ids")}
 
 
 class League:
-    """Each change takes a whole feed and is all-or-nothing.
+    """Each change takes a whole feed and is all-or-nothing. It reads only the tournaments that the feed names.
 
     Every handled request is listed in a ledger that is written together with its effect. A request that
     is delivered again, in the same batch or months later, is therefore skipped.
@@ -27,17 +32,25 @@ class League:
         self.store = store
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str, store: str | None = None) -> "League":
-        """The league in ``store``, which starts out as a copy of the source's players and matches."""
-        return cls(Store(spark, store).seed(source, "players", "match_records"))
+    def open(cls, spark: SparkSession, source: str | None, store: str | None = None) -> "League":
+        """The league in ``store``, which starts out with the source's players and matches, if there is a source."""
+        return cls(Store(spark, store, source))
 
     @property
     def players(self) -> DataFrame:
-        return self._table("players")
+        return self.store.read("players")
 
     @property
     def matches(self) -> DataFrame:
-        return self._table("match_records")
+        return self.store.read("match_records")
+
+    def counts(self) -> DataFrame:
+        """The current number of players of every tournament."""
+        return count_players(self.store.read("tournaments"), self.players)
+
+    def statuses(self) -> DataFrame:
+        """The current state of every tournament's round."""
+        return round_status(self.store.read("tournaments"), self.players, self.matches)
 
     def standings(self) -> DataFrame:
         """The current standings of every tournament, most wins first."""
@@ -48,39 +61,95 @@ class League:
         due = next_round(Fields.from_matches(self.players, self.matches), self.matches, seed)
         return NextRound(with_names(due.boards, self.players), due.outcomes)
 
+    @temporary_tables()
     def register(self, entries: DataFrame) -> None:
         """Add a player for each new entry. ``entry_ledger`` tells which id each entry was given."""
-        added = materialize(new_players(self.players, self.store.unseen(entries, "entry_ledger", REQUEST)))
-        self.store.write(players=Append(added.select(self.players.columns)), entry_ledger=Append(added))
+        unseen = self.store.unseen(entries, "entry_ledger", REQUEST)
+        added = materialize(new_players(self._highest_ids("players", entries), unseen))
+        self.store.write(**self._additions("players", added), entry_ledger=Append(added))
 
+    @temporary_tables()
     def report(self, reports: DataFrame) -> None:
         """Record new results and byes. ``report_ledger`` has each one's match id or reason for refusal."""
-        judged = materialize(judge_reports(self.players, self.store.unseen(reports, "report_ledger", REQUEST)))
-        recorded = materialize(assign_ids(accepted_results(judged), self.matches, "match_id", TOURNAMENT))
+        named = self.store.read("players", among=named_players(reports))
+        judged = materialize(judge_reports(named, self.store.unseen(reports, "report_ledger", REQUEST)))
+        highest = self._highest_ids("match_records", judged)
+        recorded = materialize(assign_ids(accepted_results(judged), highest, "match_id", TOURNAMENT))
         refused = judged.where("reason IS NOT NULL")
-        handled = recorded.unionByName(refused, allowMissingColumns=True)
-        self.store.write(
-            match_records=Append(recorded.select(self.matches.columns)),
-            players=Upsert(flag_byes(self.players, recorded, "inner"), PLAYER),
-            refused_reports=Append(refused),
-            report_ledger=Append(handled.select(*REQUEST, "winner_id", "loser_id", "match_id", "reason")),
+        self._record(recorded, recorded.unionByName(refused, allowMissingColumns=True), refused_reports=Append(refused))
+
+    @temporary_tables()
+    def settle(self, sheets: DataFrame, reports: DataFrame) -> None:
+        """Record one match for each sound board whose new reports agree, and list it in ``settled_boards``.
+
+        ``open_boards`` and ``held_reports`` get the others with their reasons. They are judged again next time.
+        """
+        boards = settlement.judge_boards(self.store.read("players", among=sheets.select(TOURNAMENT)), sheets)
+        boards = materialize(self.store.unseen(boards, "settled_boards", BOARD))
+        unseen = self.store.unseen(reports, "report_ledger", REQUEST)
+        answers = materialize(settlement.answers_to(boards.where("is_sound"), unseen))
+        outcomes = materialize(settlement.board_outcomes(boards, answers))
+
+        agreed, highest = outcomes.where("outcome = 'RECORDED'"), self._highest_ids("match_records", boards)
+        recorded = materialize(assign_ids(agreed, highest, "match_id", TOURNAMENT, order="board"))
+        fates = lookup(answers, recorded.select(*BOARD, "match_id"), BOARD).selectExpr(
+            *answers.columns,
+            "match_id",
+            "CASE WHEN board IS NULL THEN 'NO_OPEN_BOARD' WHEN match_id IS NULL THEN 'DISPUTED' END AS reason",
+        )
+        self._record(
+            recorded,
+            fates.where("reason IS NULL"),
+            settled_boards=Append(recorded),
+            open_boards=Replace(outcomes.where("outcome <> 'RECORDED'").select(*BOARD, "outcome", "n_reports")),
+            held_reports=Replace(fates.where("reason IS NOT NULL").drop("match_id")),
         )
 
+    @temporary_tables()
     def reset(self, requests: DataFrame) -> None:
-        """Carry out new requests to wipe ``matches`` or ``players``. ``reset_ledger`` has the outcomes."""
-        judged, removed = measure(
+        """Carry out new requests to wipe ``matches`` or ``players``. ``reset_outcomes`` tells what each did."""
+        judged, done = measure(
             judge_resets(self.players, self.matches, self.store.unseen(requests, "reset_ledger", REQUEST)),
-            matches="sum(if(wipe = 'matches', rows_removed, 0))",
-            players="sum(if(wipe = 'players', rows_removed, 0))",
+            matches="count_if(wipe = 'matches' AND outcome = 'DONE')",
+            players="count_if(wipe = 'players' AND outcome = 'DONE')",
         )
         emptied = {
-            table: Replace(without_tournaments(self._table(table), carried_out(judged, wipe)))
+            table: Replace(without_tournaments(self.store.read(table), carried_out(judged, wipe)))
             for wipe, table in (("matches", "match_records"), ("players", "players"))
-            if removed[wipe]
+            if done[wipe]
         }
-        self.store.write(reset_ledger=Append(judged), **emptied)
+        self.rewrite(reset_ledger=Append(judged.select(REQUEST)), reset_outcomes=Append(judged), **emptied)
+
+    def wipe_matches(self, requests: DataFrame) -> None:
+        """Carry out only the new requests to wipe ``matches``. Nothing can block those, so nothing is judged."""
+        asked = self.store.unseen(requests.where("wipe = 'matches'").select(REQUEST), "reset_ledger", REQUEST)
+        if "match_records" not in self.store or not asked.isEmpty():
+            self.rewrite(match_records=Replace(without_tournaments(self.matches, asked)), reset_ledger=Append(asked))
+
+    def rewrite(self, **changes: Change) -> None:
+        """Write changes after which the highest ids have to be looked up anew."""
+        with self.store.transaction():
+            self.store.write(**changes)
+            self.store.forget(*(noted for table, (_, noted) in _SERIALS.items() if table in changes))
+
+    def _record(self, matches: DataFrame, handled: DataFrame, **others: Change) -> None:
+        receivers = self.store.read("players", among=named_players(matches.where(BYE)))
+        self.store.write(
+            **self._additions("match_records", matches),
+            players=Upsert(receivers.withColumn("had_bye", F.lit(True)), PLAYER),
+            report_ledger=Append(handled.select(*REQUEST, "winner_id", "loser_id", "match_id", "reason")),
+            **others,
+        )
+
+    def _additions(self, table: str, rows: DataFrame) -> dict[str, Change]:
+        serial, noted = _SERIALS[table]
+        last_ids = rows.groupBy(TOURNAMENT).agg(F.max(serial).alias(serial))
+        return {table: Append(rows), noted: Upsert(last_ids, TOURNAMENT)}
 
-    def _table(self, table: str) -> DataFrame:
-        if table in self.store:
-            return self.store.read(table)
-        return self.store.spark.createDataFrame([], SCHEMAS[table])
+    def _highest_ids(self, table: str, requests: DataFrame) -> DataFrame:
+        """Ids that include the highest of each requesting tournament. The table is read only where none is noted."""
+        tournaments, (_, noted) = requests.select(TOURNAMENT), _SERIALS[table]
+        if noted not in self.store:
+            return self.store.read(table, among=tournaments)
+        known = self.store.read(noted, among=tournaments)
+        return known.union(self.store.read(table, among=without_tournaments(tournaments, known)).select(known.columns))

@@ -10,30 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.operators import menus
 from matchloom.scratch import measure
-from matchloom.sources.store import Append, Replace, Store, Upsert
-from matchloom.sources.tables import read_table, read_tables
+from matchloom.sources.store import Append, Replace, Store, Upsert, current
 
 
-def list_menu_items(spark: SparkSession, source: str) -> DataFrame:
+def list_menu_items(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """All menu items with the name of their restaurant."""
-    return menus.with_restaurant_name(*read_tables(spark, source, "menu_items", "restaurants"))
+    return menus.with_restaurant_name(*current(spark, source, store, "menu_items", "restaurants"))
 
 
-def find_rows(spark: SparkSession, source: str) -> DataFrame:
+def find_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Answer the requests to find items by name.
 
     A request may be limited to one restaurant. The outcome is ``NONE``, ``ONE`` or ``MANY``, with the price and
     restaurant of the match that has the lowest id.
     """
-    return menus.find_items(*read_tables(spark, source, "restaurants", "menu_items", "menu_requests"))
+    return menus.find_items(*current(spark, source, store, "restaurants", "menu_items", "menu_requests"))
 
 
-def compare_dish_prices(spark: SparkSession, source: str) -> DataFrame:
+def compare_dish_prices(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """What restaurants charge for dishes of the same name, and who is cheapest.
 
     Prices are stored as text. Only the ``n_priced`` that read like ``$7.50`` or ``12`` are compared.
     """
-    return menus.compare_dish_prices(*read_tables(spark, source, "restaurants", "menu_items"))
+    return menus.compare_dish_prices(*current(spark, source, store, "restaurants", "menu_items"))
 
 
 def insert_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -42,10 +41,10 @@ def insert_rows(spark: SparkSession, source: str, store: str | None = None) -> D
     The outcome is ``ADDED``, ``ADDED_WITH_RESTAURANT`` or ``UNKNOWN_RESTAURANT``. New ids continue from the
     highest stored one in the order of ``seq``.
     """
-    tables, restaurants, items, requests = _open(spark, source, store)
-    _apply(tables, menus.judge_additions(restaurants, items, requests))
+    tables, items, requests = _open(spark, source, store)
+    _apply(tables, menus.judge_additions(tables.read("restaurants"), items, requests))
     outcomes = (
-        tables.read("menu_ledger")
+        _handled(tables)
         .where("verb = 'add'")
         .selectExpr(
             "seq",
@@ -61,8 +60,11 @@ def insert_rows(spark: SparkSession, source: str, store: str | None = None) -> D
 
 
 def update_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Apply the requested prices and return all items, with the request that last set each price."""
-    tables, _, items, requests = _open(spark, source, store)
+    """Apply the requested prices and return all items, with the request that last set each price.
+
+    A request that arrives after a later one for the same item changes nothing.
+    """
+    tables, items, requests = _open(spark, source, store)
     _apply(tables, menus.judge_price_changes(items, requests))
     applied = menus.latest_prices(tables.read("menu_ledger")).drop("new_price")
     return tables.read("menu_items").join(applied, "item_id", "left")
@@ -73,7 +75,7 @@ def delete_rows(spark: SparkSession, source: str, store: str | None = None) -> D
 
     A name that fits several items deletes none of them, and the request is set aside as ``AMBIGUOUS``.
     """
-    tables, _, items, requests = _open(spark, source, store)
+    tables, items, requests = _open(spark, source, store)
     _apply(tables, menus.judge_deletions(items, requests))
     return tables.read("menu_items")
 
@@ -84,40 +86,49 @@ def apply_menu_requests(spark: SparkSession, source: str, store: str | None = No
     ``change_kind`` is ``ADDED``, ``REPRICED`` or ``KEPT``. All requests see the menus as they were before the
     batch, and an item that is both repriced and deleted is gone.
     """
-    tables, restaurants, items, requests = _open(spark, source, store)
+    tables, items, requests = _open(spark, source, store)
     _apply(
         tables,
-        menus.judge_additions(restaurants, items, requests),
+        menus.judge_additions(tables.read("restaurants"), items, requests),
         menus.judge_price_changes(items, requests),
         menus.judge_deletions(items, requests),
         menus.judge_unknown_verbs(requests),
     )
-    changes = menus.change_kinds(tables.read("menu_ledger"))
+    changes = menus.change_kinds(_handled(tables))
     return tables.read("menu_items").join(changes, "item_id", "left").fillna("KEPT", ["change_kind"])
 
 
-def _open(spark: SparkSession, source: str, store: str | None) -> tuple[Store, DataFrame, DataFrame, DataFrame]:
-    """The store, its restaurants and items, and the requests that it has not handled yet."""
-    tables = Store(spark, store).seed(source, "restaurants", "menu_items")
-    requests = tables.unseen(read_table(spark, source, "menu_requests"), "menu_ledger", ["seq"])
-    return tables, tables.read("restaurants"), tables.read("menu_items"), requests
+def _open(spark: SparkSession, source: str, store: str | None) -> tuple[Store, DataFrame, DataFrame]:
+    """The store, its items, and the requests that it has not handled yet."""
+    tables = Store(spark, store, source)
+    return tables, tables.read("menu_items"), tables.unseen(tables.read("menu_requests"), "menu_ledger", ["seq"])
+
+
+def _handled(tables: Store) -> DataFrame:
+    """The judgements of the source's requests, without those of other batches."""
+    return tables.read("menu_ledger", among=tables.read("menu_requests").select("seq"))
 
 
 def _apply(tables: Store, *judgements: DataFrame) -> None:
-    """Write the effects of judged requests. Only a deletion makes it necessary to rewrite the items."""
+    """Write the effects of judged requests. Only a deletion makes it necessary to rewrite stored items."""
     judged, seen = measure(
-        reduce(DataFrame.unionByName, judgements), deletions="count_if(verb = 'delete' AND reason IS NULL)"
+        reduce(DataFrame.unionByName, judgements),
+        additions="count_if(verb = 'add')",
+        deletions="count_if(verb = 'delete' AND reason IS NULL)",
     )
-    items = tables.read("menu_items")
-    added = menus.accepted(judged, "add")
-    if seen["deletions"]:
+    items, added = tables.read("menu_items"), menus.accepted(judged, "add")
+    prices = menus.newer_prices(judged, tables.read("menu_ledger")) if "menu_ledger" in tables else judged
+    changes = {
+        "menu_ledger": Append(judged),
+        "refused_menu_requests": Append(judged.where("reason IS NOT NULL").drop("opens_restaurant")),
+    }
+    if seen["deletions"] or "menu_items" not in tables:
         kept = items.join(menus.accepted(judged, "delete").select("item_id").distinct(), "item_id", "left_anti")
-        change = Replace(menus.reprice(kept, judged).unionByName(added.select(items.columns)))
+        changes["menu_items"] = Replace(menus.reprice(kept, prices).union(added.select(items.columns)))
     else:
-        change = Upsert(menus.reprice(items, judged, "inner").unionByName(added.select(items.columns)), ["item_id"])
-    tables.write(
-        restaurants=Append(added.where("opens_restaurant").selectExpr("restaurant_id", "restaurant_name AS name")),
-        menu_items=change,
-        menu_ledger=Append(judged),
-        refused_menu_requests=Append(judged.where("reason IS NOT NULL").drop("opens_restaurant")),
-    )
+        changed = menus.reprice(items, prices, "inner").union(added.select(items.columns))
+        changes["menu_items"] = Upsert(changed, ["item_id"])
+    if seen["additions"]:
+        opened = added.where("opens_restaurant").selectExpr("restaurant_id", "restaurant_name AS name")
+        changes["restaurants"] = Append(opened)
+    tables.write(**changes)

@@ -1,14 +1,14 @@
 """Jobs that fit models, keep them in a store and forecast from the kept copy."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.functions.calendar import is_before
 from matchloom.operators import forecasts
 from matchloom.operators.members import member_games
 from matchloom.operators.strengths import fit_strengths
 from matchloom.scratch import materialize, temporary_tables
-from matchloom.sources.store import Replace, Store
-from matchloom.sources.tables import read_play, read_table
+from matchloom.sources.store import Replace, Store, current_play
+from matchloom.sources.tables import read_table
 
 # Play before this day (UTC) is learnt from, and play from then on is forecast.
 DEFAULT_CUTOFF = "2025-10-01"
@@ -22,7 +22,7 @@ def member_strengths(spark: SparkSession, source: str, store: str | None = None)
     """
     tables = Store(spark, store)
     with temporary_tables():
-        tables.write(member_strengths=Replace(fit_strengths(member_games(*read_play(spark, source)))))
+        tables.write(member_strengths=Replace(fit_strengths(member_games(*current_play(spark, source, store)))))
     return tables.read("member_strengths")
 
 
@@ -33,8 +33,8 @@ def match_outcome_model(
 
     The store's table ``outcome_model_scores`` compares the log loss with that of plain win rates.
     """
-    games = materialize(member_games(*read_play(spark, source)).where("lo_won OR hi_won"))
-    is_early = _before("played_at", cutoff)
+    games = materialize(member_games(*current_play(spark, source, store)).where("lo_won OR hi_won"))
+    is_early = is_before("played_at", cutoff)
     tables = Store(spark, store)
     with temporary_tables(), tables.transaction():
         tables.write(outcome_model=Replace(forecasts.fit_outcome_model(games.where(is_early))))
@@ -51,15 +51,11 @@ def rounds_to_winner_model(
     The store's table ``rounds_model_scores`` compares the error with that of always forecasting the mean.
     """
     tournaments = read_table(spark, source, "tournaments")
-    decided = materialize(forecasts.decided_tournaments(tournaments, *read_play(spark, source)))
-    is_early = _before("opened_at", cutoff)
+    decided = materialize(forecasts.decided_tournaments(tournaments, *current_play(spark, source, store)))
+    is_early = is_before("opened_at", cutoff)
     tables = Store(spark, store)
     with tables.transaction():
         tables.write(rounds_model=Replace(forecasts.fit_rounds_model(decided.where(is_early))))
         forecast = forecasts.forecast_rounds(tables.read("rounds_model"), decided.where(~is_early))
         tables.write(rounds_model_scores=Replace(forecasts.score_rounds(forecast, decided.where(is_early))))
     return forecast.select("tournament_id", "n_players", "n_rounds", "predicted_rounds")
-
-
-def _before(timestamp: str, day: str) -> Column:
-    return F.col(timestamp) < F.to_timestamp(F.lit(f"{day}T00:00:00Z"))

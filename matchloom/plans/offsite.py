@@ -1,18 +1,19 @@
-"""Jobs that bring in tournaments played elsewhere, from CSV exports or from logs of calls."""
+"""Jobs that exchange tournaments with other sites, as CSV exports or as logs of calls."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.functions.expressions import PLAYER, REQUEST, TOURNAMENT
 from matchloom.operators import replay
-from matchloom.operators.integrity import judge_exports, key_violations
+from matchloom.operators.integrity import export_obstacles, judge_exports, key_violations
 from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.progress import table_sizes
 from matchloom.operators.skew import lookup, only_tournaments, without_tournaments
 from matchloom.operators.standings import with_records
 from matchloom.plans.league import League
-from matchloom.scratch import materialize
+from matchloom.scratch import keeps_only_result, materialize
+from matchloom.session import LENIENT_JSON, configured
 from matchloom.sources.calls import parse_calls
-from matchloom.sources.exports import LINE, exported_matches, exported_players, parse_lines
+from matchloom.sources.exports import LINE, exported_matches, exported_players, format_lines, parse_lines
 from matchloom.sources.store import Replace, Store
 from matchloom.sources.tables import read_table
 
@@ -54,7 +55,7 @@ def import_tournaments(spark: SparkSession, source: str, store: str | None = Non
     verdicts = materialize(judge_exports(dump_lines, lines))
     admitted = verdicts.where("outcome = 'ADMITTED'")
     sound = only_tournaments(lines, admitted)
-    league.store.write(
+    league.rewrite(
         players=Replace(without_tournaments(league.players, admitted).unionByName(exported_players(sound))),
         match_records=Replace(without_tournaments(league.matches, admitted).unionByName(exported_matches(sound))),
         refused_exports=Replace(lookup(dump_lines, verdicts.where("outcome = 'REFUSED'"), TOURNAMENT, "inner")),
@@ -63,13 +64,27 @@ def import_tournaments(spark: SparkSession, source: str, store: str | None = Non
     return sizes.fillna({"outcome": "NO_EXPORT", "n_players": 0, "n_matches": 0})
 
 
+def export_tournaments(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Write each tournament as CSV lines that ``import_tournaments`` admits, whole or not at all, and return them.
+
+    The store's ``exported_lines`` is shaped like ``dump_lines``. ``unexported_tournaments`` lists those that the
+    format cannot hold, because of a ``DRAW``, an ``UNKNOWN_PLAYER`` or an ``ID_OUT_OF_RANGE``.
+    """
+    league = League.open(spark, source, store)
+    judged = materialize(export_obstacles(league.players, league.matches))
+    fit = judged.where("size(reasons) = 0")
+    lines = format_lines(fit, only_tournaments(league.players, fit), only_tournaments(league.matches, fit))
+    league.store.write(exported_lines=Replace(lines), unexported_tournaments=Replace(judged.where("size(reasons) > 0")))
+    return league.store.read("exported_lines")
+
+
 def replay_call_log(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Rebuild players and matches from the logged calls, set useless calls aside, and return the records.
 
     The nth registration of a log is player n, even after deletions. The store gets ``replayed_players``,
     ``replayed_matches`` and ``refused_calls``.
     """
-    judged = materialize(replay.judge_calls(parse_calls(read_table(spark, source, "call_log"))))
+    judged = _judged_calls(spark, source)
     players, matches = replay.final_tables(judged)
     tables = Store(spark, store)
     tables.write(
@@ -85,7 +100,13 @@ def answer_logged_calls(spark: SparkSession, source: str, seed: int = DEFAULT_SE
     """Give each logged question the answer that was due at that point, to audit what desks were told.
 
     Line 0 of an answer has the size of the field and, for pairings, the outcome. Lines from 1 are the places of
-    the standings or the boards of the sheet.
+    the standings or the boards of the sheet. They are listed once, under the ``answer_seq`` that line 0 names, for
+    all questions that were due the same answer.
     """
-    judged = replay.judge_calls(parse_calls(read_table(spark, source, "call_log")).drop("body"))
-    return replay.answer_calls(materialize(judged), seed)
+    return replay.answer_calls(_judged_calls(spark, source, "body"), seed)
+
+
+@keeps_only_result
+def _judged_calls(spark: SparkSession, source: str, *unneeded: str) -> DataFrame:
+    with configured(spark, LENIENT_JSON):
+        return replay.judge_calls(parse_calls(read_table(spark, source, "call_log")).drop(*unneeded))

@@ -65,3 +65,25 @@ SELECT o.tournament_id, outcome, count(*) FILTER (source_table = 'players') AS n
 FROM outcomes o LEFT JOIN candidates c ON c.tournament_id = o.tournament_id AND exported = (outcome = 'ADMITTED')
 GROUP BY ALL
 """
+
+EXPORTED_LINES = r"""
+WITH refused AS (
+    SELECT tournament_id FROM players WHERE player_id < 0 OR length(player_id::VARCHAR) > 18
+    UNION SELECT tournament_id FROM match_records WHERE is_draw OR match_id < 0 OR length(match_id::VARCHAR) > 18
+    UNION SELECT tournament_id FROM (SELECT *, unnest([winner_id, loser_id]) AS player_id FROM match_records)
+          ANTI JOIN players USING (tournament_id, player_id) WHERE player_id IS NOT NULL
+), lines (tournament_id, source_table, id, line_text) AS (
+    SELECT tournament_id, unnest(['players', 'matches']), -1, unnest(['id,name,had_bye', 'id,winner_id,loser_id'])
+    FROM (SELECT tournament_id FROM players UNION SELECT tournament_id FROM match_records)
+    UNION ALL
+    SELECT tournament_id, 'players', player_id, concat(
+        player_id, ',', if(name = '' OR regexp_matches(name, '[,"\r\n]'), '"' || replace(name, '"', '""') || '"', name),
+        ',', left(had_bye::VARCHAR, 1)
+    ) FROM players
+    UNION ALL
+    SELECT tournament_id, 'matches', match_id, concat(match_id, ',', winner_id, ',', loser_id) FROM match_records
+)
+SELECT tournament_id, source_table, row_number() OVER (PARTITION BY tournament_id, source_table ORDER BY id) AS line_no,
+       line_text
+FROM lines ANTI JOIN refused USING (tournament_id)
+"""

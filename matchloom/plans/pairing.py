@@ -6,8 +6,7 @@ from matchloom.operators import history, meetings, progress
 from matchloom.operators.pairing import brackets, sheets
 from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.pairing.fields import Fields
-from matchloom.sources.store import Replace, Store
-from matchloom.sources.tables import read_play, read_table
+from matchloom.sources.store import Replace, Store, current, current_play
 
 
 def swiss_pairings(
@@ -17,98 +16,100 @@ def swiss_pairings(
 
     The store's table ``unpaired_tournaments`` tells why a tournament has no boards.
     """
-    players, matches = read_play(spark, source)
+    players, matches = current_play(spark, source, store)
     due = sheets.next_round(Fields.from_matches(players, matches), matches, seed)
     unpaired = due.outcomes.where("n_boards = 0").select("tournament_id", "outcome", "n_players")
     Store(spark, store).write(unpaired_tournaments=Replace(unpaired))
     return sheets.with_names(due.boards, players)
 
 
-def pairing_outcomes(spark: SparkSession, source: str) -> DataFrame:
+def pairing_outcomes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Whether each tournament's next round can be paired, and if not, why.
 
     ``FIRST_ROUND`` and ``PAIRED`` have boards. ``INCOMPLETE``, ``DECIDED``, ``NO_BYE_CANDIDATE`` and
     ``NO_VALID_PAIRING`` have none. This is cheaper than making the sheets.
     """
-    players, matches = read_play(spark, source)
+    players, matches = current_play(spark, source, store)
     outcomes = sheets.pairing_outcomes(Fields.from_matches(players, matches), matches)
     return outcomes.selectExpr("tournament_id", "outcome AS status", "n_players", "n_boards")
 
 
-def first_round_pairings(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def first_round_pairings(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, store: str | None = None
+) -> DataFrame:
     """A random but repeatable first round for every field.
 
     Matches already played are ignored. In an odd field board 1 is the bye, with the same id on both sides.
     """
-    return sheets.first_round_pairings(read_table(spark, source, "players"), seed)
+    return sheets.first_round_pairings(*current(spark, source, store, "players"), seed)
 
 
-def bye_eligible(spark: SparkSession, source: str) -> DataFrame:
+def bye_eligible(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The players who may still be given a bye."""
-    return progress.bye_eligible(read_table(spark, source, "players"))
+    return progress.bye_eligible(*current(spark, source, store, "players"))
 
 
-def select_byes(spark: SparkSession, source: str) -> DataFrame:
+def select_byes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The player who should sit out in each odd field.
 
     That is the one with the fewest wins among the ``n_candidates`` who have had no bye, or null if there is
     none. The bye is only proposed here; ``report_byes`` records it.
     """
-    return progress.select_byes(*read_play(spark, source))
+    return progress.select_byes(*current_play(spark, source, store))
 
 
-def balance_brackets(spark: SparkSession, source: str) -> DataFrame:
+def balance_brackets(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The even brackets of the tournaments that are ready for another round.
 
     One row per player who needs an opponent. ``pos`` counts from the fewest wins up, and ``bracket`` is the win
     count of the group they play in, which is a lower one if they fill up an odd group.
     """
-    return brackets.balance_brackets(Fields.from_matches(*read_play(spark, source)))
+    return brackets.balance_brackets(Fields.from_matches(*current_play(spark, source, store)))
 
 
-def pair_brackets(spark: SparkSession, source: str) -> DataFrame:
+def pair_brackets(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The first pairing without a rematch within each bracket, or a row saying that there is none.
 
     Shows where rematches stand in the way before any bracket is widened. ``pos`` is the position of ``id1``, or
     of the first player of a bracket that is not ``feasible``.
     """
-    players, matches = read_play(spark, source)
+    players, matches = current_play(spark, source, store)
     return brackets.pair_brackets(Fields.from_matches(players, matches), matches)
 
 
-def widen_brackets(spark: SparkSession, source: str) -> DataFrame:
+def widen_brackets(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The pairs of each bracket once those that need it have taken in players from above.
 
     These are the pairs of ``swiss_pairings``. A tournament that runs out of players to take in has just one
     row, for the bracket that is not ``feasible``.
     """
-    players, matches = read_play(spark, source)
+    players, matches = current_play(spark, source, store)
     return brackets.widen_brackets(Fields.from_matches(players, matches), matches)
 
 
-def whole_field_pairings(spark: SparkSession, source: str) -> DataFrame:
+def whole_field_pairings(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """As many pairs as each field allows, also where pairing by brackets gives up.
 
     One row per player who needs an opponent, with a null ``opponent_id`` if none is left for them. No two pairs
     could swap partners to be closer in wins without a rematch.
     """
-    players, matches = read_play(spark, source)
+    players, matches = current_play(spark, source, store)
     return brackets.whole_field_pairings(Fields.from_matches(players, matches), matches)
 
 
-def open_opponents(spark: SparkSession, source: str) -> DataFrame:
+def open_opponents(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """How many opponents each player has left, to warn of fields that are running out of pairings.
 
     ``met`` counts different past opponents. ``open_in_field`` and ``open_in_group`` count the players not met
     yet, in the tournament and among those on equal wins.
     """
-    return meetings.open_opponents(*read_play(spark, source))
+    return meetings.open_opponents(*current_play(spark, source, store))
 
 
-def pairing_quality(spark: SparkSession, source: str) -> DataFrame:
+def pairing_quality(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """How closely each tournament's past pairings brought equal records together.
 
     A game's gap is the difference between the wins its two players had before it. ``level_games`` had none, and
     ``upsets`` were won by the player who was behind.
     """
-    return history.pairing_quality(read_table(spark, source, "match_records"))
+    return history.pairing_quality(*current(spark, source, store, "match_records"))

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.expressions import MATCH, PLAYER, REQUEST
+from matchloom.functions.expressions import BOARD, MATCH, PLAYER, REQUEST, TOURNAMENT
 from matchloom.operators import results, standings
 from matchloom.operators.pairing.draw import DEFAULT_SEED
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import next_round, seat_players, with_names
 from matchloom.plans.league import League
-from matchloom.scratch import materialize, measure
-from matchloom.sources.store import Append, Replace, Store, Upsert
-from matchloom.sources.tables import read_play, read_table, read_tables
+from matchloom.scratch import materialize, measure, temporary_tables
+from matchloom.sources.store import Append, Replace, Store, Upsert, current_play
+from matchloom.sources.tables import read_table, read_tables
 
 
 def register_players(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -19,9 +19,9 @@ def register_players(spark: SparkSession, source: str, store: str | None = None)
     No entry is refused and names stay as typed. Ids continue from the tournament's highest in the order of
     ``seq``, and the store's ``entry_ledger`` tells which entry got which.
     """
-    league = League(Store(spark, store).seed(source, "players"))
-    league.register(read_table(spark, source, "entries"))
-    return _mark_new(league.players, league.store.read("entry_ledger"), PLAYER)
+    league, entries = League.open(spark, source, store), read_table(spark, source, "entries")
+    league.register(entries)
+    return _mark_new(league.players, league.store.read("entry_ledger", among=entries.select(REQUEST)), PLAYER)
 
 
 def report_matches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -30,9 +30,9 @@ def report_matches(spark: SparkSession, source: str, store: str | None = None) -
     Reports that name an unknown player or ask for a second bye go to the store's ``refused_reports``. An
     accepted bye sets its player's flag in the same version as its match.
     """
-    league = League.open(spark, source, store)
-    league.report(read_table(spark, source, "result_reports"))
-    return _mark_new(league.matches, league.store.read("report_ledger"), MATCH)
+    league, reports = League.open(spark, source, store), read_table(spark, source, "result_reports")
+    league.report(reports)
+    return _mark_new(league.matches, league.store.read("report_ledger", among=reports.select(REQUEST)), MATCH)
 
 
 def report_byes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -42,21 +42,40 @@ def report_byes(spark: SparkSession, source: str, store: str | None = None) -> D
     ``granted_seq`` is the request that was granted, and ``recorded_byes`` includes it.
     """
     league = League.open(spark, source, store)
-    league.report(read_table(spark, source, "result_reports").where("loser_id IS NULL"))
-    return results.bye_requests(league.players, league.matches, league.store.read("report_ledger"))
+    requests = read_table(spark, source, "result_reports").where("loser_id IS NULL")
+    league.report(requests)
+    judged = league.store.read("report_ledger", among=requests.select(REQUEST))
+    return results.bye_requests(league.players, league.matches, judged)
 
 
 def rejected_reports(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Publish the reports that would be refused, and why, so that desks can correct them in time.
 
-    The reason is ``UNKNOWN_PLAYER`` or ``ALREADY_HAD_BYE``. Nothing is recorded.
+    The reason is ``UNKNOWN_PLAYER`` or ``ALREADY_HAD_BYE``. Nothing is recorded, and reports that the store has
+    already handled are left out.
     """
-    judged = results.judge_reports(*read_tables(spark, source, "players", "result_reports"))
-    tables = Store(spark, store)
+    tables, reports = Store(spark, store, source), read_table(spark, source, "result_reports")
+    named = tables.read("players", among=results.named_players(reports))
+    judged = results.judge_reports(named, tables.unseen(reports, "report_ledger", REQUEST))
     tables.write(rejected_reports=Replace(judged.where("reason IS NOT NULL")))
     return tables.read("rejected_reports").select(*REQUEST, "winner_id", "loser_id", "received_at", "reason")
 
 
+def settle_round(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Close each round against its posted sheet, recording one agreed result per board, and return the boards.
+
+    A board is ``RECORDED``, ``DISPUTED`` (its reports disagree), ``MISSING`` (it has none) or a ``BAD_BOARD`` (with a
+    player who is unknown, seated twice or given a second bye). Reports that are disputed or answer no open, sound
+    board wait in the store's ``held_reports``. A later run takes up only the boards that are still open.
+    """
+    league = League.open(spark, source, store)
+    sheets, reports = read_tables(spark, source, "proposed_pairs", "result_reports")
+    league.settle(sheets, reports)
+    settled = league.store.read("settled_boards", among=sheets.select(BOARD))
+    boards = settled.unionByName(league.store.read("open_boards"), allowMissingColumns=True)
+    return boards.select(*BOARD, "outcome", "n_reports", "match_id", "winner_id", "loser_id", "is_draw")
+
+
 def advance_round(
     spark: SparkSession, source: str, store: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -67,7 +86,7 @@ def advance_round(
     """
     league = League.open(spark, source, store)
     tables = league.store
-    with tables.transaction():
+    with temporary_tables(), tables.transaction():
         league.register(read_table(spark, source, "entries"))
         league.report(read_table(spark, source, "result_reports"))
         fields = Fields.from_records(standings.with_records(league.players, league.matches), "name")
@@ -88,14 +107,19 @@ def refresh_standings(spark: SparkSession, source: str, store: str | None = None
     columns = [*PLAYER, "had_bye", "wins", "matches"]
     tables = Store(spark, store)
     if "ranked_standings" not in tables:
-        records = materialize(standings.with_records(*read_play(spark, source)).select(columns))
-        tables.write(ranked_standings=Replace(standings.with_win_ranks(records)))
-
-    ranked = tables.read("ranked_standings")
-    reports = tables.unseen(read_table(spark, source, "result_reports"), "merged_reports", REQUEST)
-    judged, seen = measure(results.judge_reports(ranked, reports), reports="count(*)")
+        records = materialize(standings.with_records(*current_play(spark, source, store)).select(columns))
+        opening = {"ranked_standings": Replace(standings.with_win_ranks(records))}
+        if "report_ledger" in tables:
+            # These reports are among the store's matches already.
+            opening["merged_reports"] = Replace(tables.read("report_ledger").select(REQUEST))
+        tables.write(**opening)
+
+    reports = materialize(tables.unseen(read_table(spark, source, "result_reports"), "merged_reports", REQUEST))
+    named = tables.read("ranked_standings", among=results.named_players(reports))
+    judged, seen = measure(results.judge_reports(named, reports), reports="count(*)")
     if seen["reports"] or "rank_moves" not in tables:
         accepted = results.accepted_results(judged).withColumnRenamed("seq", "match_id")
+        ranked = tables.read("ranked_standings", among=accepted.select(TOURNAMENT))
         moves = materialize(results.flag_byes(standings.rank_moves(ranked, accepted), accepted))
         tables.write(
             ranked_standings=Upsert(moves.select(*columns, "win_rank"), PLAYER),

@@ -40,3 +40,30 @@ SELECT tournament_id, player_id, o.wins AS old_wins, o.matches AS old_matches,
 FROM records o JOIN merged n USING (tournament_id, player_id)
 QUALIFY o.wins <> n.wins OR o.matches <> n.matches OR old_win_rank <> win_rank
 """
+
+SETTLED_BOARDS = """
+WITH boards AS (SELECT DISTINCT tournament_id, board, id1, id2 FROM proposed_pairs), seats AS (
+    SELECT *, count(*) OVER (PARTITION BY tournament_id, id) AS n_seats
+    FROM (SELECT DISTINCT *, unnest([id1, id2]) AS id FROM boards)
+), judged AS (
+    SELECT s.tournament_id, board, id1, id2,
+           bool_and(player_id IS NOT NULL AND n_seats = 1 AND (id1 = id2 AND had_bye) IS NOT TRUE) AS sound
+    FROM seats s LEFT JOIN players p ON p.tournament_id = s.tournament_id AND player_id = id GROUP BY ALL
+), answered AS (
+    SELECT b.tournament_id, board, count(seq) AS n_reports,
+           CASE WHEN NOT bool_and(sound) THEN 'BAD_BOARD' WHEN count(seq) = 0 THEN 'MISSING'
+                WHEN count(DISTINCT if(drawn, 'draw', winner_id::VARCHAR)) > 1 THEN 'DISPUTED'
+                ELSE 'RECORDED' END AS outcome,
+           if(outcome = 'RECORDED', arg_min({winner_id: winner_id, loser_id: loser_id, is_draw: drawn}, seq), NULL) AS m
+    FROM judged b
+    LEFT JOIN (SELECT DISTINCT *, is_draw IS TRUE AND loser_id IS NOT NULL AS drawn FROM result_reports) r
+      ON r.tournament_id = b.tournament_id AND sound AND winner_id IN (id1, id2)
+     AND if(id1 = id2, loser_id IS NULL, loser_id IN (id1, id2) AND loser_id <> winner_id)
+    GROUP BY 1, 2
+)
+SELECT tournament_id, board, outcome, n_reports,
+       if(m IS NULL, NULL, count(m) OVER (PARTITION BY tournament_id ORDER BY board))
+           + (SELECT coalesce(max(match_id), 0) FROM match_records WHERE tournament_id = a.tournament_id) AS match_id,
+       m.winner_id, m.loser_id, m.is_draw
+FROM answered a
+"""

@@ -5,123 +5,123 @@ from pyspark.sql import DataFrame, SparkSession
 from matchloom.functions.expressions import PLAYER, TOURNAMENT
 from matchloom.operators import history, progress, standings
 from matchloom.scratch import materialize
-from matchloom.sources.store import Replace, Store
-from matchloom.sources.tables import read_play, read_table, read_tables
+from matchloom.sources.store import Replace, Store, current, current_play
 
 
-def player_standings(spark: SparkSession, source: str) -> DataFrame:
+def player_standings(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Every registered player's name, wins, matches and place.
 
     A bye counts as a win, and a draw as a match without one. ``place`` runs from 1 in each tournament, by most
     wins and then lowest id. Players who have not played yet are listed with zeros.
     """
-    return standings.player_standings(*read_play(spark, source))
+    return standings.player_standings(*current_play(spark, source, store))
 
 
-def standings_with_draws(spark: SparkSession, source: str) -> DataFrame:
+def standings_with_draws(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Standings by points, with half a point for a draw.
 
     For events where draws are common. Pairing and the end of a tournament still go by wins alone.
     """
-    return standings.standings_with_draws(*read_play(spark, source))
+    return standings.standings_with_draws(*current_play(spark, source, store))
 
 
-def tiebreak_standings(spark: SparkSession, source: str) -> DataFrame:
+def tiebreak_standings(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Standings in which the strength of their opponents orders players on equal wins.
 
     ``opponent_wins`` adds up the wins of everybody a player met, ``beaten_wins`` those of everybody they beat,
     and ``direct_wins`` counts their wins over players they are tied with. They apply in that order.
     """
-    return history.tiebreak_standings(*read_play(spark, source))
+    return history.tiebreak_standings(*current_play(spark, source, store))
 
 
-def standings_by_round(spark: SparkSession, source: str) -> DataFrame:
+def standings_by_round(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Every player's wins and rank after each of their rounds.
 
     A player's nth match is taken as their round n, which allows progress to be charted although rounds are not
     stored. Players on equal wins share a ``win_rank``.
     """
-    return history.standings_by_round(*read_play(spark, source))
+    return history.standings_by_round(*current_play(spark, source, store))
 
 
-def podium_places(spark: SparkSession, source: str, ranks: int = 3) -> DataFrame:
+def podium_places(spark: SparkSession, source: str, ranks: int = 3, store: str | None = None) -> DataFrame:
     """The top ranks of every tournament, with all who are tied for them.
 
     For handing out prizes: ``n_tied`` tells how many share one. A player without a win gets none.
     """
-    return standings.podium_places(*read_play(spark, source), ranks)
+    return standings.podium_places(*current_play(spark, source, store), ranks)
 
 
 def publish_crosstables(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Publish the wall charts as CSV files in place of the last edition, and return what the files hold.
 
     A line has the player's place, wins and ``results`` such as ``W4 B L1``: a win against the player now in
-    place 4, a bye, and a loss to the leader. The store's table is ``crosstables``.
+    place 4, a bye, and a loss to the leader. The store's table is ``crosstables``. Earlier editions stay on disk;
+    ``Store.paths`` or the command ``locate`` names the folder of the current one.
     """
     # Sorting reads its input twice, once to choose the ranges.
-    charts = materialize(history.crosstables(*read_play(spark, source))).orderBy(*TOURNAMENT, "place")
+    charts = materialize(history.crosstables(*current_play(spark, source, store))).orderBy(*TOURNAMENT, "place")
     tables = Store(spark, store)
     tables.write(crosstables=Replace(charts, "csv"))
     return tables.read("crosstables")
 
 
-def appearances(spark: SparkSession, source: str) -> DataFrame:
+def appearances(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """One row per player per match.
 
     The form in which per-player questions are easiest to ask. A bye gives one row, with no opponent.
     """
-    return standings.appearances(read_table(spark, source, "match_records"))
+    return standings.appearances(*current(spark, source, store, "match_records"))
 
 
-def win_counts(spark: SparkSession, source: str) -> DataFrame:
+def win_counts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The wins of every registered player, byes included."""
-    return standings.with_wins(*read_play(spark, source)).select(*PLAYER, "wins")
+    return standings.with_wins(*current_play(spark, source, store)).select(*PLAYER, "wins")
 
 
-def match_counts(spark: SparkSession, source: str) -> DataFrame:
+def match_counts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The number of matches of every registered player.
 
     A bye counts once, and a match entered against oneself twice.
     """
-    return standings.with_records(*read_play(spark, source)).select(*PLAYER, "matches")
+    return standings.with_records(*current_play(spark, source, store)).select(*PLAYER, "matches")
 
 
-def player_records(spark: SparkSession, source: str) -> DataFrame:
+def player_records(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The wins and matches of every registered player."""
-    return standings.with_records(*read_play(spark, source)).select(*PLAYER, "wins", "matches")
+    return standings.with_records(*current_play(spark, source, store)).select(*PLAYER, "wins", "matches")
 
 
-def players_with_wins(spark: SparkSession, source: str, wins: int = 2) -> DataFrame:
+def players_with_wins(spark: SparkSession, source: str, wins: int = 2, store: str | None = None) -> DataFrame:
     """The players with exactly the given number of wins."""
-    return standings.players_with_wins(*read_play(spark, source), wins)
+    return standings.players_with_wins(*current_play(spark, source, store), wins)
 
 
-def win_groups(spark: SparkSession, source: str) -> DataFrame:
+def win_groups(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The players at each win count of their tournament, empty groups included.
 
     These groups are what pairing starts from. ``place`` numbers a group's players by id, and an empty group is
     one row with place 0 and no player.
     """
-    return standings.win_groups(*read_play(spark, source))
+    return standings.win_groups(*current_play(spark, source, store))
 
 
-def count_players(spark: SparkSession, source: str) -> DataFrame:
+def count_players(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The number of registered players of every tournament.
 
     A listed tournament that nobody has entered counts 0.
     """
-    return progress.count_players(*read_tables(spark, source, "tournaments", "players"))
+    return progress.count_players(*current(spark, source, store, "tournaments", "players"))
 
 
-def round_status(spark: SparkSession, source: str) -> DataFrame:
+def round_status(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Whether each tournament is yet to start, in mid-round, decided or ready for another round.
 
     The status is ``FIRST_ROUND``, ``INCOMPLETE``, ``DECIDED`` or ``READY``. Since a round is complete only when
     all have played equally often, a late entry or a withdrawal leaves it ``INCOMPLETE``.
     """
-    return progress.round_status(read_table(spark, source, "tournaments"), *read_play(spark, source))
+    return progress.round_status(*current(spark, source, store, "tournaments", "players", "match_records"))
 
 
-def outright_winners(spark: SparkSession, source: str) -> DataFrame:
+def outright_winners(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The player who leads alone after a complete round, for each tournament that has one."""
-    return progress.outright_winners(*read_play(spark, source))
+    return progress.outright_winners(*current_play(spark, source, store))

@@ -1,42 +1,43 @@
 """Jobs that set up, empty, correct and archive the stored tables."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.expressions import PLAYER, TOURNAMENT
+from matchloom.functions.expressions import PLAYER, REQUEST, TOURNAMENT
 from matchloom.operators.audits import bye_flag_findings
 from matchloom.operators.progress import champions, table_sizes
 from matchloom.operators.skew import lookup, only_tournaments, without_tournaments
 from matchloom.operators.standings import with_records
 from matchloom.plans.league import League
-from matchloom.scratch import materialize, measure, new_folder
+from matchloom.scratch import materialize, measure
 from matchloom.sources import catalog
 from matchloom.sources.store import Append, Replace, Store, Upsert
-from matchloom.sources.tables import read_table
+from matchloom.sources.tables import empty_table, read_table
 
 
 def create_tables(
     spark: SparkSession, source: str, store: str | None = None, database: str = "matchloom"
 ) -> DataFrame:
-    """Declare the SQL tables and views anew, fill them, and count what each held before and after.
+    """Start the store anew with empty tables, fill them, and count what each relation held before and after.
 
-    The database gets ``players`` and ``match_records``, and the views ``num_wins``, ``num_matches`` and
-    ``num_matches_wins``, which follow whatever is inserted later.
+    The SQL ``database`` names the store's ``players`` and ``match_records``, and the views ``num_wins``,
+    ``num_matches`` and ``num_matches_wins``. All five follow whatever jobs record in the store later.
     """
-    folder = f"{store}/catalog-{uuid.uuid4().hex}" if store else new_folder(spark, "catalog")
-    catalog.create_database(spark, database, folder)
+    tables = Store(spark, store)
+    with tables.transaction():
+        tables.start_anew()
+        tables.write(**{table: Replace(empty_table(spark, table)) for table in catalog.TABLES})
+    catalog.create_database(tables, database)
     created = materialize(_count_relations(spark, database, "created"))
-    for table in catalog.TABLES:
-        read_table(spark, source, table).write.insertInto(f"{database}.{table}")
+    tables.write(**{table: Replace(read_table(spark, source, table)) for table in catalog.TABLES})
     return created.unionByName(_count_relations(spark, database, "filled"))
 
 
 def delete_matches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Remove the matches of the tournaments that asked for it and return the rest. Bye flags stay set."""
     league = League.open(spark, source, store)
-    league.reset(read_table(spark, source, "reset_requests").where("wipe = 'matches'"))
+    league.wipe_matches(read_table(spark, source, "reset_requests"))
     return league.matches
 
 
@@ -47,8 +48,9 @@ def delete_players(spark: SparkSession, source: str, store: str | None = None) -
     no match is left pointing at nobody.
     """
     league = League.open(spark, source, store)
-    league.reset(read_table(spark, source, "reset_requests").where("wipe = 'players'"))
-    refused = league.store.read("reset_ledger").where("outcome = 'REFUSED'")
+    requests = read_table(spark, source, "reset_requests").where("wipe = 'players'")
+    league.reset(requests)
+    refused = league.store.read("reset_outcomes", among=requests.select(REQUEST)).where("outcome = 'REFUSED'")
     marks = refused.selectExpr("tournament_id", "true AS delete_refused").distinct()
     return lookup(league.players, marks, TOURNAMENT).fillna(False, ["delete_refused"])
 
@@ -59,9 +61,9 @@ def reset_tournaments(spark: SparkSession, source: str, store: str | None = None
     The outcome is ``DONE``, ``REFUSED`` (players whom a match still refers to) or ``INVALID``, next to the rows
     that the request removed and those left just after it.
     """
-    league = League.open(spark, source, store)
-    league.reset(read_table(spark, source, "reset_requests"))
-    return league.store.read("reset_ledger")
+    league, requests = League.open(spark, source, store), read_table(spark, source, "reset_requests")
+    league.reset(requests)
+    return league.store.read("reset_outcomes", among=requests.select(REQUEST))
 
 
 def reconcile_bye_flags(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def archive_decided(spark: SparkSession, source: str, store: str | None = None)
     tables = league.store
     decided, seen = measure(champions(with_records(league.players, league.matches)), n="count(*)")
     if seen["n"] or "champions" not in tables:
-        tables.write(
+        league.rewrite(
             champions=Append(decided),
             archived_players=Append(only_tournaments(league.players, decided)),
             archived_matches=Append(only_tournaments(league.matches, decided)),

@@ -1,7 +1,11 @@
-"""The two competition tables and their views in the session's catalog, for people who work in SQL."""
+"""A store's two competition tables and three views of them in the session's catalog, for people who work in SQL.
 
-from pyspark.sql import SparkSession
+Each query looks up the store's latest version, so it sees whatever any job has recorded, and nothing half done.
+"""
 
+from pyspark.sql.types import StructType
+
+from matchloom.sources.store import Store
 from matchloom.sources.tables import SCHEMAS
 
 TABLES = ["players", "match_records"]
@@ -21,22 +25,42 @@ VIEWS = {
     "num_matches": "SELECT tournament_id, player_id, matches FROM {database}.num_matches_wins",
 }
 
+# Spark evaluates the subqueries first, and opens only the parts that they name.
+_CURRENT_ROWS = """
+    WITH latest AS (
+        SELECT from_json(
+            max_by(value, int(substring_index(file_name, '.', 1))),
+            'tables map<string, struct<parts map<string, bigint>, upserts array<string>>>'
+        ).tables['{table}'] AS entry
+        FROM (SELECT value, _metadata.file_name FROM text.`{folder}/_versions/*.json`)
+    ),
+    stored AS (SELECT * FROM parquet.`{folder}/{table}`)
+    SELECT {columns}
+    FROM (SELECT * FROM stored WHERE map_contains_key((SELECT entry FROM latest).parts, part))
+    LEFT JOIN (
+        SELECT {key}, max(part) AS newest_part
+        FROM stored WHERE array_contains((SELECT entry FROM latest).upserts, part) GROUP BY ALL
+    ) USING ({key})
+    WHERE newest_part IS NULL OR part >= newest_part
+"""
+
 
-def create_database(spark: SparkSession, database: str, folder: str) -> None:
-    """Declare empty tables in the unused ``folder``, and the views, in place of any earlier ones.
+def create_database(tables: Store, database: str) -> None:
+    """Name the two tables of a store that holds them, and the views, in place of any earlier ones.
 
-    The tables are external, so dropping an earlier declaration leaves its files where they are.
+    All five are read-only. Spark refuses to put one in the place of a table that somebody else made.
     """
     if not database.isidentifier():
         raise ValueError(f"Not a plain database name: {database!r}")
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for name in (f"{database}.{table}" for table in TABLES):
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; dropping it could delete its files")
-    for table in TABLES:
-        columns = SCHEMAS[table].replace("had_bye boolean", "had_bye boolean DEFAULT false")
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.sql(f"CREATE TABLE {database}.{table} ({columns}) USING parquet LOCATION '{location}/{table}'")
-    for view, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query.format(database=database)}")
+    location = f"{tables.folder}/_catalog".replace("\\", "\\\\").replace("'", "\\'")
+    tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    queries = {table: _current_rows(tables.folder, table) for table in TABLES}
+    queries |= {view: query.format(database=database) for view, query in VIEWS.items()}
+    for name, query in queries.items():
+        tables.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+
+def _current_rows(folder: str, table: str) -> str:
+    columns = StructType.fromDDL(SCHEMAS[table]).fieldNames()
+    names = {"columns": ", ".join(columns), "key": ", ".join(columns[:2])}
+    return _CURRENT_ROWS.format(folder=folder.replace("`", "``"), table=table, **names)

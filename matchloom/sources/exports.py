@@ -1,13 +1,17 @@
 """CSV exports of stand-alone tournaments, delivered as one row per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.text import CSV_FIELD, csv_field, unquote
+from matchloom.functions.expressions import TOURNAMENT
+from matchloom.functions.text import CSV_FIELD, csv_field, quote, unquote
+from matchloom.operators.skew import number_rows
 
 LINE = ["tournament_id", "source_table", "line_no"]
+ID_DIGITS = 18
 
-_ID = csv_field("[0-9]{1,18}")
+_HEADERS = "stack(2, 'players', 'id,name,had_bye', 'matches', 'id,winner_id,loser_id') AS (source_table, line_text)"
+_ID = csv_field(f"[0-9]{{1,{ID_DIGITS}}}")
 _PLAYER_LINE = rf"\A{_ID},{CSV_FIELD},{csv_field('[tf]')}\z"
 _MATCH_LINE = rf"\A{_ID},{_ID},{_ID}\z"
 
@@ -45,6 +49,26 @@ def parse_lines(dump_lines: DataFrame) -> DataFrame:
     )
 
 
+def format_lines(tournaments: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
+    """The lines that ``parse_lines`` reads: two headers for each tournament, then its rows in order of id."""
+
+    def number(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+    def lines(rows: DataFrame, table: str, serial: str, *fields: Column) -> DataFrame:
+        texts = rows.select("tournament_id", serial, F.concat_ws(",", number(serial), *fields).alias("line_text"))
+        return number_rows(texts, TOURNAMENT, serial, "position").selectExpr(
+            "tournament_id", f"'{table}' AS source_table", "position + 1 AS line_no", "line_text"
+        )
+
+    flag = F.expr("CASE had_bye WHEN true THEN 't' WHEN false THEN 'f' ELSE '' END")
+    return (
+        lines(players, "players", "player_id", quote("name"), flag)
+        .union(lines(matches, "matches", "match_id", number("winner_id"), number("loser_id")))
+        .unionByName(tournaments.selectExpr("tournament_id", "1L AS line_no", _HEADERS))
+    )
+
+
 def exported_players(lines: DataFrame) -> DataFrame:
     """The well-formed player lines in the shape of ``players``. Exports know no member numbers."""
     return lines.where("well_formed AND source_table = 'players'").selectExpr(

@@ -5,7 +5,7 @@ change to a new folder, a *part*, and one small numbered file then lists the par
 table. A job that stops before that file appears has changed nothing. Nothing is overwritten or deleted,
 and a store takes one writer at a time.
 
-    <store>/players/part=0000-<id>/*.parquet
+    <store>/players/part=0000-<id>/bucket=<n>/*.parquet
     <store>/_versions/1.json
 """
 
@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from matchloom.operators.skew import lookup
 from matchloom.scratch import new_folder
+from matchloom.sources import buckets
 from matchloom.sources.files import Files
 from matchloom.sources.formats import reader_for, writer_for
-from matchloom.sources.tables import read_table
+from matchloom.sources.tables import SCHEMAS, empty_table, read_table, with_defaults
 
-# Once a table has more parts than this, its changes are merged to keep reads cheap.
+# Once a table has more parts than this, its latest changes are merged to keep reads cheap.
 MAX_PARTS = 64
 
 
@@ -58,28 +59,25 @@ Change = Replace | Append | Upsert
 
 
 class Store:
-    """The latest version of the tables in ``folder``. Without a folder, a new scratch store."""
+    """The latest version of the tables in ``folder``. Without a folder, a new scratch store.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+    An input table is read from ``source``, or counts as empty without one, until the first change to it. From
+    then on the store has its own copy.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, source: str | None = None):
+        self.spark, self.source = spark, source
         self.folder = str(folder or new_folder(spark, "store"))
         self._versions = Files(spark, f"{self.folder}/_versions")
         self._in_transaction = False
         self.version = self._latest_version()
         saved = json.loads(self._versions.read(f"{self.version}.json")) if self.version else {}
-        self._tables = saved.get("tables", {})
-        self._batches = saved.get("batches", {})
+        self._listing = {"tables": {}, "batches": {}, "generation": 0} | saved
 
     def __iter__(self) -> Iterator[str]:
-        """The names of the tables."""
+        """The names of the tables that the store itself holds."""
         return iter(self._tables)
 
-    def seed(self, source: str, *tables: str) -> "Store":
-        """Copy those of the named tables from ``source`` that the store does not hold yet."""
-        missing = [table for table in tables if table not in self]
-        self.write(**{table: Replace(read_table(self.spark, source, table)) for table in missing})
-        return self
-
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's current files."""
         return [self._path(table, part) for part in self._tables[table]["parts"]]
@@ -87,41 +85,53 @@ class Store:
     def read(self, table: str, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
-        With ``among``, a DataFrame of some key columns, only rows that occur there are read on. A small
-        batch uses this to avoid working through the upserts of the whole table.
+        With ``among``, a DataFrame of some key columns that include the table's first, only rows that occur
+        there are returned, and only the files that may hold them are opened.
         """
-        return self._current_rows(table, self._tables[table]["parts"], among)
+        if table in self:
+            return self._current_rows(table, self._tables[table]["parts"], among)
+        rows = read_table(self.spark, self.source, table) if self.source else empty_table(self.spark, table)
+        return _among(rows, among)
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
-        """The rows of a feed whose key is not yet in the table that lists the handled ones."""
+        """One row for each key of a feed that is not yet in the table that lists the handled ones."""
+        distinct = feed.dropDuplicates(key)
         if ledger not in self:
-            return feed
-        # Asking the ledger for the feed's keys spares it a shuffle whenever the feed is small.
-        handled = self.read(ledger).join(feed.select(key).distinct(), key, "left_semi")
-        return feed.dropDuplicates(key).join(handled, key, "left_anti")
+            return distinct
+        return distinct.join(self.read(ledger, among=feed.select(key)), key, "left_anti").select(feed.columns)
 
     def write(self, **changes: Change) -> None:
         """Apply one change to each named table. The tables are written side by side."""
-        if not changes:
-            return
-        with self.transaction(), ThreadPoolExecutor(len(changes)) as pool:
-            entries = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write_part), table, change)
-                for table, change in changes.items()
-            }
-            self._tables = self._tables | {table: entry.result() for table, entry in entries.items()}
+        copies = [
+            (table, Replace(self.read(table)))
+            for table, change in changes.items()
+            if table in SCHEMAS and table not in self and not isinstance(change, Replace)
+        ]
+        with self.transaction():
+            self._write_parts([*copies, *changes.items()])
             for table in changes:
                 if len(self.paths(table)) > MAX_PARTS:
                     self._merge_changes(table)
 
+    def forget(self, *tables: str) -> None:
+        """Drop tables from the store, if it holds them. Their files stay, as history."""
+        self._update(tables={table: entry for table, entry in self._tables.items() if table not in tables})
+
+    def start_anew(self) -> None:
+        """Forget all tables and how far any stream has come."""
+        self._update(tables={}, batches={}, generation=self._listing["generation"] + 1)
+
+    def checkpoint_folder(self, stream: str) -> str:
+        """Where Spark keeps the progress of a stream into this store."""
+        return f"{self.folder}/_streams/{self._listing['generation']}/{stream}"
+
     def last_batch(self, stream: str) -> int:
         """The number of the last batch of a stream that the store holds, or -1."""
-        return self._batches.get(stream, -1)
+        return self._listing["batches"].get(stream, -1)
 
     def mark_batch(self, stream: str, batch: int) -> None:
         """Note that a batch is applied. Call it in the transaction that applies the batch."""
-        with self.transaction():
-            self._batches = self._batches | {stream: batch}
+        self._update(batches=self._listing["batches"] | {stream: batch})
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -129,34 +139,42 @@ class Store:
         if self._in_transaction:
             yield
             return
-        before = self._tables, self._batches
-        self._in_transaction = True
+        before, self._in_transaction = self._listing, True
         try:
             yield
-            if (self._tables, self._batches) != before:
-                listing = json.dumps({"tables": self._tables, "batches": self._batches})
-                self._versions.create(f"{self.version + 1}.json", listing)
+            if self._listing != before:
+                self._versions.create(f"{self.version + 1}.json", json.dumps(self._listing))
                 self.version += 1
         except BaseException:
-            self._tables, self._batches = before
+            self._listing = before
             raise
         finally:
             self._in_transaction = False
 
+    @property
+    def _tables(self) -> dict[str, dict]:
+        return self._listing["tables"]
+
+    def _update(self, **fields: object) -> None:
+        with self.transaction():
+            self._listing = self._listing | fields
+
     def _path(self, table: str, part: str) -> str:
         return f"{self.folder}/{table}/part={part}"
 
-    def _current_rows(self, table: str, parts: list[str], among: DataFrame | None = None) -> DataFrame:
+    def _current_rows(self, table: str, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The rows of some parts that no later upsert has replaced."""
         entry = self._tables[table]
         columns = StructType.fromJson(entry["schema"]).fieldNames()
         schema = StructType.fromJson(entry["schema"]).add("part", "string")
         reader = reader_for(self.spark, entry["format"]).schema(schema).option("basePath", f"{self.folder}/{table}")
+        wanted = buckets.may_hold(among, columns[0]) if among is not None and entry["bucketed"] else F.lit(True)
 
-        def scan(some_parts: list[str]) -> DataFrame:
+        def scan(some_parts: Sequence[str]) -> DataFrame:
             rows = reader.load([self._path(table, part) for part in some_parts])
-            rows = rows.withColumn("part", F.substring_index("part", "-", 1).cast("int"))
-            return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
+            # Parts without rows have no bucket folders.
+            rows = rows.where(wanted) if "bucket" in rows.columns else rows
+            return _among(rows.withColumn("part", F.substring_index("part", "-", 1).cast("int")), among)
 
         rows = scan(parts)
         if entry["upserts"]:
@@ -165,32 +183,53 @@ class Store:
         return rows.select(columns)
 
     def _merge_changes(self, table: str) -> None:
-        """Rewrite the upserts as one part and the appends as another. The first part, the bulk, stays."""
+        """Rewrite the latest upserts as one part and the latest appends as another.
+
+        An earlier merge is taken in again only once twice as many changes have followed it, so a row is rewritten
+        a logarithmic number of times. The first part, the bulk, stays.
+        """
         entry = self._tables[table]
-        bulk, *later = entry["parts"]
-        appends = [part for part in later if part not in entry["upserts"]]
-        merged = [Upsert(self._current_rows(table, entry["upserts"]), entry["key"])] if entry["upserts"] else []
-        merged += [Append(self._current_rows(table, appends))] if appends else []
-        self._tables = self._tables | {table: entry | {"parts": [bulk], "upserts": []}}
-        for change in merged:
-            self._tables = self._tables | {table: self._write_part(table, change)}
-
-    def _write_part(self, table: str, change: Change) -> dict:
-        """Write the rows of a change and return the table's new entry."""
-        entry = self._tables.get(table)
+        parts, n_changes = zip(*entry["parts"].items())
+        outweighed = (i for i in range(1, len(parts) - 3) if 2 * n_changes[i] <= sum(n_changes[i + 1 :]))
+        first = next(outweighed, len(parts) - 3)
+        upserts = [part for part in parts[first:] if part in entry["upserts"]]
+        appends = [part for part in parts[first:] if part not in upserts]
+        merged = [(Upsert(self._current_rows(table, upserts), entry["key"]), upserts)] if upserts else []
+        merged += [(Append(self._current_rows(table, appends)), appends)] if appends else []
+
+        older = dict(zip(parts[:first], n_changes))
+        kept = entry | {"parts": older, "upserts": [part for part in entry["upserts"] if part in older]}
+        self._update(tables=self._tables | {table: kept})
+        for change, replaced in merged:
+            self._write_parts([(table, change)], sum(entry["parts"][part] for part in replaced))
+
+    def _write_parts(self, changes: list[tuple[str, Change]], n_changes: int = 1) -> None:
+        """List a new part for each change, in order, and write them all at once."""
+        with ThreadPoolExecutor(len(changes) or 1) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(_save), *self._list_part(table, change, n_changes))
+                for table, change in changes
+            ]
+        for write in writes:
+            write.result()
+
+    def _list_part(self, table: str, change: Change, n_changes: int) -> tuple[DataFrame, str, str, int]:
+        """Enter a change in the listing, and return the arguments with which to ``_save`` it."""
+        entry, rows = self._tables.get(table), with_defaults(change.rows, table)
         if entry is None or isinstance(change, Replace):
             file_format = change.file_format if isinstance(change, Replace) else "parquet"
-            schema = change.rows.schema.toNullable().jsonValue()
-            entry = {"schema": schema, "format": file_format, "parts": [], "upserts": []}
+            schema = rows.schema.toNullable().jsonValue()
+            entry = {"schema": schema, "format": file_format, "parts": {}, "upserts": [], "bucketed": False}
         part = f"{len(entry['parts']):04d}-{uuid.uuid4().hex}"
         if isinstance(change, Upsert):
             if entry.get("key", list(change.key)) != list(change.key):
                 raise ValueError(f"{table} is keyed by {entry['key']}, not by {change.key}")
             hiding = [part] if entry["parts"] else []
             entry = entry | {"key": list(change.key), "upserts": entry["upserts"] + hiding}
-        rows = change.rows.to(StructType.fromJson(entry["schema"]))
-        writer_for(rows, entry["format"]).save(self._path(table, part))
-        return entry | {"parts": [*entry["parts"], part]}
+        bits = buckets.bucket_bits(rows) if entry["format"] == "parquet" else 0
+        entry = entry | {"parts": entry["parts"] | {part: n_changes}, "bucketed": entry["bucketed"] or bits > 0}
+        self._update(tables=self._tables | {table: entry})
+        return rows.to(StructType.fromJson(entry["schema"])), entry["format"], self._path(table, part), bits
 
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one without a listing."""
@@ -201,3 +240,26 @@ class Store:
             else:
                 step //= 2
         return version
+
+
+def current(spark: SparkSession, source: str, store: str | None, *tables: str) -> list[DataFrame]:
+    """Scan several input tables: each from the store if that holds it, and otherwise from the source."""
+    if store is None:
+        return [read_table(spark, source, table) for table in tables]
+    return list(map(Store(spark, store, source).read, tables))
+
+
+def current_play(spark: SparkSession, source: str, store: str | None) -> list[DataFrame]:
+    """The ``current`` players and matches, the two tables that most operators take."""
+    return current(spark, source, store, "players", "match_records")
+
+
+def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else lookup(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+
+def _save(rows: DataFrame, file_format: str, folder: str, bits: int) -> None:
+    if bits:
+        writer_for(buckets.in_buckets(rows, bits), file_format).partitionBy("bucket").save(folder)
+    else:
+        writer_for(rows, file_format).save(f"{folder}/bucket={buckets.WHOLE}" if file_format == "parquet" else folder)

@@ -6,6 +6,7 @@ that read them drop repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "tournaments": "tournament_id bigint, title string, discipline string, opened_at timestamp",
@@ -33,6 +34,20 @@ SCHEMAS = {
     ),
 }
 
+# The values of columns that a write leaves out, as SQL.
+DEFAULTS = {"players": {"had_bye": "false"}}
+
+
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.range(0).select(F.from_json(F.lit("{}"), SCHEMAS[table]).alias("row")).select("row.*")
+
+
+def with_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """Add those of the table's columns with a default that the rows lack."""
+    missing = [f"{value} AS {name}" for name, value in DEFAULTS.get(table, {}).items() if name not in rows.columns]
+    return rows.selectExpr("*", *missing) if missing else rows
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan one table of a source."""

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchloom.functions.expressions import PLAYER, REQUEST
 from matchloom.operators.standings import with_records
 from matchloom.plans.league import League
+from matchloom.session import LENIENT_JSON, configured
 from matchloom.sources.calls import parse_calls
 from matchloom.sources.store import Append, Store
-from matchloom.streaming.runner import CATCH_UP, Pace, run_stream, thin_copies
+from matchloom.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
 
 def stream_register_players(
@@ -17,7 +18,7 @@ def stream_register_players(
 
     Ids follow the order of batches, and that of ``seq`` within a batch.
     """
-    league = League(Store(spark, store).seed(source, "players"))
+    league = League.open(spark, source, store)
     run_stream("entries", pace.read(spark, source, "entries"), league.store, league.register, pace)
     return league.store.read("entry_ledger")
 
@@ -41,12 +42,13 @@ def stream_parse_calls(
     """
     tables = Store(spark, store)
 
-    def apply(calls: DataFrame) -> None:
+    def apply(batch: DataFrame) -> None:
+        with configured(spark, LENIENT_JSON):
+            calls = first_deliveries(tables, parse_calls(batch), "parsed_calls", REQUEST)
         tables.write(
             calls=Append(calls.where("status = 'OK'").drop("body")),
             unreadable_calls=Append(calls.where("status <> 'OK'").select(*REQUEST, "status", "body")),
         )
 
-    call_log = thin_copies(pace.read(spark, source, "call_log"), REQUEST)
-    run_stream("calls", parse_calls(call_log), tables, apply, pace)
+    run_stream("calls", pace.read(spark, source, "call_log"), tables, apply, pace)
     return tables.read("calls").unionByName(tables.read("unreadable_calls").drop("body"), allowMissingColumns=True)

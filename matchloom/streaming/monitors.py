@@ -1,4 +1,7 @@
-"""Streams that watch reported results without recording them."""
+"""Streams that watch reported results without recording them.
+
+Each lists the reports that it has counted in a table of its own, so a repeat is skipped however late it comes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +9,10 @@ from matchloom.functions.calendar import HOUR_MICROS, utc_hour
 from matchloom.functions.expressions import BOARD, BYE, PAIR, REQUEST, exprs
 from matchloom.operators.meetings import meetings
 from matchloom.operators.proposals import board_results, pairs_proposed, pairs_reported
-from matchloom.operators.skew import lookup
 from matchloom.scratch import materialize
-from matchloom.sources.store import Append, Store, Upsert
+from matchloom.sources.store import Append, Replace, Store, Upsert
 from matchloom.sources.tables import read_table
-from matchloom.streaming.runner import CATCH_UP, Pace, run_stream, thin_copies
+from matchloom.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
 
 def stream_rematch_alerts(
@@ -18,23 +20,25 @@ def stream_rematch_alerts(
 ) -> DataFrame:
     """Keep one alert for each pair of players whose reports and stored matches add up to a rematch."""
     tables = Store(spark, store)
-    stored = meetings(read_table(spark, source, "match_records"))
-
-    def apply(reported: DataFrame) -> None:
-        counts = lookup(stored, reported, PAIR, "left_semi").groupBy(PAIR).count()
-        alerts = (
-            reported.join(counts, PAIR, "left")
-            .selectExpr(*PAIR, "coalesce(count, 0) AS stored_meetings", "reported_meetings", "last_seq")
-            .where("stored_meetings + reported_meetings > 1")
-        )
-        tables.write(rematch_alerts=Upsert(alerts, PAIR))
-
-    reported = (
-        meetings(_distinct_reports(spark, source, pace), "seq")
-        .groupBy(PAIR)
-        .agg(*exprs("count(*) AS reported_meetings", "max(seq) AS last_seq"))
+    if "pair_meetings" not in tables:
+        stored = meetings(read_table(spark, source, "match_records")).groupBy(PAIR)
+        opening = exprs("count(*) AS stored_meetings", "0L AS reported_meetings", "bigint(NULL) AS last_seq")
+        tables.write(pair_meetings=Replace(stored.agg(*opening)))
+    totals = exprs(
+        "sum(stored_meetings) AS stored_meetings",
+        "sum(reported_meetings) AS reported_meetings",
+        "max(last_seq) AS last_seq",
     )
-    run_stream("rematch_alerts", reported, tables, apply, pace)
+
+    def apply(batch: DataFrame) -> None:
+        reports = first_deliveries(tables, batch, "alerted_reports", REQUEST)
+        reported = meetings(reports, "0L AS stored_meetings", "1L AS reported_meetings", "seq AS last_seq")
+        known = tables.read("pair_meetings", among=reported.select(PAIR))
+        counts = materialize(reported.unionByName(known).groupBy(PAIR).agg(*totals))
+        alerts = counts.where("stored_meetings + reported_meetings > 1")
+        tables.write(pair_meetings=Upsert(counts, PAIR), rematch_alerts=Upsert(alerts, PAIR))
+
+    run_stream("rematch_alerts", pace.read(spark, source, "result_reports"), tables, apply, pace)
     return tables.read("rematch_alerts")
 
 
@@ -48,17 +52,19 @@ def stream_board_results(
     """
     tables = Store(spark, store)
 
-    def apply(arrivals: DataFrame) -> None:
+    def apply(batch: DataFrame) -> None:
+        boards = pairs_proposed(first_deliveries(tables, batch.where("board IS NOT NULL"), "watched_boards", BOARD))
+        reports = pairs_reported(first_deliveries(tables, batch.where("board IS NULL"), "watched_reports", REQUEST))
+        arrivals = boards.select(*PAIR, "board", "posted_at").unionByName(reports, allowMissingColumns=True)
         tables.write(board_events=Append(arrivals))
-        events = materialize(lookup(tables.read("board_events"), arrivals.select(PAIR).distinct(), PAIR, "left_semi"))
         # A board with a null id belongs to no pair, and is settled on arrival.
-        events = events.unionByName(arrivals.where("id_lo IS NULL OR id_hi IS NULL"))
+        unpaired = arrivals.where("id_lo IS NULL OR id_hi IS NULL")
+        events = materialize(tables.read("board_events", among=arrivals.select(PAIR)).unionByName(unpaired))
         results = board_results(events.where("board IS NOT NULL"), events.where("board IS NULL"), hours)
         tables.write(board_results=Upsert(results, BOARD))
 
-    boards = pairs_proposed(thin_copies(pace.read(spark, source, "proposed_pairs"), BOARD)).drop("id1", "id2")
-    reports = pairs_reported(_distinct_reports(spark, source, pace))
-    run_stream("board_results", boards.unionByName(reports, allowMissingColumns=True), tables, apply, pace)
+    sheets, results = (pace.read(spark, source, table) for table in ("proposed_pairs", "result_reports"))
+    run_stream("board_results", sheets.unionByName(results, allowMissingColumns=True), tables, apply, pace)
     return tables.read("board_results")
 
 
@@ -70,25 +76,23 @@ def stream_report_rates(
     A report without a time of play counts when it was received. ``n_late`` took over an hour to arrive.
     """
     tables = Store(spark, store)
-
-    def apply(hours: DataFrame) -> None:
+    counted = {
+        "n_reports": "true",
+        "n_byes": BYE,
+        "n_draws": "is_draw",
+        "n_late": f"unix_micros(received_at) - unix_micros(played_at) > {HOUR_MICROS}",
+    }
+
+    def apply(batch: DataFrame) -> None:
+        hours = (
+            first_deliveries(tables, batch, "rated_reports", REQUEST)
+            .groupBy(utc_hour("coalesce(played_at, received_at)").alias("hour_start"))
+            .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in counted.items())))
+        )
+        if "report_rates" in tables:
+            so_far = tables.read("report_rates", among=hours.select("hour_start"))
+            hours = hours.union(so_far).groupBy("hour_start").sum(*counted).toDF(*hours.columns)
         tables.write(report_rates=Upsert(hours, ["hour_start"]))
 
-    rates = (
-        _distinct_reports(spark, source, pace)
-        .groupBy(utc_hour("coalesce(played_at, received_at)").alias("hour_start"))
-        .agg(
-            *exprs(
-                "count(*) AS n_reports",
-                f"count_if({BYE}) AS n_byes",
-                "count_if(is_draw) AS n_draws",
-                f"count_if(unix_micros(received_at) - unix_micros(played_at) > {HOUR_MICROS}) AS n_late",
-            )
-        )
-    )
-    run_stream("report_rates", rates, tables, apply, pace)
+    run_stream("report_rates", pace.read(spark, source, "result_reports"), tables, apply, pace)
     return tables.read("report_rates")
-
-
-def _distinct_reports(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return thin_copies(pace.read(spark, source, "result_reports"), REQUEST).dropDuplicates(REQUEST)

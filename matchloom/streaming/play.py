@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.expressions import PLAYER, TOURNAMENT
+from matchloom.functions.expressions import PLAYER, TOURNAMENT, exprs
 from matchloom.operators.history import playing_sessions
 from matchloom.operators.pairing.draw import DEFAULT_SEED, draw_boards
 from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.pairing.sheets import next_round, seat_players
 from matchloom.operators.progress import count_rows
+from matchloom.operators.results import named_players
 from matchloom.operators.skew import lookup
 from matchloom.operators.standings import add_results, tally
+from matchloom.scratch import materialize, measure
 from matchloom.sources.store import Append, Replace, Store, Upsert
-from matchloom.sources.tables import read_table
 from matchloom.streaming.runner import CATCH_UP, Pace, run_stream
 
 _NO_RESULTS = ["0L AS wins", "0L AS matches"]
@@ -24,13 +25,13 @@ def stream_standings(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every player's wins and matches up to date, writing only the players that a batch changes."""
-    players = read_table(spark, source, "players").select(*PLAYER, "name")
-    tables = Store(spark, store)
+    tables = Store(spark, store, source)
     if "live_standings" not in tables:
-        tables.write(live_standings=Replace(players.selectExpr("*", *_NO_RESULTS)))
+        tables.write(live_standings=Replace(tables.read("players").selectExpr(*PLAYER, "name", *_NO_RESULTS)))
 
     def apply(totals: DataFrame) -> None:
-        tables.write(live_standings=Upsert(players.join(totals, PLAYER), PLAYER))
+        named = tables.read("live_standings", among=totals.select(PLAYER)).select(*PLAYER, "name")
+        tables.write(live_standings=Upsert(named.join(totals, PLAYER), PLAYER))
 
     totals = tally(pace.read(spark, source, "match_records")).drop("draws")
     run_stream("live_standings", totals, tables, apply, pace)
@@ -47,24 +48,23 @@ def stream_next_rounds(
     """Publish a tournament's next round as soon as its current one is complete, and return all seats.
 
     ``round_sheets`` keeps every sheet ever published. A sheet stands while the tournament's row in
-    ``round_statuses`` says so, and the next match to arrive withdraws it by changing that row.
+    ``round_statuses`` says so, and the next match to arrive withdraws it by changing that row. In mid-round a
+    batch reads only the players that it names; a whole field is read when its round is complete.
     """
-    tables = Store(spark, store)
+    tables = Store(spark, store, source)
     if "round_statuses" not in tables:
-        _open_first_rounds(tables, read_table(spark, source, "players"), seed)
+        _open_first_rounds(tables, tables.read("players"), seed)
 
     def apply(matches: DataFrame) -> None:
-        tables.write(round_matches=Append(matches))
-        records = add_results(tables.read("round_records", among=matches.select(TOURNAMENT)), matches)
-        fields = Fields.from_records(records, "old_matches")
-        ready = fields.summary.where("pool_size > 0").select(TOURNAMENT)
-        due = next_round(fields, tables.read("round_matches", among=ready), seed)
-        statuses = due.outcomes.selectExpr(*_SHEET, "status", "outcome", "n_boards > 0 AS sheet_stands")
-        tables.write(
-            round_records=Upsert(fields.records.where("matches <> old_matches").drop("old_matches"), PLAYER),
-            round_statuses=Upsert(statuses, TOURNAMENT),
-            round_sheets=Upsert(lookup(due.boards, fields.summary.select(_SHEET), TOURNAMENT), _SHEET),
+        progress = exprs("max(matches) AS played", "count(*) = 1 AS is_complete")
+        changed = _count_matches(tables, matches).groupBy(TOURNAMENT).agg(*progress)
+        changed, seen = measure(changed, complete="count_if(is_complete)")
+        statuses = changed.where("NOT is_complete").selectExpr(
+            *_SHEET, "'INCOMPLETE' AS status", "'INCOMPLETE' AS outcome", "false AS sheet_stands"
         )
+        if seen["complete"]:
+            statuses = statuses.union(_publish_sheets(tables, changed.where("is_complete").select(TOURNAMENT), seed))
+        tables.write(round_statuses=Upsert(statuses, TOURNAMENT))
 
     run_stream("next_rounds", pace.read(spark, source, "match_records"), tables, apply, pace)
     statuses = tables.read("round_statuses")
@@ -90,12 +90,38 @@ def stream_playing_sessions(
     return tables.read("sessions")
 
 
+def _count_matches(tables: Store, matches: DataFrame) -> DataFrame:
+    """Store a batch of matches, and return how many players of the changed tournaments have played how often."""
+    records = materialize(add_results(tables.read("round_records", among=named_players(matches)), matches))
+    moves = records.selectExpr("tournament_id", "stack(2, old_matches, -1L, matches, 1L) AS (matches, n_players)")
+    counts = materialize(
+        moves.union(tables.read("round_counts", among=records.select(TOURNAMENT)))
+        .groupBy(*TOURNAMENT, "matches")
+        .agg(*exprs("sum(n_players) AS n_players"))
+        .where("n_players > 0")
+    )
+    tables.write(
+        round_matches=Append(matches), round_records=Upsert(records, PLAYER), round_counts=Upsert(counts, TOURNAMENT)
+    )
+    return counts
+
+
+def _publish_sheets(tables: Store, tournaments: DataFrame, seed: int) -> DataFrame:
+    """Pair the tournaments whose round is complete, and return their new statuses."""
+    fields = Fields.from_records(tables.read("round_records", among=tournaments))
+    ready = fields.summary.where("pool_size > 0").select(TOURNAMENT)
+    due = next_round(fields, tables.read("round_matches", among=ready), seed)
+    tables.write(round_sheets=Upsert(lookup(due.boards, fields.summary.select(_SHEET), TOURNAMENT), _SHEET))
+    return due.outcomes.selectExpr(*_SHEET, "status", "outcome", "n_boards > 0 AS sheet_stands")
+
+
 def _open_first_rounds(tables: Store, players: DataFrame, seed: int) -> None:
     """Before any match has arrived, every tournament has a first round to play."""
     sizes = count_rows(players, "n_players")
     opening = ["0L AS played", "'FIRST_ROUND' AS status", "'FIRST_ROUND' AS outcome", "true AS sheet_stands"]
     tables.write(
         round_records=Replace(players.selectExpr(*PLAYER, "had_bye", *_NO_RESULTS)),
+        round_counts=Replace(sizes.selectExpr("tournament_id", "0L AS matches", "n_players")),
         round_statuses=Replace(sizes.selectExpr("tournament_id", *opening)),
         round_sheets=Replace(draw_boards(players.select(PLAYER), sizes, seed).selectExpr("*", "0L AS played")),
     )

@@ -1,14 +1,13 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.scratch import materialize, temporary_tables
-from matchloom.sources.store import Store
+from matchloom.session import configured
+from matchloom.sources.store import Append, Store
 from matchloom.sources.tables import read_stream
 
 _STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -32,18 +31,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def thin_copies(feed: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the copies that lie close together, ahead of the ``dropDuplicates`` that removes them all.
-
-    On a stream that step does no work before its shuffle, so a row sent millions of times would
-    otherwise land on one task millions of times.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return feed.mapInArrow(first_of_each, feed.schema)
+def first_deliveries(tables: Store, batch: DataFrame, ledger: str, key: list[str]) -> DataFrame:
+    """The distinct rows of a batch whose key the ``ledger`` lacks, which is then entered there."""
+    rows = materialize(tables.unseen(batch, ledger, key))
+    tables.write(**{ledger: Append(rows.select(key))})
+    return rows
 
 
 def run_stream(name: str, stream: DataFrame, tables: Store, apply: Callable[[DataFrame], None], pace: Pace) -> None:
@@ -63,8 +55,9 @@ def run_stream(name: str, stream: DataFrame, tables: Store, apply: Callable[[Dat
                 tables.mark_batch(name, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**pace.trigger())
-    with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{tables.folder}/_streams/{name}")
+    # State that never expires must not live on the heap. A provider chosen by the user is respected.
+    with configured(spark, {_STATE_SETTING: spark.conf.get(_STATE_SETTING, None) or _STATE_ON_DISK}):
+        query = writer.start(checkpointLocation=tables.checkpoint_folder(name))
     try:
         query.awaitTermination()
     finally:
@@ -72,16 +65,3 @@ def run_stream(name: str, stream: DataFrame, tables: Store, apply: Callable[[Dat
     if tables.last_batch(name) < 0:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
         apply(spark.createDataFrame([], stream.schema))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires must not live on the heap. A provider chosen by the user is respected."""
-    if spark.conf.get(_STATE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_SETTING, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_SETTING)

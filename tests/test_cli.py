@@ -19,6 +19,14 @@ def test_a_stream_takes_a_store_and_a_pace(spark, tmp_path, store, capsys):
     assert "Ola" in capsys.readouterr().out
 
 
+def test_the_current_edition_of_a_table_can_be_located(spark, tmp_path, store, capsys):
+    source = write_source(tmp_path, players=[(1, 1, "Ola")])
+    for edition in ("first", "second"):
+        main(["publish_crosstables", source, "--store", store, "--output", f"{tmp_path}/{edition}"])
+    main(["locate", store, "crosstables"])
+    assert spark.read.csv(capsys.readouterr().out.split(), header=True).count() == 1
+
+
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_copes_with_empty_tables(spark, tmp_path, side_by_side, name):
     def check(name):

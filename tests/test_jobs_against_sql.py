@@ -53,6 +53,7 @@ JOBS = [
     (recording.report_byes, recording_sql.GRANTED_BYES),
     (recording.rejected_reports, recording_sql.REJECTED_REPORTS),
     (recording.refresh_standings, recording_sql.RANK_MOVES),
+    (recording.settle_round, recording_sql.SETTLED_BOARDS),
     (upkeep.create_tables, upkeep_sql.RELATION_COUNTS),
     (upkeep.delete_matches, upkeep_sql.REMAINING_MATCHES),
     (upkeep.delete_players, upkeep_sql.REMAINING_PLAYERS),
@@ -62,6 +63,7 @@ JOBS = [
     (offsite.load_tables, offsite_sql.PARSED_LINES),
     (offsite.check_integrity, offsite_sql.KEY_VIOLATIONS),
     (offsite.import_tournaments, offsite_sql.IMPORT_OUTCOMES),
+    (offsite.export_tournaments, offsite_sql.EXPORTED_LINES),
     (audits.player_names, audits_sql.PLAYER_NAMES),
     (audits.flag_rematches, audits_sql.FLAG_REMATCHES),
     (audits.validate_pairing_sheets, audits_sql.SHEET_FAULTS),

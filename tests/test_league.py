@@ -5,12 +5,13 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from matchloom.operators.standings import standings_with_draws
 from matchloom.plans import menus, offsite, recording, standings, upkeep
 from matchloom.plans.league import League
 from matchloom.plans.shared_sql import JUDGED_REPORTS, records_of
-from matchloom.sources.store import Store
+from matchloom.sources.store import Append, Store
 from matchloom.sources.tables import SCHEMAS
 from tests.awkward import write_source
 from tests.comparing import assert_matches_sql, assert_rows, tuples
@@ -98,6 +99,8 @@ def contents(spark, store):
         recording.advance_round,
         recording.report_byes,
         recording.refresh_standings,
+        recording.settle_round,
+        upkeep.delete_matches,
         upkeep.reset_tournaments,
         upkeep.archive_decided,
         offsite.load_tables,
@@ -148,12 +151,15 @@ def test_crosstable_files_have_a_header_and_are_in_order(spark, sample, store):
     assert keys and keys == sorted(keys)
 
 
-def test_sql_tables_are_replaced_and_their_views_follow_writes(spark, tmp_path):
+def test_sql_tables_are_replaced_and_their_views_follow_writes(spark, tmp_path, store):
     source = write_source(tmp_path, players=[(1, 1, "A", True)])
     first = tuples(upkeep.create_tables(spark, source, database="club"))
-    assert_rows(upkeep.create_tables(spark, source, database="club"), first)
-    spark.sql("INSERT INTO club.players (tournament_id, player_id) VALUES (1, 2)")
-    spark.sql("INSERT INTO club.match_records VALUES (1, 1, 2, 1, NULL, NULL)")
+    assert_rows(upkeep.create_tables(spark, source, store, database="club"), first)
+    tables = Store(spark, store)
+    with tables.transaction():
+        tables.write(players=Append(spark.sql("SELECT 1 AS tournament_id, 2 AS player_id")))
+        assert spark.table("club.players").count() == 1
+        tables.write(match_records=Append(spark.createDataFrame([(1, 1, 2, 1, None, None)], SCHEMAS["match_records"])))
     assert_rows(spark.sql("SELECT player_id, had_bye FROM club.players"), [(1, True), (2, False)])
     assert_rows(spark.table("club.num_matches_wins"), [(1, 1, 0, 1), (1, 2, 1, 1)])
 
@@ -161,6 +167,6 @@ def test_sql_tables_are_replaced_and_their_views_follow_writes(spark, tmp_path):
 def test_somebody_elses_managed_table_is_not_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.players")
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(AnalysisException, match="occupied"):
         upkeep.create_tables(spark, write_source(tmp_path), database="occupied")
     assert spark.table("occupied.players").count() == 3

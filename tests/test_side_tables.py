@@ -26,6 +26,7 @@ def test_recording_sets_flags_and_sets_refused_reports_aside(spark, awkward, sto
 
 
 def test_deleting_matches_leaves_the_players_alone(spark, awkward, store):
+    upkeep.create_tables(spark, awkward, store)
     upkeep.delete_matches(spark, awkward, store)
     assert_matches_sql(Store(spark, store).read("players"), "FROM players", awkward)
 

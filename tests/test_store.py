@@ -64,6 +64,17 @@ def test_many_changes_are_merged_without_rewriting_the_bulk(spark, store, rows,
     assert_rows(tables.read("notes", among=spark.range(1, 4, 2)), [(1, "g"), (3, "c")])
 
 
+def test_an_earlier_merge_is_not_rewritten_with_every_later_one(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 5)
+    tables = Store(spark, store)
+    for number in range(10):
+        tables.write(notes=Append(rows((number, "a"))))
+        if number == 5:
+            after_first_merge = tables.paths("notes")
+    assert len(after_first_merge) == 2 and tables.paths("notes")[:-1] == after_first_merge
+    assert_rows(tables.read("notes"), [(number, "a") for number in range(10)])
+
+
 def test_any_text_survives_csv(spark, store, rows):
     texts = list(enumerate([*NAMES, *(a + b + c for a in '"\r\n ,\\x' for b in '"\r\n ,\\x' for c in ('"', "\n", ""))]))
     tables = Store(spark, store)
@@ -83,6 +94,21 @@ def test_temporary_tables_are_removed_and_others_kept(spark, rows):
     assert all(file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files(kept))
 
 
+def test_an_operator_can_leave_nothing_but_its_result(spark, rows, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+
+    @scratch.keeps_only_result
+    def doubled(table):
+        first = scratch.materialize(table)
+        second = scratch.materialize(first.union(first))
+        scratch.discard(first)
+        assert len(list(tmp_path.glob("*/*"))) == 1
+        return second
+
+    assert_rows(doubled(rows((1, "a"))), [(1, "a")] * 2)
+    assert len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
