@@ -115,7 +115,9 @@ def _join_families(
     room = _room(sets)
     totals = exprs(f"sum(least({_WEIGHT}, {room})) AS weight", "every(connected) AS connected")
     families = materialize(sets.groupBy("family").agg(*totals))
-    at_home = families.selectExpr("family", "family AS host", "weight AS host_weight", "if(connected, 0, weight) AS weight")
+    at_home = families.selectExpr(
+        "family", "family AS host", "weight AS host_weight", "if(connected, 0, weight) AS weight"
+    )
     visits = materialize(_visits(entries, families.drop("connected"), ratio).unionByName(at_home))
 
     rows_used = "1L" if first_row_only else "n_rows"

@@ -102,7 +102,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, **options: float) -> Da
 
 
 def _count_good(scored: DataFrame, labels: DataFrame) -> int:
-    """The documents above the lowest cut in weight that agrees best with the labels. Weights fill a few hundred bins."""
+    """The documents above the lowest cut in weight that agrees best with the labels, from a few hundred bins."""
     votes = labels.groupBy("doc_id").agg(*exprs("sign(count_if(quality = 1) - count_if(quality = 0)) AS vote"))
     bins = (
         scored.where("score IS NOT NULL")

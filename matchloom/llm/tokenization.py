@@ -55,7 +55,9 @@ def _as_struct(rows: DataFrame) -> Column:
     return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)).alias("others")
 
 
-def _encode_batches(vocabulary: Vocabulary, alpha: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_batches(
+    vocabulary: Vocabulary, alpha: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         data, bounds = unpack(batch["text"])
         if vocabulary.adds_space:

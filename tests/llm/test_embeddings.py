@@ -15,7 +15,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def grouped(spark, vectors: np.ndarray, **options) -> np.ndarray:
-    return np.array(sorted(tuples(embedding_groups(frame(spark, list(enumerate(vectors.tolist())), SCHEMA), **options))))
+    embeddings = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    return np.array(sorted(tuples(embedding_groups(embeddings, **options))))
 
 
 def test_recall_of_pairs_just_above_the_threshold_and_none_just_below(spark):

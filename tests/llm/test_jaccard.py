@@ -32,7 +32,9 @@ def by_brute_force(rows: list[tuple], length: int, percent: int) -> list[tuple]:
 
 
 # With 9 slice bits a cell holds 32 sets, so the large groups are spread over grids.
-@pytest.mark.parametrize("length, percent, slice_bits, count_links", [(3, 90, 9, True), (5, 80, 9, False), (1, 50, 14, True)])
+@pytest.mark.parametrize(
+    ("length", "percent", "slice_bits", "count_links"), [(3, 90, 9, True), (5, 80, 9, False), (1, 50, 14, True)]
+)
 def test_links_what_brute_force_links(spark, configured, length, percent, slice_bits, count_links):
     rows = tangled_corpus(percent)
     with configured({SLICE_BITS_SETTING: slice_bits}):
@@ -41,7 +43,8 @@ def test_links_what_brute_force_links(spark, configured, length, percent, slice_
 
 
 def test_the_threshold_itself_links_and_one_document_of_a_chain_stays(spark):
-    docs = frame(spark, [(4, "a b c d"), (3, "a b c d e"), (2, "b c d e"), (1, "a b c"), (5, None), (6, ""), (None, "a")])
+    chain = [(4, "a b c d"), (3, "a b c d e"), (2, "b c d e")]
+    docs = frame(spark, [*chain, (1, "a b c"), (5, None), (6, ""), (None, "a")])
     kept = drop_near_duplicates(docs, shingle_words=1)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(1,), (2,), (5,), (6,), (None,)])
@@ -68,5 +71,5 @@ def test_derived_answers_equal_direct_ones(differences, tenths):
     members = [set(range(3, 17)) ^ difference for difference in differences]
     everyone = np.arange(len(members))
     found = similar_hosts(ordered_sets(members), everyone, everyone, 0 * everyone, Fraction(tenths, 10))
-    expected = [[i for i, host in enumerate(members) if 10 * len(one & host) >= tenths * len(one | host)] for one in members]
-    assert [hosts.tolist() for hosts in found] == expected
+    for one, hosts in zip(members, found, strict=True):
+        assert list(hosts) == [i for i, host in enumerate(members) if 10 * len(one & host) >= tenths * len(one | host)]

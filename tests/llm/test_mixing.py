@@ -51,8 +51,8 @@ def test_draws_fill_each_budget_evenly_whatever_the_partitioning(spark, request)
     assert first != second and sorted(first) == sorted(second)
 
     request.getfixturevalue("tiny_slices")
-    again = mixture(frame(spark, rows + rows[:5], SCHEMA).repartition(3), target_entropy=0.9, max_epochs=3.5, block_size=8)
-    assert_rows(again, draws)
+    shuffled = frame(spark, rows + rows[:5], SCHEMA).repartition(3)
+    assert_rows(mixture(shuffled, target_entropy=0.9, max_epochs=3.5, block_size=8), draws)
 
 
 def test_documents_without_tokens_or_id_are_not_drawn(spark):

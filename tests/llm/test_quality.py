@@ -32,7 +32,7 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
 
 
 def test_without_usable_labels_only_blank_texts_go(spark):
-    docs = frame(spark, [(1, None), (2, " "), (3, "same"), (3, "same"), (4, "same"), (None, "x"), (5, "ab, " * 400_000)])
+    docs = frame(spark, [(1, None), (2, " "), (3, "tie"), (3, "tie"), (4, "tie"), (None, "x"), (5, "ab, " * 400_000)])
     kept = drop_low_quality(docs, frame(spark, [(None, 1), (3, None), (99, 0)], LABELS))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(3,), (3,), (4,), (5,), (None,)])

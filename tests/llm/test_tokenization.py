@@ -55,8 +55,8 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, alpha):
     small = Vocabulary.build(pieces, np.log([1] * 256 + list(chances.values())), list(range(256)), adds_space=False)
 
     def spellings(text):
-        ways = [(i, *rest) for i, piece in pieces.items() if text.startswith(piece) for rest in spellings(text[len(piece) :])]
-        return ways if text else [()]
+        heads = {i: text.removeprefix(piece) for i, piece in pieces.items() if text.startswith(piece)}
+        return [(i, *way) for i, rest in heads.items() for way in spellings(rest)] if text else [()]
 
     weights = {way: math.prod(chances[pieces[i]] for i in way) ** alpha for way in spellings("aéaéa")}
     docs = spark.range(20_000, numPartitions=2).selectExpr("id AS doc_id", "'aéaéa!' AS text")
@@ -68,7 +68,8 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, alpha):
 
 def test_tables_without_any_text(spark, vocabulary):
     assert decode(encode(frame(spark, []), vocabulary), vocabulary).collect() == []
-    assert_rows(encode(frame(spark, [(1, None), (2, "")]), vocabulary).select("doc_id", "token_ids"), [(1, None), (2, [])])
+    blank = encode(frame(spark, [(1, None), (2, "")]), vocabulary)
+    assert_rows(blank.select("doc_id", "token_ids"), [(1, None), (2, [])])
 
 
 def test_foreign_ids_decode_without_an_error(spark, vocabulary):
