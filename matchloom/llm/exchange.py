@@ -4,6 +4,9 @@ Rows are dealt into *shards* of bounded size. Each shard aggregates its keys, an
 into arrays, to *buckets* that own a range of key hashes each. A bucket finishes the aggregate and sends every
 shard the results for its keys. A hot key thus travels once per shard, however often it occurs.
 
+With thousands of shards, a parcel from each to each bucket would hold only a few keys. Parcels then change hands
+at *relays*, laid out as a square, so that everybody addresses only the square root of that number.
+
 A shard is read twice, to ask and to use the answers. It asks about its distinct keys in sorted order, so both
 readings agree, also when a task is run again.
 """
@@ -16,12 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchloom.llm.arrays import mix, pack, run_bounds, unpack
+from matchloom.operators.skew import slice_width
 
 # The text in a shard, on average. Its temporary arrays take up to thirty times as much memory.
 SHARD_BYTES = 4 << 20
 
+# Relays are used once there are more shards than a slice has rows divided by this: 4,096 by default.
+_ROWS_PER_DIRECT_SHARD = 4
+
 _PARCELS = "shard bigint, bucket bigint, keys binary, values binary"
 _REPLIES = "shard bigint, bucket bigint, values binary"
 
@@ -37,7 +45,10 @@ class Shards(NamedTuple):
 
 
 class Question(NamedTuple):
-    """A shard's distinct ``keys`` in ascending order of their ``hashes``, each with a 64-bit integer value."""
+    """A shard's distinct ``keys`` in ascending order of their ``hashes``, each with a 64-bit integer value.
+
+    A key is a 32-bit integer or a row of wider ones.
+    """
 
     hashes: np.ndarray
     keys: np.ndarray
@@ -83,32 +94,29 @@ def round_trip(
     ``answer`` gets a bucket's number, the raw bytes of the keys sent to it and their values. It returns a
     64-bit integer for each, which must not depend on their order.
     """
-    n_buckets = shards.count
-
-    def send(shard: pa.Table) -> pa.Table:
-        question, _ = ask(shard)
-        buckets = ((question.hashes >> 32) * n_buckets >> 32).astype(np.int64)
-        bounds = run_bounds(buckets)
-        return pa.table(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(bounds) - 1),
-                "bucket": buckets[bounds[:-1]],
-                "keys": pack(question.keys, bounds),
-                "values": pack(question.values.astype(np.int64), bounds),
-            }
-        )
 
     def reply(parcels: pa.Table) -> pa.Table:
         values, bounds = unpack(parcels["values"], np.int64)
         answers = answer(parcels["bucket"][0].as_py(), unpack(parcels["keys"])[0], values)
         return parcels.select(["shard", "bucket"]).append_column("values", pack(answers.astype(np.int64), bounds))
 
-    def resume(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        return finish(ask(shard)[1], unpack(replies.sort_by("bucket")["values"], np.int64)[0])
+    def deliver(parcels: DataFrame) -> DataFrame:
+        return parcels.groupBy("bucket").applyInArrow(reply, _REPLIES)
+
+    if shards.count <= slice_width(shards.rows) // _ROWS_PER_DIRECT_SHARD:
+        return _send(shards.rows, shards.count, ask, deliver, finish, schema)
+    side = math.isqrt(shards.count) + 1
+
+    def ask_with_addresses(shard: pa.Table) -> tuple[Question, Context]:
+        question, context = ask(shard)
+        addressed = np.column_stack(((question.hashes >> 32).astype(np.uint32), question.keys.view(np.uint32)))
+        return question._replace(keys=addressed), context
 
-    parcels = shards.rows.groupBy("shard").applyInArrow(send, _PARCELS)
-    replies = parcels.groupBy("bucket").applyInArrow(reply, _REPLIES)
-    return shards.rows.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(resume, schema)
+    def deliver_by_relays(parcels: DataFrame) -> DataFrame:
+        relayed = parcels.withColumns({"origin": parcels.shard, "shard": F.expr(f"shard DIV {side} * {side} + bucket")})
+        return _send(relayed.repartition("shard"), shards.count, _forward, deliver, _hand_back, _REPLIES)
+
+    return _send(shards.rows, side, ask_with_addresses, deliver_by_relays, finish, schema)
 
 
 def with_counts(
@@ -144,5 +152,47 @@ def with_counts(
     return round_trip(shards, ask, add_up, look_up, schema)
 
 
+def _send(
+    rows: DataFrame, n_buckets: int, ask: Callable, deliver: Callable, finish: Callable, schema: str
+) -> DataFrame:
+    """Cut each shard's question into a parcel for each bucket, and finish with the replies that ``deliver`` gives."""
+
+    def send(shard: pa.Table) -> pa.Table:
+        question, _ = ask(shard)
+        buckets = ((question.hashes >> 32) * n_buckets >> 32).astype(np.int64)
+        bounds = run_bounds(buckets)
+        return pa.table(
+            {
+                "shard": pa.repeat(shard["shard"][0], len(bounds) - 1),
+                "bucket": buckets[bounds[:-1]],
+                "keys": pack(question.keys, bounds),
+                "values": pack(question.values.astype(np.int64), bounds),
+            }
+        )
+
+    def resume(shard: pa.Table, replies: pa.Table) -> pa.Table:
+        return finish(ask(shard)[1], unpack(replies.sort_by("bucket")["values"], np.int64)[0])
+
+    replies = deliver(rows.groupBy("shard").applyInArrow(send, _PARCELS))
+    return rows.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(resume, schema)
+
+
+def _forward(parcels: pa.Table) -> tuple[Question, tuple]:
+    """A relay asks all that it has been sent, sorted by the address that leads each key."""
+    parcels = parcels.sort_by("origin")
+    values, bounds = unpack(parcels["values"], np.int64)
+    addressed = unpack(parcels["keys"], np.uint32)[0].reshape(len(values), -1)
+    order = np.argsort(addressed[:, 0], kind="stable")
+    question = Question(addressed[order, 0].astype(np.uint64) << 32, addressed[order, 1:], values[order])
+    return question, (parcels, bounds, order)
+
+
+def _hand_back(asked: tuple, answers: np.ndarray) -> pa.Table:
+    parcels, bounds, order = asked
+    values = np.empty_like(answers)
+    values[order] = answers
+    return pa.table({"shard": parcels["origin"], "bucket": parcels["bucket"], "values": pack(values, bounds)})
+
+
 def _with_shard(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.selectExpr("*", f"pmod(xxhash64({key}), {count}) AS shard")

@@ -6,6 +6,7 @@ import pytest
 
 from matchloom.llm import jobs
 from matchloom.llm.suffixes import remove_repeated_bytes
+from matchloom.operators.skew import SLICE_BITS_SETTING
 from tests.comparing import assert_rows, source_rows
 from tests.llm.corpus import by_id, frame, prose, tangled_corpus
 
@@ -24,10 +25,12 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("length", [50, 5])
-def test_removes_what_brute_force_removes(spark, length):
+# With tiny slices, pairs travel through relays, as in a very large corpus.
+@pytest.mark.parametrize(("length", "slice_bits"), [(50, 14), (5, 14), (21, 2)])
+def test_removes_what_brute_force_removes(spark, configured, length, slice_bits):
     rows = tangled_corpus(length)
-    assert_rows(remove_repeated_bytes(frame(spark, rows), length), by_brute_force(rows, length))
+    with configured({SLICE_BITS_SETTING: slice_bits}):
+        assert_rows(remove_repeated_bytes(frame(spark, rows), length), by_brute_force(rows, length))
 
 
 def test_job_digests_the_sample(spark, sample):
