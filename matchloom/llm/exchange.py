@@ -47,7 +47,7 @@ class Shards(NamedTuple):
 class Question(NamedTuple):
     """A shard's distinct ``keys`` in ascending order of their ``hashes``, each with a 64-bit integer value.
 
-    A key is a 32-bit integer or a row of wider ones.
+    A key is a row of integers of 32 or 64 bits.
     """
 
     hashes: np.ndarray
@@ -124,20 +124,22 @@ def with_counts(
     list_keys: Callable[[pa.Table], tuple[np.ndarray, Context]],
     finish: Callable[[Context, CountOf], pa.Table],
     schema: str,
+    exact: bool = False,
 ) -> DataFrame:
     """Count the 64-bit keys that all shards list, and let ``finish`` look up the counts of a shard's keys.
 
-    A key travels as its bucket and 32 more bits. About one in 5,000 shares these with another key, and then both
-    get the sum of their counts. So a count is never too low, and it is the same in every shard.
+    Unless ``exact``, a key travels as its bucket and only 32 more bits. About one in 5,000 shares these with another,
+    and then both get the sum of their counts. So a count is never too low, and it is the same in every shard.
     """
+    key_type = np.uint64 if exact else np.uint32
 
     def ask(shard: pa.Table) -> tuple[Question, tuple]:
         keys, context = list_keys(shard)
         hashes, counts = np.unique(mix(keys), return_counts=True)
-        return Question(hashes, hashes.astype(np.uint32), counts), (hashes, context)
+        return Question(hashes, hashes.astype(key_type)[:, None], counts), (hashes, context)
 
     def add_up(_: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        groups = np.unique(keys.view(np.uint32), return_inverse=True)[1]
+        groups = np.unique(keys.view(key_type), return_inverse=True)[1]
         return np.bincount(groups, counts)[groups]
 
     def look_up(asked: tuple, totals: np.ndarray) -> pa.Table:

@@ -61,9 +61,8 @@ def _repeated_spans(docs: Shards, window: int) -> DataFrame:
 
     spans = materialize(spans)
     crowded = deal(passages.where("is_crowded"), "home", size["n_crowded_bytes"])
-    windows, size = measure(
-        with_counts(crowded, partial(_list_windows, window), cut, _PASSAGES), n_bytes="sum(octet_length(text))"
-    )
+    windows = with_counts(crowded, partial(_list_windows, window), cut, _PASSAGES, exact=True)
+    windows, size = measure(windows, n_bytes="sum(octet_length(text))")
     return spans.unionByName(factor(deal(windows, "home", size["n_bytes"])))
 
 
