@@ -197,17 +197,12 @@ def _order_sets(ratio: Fraction, listed: tuple, count_of: CountOf) -> pa.Table:
     is_listed = (counts > 1) & np.repeat(can_link, sizes)
     bounds, n_prefix = arrays.bounds_of(n_shared[can_link]), n_prefix[can_link]
     tokens = tokens[is_listed][np.argsort((arrays.row_numbers(bounds) << 40) + counts[is_listed], kind="stable")]
-    families, hashed = np.zeros(len(digests), np.uint64), tokens
-    for _ in range(_FAMILY_HASHES):
-        hashed = arrays.mix(hashed)
-        families = arrays.combine(families, np.minimum.reduceat(hashed, bounds[:-1]))
-
     prefixes = tokens[arrays.ranges(bounds[:-1], n_prefix)].view(np.int64)
     linkable = {
         "id": ids.filter(can_link),
         "size": sizes[can_link],
         "digest": pa.array(digests, pa.binary()),
-        "family": families.view(np.int64),
+        "family": _families(tokens, bounds[1:], least_size(sizes[can_link], ratio)),
         "prefix": pa.ListArray.from_arrays(arrays.bounds_of(n_prefix), prefixes),
         "tokens": arrays.pack(tokens, bounds),
     }
@@ -215,6 +210,15 @@ def _order_sets(ratio: Fraction, listed: tuple, count_of: CountOf) -> pa.Table:
     return pa.concat_tables([pa.table(linkable), pa.table(alone)], promote_options="default")
 
 
+def _families(tokens: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Min-hashes of each set's most frequent tokens. Its rare ones are its edits, which would splinter a group."""
+    families, hashed = np.zeros(len(ends), np.uint64), tokens[arrays.ranges(ends - lengths, lengths)]
+    for _ in range(_FAMILY_HASHES):
+        hashed = arrays.mix(hashed)
+        families = arrays.combine(families, np.minimum.reduceat(hashed, arrays.bounds_of(lengths)[:-1]))
+    return families.view(np.int64)
+
+
 def _join_cells(ratio: Fraction, shard: pa.Table) -> pa.Table:
     """Join all cells of a shard at once. Tokens are renamed by cell, so sets of different cells have none in common."""
     shard = shard.sort_by([(column, "ascending") for column in ("cell", "family", "id")])
