@@ -12,7 +12,10 @@ MARKED_MAIN, MARKED_ASIDE, HAS_MAIN = 1, 2, 4
 PATH_BITS = 128
 _ANCESTOR_BITS = range(3, 96)
 _LEAF_BITS = range(96, PATH_BITS)
-_ANCESTORS = (1 << _LEAF_BITS.start) - 1
+_LEAF = (1 << PATH_BITS) - (1 << _LEAF_BITS.start)
+
+# Two more bits while a page is read: the innermost role is the main one, and an ancestor is an article element.
+_NEAREST_IS_MAIN, _IN_ARTICLE = 1 << PATH_BITS, 2 << PATH_BITS
 
 # HTML elements that have no end tag, that do not break a block, and whose content is not page text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,7 +29,6 @@ _OPAQUE = "button iframe noscript script select style svg template textarea titl
 _SELF_ENDING = set("a dd dt li option p td th tr".split())
 
 # Element names, and words of class, id and role attributes, that mark the article or what surrounds it.
-_MAIN_TAGS = set("article main".split())
 _MAIN_WORDS = set("article content entry main post story".split())
 _ASIDE_TAGS = set("aside dialog footer form header menu nav".split())
 _ASIDE_WORDS = set(
@@ -112,9 +114,8 @@ class _Page:
 
     def finish(self) -> list[Block]:
         self._end_block()
-        if any(block.path & (MARKED_MAIN | MARKED_ASIDE) == MARKED_MAIN for block in self._blocks):
-            return [Block(text, path | HAS_MAIN, link_share) for text, path, link_share in self._blocks]
-        return self._blocks
+        paths = _settle_roles(self._blocks)
+        return [Block(text, paths[path], link_share) for text, path, link_share in self._blocks]
 
     def _pop(self, name: str) -> None:
         closed = None if self._n_open[name] else name
@@ -134,12 +135,32 @@ def _extend_path(path: int, name: str, attributes: str) -> int:
     for word in (name, *words):
         path |= 1 << _ANCESTOR_BITS[crc32(word.encode()) % len(_ANCESTOR_BITS)]
     if name not in _INLINE:
-        path = path & _ANCESTORS | 1 << _LEAF_BITS[crc32(name.encode()) % len(_LEAF_BITS)]
+        path = path & ~_LEAF | 1 << _LEAF_BITS[crc32(name.encode()) % len(_LEAF_BITS)]
     if name == "main":
-        return path & ~MARKED_ASIDE | MARKED_MAIN
+        return path & ~MARKED_ASIDE | MARKED_MAIN | _NEAREST_IS_MAIN
     if name in _ASIDE_TAGS or words & _ASIDE_WORDS:
-        return path | MARKED_ASIDE
-    return path | MARKED_MAIN if name in _MAIN_TAGS or words & _MAIN_WORDS else path
+        return path & ~_NEAREST_IS_MAIN | MARKED_ASIDE
+    if name == "article" or words & _MAIN_WORDS:
+        return path | MARKED_MAIN | _NEAREST_IS_MAIN | _IN_ARTICLE * (name == "article")
+    return path
+
+
+def _settle_roles(blocks: list[Block]) -> dict[int, int]:
+    """Each path of a page with its role bits in view of the whole page.
+
+    An article element outranks a wider wrapper if it has most of that wrapper's text. It also outranks a form or an
+    unclosed menu around it, if nothing else is marked as main.
+    """
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.path] += len(block.text)
+    main = {path for path in sizes if path & (MARKED_MAIN | MARKED_ASIDE) == MARKED_MAIN}
+    articles = {path for path in main or sizes if path & _NEAREST_IS_MAIN and path & _IN_ARTICLE}
+    if 2 * sum(map(sizes.get, articles)) > sum(map(sizes.get, main or sizes)):
+        main = articles
+    hashed = (1 << PATH_BITS) - (1 << _ANCESTOR_BITS.start)
+    roles = {path: MARKED_MAIN if path in main else path & MARKED_ASIDE for path in sizes}
+    return {path: path & hashed | role | HAS_MAIN * bool(main) for path, role in roles.items()}
 
 
 def _attribute_words(attributes: str) -> set[str]:

@@ -17,6 +17,7 @@ from matchloom.llm.extraction.blocks import HAS_MAIN, MARKED_ASIDE, MARKED_MAIN,
 from matchloom.llm.extraction.layouts import compose_page
 from matchloom.llm.words import split_words
 
+_HTML = "make_valid_utf8(html) AS html"
 _WORD_BUCKETS = 32
 _BLOCKS_PER_EXAMPLE = 48
 
@@ -32,7 +33,7 @@ def fit_labeller(
     No hand-made labels are needed. A page whose markup names its article labels its own blocks, and its paragraphs
     are also set into ``n_layouts`` generated pages. Without any such page, the generated ones hold made-up words.
     """
-    small = pages.select("html").where(F.octet_length("html") <= max_page_bytes).withColumn("lot", F.xxhash64("html"))
+    small = pages.where(F.octet_length("html") <= max_page_bytes).selectExpr("xxhash64(html) AS lot", _HTML)
     lots = small.select("lot").distinct().orderBy("lot").limit(max_pages)
     sample = small.join(F.broadcast(lots), "lot").dropDuplicates(["lot"]).toArrow().sort_by("lot")
 
@@ -59,7 +60,7 @@ def extract_main_text(pages: DataFrame, labeller: network.Weights | None = None)
     id included. Without a ``labeller``, one is fitted to these pages.
     """
     extract = partial(_extract, labeller or fit_labeller(pages))
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "html")
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "url", _HTML)
     texts = rows.mapInArrow(extract, "page_id bigint, url string, text string")
     return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
 

@@ -47,6 +47,9 @@ def test_an_unseen_template_and_odd_pages(spark, labeller):
     long = [f"Paragraph {i} 🦜" for i in range(5000)]
     cases = [(BLOG, BLOG_TEXT), (None, ""), ("", ""), ("<script>open(", ""), ("<nav><a>Only a menu", "")]
     cases += [("<article><p>" + "<p>".join(long), "\n".join(long)), ("<div>" * 20_000 + "<article>deep", "deep")]
+    story = "<article><p>The only story on this page.</article>"
+    wrappers = [f"<form><div>Sign in</div>{story}</form>", f"<nav><a>Home</a>{story}", f"<main><p>Hot</p>{story}"]
+    cases += [(page, "The only story on this page.") for page in wrappers]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[0])]
     result = extract_main_text(frame(spark, [(i, None, page) for i, (page, _) in numbered], SCHEMA), labeller)
     assert_rows(result, [(i, None, text, len(text)) for i, (_, text) in numbered])
