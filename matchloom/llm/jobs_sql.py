@@ -25,9 +25,8 @@ WITH rules(rule_host, rule_path, verdict) AS (
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ),
 parsed AS (
-    SELECT page_id, url, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
-           {_LOWER.format("parts.host")} AS host, parts.path AS path
-    FROM pages
+    SELECT page_id, url, {_LOWER.format("parts.host")} AS host, parts.path AS path
+    FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages)
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict, url
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
