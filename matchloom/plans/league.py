@@ -16,6 +16,7 @@ from matchloom.operators.skew import lookup, without_tournaments
 from matchloom.operators.standings import player_standings
 from matchloom.scratch import materialize, measure, temporary_tables
 from matchloom.sources.store import Append, Change, Replace, Store, Upsert
+from matchloom.sources.tables import empty_table
 
 # For each of the two tables: its serial id, and the table that notes the last one given in each tournament.
 _SERIALS = {"players": ("player_id", "last_player_ids"), "match_records": ("match_id", "last_match_ids")}
@@ -45,12 +46,12 @@ class League:
         return self.store.read("match_records")
 
     def counts(self) -> DataFrame:
-        """The current number of players of every tournament."""
-        return count_players(self.store.read("tournaments"), self.players)
+        """The current number of players of every tournament that has any."""
+        return count_players(empty_table(self.store.spark, "tournaments"), self.players)
 
     def statuses(self) -> DataFrame:
-        """The current state of every tournament's round."""
-        return round_status(self.store.read("tournaments"), self.players, self.matches)
+        """The current state of the round of every tournament that has players."""
+        return round_status(empty_table(self.store.spark, "tournaments"), self.players, self.matches)
 
     def standings(self) -> DataFrame:
         """The current standings of every tournament, most wins first."""

@@ -61,18 +61,19 @@ Change = Replace | Append | Upsert
 class Store:
     """The latest version of the tables in ``folder``. Without a folder, a new scratch store.
 
-    An input table is read from ``source``, or counts as empty without one, until the first change to it. From
-    then on the store has its own copy.
+    An input table is read from ``source`` until the first change to it. From then on the store has its own copy.
+    The source is by default the one last written from. If there has never been one, such tables are empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, source: str | None = None):
-        self.spark, self.source = spark, source
+        self.spark = spark
         self.folder = str(folder or new_folder(spark, "store"))
         self._versions = Files(spark, f"{self.folder}/_versions")
         self._in_transaction = False
         self.version = self._latest_version()
         saved = json.loads(self._versions.read(f"{self.version}.json")) if self.version else {}
         self._listing = {"tables": {}, "batches": {}, "generation": 0} | saved
+        self.source = str(source) if source else saved.get("source")
 
     def __iter__(self) -> Iterator[str]:
         """The names of the tables that the store itself holds."""
@@ -143,7 +144,7 @@ class Store:
         try:
             yield
             if self._listing != before:
-                self._versions.create(f"{self.version + 1}.json", json.dumps(self._listing))
+                self._versions.create(f"{self.version + 1}.json", json.dumps(self._listing | {"source": self.source}))
                 self.version += 1
         except BaseException:
             self._listing = before

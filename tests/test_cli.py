@@ -3,9 +3,43 @@
 import pytest
 
 from matchloom.cli import all_jobs, main
-from tests.awkward import write_source
+from tests.awkward import add_file, write_source
 from tests.comparing import assert_rows
 
+# The tables that jobs need. All other jobs need players and match_records.
+NEEDED_BY = {
+    "call_log": "answer_logged_calls replay_call_log stream_parse_calls",
+    "dump_lines": "check_integrity load_tables",
+    "dump_lines entries match_records players reset_requests result_reports": "maintain_store",
+    "dump_lines match_records players": "import_tournaments",
+    "entries match_records players result_reports": "advance_round",
+    "entries players": "register_players stream_register_players",
+    "match_records": "appearances circular_wins pairing_quality stream_playing_sessions",
+    "match_records players proposed_pairs": "validate_pairing_sheets compare_pairing_sheets",
+    "match_records players proposed_pairs result_reports": "settle_round",
+    "match_records players reset_requests": "delete_players reset_tournaments",
+    "match_records players result_reports": """
+        missing_results read_back_results refresh_standings report_byes report_matches stream_report_matches
+    """,
+    "match_records players tournaments": """
+        approx_active_members round_status rounds_to_winner_model season_leaderboards
+    """,
+    "match_records proposed_pairs": "approx_rematch_screen flag_rematches",
+    "match_records reset_requests": "delete_matches",
+    "match_records result_reports": "stream_rematch_alerts",
+    "match_records tournaments": "season_rollup",
+    "menu_items menu_requests": "delete_rows update_rows",
+    "menu_items menu_requests restaurants": "apply_menu_requests find_rows insert_rows",
+    "menu_items restaurants": "compare_dish_prices list_menu_items",
+    "players": "approx_busiest_members bye_eligible duplicate_registrations first_round_pairings",
+    "players proposed_pairs": "player_names",
+    "players result_reports": "rejected_reports",
+    "players tournaments": "count_players",
+    "proposed_pairs result_reports": "stream_board_results",
+    "result_reports": "disputed_reports stream_report_rates",
+    "result_reports tournaments": "approx_report_delays",
+}
+
 
 def test_a_job_takes_its_options_and_writes_its_result(spark, tmp_path):
     source = write_source(tmp_path, players=[(1, 1, "Ola"), (1, 2, "Tam")], match_records=[(1, 1, 1, 2)])
@@ -28,9 +62,12 @@ def test_the_current_edition_of_a_table_can_be_located(spark, tmp_path, store, c
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_copes_with_empty_tables(spark, tmp_path, side_by_side, name):
+def test_job_copes_with_empty_tables_and_reads_no_others(spark, tmp_path, side_by_side, name):
     def check(name):
-        rows = all_jobs()[name](spark.newSession(), write_source(tmp_path / name)).collect()
+        needed = next((tables for tables, jobs in NEEDED_BY.items() if name in jobs.split()), "players match_records")
+        for table in needed.split():
+            add_file(tmp_path / name, table, [])
+        rows = all_jobs()[name](spark.newSession(), str(tmp_path / name)).collect()
         assert len(rows) == (10 if name == "create_tables" else 0)
 
     side_by_side(check)

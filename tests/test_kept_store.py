@@ -51,6 +51,12 @@ def test_read_jobs_and_views_show_what_was_recorded_until_the_store_starts_anew(
     assert desks.stream_register_players(spark, source, store).count() == 4
 
 
+def test_a_store_that_is_opened_alone_finds_the_tables_that_it_has_not_changed(spark, store, only):
+    source = only(players=[(1, 1)], match_records=[(1, 1, 1)], entries=[(1, 1)])
+    recording.register_players(spark, source, store)
+    assert_rows(standings.player_records(spark, None, store), [(1, 1, 1, 1), (1, 2, 0, 0)])
+
+
 def test_only_the_rows_of_this_batch_are_new(spark, store, only):
     recording.register_players(spark, only(players=[], entries=[(1, 1, "A")]), store)
     players = recording.register_players(spark, only(entries=[(1, 2, "B")]), store)
