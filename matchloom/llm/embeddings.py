@@ -44,12 +44,18 @@ def passes_for_recall(n_vectors: int, threshold: float, window: int, recall: flo
 
 @keeps_only_result
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.9, window: int = 256, recall: float = 0.99, seed: int = 0
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    window: int = 256,
+    recall: float = 0.99,
+    seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``. No pair below it is linked.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and whether the vector is
     ``kept`` as its component's first. The number of passes follows from ``recall``; see ``passes_for_recall``.
+    Counting weighs every pair of a component, spread over many tasks; without ``count_links`` it is left out.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Vectors of
     different lengths are not compared. Rows without an id are left out. Rows with the same id are one vector, the
@@ -78,13 +84,14 @@ def embedding_groups(
 
     classes = (
         vectors.join(components, "id", "left")
-        .join(_count_links(vectors, components, threshold), "id", "left")
+        .join(_count_links(vectors, components if count_links else components.limit(0), threshold), "id", "left")
         .selectExpr("digest", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(component_id, id) AS root")
     )
     alone = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS root")
-    return alone.unionByName(lookup(usable, classes, ["digest"]).select(alone.columns)).selectExpr(
+    groups = alone.unionByName(lookup(usable, classes, ["digest"]).select(alone.columns)).selectExpr(
         "id AS vec_id", "n_links", "root AS component_id", "id = root AS kept"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 @keeps_only_result

@@ -47,6 +47,11 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(result, [(i, 0, i, True) for i in [*range(len(odd)), 23]] + linked)
 
 
+def test_components_need_no_counting(spark):
+    chain = np.array([[math.cos(angle), math.sin(angle)] for angle in (0, 0.4, 0.8, 1.4)])
+    assert grouped(spark, chain, count_links=False)[:, 1].tolist() == [0, 0, 0, 3]
+
+
 def test_empty_table(spark):
     assert embedding_groups(frame(spark, [], SCHEMA)).count() == 0
 
