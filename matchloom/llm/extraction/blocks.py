@@ -6,16 +6,16 @@ from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
-# A tag path is a bit set: what the markup says of its role, the hashed names of all ancestors and of their
-# classes, and the hashed name of the innermost block element.
-MARKED_MAIN, MARKED_ASIDE, HAS_MAIN = 1, 2, 4
-PATH_BITS = 128
-_ANCESTOR_BITS = range(3, 96)
-_LEAF_BITS = range(96, PATH_BITS)
+# A tag path is a bit set. The first bits tell what the markup says of its role: it is in the main content, which is
+# even called an article, or in something beside it; and whether the page marks any main content at all. The others
+# are the hashed names of all ancestors, of their classes, and of the innermost block element.
+MARKED_MAIN, MARKED_ASIDE, MARKED_ARTICLE, HAS_MAIN = 1, 2, 4, 8
+PATH_BITS = 160
+_TAG_BITS, _CLASS_BITS, _LEAF_BITS = range(4, 71), range(71, 101), range(101, PATH_BITS)
 _LEAF = (1 << PATH_BITS) - (1 << _LEAF_BITS.start)
 
-# Two more bits while a page is read: the innermost role is the main one, and an ancestor is an article element.
-_NEAREST_IS_MAIN, _IN_ARTICLE = 1 << PATH_BITS, 2 << PATH_BITS
+# One more bit while a page is read: the innermost role is the main one.
+_NEAREST_IS_MAIN = 1 << PATH_BITS
 
 # HTML elements that have no end tag, that do not break a block, and whose content is not page text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,7 +29,8 @@ _OPAQUE = "button iframe noscript script select style svg template textarea titl
 _SELF_ENDING = set("a dd dt li option p td th tr".split())
 
 # Element names, and words of class, id and role attributes, that mark the article or what surrounds it.
-_MAIN_WORDS = set("article content entry main post story".split())
+_ARTICLE_WORDS = set("article entry post story".split())
+_MAIN_WORDS = set("content main".split())
 _ASIDE_TAGS = set("aside dialog footer form header menu nav".split())
 _ASIDE_WORDS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -132,35 +133,40 @@ class _Page:
 
 def _extend_path(path: int, name: str, attributes: str) -> int:
     words = _attribute_words(attributes) if attributes and name not in ("a", "body", "html") else set()
-    for word in (name, *words):
-        path |= 1 << _ANCESTOR_BITS[crc32(word.encode()) % len(_ANCESTOR_BITS)]
+    path |= _hashed_bit(name, _TAG_BITS)
+    for word in words:
+        path |= _hashed_bit(word, _CLASS_BITS)
     if name not in _INLINE:
-        path = path & ~_LEAF | 1 << _LEAF_BITS[crc32(name.encode()) % len(_LEAF_BITS)]
+        path = path & ~_LEAF | _hashed_bit(name, _LEAF_BITS)
     if name == "main":
         return path & ~MARKED_ASIDE | MARKED_MAIN | _NEAREST_IS_MAIN
     if name in _ASIDE_TAGS or words & _ASIDE_WORDS:
         return path & ~_NEAREST_IS_MAIN | MARKED_ASIDE
-    if name == "article" or words & _MAIN_WORDS:
-        return path | MARKED_MAIN | _NEAREST_IS_MAIN | _IN_ARTICLE * (name == "article")
-    return path
+    if name == "article" or words & _ARTICLE_WORDS:
+        return path | MARKED_MAIN | _NEAREST_IS_MAIN | MARKED_ARTICLE
+    return path | MARKED_MAIN | _NEAREST_IS_MAIN if words & _MAIN_WORDS else path
+
+
+def _hashed_bit(name: str, bits: range) -> int:
+    return 1 << bits[crc32(name.encode()) % len(bits)]
 
 
 def _settle_roles(blocks: list[Block]) -> dict[int, int]:
     """Each path of a page with its role bits in view of the whole page.
 
-    An article element outranks a wider wrapper if it has most of that wrapper's text. It also outranks a form or an
+    An article outranks a wider wrapper if it has most of that wrapper's text. It also outranks a form or an
     unclosed menu around it, if nothing else is marked as main.
     """
     sizes = Counter()
     for block in blocks:
         sizes[block.path] += len(block.text)
     main = {path for path in sizes if path & (MARKED_MAIN | MARKED_ASIDE) == MARKED_MAIN}
-    articles = {path for path in main or sizes if path & _NEAREST_IS_MAIN and path & _IN_ARTICLE}
+    articles = {path for path in main or sizes if path & _NEAREST_IS_MAIN and path & MARKED_ARTICLE}
     if 2 * sum(map(sizes.get, articles)) > sum(map(sizes.get, main or sizes)):
         main = articles
-    hashed = (1 << PATH_BITS) - (1 << _ANCESTOR_BITS.start)
-    roles = {path: MARKED_MAIN if path in main else path & MARKED_ASIDE for path in sizes}
-    return {path: path & hashed | role | HAS_MAIN * bool(main) for path, role in roles.items()}
+    hashed = (1 << PATH_BITS) - (1 << _TAG_BITS.start)
+    roles = {path: MARKED_MAIN | MARKED_ARTICLE if path in main else MARKED_ASIDE for path in sizes}
+    return {path: path & (hashed | role) | HAS_MAIN * bool(main) for path, role in roles.items()}
 
 
 def _attribute_words(attributes: str) -> set[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchloom.llm.arrays import bounds_of, row_numbers, small_batches
 from matchloom.llm.extraction import network
-from matchloom.llm.extraction.blocks import HAS_MAIN, MARKED_ASIDE, MARKED_MAIN, PATH_BITS, Block, split_blocks
+from matchloom.llm.extraction.blocks import HAS_MAIN, MARKED_ARTICLE, MARKED_MAIN, PATH_BITS, Block, split_blocks
 from matchloom.llm.extraction.layouts import compose_page
 from matchloom.llm.words import split_words
 
@@ -21,12 +21,12 @@ _HTML = "make_valid_utf8(html) AS html"
 _WORD_BUCKETS = 32
 _BLOCKS_PER_EXAMPLE = 48
 
-# The three role bits of a path enter the network this much stronger than its hashed bits, which are noisy.
+# The role bits of a path enter the network this much stronger than its hashed bits, which are noisy.
 _ROLE_GAIN = 4
 
 
 def fit_labeller(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000, n_layouts: int = 1200, seed: int = 0
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000, n_layouts: int = 2400, seed: int = 0
 ) -> network.Weights:
     """Train the network on at most ``max_pages`` pages of at most ``max_page_bytes``, picked by their hash.
 
@@ -39,8 +39,8 @@ def fit_labeller(
 
     examples, paragraphs = [], []
     for blocks in map(split_blocks, sample["html"].to_pylist()):
-        if blocks and blocks[0].path & HAS_MAIN:
-            labels = [block.path & (MARKED_MAIN | MARKED_ASIDE) == MARKED_MAIN for block in blocks]
+        labels = [bool(block.path & MARKED_MAIN) for block in blocks]
+        if any(labels) and all(block.path & MARKED_ARTICLE for block in compress(blocks, labels)):
             paragraphs += [block.text for block in compress(blocks, labels)]
             cuts = range(0, len(blocks) + _BLOCKS_PER_EXAMPLE, _BLOCKS_PER_EXAMPLE)
             examples += [(blocks[first:last], labels[first:last]) for first, last in pairwise(cuts)]

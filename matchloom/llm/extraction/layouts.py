@@ -12,7 +12,8 @@ from matchloom.llm.extraction.blocks import Block, split_blocks
 
 # Ways to open the element around each kind of region.
 _WRAPPERS = {
-    "article": ["article", "main", 'div class="content"', 'div id="main"', 'section class="post-body"'],
+    "article": ["article", 'div class="entry-content"', 'section class="post-body"'],
+    "main": ["main", 'div class="content"', 'div id="main"'],
     "menu": ["nav", 'div class="menu"', 'div role="navigation"'],
     "header": ["header", 'div id="header"', 'div class="masthead"'],
     "notice": ['div class="cookie-notice"', 'div role="dialog"', 'section class="banner"'],
@@ -40,15 +41,12 @@ def compose_page(paragraphs: list[str], random: Random) -> tuple[list[Block], li
 class _Composer:
     def __init__(self, paragraphs: list[str], random: Random):
         self._paragraphs, self._random = paragraphs if random.random() < 0.7 else [], random
-        self._names_article = random.random() < 0.6
+        self._article_name = random.choice(["article", "main", None])
         self._naming_chance = random.choice([1, 1, 0.5, 0])
 
     def page(self) -> str:
         density = self._random.choice([0, 0.3, 0.5, 0.5, 0.8])
-        before, after = (
-            "".join(self._wrap(kind, self._region(kind)) for kind in kinds if self._random.random() < density)
-            for kinds in (_BEFORE, _AFTER)
-        )
+        before, after = self._regions(_BEFORE, density), self._regions(_AFTER, density)
         frame = self._random.choice(["{}", "<html><body>{}", "<html><body><div>{}", "<body><table><tr><td>{}"])
         return frame.format(before + self._article() + after)
 
@@ -59,16 +57,27 @@ class _Composer:
         rare = ["<h2>{}</h2>", "<h3>{}</h3>", "<ul><li>{}</ul>", "<ol><li>{}</ol>", "<blockquote>{}</blockquote>"]
         rare += ["<pre>{}</pre>", "<table><tr><td>{}</table>", "<p><b>{}</p>", "<section><p>{}</section>"]
         rare += [f'<div class="{self._word()}">{{}}</div>', f"<p>{{}} <a>{self._word()}</a></p>"]
-        rare += ["<p><a>{}</a></p>"] * self._names_article
-        for _ in range(random.choice([1, 2, 3, 5, 8, 12, 20])):
+        rare += ["<p><a>{}</a></p>"] * (self._article_name == "article")
+        for _ in range(random.choice([1, 2, 3, 5, 8, 12, 24])):
             element = usual if random.random() < 0.7 else random.choice(rare)
             parts.append(element.format(_ARTICLE_MARK + self._text(random.choice([6, 400, 400, 400]))))
             if random.random() < 0.12:
                 kind = random.choice(_WITHIN)
                 parts.append(self._wrap(kind, self._region(kind), is_named=True))
-        if not self._names_article and random.random() < 0.4:
-            return "".join(parts)
-        return self._wrap("article", "".join(parts), self._names_article)
+        text = "".join(parts)
+        if self._article_name == "article" or random.random() < 0.6:
+            text = self._wrap("article", text, self._article_name == "article")
+        if self._article_name == "main":
+            # Such a wrapper often holds lists of links and comments too.
+            before, after = self._regions(["menu", "sidebar"], 0.2), self._regions(["sidebar", "comments"], 0.4)
+            text = self._wrap("main", before + text + after, is_named=True)
+        return text
+
+    def _regions(self, kinds: list[str], chance: float) -> str:
+        chosen = [kind for kind in kinds if self._random.random() < chance]
+        if self._random.random() < 0.5:
+            self._random.shuffle(chosen)
+        return "".join(self._wrap(kind, self._region(kind)) for kind in chosen)
 
     def _region(self, kind: str) -> str:
         random = self._random
@@ -78,8 +87,9 @@ class _Composer:
             teaser = f"<p>{self._text(60)}</p>" * (random.random() < 0.4)
             return listed if kind == "menu" else f"<h3>{self._text(3)}</h3>{teaser}{listed}"
         if kind == "comments":
-            posts = [f"<div><a>{self._text(2)}</a><p>{self._text(80)}</p></div>" for _ in range(random.randint(1, 3))]
-            return f"<h3>{self._text(2)}</h3>" + "".join(posts)
+            post = random.choice(["<div><a>{1}</a><p>{0}</p></div>", "<div><a>{1}</a> {2}<p>{0}</p><a>{2}</a></div>"])
+            posts = [post.format(self._text(80), self._text(2), self._word()) for _ in range(random.randint(1, 4))]
+            return f"<h3>{self._text(2)}</h3>" * (random.random() < 0.6) + "".join(posts)
         text = ("&copy; " if kind == "footer" else "") + self._text(random.choice([5, 15, 40]))
         return random.choice([text, f"<p>{text}</p>", f"{text} <a>{self._text(2)}</a>", f"<h2>{text}</h2>"])
 

@@ -67,8 +67,8 @@ def train(
     bounds: np.ndarray,
     labels: np.ndarray,
     seed: int,
-    n_hidden: int = 16,
-    n_updates: int = 400,
+    n_hidden: int = 24,
+    n_updates: int = 600,
     batch_size: int = 32,
     rate: float = 0.02,
     decay: float = 0.1,
