@@ -95,11 +95,11 @@ class Store:
         return _among(rows, among)
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
-        """One row for each key of a feed that is not yet in the table that lists the handled ones."""
-        distinct = feed.dropDuplicates(key)
+        """The rows of a feed whose key is not yet in the table that lists the handled ones. Some may be repeats."""
         if ledger not in self:
-            return distinct
-        return distinct.join(self.read(ledger, among=feed.select(key)), key, "left_anti").select(feed.columns)
+            return feed
+        handled = self.read(ledger, among=feed.select(key))
+        return feed.dropDuplicates(key).join(handled, key, "left_anti").select(feed.columns)
 
     def write(self, **changes: Change) -> None:
         """Apply one change to each named table. The tables are written side by side."""

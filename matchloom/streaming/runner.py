@@ -33,7 +33,7 @@ CATCH_UP = Pace()
 
 def first_deliveries(tables: Store, batch: DataFrame, ledger: str, key: list[str]) -> DataFrame:
     """The distinct rows of a batch whose key the ``ledger`` lacks, which is then entered there."""
-    rows = materialize(tables.unseen(batch, ledger, key))
+    rows = materialize(tables.unseen(batch, ledger, key).dropDuplicates(key))
     tables.write(**{ledger: Append(rows.select(key))})
     return rows
 
