@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from matchloom.functions.expressions import BOARD, PAIR, PLAYER, exprs, unordered_pair
+from matchloom.functions.expressions import BOARD, PAIR, PLAYER, REQUEST, exprs, unordered_pair
 from matchloom.operators.meetings import attach
 from matchloom.operators.proposals import pairs_proposed
 from matchloom.operators.skew import lookup
@@ -29,9 +29,9 @@ def judge_boards(players: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def answers_to(boards: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to each report the ``board``, out of some with different players, that it answers, or null."""
+    """Add to each distinct report the ``board``, out of some with different players, that it answers, or null."""
     names_a_board = "winner_id IS NOT NULL AND winner_id IS DISTINCT FROM loser_id"
-    keyed = reports.selectExpr("*", *unordered_pair("winner_id", "loser_id"))
+    keyed = reports.dropDuplicates(REQUEST).selectExpr("*", *unordered_pair("winner_id", "loser_id"))
     return lookup(keyed, boards.select(*PAIR, "board"), PAIR).selectExpr(
         *reports.columns, f"if({names_a_board}, board, NULL) AS board"
     )
