@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. ``run`` writes every stage's result to the cluster's
 shared folder and reads it back for the next, so a lost executor costs at most part of one stage.
+
+Every stage reads whole texts of any length, counts a null text as empty, passes further columns on whatever their
+names or nulls, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +19,43 @@ from matchloom.scratch import discard, keeps_only_result, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling selects, with the source's good labels as the target."""
+    """Keep the documents that importance resampling selects, with the source's good labels as the target.
+
+    Blank texts go, and ties go to the smaller id. Repeated rows share one verdict, and rows without an id stay.
+    """
     return drop_low_quality(docs, read_corpus(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    Null and empty texts are equal. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.8 between five-word shingles, keep the smallest id."""
+    """Of documents linked by a Jaccard similarity of 0.8 between five-word shingles, keep the smallest id.
+
+    Blank texts link with nothing and stay, as do rows without an id. Repeated rows share one verdict.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: large ones lose documents, and those of small ones are repeated under the same id."""
+    """Even out the sources: large ones lose documents, and those of small ones are repeated under the same id.
+
+    A null source is one of its own. Blank texts and rows without an id go. Repeated rows are each drawn as their id is.
+    """
     return mix_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled token ids that are checked to decode to it."""
+    """Replace each text by sampled token ids that are checked to decode to it.
+
+    Adds ``token_ids``, ``lossless`` and ``n_tokens``, in place of any columns of those names. A null text has null ids
+    and an empty one none. Repeated rows get the same ids.
+    """
     return tokenize_and_verify(docs)
 
 

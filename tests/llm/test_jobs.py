@@ -45,3 +45,23 @@ def test_pipeline_runs_over_odd_and_repeated_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "lossless", "n_tokens").collect()
     assert 50 < len({row.doc_id for row in result}) < len(rows) / 3
     assert all(row.lossless and row.n_tokens for row in result)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize("is_empty", [True, False])
+def test_stage_copes_with_nulls_clashing_columns_and_no_rows(spark, sample, side_by_side, name, is_empty):
+    rows = [(None, None), (2001, None), (2002, ""), (2003, "Of the."), (2003, "Of the.")]
+    surviving_ids = {
+        "quality_classifier": [None, 2003, 2003],
+        "exact_dedup": [None, 2002, 2003],
+        "source_mixing": [2003, 2003],
+    }
+
+    def check(name, is_empty):
+        docs = frame(spark, [] if is_empty else [(*row, None, None, None) for row in rows], SCHEMAS["documents"])
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample)
+        assert set(docs.columns) - set(result.columns) <= {"text"}
+        expected = [] if is_empty else surviving_ids.get(name, [doc_id for doc_id, _ in rows])
+        assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+    side_by_side(check)
