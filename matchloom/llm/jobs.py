@@ -96,7 +96,5 @@ def tokenize_and_verify(docs: DataFrame, model_file: str | None = None) -> DataF
     The model is by default the one in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     vocabulary = Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    digest = F.xxhash64("text", F.isnull("text"))
-    encoded = tokenization.encode(docs.withColumn("lossless", digest), vocabulary)
-    checks = {"lossless": F.col("lossless") == digest, "n_tokens": F.expr("bigint(coalesce(array_size(token_ids), 0))")}
-    return tokenization.decode(encoded, vocabulary).withColumns(checks).drop("text")
+    encoded = tokenization.encode(docs, vocabulary, verify=True)
+    return encoded.withColumn("n_tokens", F.expr("bigint(coalesce(array_size(token_ids), 0))"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchloom.llm.arrays import bounds_of, mix, pack, ranges, small_batches, unpack
 from matchloom.llm.lattice import Lattice, starts_character
@@ -24,7 +24,12 @@ MAX_CHUNK_BYTES = 512
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0, key: str | Column = "doc_id"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    alpha: float = 0.5,
+    seed: int = 0,
+    key: str | Column = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Replace ``text`` by ``token_ids``, drawn with a chance in proportion to their probability to the power ``alpha``.
 
@@ -32,12 +37,14 @@ def encode(
     ``seed`` and the row's ``key``, which may be null; repeated rows get the same ids. Texts are not normalised, and
     the names of special tokens are ordinary text. An empty text has no ids and a null text null. Other columns are
     passed on, except an earlier ``token_ids``. A task's memory grows with the longest text.
+
+    With ``verify`` the ids are decoded again in the same task, and ``lossless`` tells that they give the text back.
     """
-    key = F.xxhash64(F.lit(seed), key)
-    others = docs.drop("text", "token_ids")
-    rows = docs.select("text", key.alias("key"), _as_struct(others))
-    schema = StructType([StructField("token_ids", ArrayType(IntegerType())), rows.schema["others"]])
-    return rows.mapInArrow(partial(_encode_batches, vocabulary, alpha), schema).select("others.*", "token_ids")
+    added = StructType.fromDDL("token_ids array<int>" + ", lossless boolean" * verify)
+    others = _as_struct(docs.drop("text", *added.names))
+    rows = docs.select("text", F.xxhash64(F.lit(seed), key).alias("key"), others)
+    schema = StructType([rows.schema["others"], *added])
+    return rows.mapInArrow(partial(_encode_batches, vocabulary, alpha, verify), schema).select("others.*", *added.names)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -56,23 +63,36 @@ def _as_struct(rows: DataFrame) -> Column:
 
 
 def _encode_batches(
-    vocabulary: Vocabulary, alpha: float, batches: Iterable[pa.RecordBatch]
+    vocabulary: Vocabulary, alpha: float, verify: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
-        data, bounds = unpack(batch["text"])
-        if vocabulary.adds_space:
-            is_filled = np.diff(bounds) > 0
-            data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
-        cuts = _chunk_bounds(vocabulary, data, bounds)
-        chunks = pack(data, cuts).dictionary_encode()
-        first_chunks = np.searchsorted(cuts, bounds)
-        row_seeds = mix(batch["key"].to_numpy()) - bounds[:-1].astype(np.uint64)
-        seeds = mix(np.repeat(row_seeds, np.diff(first_chunks)) + cuts[:-1].astype(np.uint64))
-
-        lattice = Lattice(vocabulary, *unpack(chunks.dictionary), alpha)
-        pieces, piece_bounds = lattice.sample(chunks.indices.to_numpy(), seeds)
-        ids = pa.ListArray.from_arrays(piece_bounds[first_chunks], pieces, mask=batch["text"].is_null())
-        yield pa.record_batch({"token_ids": ids, "others": batch["others"]})
+        ids = _sample_ids(vocabulary, alpha, batch["text"], batch["key"].to_numpy())
+        columns = {"others": batch["others"], "token_ids": ids}
+        if verify:
+            columns["lossless"] = pc.fill_null(pc.equal(_spell(vocabulary, ids), batch["text"]), True)
+        yield pa.record_batch(columns)
+
+
+def _decode_batches(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "token_ids"):
+        yield batch.append_column("text", _spell(vocabulary, batch["token_ids"]))
+
+
+def _sample_ids(vocabulary: Vocabulary, alpha: float, texts: pa.Array, keys: np.ndarray) -> pa.Array:
+    data, bounds = unpack(texts)
+    if vocabulary.adds_space:
+        is_filled = np.diff(bounds) > 0
+        data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
+    cuts = _chunk_bounds(vocabulary, data, bounds)
+    chunks = pack(data, cuts).dictionary_encode()
+    # A chunk's seed comes from its row's key and its offset in the text, so the batch plays no part in it.
+    first_chunks = np.searchsorted(cuts, bounds)
+    row_seeds = mix(keys) - bounds[:-1].astype(np.uint64)
+    seeds = mix(np.repeat(row_seeds, np.diff(first_chunks)) + cuts[:-1].astype(np.uint64))
+
+    lattice = Lattice(vocabulary, *unpack(chunks.dictionary), alpha)
+    pieces, piece_bounds = lattice.sample(chunks.indices.to_numpy(), seeds)
+    return pa.ListArray.from_arrays(piece_bounds[first_chunks], pieces, mask=texts.is_null())
 
 
 def _chunk_bounds(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -90,14 +110,11 @@ def _chunk_bounds(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray)
     return np.insert(cuts, np.repeat(long + 1, n_forced), forced)
 
 
-def _decode_batches(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spell(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
     spellings = pack(vocabulary.spellings, np.append(vocabulary.bounds, vocabulary.bounds[-1]))
     nothing = len(spellings) - 1
-    for batch in small_batches(batches, "token_ids"):
-        lists = batch["token_ids"]
-        ids = pc.fill_null(lists.flatten(), nothing).to_numpy()
-        data, bounds = unpack(spellings.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
-        raw = pack(data, bounds[bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]).to_pylist()
-        texts = [text.removeprefix(b" " * vocabulary.adds_space).decode(errors="replace") for text in raw]
-        is_null = lists.is_null().to_numpy(zero_copy_only=False)
-        yield batch.append_column("text", pa.array(texts, pa.string(), mask=is_null))
+    ids = pc.fill_null(lists.flatten(), nothing).to_numpy()
+    data, bounds = unpack(spellings.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
+    raw = pack(data, bounds[bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]).to_pylist()
+    texts = [text.removeprefix(b" " * vocabulary.adds_space).decode(errors="replace") for text in raw]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))

@@ -68,8 +68,13 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, alpha):
 
 def test_tables_without_any_text(spark, vocabulary):
     assert decode(encode(frame(spark, []), vocabulary), vocabulary).collect() == []
-    blank = encode(frame(spark, [(1, None), (2, "")]), vocabulary)
-    assert_rows(blank.select("doc_id", "token_ids"), [(1, None), (2, [])])
+    blank = encode(frame(spark, [(1, None), (2, "")]), vocabulary, verify=True)
+    assert_rows(blank.select("doc_id", "token_ids", "lossless"), [(1, None, True), (2, [], True)])
+
+
+def test_verification_notices_a_text_that_is_not_valid_utf8(spark, vocabulary):
+    docs = spark.sql("SELECT * FROM VALUES (1, string(x'61ff')), (2, 'a') AS docs(doc_id, text)")
+    assert_rows(encode(docs, vocabulary, verify=True).select("doc_id", "lossless"), [(1, False), (2, True)])
 
 
 def test_foreign_ids_decode_without_an_error(spark, vocabulary):
