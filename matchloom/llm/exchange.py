@@ -4,7 +4,7 @@ Rows are dealt into *shards* of bounded size. Each shard aggregates its keys, an
 into arrays, to *buckets* that own a range of key hashes each. A bucket finishes the aggregate and sends every
 shard the results for its keys. A hot key thus travels once per shard, however often it occurs.
 
-With thousands of shards, a parcel from each to each bucket would hold only a few keys. Parcels then change hands
+With very many shards, a parcel from each to each bucket would hold only a few keys. Parcels then change hands
 at *relays*, laid out as a square, so that everybody addresses only the square root of that number.
 
 A shard is read twice, to ask and to use the answers. It asks about its distinct keys in sorted order, so both
@@ -27,8 +27,8 @@ from matchloom.operators.skew import slice_width
 # The text in a shard, on average. Its temporary arrays take up to thirty times as much memory.
 SHARD_BYTES = 4 << 20
 
-# Relays are used once there are more shards than a slice has rows divided by this: 4,096 by default.
-_ROWS_PER_DIRECT_SHARD = 4
+# Relays shuffle every key twice. That pays beyond this many shards for each row of a slice: 65,536 by default.
+_DIRECT_SHARDS_PER_ROW = 4
 
 _PARCELS = "shard bigint, bucket bigint, keys binary, values binary"
 _REPLIES = "shard bigint, bucket bigint, values binary"
@@ -103,7 +103,7 @@ def round_trip(
     def deliver(parcels: DataFrame) -> DataFrame:
         return parcels.groupBy("bucket").applyInArrow(reply, _REPLIES)
 
-    if shards.count <= slice_width(shards.rows) // _ROWS_PER_DIRECT_SHARD:
+    if shards.count <= _DIRECT_SHARDS_PER_ROW * slice_width(shards.rows):
         return _send(shards.rows, shards.count, ask, deliver, finish, schema)
     side = math.isqrt(shards.count) + 1
 

@@ -26,7 +26,7 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 
 # With tiny slices, pairs travel through relays, as in a very large corpus.
-@pytest.mark.parametrize(("length", "slice_bits"), [(50, 14), (5, 14), (21, 2)])
+@pytest.mark.parametrize(("length", "slice_bits"), [(50, 14), (5, 14), (21, 0)])
 def test_removes_what_brute_force_removes(spark, configured, length, slice_bits):
     rows = tangled_corpus(length)
     with configured({SLICE_BITS_SETTING: slice_bits}):
