@@ -6,6 +6,7 @@ binary tree: 1 holds all rows, 2 and 3 half each, and so on. One filter thus pru
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 BUCKET_BYTES_SETTING = "spark.matchloom.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 << 20
@@ -33,10 +34,11 @@ def in_buckets(rows: DataFrame, bits: int) -> DataFrame:
     return numbered.hint("rebalance", "bucket").sortWithinPartitions("bucket", *rows.columns[:2])
 
 
-def may_hold(keys: DataFrame, first_column: str) -> Column:
+def may_hold(keys: DataFrame, first: StructField) -> Column:
     """A filter on buckets and value ranges that Spark pushes into the scan, and that no row with these keys fails."""
     ends = (f"array(min({column}), max({column}))" for column in keys.columns)
-    leaves, *ranges = keys.selectExpr(f"collect_set({_leaf(first_column)})", *ends).first()
+    as_stored = f"CAST({first.name} AS {first.dataType.simpleString()})"
+    leaves, *ranges = keys.selectExpr(f"collect_set({_leaf(as_stored)})", *ends).first()
     buckets = {leaf >> level for leaf in leaves for level in range(_MOST_BITS + 1)}
     condition = F.expr(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
     for column, (lowest, highest) in zip(keys.columns, ranges):

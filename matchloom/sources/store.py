@@ -169,7 +169,7 @@ class Store:
         columns = StructType.fromJson(entry["schema"]).fieldNames()
         schema = StructType.fromJson(entry["schema"]).add("part", "string")
         reader = reader_for(self.spark, entry["format"]).schema(schema).option("basePath", f"{self.folder}/{table}")
-        wanted = buckets.may_hold(among, columns[0]) if among is not None and entry["bucketed"] else F.lit(True)
+        wanted = buckets.may_hold(among, schema[0]) if among is not None and entry["bucketed"] else F.lit(True)
 
         def scan(some_parts: Sequence[str]) -> DataFrame:
             rows = reader.load([self._path(table, part) for part in some_parts])

@@ -117,7 +117,7 @@ def test_a_batch_about_one_tournament_opens_only_a_fraction_of_the_files(spark,
             file.write_bytes(bytes(file.stat().st_size))
         add_file(tmp_path, "result_reports", [(7, 1, 1), (7, 2, 1), (7, 3, 2)])
         desks.stream_report_matches(spark, source, store)
-    matches = Store(spark, store).read("match_records", among=spark.sql("SELECT 7L AS tournament_id"))
+    matches = Store(spark, store).read("match_records", among=spark.sql("SELECT 7 AS tournament_id"))
     assert_rows(matches.select("match_id", "winner_id", "loser_id"), [(5, 1, 2), (6, 1, None), (7, 2, None)])
 
 
