@@ -77,7 +77,7 @@ def mixture(
     A source is hashed into blocks of at most about ``block_size`` documents. Each of its epochs reads the blocks in a
     new seeded order, until its budget is met to within half a document. So its documents are drawn equally often,
     give or take one. Returns ``doc_id``, ``source``, ``epoch`` (from 0), ``n_tokens``, the source's ``weight``, the
-    ``exponent``, and the ``progress`` from 0 to 1; sorting by that interleaves the sources by their weights.
+    ``exponent``, ``n_blocks``, and the ``progress`` from 0 to 1; sorting by that interleaves the sources by weight.
 
     ``tokens`` is a SQL expression for a document's length. Documents without tokens or without an id are never
     drawn. A null source is a source of its own. Rows with the same id are one document, the longest.
@@ -93,24 +93,56 @@ def mixture(
         n="count(*)",
     )
     n_blocks = seen["n"] // block_size + 1
-    sized = sized.selectExpr("*", _SOURCE_KEY, f"pmod(xxhash64({seed}, doc_id), {n_blocks}) AS block")
+    sized = sized.selectExpr("*", _SOURCE_KEY, f"{n_blocks}L AS n_blocks", f"{_block(seed, 'doc_id')} AS block")
     blocks = materialize(sized.groupBy("source_key", "block").agg(*exprs("sum(n_tokens) AS block_tokens")))
     totals = materialize(blocks.groupBy("source_key").agg(*exprs("sum(block_tokens) AS source_tokens")))
     weights = source_weights(totals, target_entropy, float(max_epochs), float(budget))
 
-    within_block = over(["source_key", "block", "epoch"], [f"xxhash64({seed}, epoch, doc_id)", "doc_id"])
+    within_block = over(["source_key", "block", "epoch"], [_document_lot(seed, "doc_id"), "doc_id"])
     return (
         sized.join(_permute_blocks(blocks, weights, n_blocks, seed), ["source_key", "block"])
         .selectExpr("*", f"(tokens_before + sum(n_tokens) {within_block} - n_tokens / 2) / token_budget AS progress")
         .where("progress < 1")
-        .select("doc_id", "source", "epoch", "n_tokens", "weight", "exponent", "progress")
+        .select("doc_id", "source", "epoch", "n_tokens", "weight", "exponent", "n_blocks", "progress")
     )
 
 
-def mix_documents(docs: DataFrame, **options: float) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as the ``mixture`` draws its id."""
-    draws = mixture(docs, **options).select("doc_id")
-    return docs.join(draws, docs["doc_id"] == draws["doc_id"]).select(docs["*"])
+def mix_documents(docs: DataFrame, seed: int = 0, tokens: str = WORD_COUNT, **options: float) -> DataFrame:
+    """Each row of ``docs``, with all its columns, as often as the ``mixture`` draws its id.
+
+    A document is drawn in each epoch of its source, in the last one only if it comes no later than the source's last
+    draw. So texts are joined with one row per source, and need no shuffle unless the sources are very many.
+    """
+    last_draws = materialize(
+        mixture(docs, seed=seed, tokens=tokens, **options)
+        .groupBy(*exprs(_SOURCE_KEY))
+        .agg(*exprs("max_by(struct(epoch, n_blocks, doc_id AS last_id), progress) AS last"))
+        .select("source_key", "last.*")
+    )
+
+    def place(doc_id: str) -> str:
+        block = _block(seed, doc_id)
+        return f"array({_block_lot(seed, block)}, {block}, {_document_lot(seed, doc_id)}, {doc_id})"
+
+    # The rows travel as one struct, so that their columns may have any names.
+    rows = docs.where(f"doc_id IS NOT NULL AND bigint({tokens}) > 0").selectExpr("doc_id", _SOURCE_KEY, "struct(*) row")
+    return (
+        lookup(rows, last_draws, ["source_key"], "inner")
+        .selectExpr("row", f"explode(array_repeat(true, int(epoch) + int({place('doc_id')} <= {place('last_id')})))")
+        .select("row.*")
+    )
+
+
+def _block(seed: int, doc_id: str) -> str:
+    return f"pmod(xxhash64({seed}, {doc_id}), n_blocks)"
+
+
+def _block_lot(seed: int, block: str) -> str:
+    return f"shiftrightunsigned(xxhash64({seed}, source_key, epoch, {block}), 1)"
+
+
+def _document_lot(seed: int, doc_id: str) -> str:
+    return f"xxhash64({seed}, epoch, {doc_id})"
 
 
 def _permute_blocks(blocks: DataFrame, weights: DataFrame, n_blocks: int, seed: int) -> DataFrame:
@@ -118,7 +150,7 @@ def _permute_blocks(blocks: DataFrame, weights: DataFrame, n_blocks: int, seed:
     readings = (
         lookup(blocks, weights.where("token_budget > 0"), ["source_key"], "inner")
         .selectExpr("*", "explode(sequence(0, (token_budget - 1) DIV source_tokens)) AS epoch")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, source_key, epoch, block), 1) AS lot")
+        .selectExpr("*", f"{_block_lot(seed, 'block')} AS lot")
     )
     # Lots are spread evenly, so their leading bits cut an epoch of a large source into slices of bounded size.
     leading_bits = (n_blocks // slice_width(blocks)).bit_length()

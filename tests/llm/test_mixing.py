@@ -50,6 +50,10 @@ def test_draws_fill_each_budget_evenly_whatever_the_partitioning(spark, request)
     first, second = ([draw[0] for draw in in_order if draw[2] == epoch] for epoch in (0, 1))
     assert first != second and sorted(first) == sorted(second)
 
+    mixed = mix_documents(frame(spark, rows, SCHEMA), target_entropy=0.9, max_epochs=3.5, block_size=8)
+    assert Counter(tuples(mixed.select("doc_id", "text", "source"))) == Counter(rows[draw[0]] for draw in draws)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
     request.getfixturevalue("tiny_slices")
     shuffled = frame(spark, rows + rows[:5], SCHEMA).repartition(3)
     assert_rows(mixture(shuffled, target_entropy=0.9, max_epochs=3.5, block_size=8), draws)
