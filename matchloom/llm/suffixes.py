@@ -76,16 +76,17 @@ def _repeated_spans(shards: Shards, min_length: int) -> DataFrame:
 
     shards = deal(pieces, "home", size["n_bytes"], _POSITIONS_PER_SHARD)
     seed_length = min(8, min_length - 1)
-    *offsets, last_offset = arrays.doubling_steps(seed_length, min_length)
-    for offset in offsets:
-        reranked = round_trip(shards, partial(_ask_ranks, seed_length, offset), _rank, _store_ranks, _RANKED_PIECES)
+    offsets = list(arrays.doubling_steps(seed_length, min_length))
+    for done in range(len(offsets) - 1):
+        ask = partial(_ask_ranks, seed_length, offsets[done:])
+        reranked = round_trip(shards, ask, _rank, _store_ranks, _RANKED_PIECES)
         previous, (table, left) = table, measure(reranked, n="count(*)")
         discard(previous)
         shards = Shards(table.repartition("shard"), shards.count)
         if not left["n"]:
             break
     else:
-        ask = partial(_ask_first_documents, seed_length, last_offset)
+        ask = partial(_ask_first_documents, seed_length, offsets[-1:])
         spans.append(round_trip(shards, ask, _first_documents, partial(_later_spans, min_length), _SPANS))
     return reduce(DataFrame.unionByName, spans)
 
@@ -136,20 +137,29 @@ def _cut_pieces(min_length: int, fragments_per_piece: int, listed: tuple, count_
     return pa.concat_tables([pa.table(undecided).sort_by("home"), decided], promote_options="default")
 
 
-def _pair_ranks(seed_length: int, offset: int, pieces: pa.Table) -> tuple[np.ndarray, ...]:
-    """Pair each rank with the one ``offset`` further on, unless either is unique.
+def _pair_ranks(seed_length: int, offsets: list[int], pieces: pa.Table) -> tuple[np.ndarray, ...]:
+    """Pair each rank with the one ``offsets[0]`` further on, where the later offsets will need the pair.
 
     Returns the pairs, their pieces and places in them, and how many positions of each piece have such a partner.
     """
+    offset, *later = offsets
     if "ranks" in pieces.column_names:
         ranks, bounds = arrays.unpack(pieces["ranks"], np.uint64)
-        lengths = np.diff(bounds) - offset
-        positions = arrays.ranges(bounds[:-1], lengths)
-        positions = positions[(ranks[positions] != _UNIQUE) & (ranks[positions + offset] != _UNIQUE)]
+        lengths, is_shared = np.diff(bounds) - offset, ranks != _UNIQUE
     else:
         data, bounds = arrays.unpack(pieces["data"])
         ranks, lengths = leading_bytes(data, seed_length), np.diff(bounds) - seed_length + 1 - offset
-        positions = arrays.ranges(bounds[:-1], lengths)
+        is_shared = np.ones(len(ranks), bool)
+
+    # A string of the full length can repeat only if all its parts do, and only the parts of such strings are needed.
+    strings = arrays.ranges(bounds[:-1], lengths - sum(later))
+    for step in offsets:
+        is_shared = is_shared[:-step] & is_shared[step:]
+    is_needed = np.zeros(len(ranks), bool)
+    is_needed[strings] = is_shared[strings]
+    for step in later:
+        is_needed[step:] |= is_needed[:-step]
+    positions = np.flatnonzero(is_needed)
     rows = arrays.row_numbers(np.searchsorted(positions, bounds))
     return np.column_stack((ranks[positions], ranks[positions + offset])), rows, positions - bounds[rows], lengths
 
@@ -180,11 +190,11 @@ def _smallest_by_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def _ask_ranks(seed_length: int, offset: int, pieces: pa.Table) -> tuple[Question, tuple]:
+def _ask_ranks(seed_length: int, offsets: list[int], pieces: pa.Table) -> tuple[Question, tuple]:
     if "home" in pieces.column_names:
         # Similar pieces have the same runs of ranks, which compress when they are stored side by side.
         pieces = pieces.sort_by("home")
-    pairs, rows, places, lengths = _pair_ranks(seed_length, offset, pieces)
+    pairs, rows, places, lengths = _pair_ranks(seed_length, offsets, pieces)
     question, groups = _group_pairs(pairs)
     return question._replace(values=np.minimum(question.values, 2)), (pieces, groups, rows, places, lengths)
 
@@ -205,8 +215,8 @@ def _store_ranks(asked: tuple, new_ranks: np.ndarray) -> pa.Table:
     return ranked.filter(np.logical_or.reduceat(ranks != _UNIQUE, bounds[:-1]))
 
 
-def _ask_first_documents(seed_length: int, offset: int, pieces: pa.Table) -> tuple[Question, tuple]:
-    pairs, rows, places, _ = _pair_ranks(seed_length, offset, pieces)
+def _ask_first_documents(seed_length: int, offsets: list[int], pieces: pa.Table) -> tuple[Question, tuple]:
+    pairs, rows, places, _ = _pair_ranks(seed_length, offsets, pieces)
     question, groups = _group_pairs(pairs)
     first_documents = _smallest_by_group(pieces["doc_id"].to_numpy()[rows], groups)
     return question._replace(values=first_documents), (pieces, groups, rows, places)
