@@ -23,11 +23,14 @@ from matchloom.llm.components import merge_stars, smallest_reachable
 from matchloom.llm.exchange import deal
 from matchloom.llm.ranking import with_positions
 from matchloom.operators.skew import lookup
-from matchloom.scratch import keeps_only_result, materialize, measure
+from matchloom.scratch import discard, keeps_only_result, materialize, measure
 
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 _KEY_BITS = 64
+
+# The most vectors along one side of a tile. A component of moderate size gets smaller tiles, to use several tasks.
 _TILE = 1024
+_SMALL_TILE = 128
 
 # Each pass shuffles all vectors, so only this many run at a time.
 _PASSES_AT_ONCE = 3
@@ -67,7 +70,7 @@ def embedding_groups(
         embeddings.select("vec_id", "embedding")
         .where("vec_id IS NOT NULL")
         .groupBy(*exprs("bigint(vec_id) AS id"))
-        .agg(*exprs("max(CAST(embedding AS array<double>)) AS embedding"))
+        .agg(*exprs("max(embedding) AS embedding"))
         .selectExpr("*", f"if({_IS_USABLE}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS digest")
     )
     usable = rows.where("digest IS NOT NULL")
@@ -75,6 +78,8 @@ def embedding_groups(
         usable.join(usable.groupBy("digest").agg(*exprs("min(id) AS id", "count(*) AS copies")).drop("digest"), "id"),
         n="count(*)",
     )
+    members = materialize(rows.drop("embedding"))
+    discard(rows)
     passes = range(passes_for_recall(seen["n"], threshold, window, recall))
     stars = [
         _run_passes(vectors, passes[first : first + _PASSES_AT_ONCE], threshold, window, seed)
@@ -87,8 +92,9 @@ def embedding_groups(
         .join(_count_links(vectors, components if count_links else components.limit(0), threshold), "id", "left")
         .selectExpr("digest", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(component_id, id) AS root")
     )
-    alone = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS root")
-    groups = alone.unionByName(lookup(usable, classes, ["digest"]).select(alone.columns)).selectExpr(
+    linked = lookup(members.where("digest IS NOT NULL"), classes, ["digest"])
+    alone = members.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS root")
+    groups = alone.unionByName(linked.select(alone.columns)).selectExpr(
         "id AS vec_id", "n_links", "root AS component_id", "id = root AS kept"
     )
     return groups if count_links else groups.drop("n_links")
@@ -113,8 +119,9 @@ def _run_passes(vectors: DataFrame, passes: range, threshold: float, window: int
 
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """Each component is cut into parts, and a tile compares two of them, or one with itself."""
+    n_parts = f"greatest(ceil(count(*) / {_TILE}), least(ceil(count(*) / {_SMALL_TILE}), {_TILE // _SMALL_TILE}))"
     sizes, seen = measure(
-        components.groupBy("component_id").agg(*exprs("count(*) AS size", f"ceil(count(*) / {_TILE}) AS n_parts")),
+        components.groupBy("component_id").agg(*exprs("count(*) AS size", f"{n_parts} AS n_parts")),
         n_seats="sum(size * n_parts)",
     )
     seats = (
@@ -129,14 +136,14 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
             "own >= other AS is_column",
         )
     )
-    tiles = deal(seats, "tile", seen["n_seats"], 2 * _TILE).rows.groupBy("shard")
+    tiles = deal(seats, "tile", seen["n_seats"], _TILE // 2).rows.groupBy("shard")
     counts = tiles.applyInArrow(lambda shard: _count_in_tiles(threshold, shard), "id bigint, n_links bigint")
     return counts.groupBy("id").agg(*exprs("sum(n_links) AS n_links"))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, scaled exactly, by powers of two, so that their squares stay in range."""
-    matrix = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
+    matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -1,4 +1,4 @@
-"""The corpus tables of a source folder and their declared schemas."""
+"""The corpus tables of a source folder and the columns that they are expected to have."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,10 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>, label int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 
 def read_corpus(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Scan one corpus table of a source. Single-precision embeddings are widened."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
+    """Scan one corpus table of a source. It may have further columns, or numbers of greater precision."""
+    return spark.read.parquet(f"{source}/{table}.parquet")
