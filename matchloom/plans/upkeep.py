@@ -1,7 +1,9 @@
 """Jobs that set up, empty, correct and archive the stored tables."""
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.functions.expressions import PLAYER, REQUEST, TOURNAMENT
@@ -29,9 +31,9 @@ def create_tables(
         tables.start_anew()
         tables.write(**{table: Replace(empty_table(spark, table)) for table in catalog.TABLES})
     catalog.create_database(tables, database)
-    created = materialize(_count_relations(spark, database, "created"))
+    created = _count_relations(spark, database, "created")
     tables.write(**{table: Replace(read_table(spark, source, table)) for table in catalog.TABLES})
-    return created.unionByName(_count_relations(spark, database, "filled"))
+    return spark.createDataFrame(pa.Table.from_pylist(created + _count_relations(spark, database, "filled")))
 
 
 def delete_matches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -110,13 +112,19 @@ def _whereabouts(tables: Store) -> DataFrame:
     return archived.unionByName(live.selectExpr("*", "'live' AS kept_in"), allowMissingColumns=True)
 
 
-def _count_relations(spark: SparkSession, database: str, stage: str) -> DataFrame:
-    def count(name: str) -> DataFrame:
+def _count_relations(spark: SparkSession, database: str, stage: str) -> list[dict]:
+    """One row of totals for each relation. Five small queries side by side are planned faster than their union."""
+
+    def count(name: str) -> dict:
         relation = spark.table(f"{database}.{name}")
         totals = [
             f"{f'coalesce(sum({column}), 0)' if column in relation.columns else '0L'} AS total_{column}"
             for column in ("wins", "matches")
         ]
-        return relation.selectExpr(f"'{stage}' AS stage", f"'{name}' AS relation_name", "count(*) AS n_rows", *totals)
+        row = relation.selectExpr("count(*) AS n_rows", *totals).first()
+        return {"stage": stage, "relation_name": name} | row.asDict()
 
-    return reduce(DataFrame.union, map(count, [*catalog.TABLES, *catalog.VIEWS]))
+    names = [*catalog.TABLES, *catalog.VIEWS]
+    with ThreadPoolExecutor(len(names)) as pool:
+        counts = [pool.submit(inheritable_thread_target(spark)(count), name) for name in names]
+    return [counted.result() for counted in counts]

@@ -29,10 +29,10 @@ VIEWS = {
 _CURRENT_ROWS = """
     WITH latest AS (
         SELECT from_json(
-            max_by(value, int(substring_index(file_name, '.', 1))),
-            'tables map<string, struct<parts map<string, bigint>, upserts array<string>>>'
+            value, 'tables map<string, struct<parts map<string, bigint>, upserts array<string>>>'
         ).tables['{table}'] AS entry
         FROM (SELECT value, _metadata.file_name FROM text.`{folder}/_versions/*.json`)
+        ORDER BY int(substring_index(file_name, '.', 1)) DESC LIMIT 1
     ),
     stored AS (SELECT * FROM parquet.`{folder}/{table}`)
     SELECT {columns}
