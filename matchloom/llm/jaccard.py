@@ -6,6 +6,9 @@
    Families only arrange the work: any two that share a prefix token are joined, the lighter as the other's *guest*.
 3. A host family and its guests are cut into a grid of bounded *cells*, which ``skipping`` joins. A cell returns a
    root and a count for each set, never its pairs.
+
+A set is *diluted* if so many of its shingles are its own that it can only be similar to a smaller set. Two diluted
+sets never link, so they are not compared, however many pages wrap a little text of their own in the same template.
 """
 
 import hashlib
@@ -23,12 +26,12 @@ from matchloom.llm import arrays
 from matchloom.llm.components import merge_stars, smallest_reachable
 from matchloom.llm.exchange import CountOf, deal, deal_documents, one_text_per_id, with_counts
 from matchloom.llm.selection import without_documents
-from matchloom.llm.skipping import Sets, least_size, similar_hosts
+from matchloom.llm.skipping import Sets, least_overlap, least_size, similar_hosts
 from matchloom.llm.words import gram_hashes, split_words
 from matchloom.operators.skew import lookup, slice_width
 from matchloom.scratch import keeps_only_result, materialize, measure
 
-_SETS = "id bigint, size bigint, digest binary, family bigint, prefix array<bigint>, tokens binary"
+_SETS = "id bigint, size bigint, digest binary, family bigint, diluted boolean, prefix array<bigint>, tokens binary"
 _STARS = "id bigint, root bigint, n_links bigint"
 _FAMILY_HASHES = 4
 
@@ -63,8 +66,8 @@ def jaccard_groups(
     distinct = materialize(linkable.groupBy("digest").agg(*exprs("min(id) AS id", "count(*) AS copies")))
     sets = linkable.drop("digest").join(distinct.drop("digest"), "id")
 
-    entries = sets.selectExpr("id", "family", "size", "explode(prefix) AS token")
-    shared_tokens = entries.groupBy("token").count().where("count > 1")
+    entries = sets.selectExpr("id", "family", "size", "diluted", "explode(prefix) AS token")
+    shared_tokens = entries.groupBy("token").agg(*exprs("count(*) > 1 AND NOT every(diluted) AS links")).where("links")
     entries = materialize(lookup(entries, shared_tokens, ["token"], "left_semi"))
     sets = materialize(sets.drop("prefix").join(entries.selectExpr("id", "false AS connected").distinct(), "id"))
     stars = _join_families(sets, entries, ratio)[0] if count_links else _connect_families(sets, entries, ratio)
@@ -113,12 +116,12 @@ def _join_families(
 ) -> tuple[DataFrame, int]:
     """The stars of the links between each family and its guests, and the most rows of any grid."""
     room = _room(sets)
-    totals = exprs(f"sum(least({_WEIGHT}, {room})) AS weight", "every(connected) AS connected")
+    totals = exprs(f"sum(least({_WEIGHT}, {room})) AS weight", "every(connected) OR every(diluted) AS settled")
     families = materialize(sets.groupBy("family").agg(*totals))
     at_home = families.selectExpr(
-        "family", "family AS host", "weight AS host_weight", "if(connected, 0, weight) AS weight"
+        "family", "family AS host", "weight AS host_weight", "if(settled, 0, weight) AS weight"
     )
-    visits = materialize(_visits(entries, families.drop("connected"), ratio).unionByName(at_home))
+    visits = materialize(_visits(entries, families.drop("settled"), ratio).unionByName(at_home))
 
     rows_used = "1L" if first_row_only else "n_rows"
     grids, seen = measure(
@@ -155,12 +158,17 @@ def _join_families(
 
 def _visits(entries: DataFrame, families: DataFrame, ratio: Fraction) -> DataFrame:
     """Each pair of a ``family`` and a heavier ``host`` that have a prefix token in common in sets of fitting size."""
-    lists = entries.groupBy("token", "family").agg(*exprs("min(size) AS smallest", "max(size) AS largest"))
+    lists = entries.groupBy("token", "family").agg(
+        *exprs("min(size) AS smallest", "max(size) AS largest", "every(diluted) AS diluted")
+    )
+    undiluted = lists.where("NOT diluted").drop("diluted").toDF("token", "other", "other_smallest", "other_largest")
     fitting = f"{ratio.denominator} * {{0}}largest >= {ratio.numerator} * {{1}}smallest"
     pairs = (
-        lists.join(lists.toDF("token", "host", "host_smallest", "host_largest"), "token")
-        .where(f"family <> host AND {fitting.format('', 'host_')} AND {fitting.format('host_', '')}")
-        .select("family", "host")
+        lists.join(undiluted, "token")
+        .where("family < other OR family > other AND diluted")
+        .where(f"{fitting.format('', 'other_')} AND {fitting.format('other_', '')}")
+        .selectExpr("stack(2, family, other, other, family) AS (guest, host)")
+        .toDF("family", "host")
         .distinct()
     )
     weighed = lookup(lookup(pairs, families, ["family"]), families.toDF("host", "host_weight"), ["host"])
@@ -198,11 +206,13 @@ def _order_sets(ratio: Fraction, listed: tuple, count_of: CountOf) -> pa.Table:
     bounds, n_prefix = arrays.bounds_of(n_shared[can_link]), n_prefix[can_link]
     tokens = tokens[is_listed][np.argsort((arrays.row_numbers(bounds) << 40) + counts[is_listed], kind="stable")]
     prefixes = tokens[arrays.ranges(bounds[:-1], n_prefix)].view(np.int64)
+    diluted = (n_shared < least_overlap(2 * sizes, ratio))[can_link]
     linkable = {
         "id": ids.filter(can_link),
         "size": sizes[can_link],
         "digest": pa.array(digests, pa.binary()),
-        "family": _families(tokens, bounds[1:], least_size(sizes[can_link], ratio)),
+        "family": _families(tokens, bounds[1:], least_size(sizes[can_link], ratio)) ^ diluted,
+        "diluted": diluted,
         "prefix": pa.ListArray.from_arrays(arrays.bounds_of(n_prefix), prefixes),
         "tokens": arrays.pack(tokens, bounds),
     }
