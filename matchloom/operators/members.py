@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchloom.functions.expressions import DECISIVE, MATCH, PLAYER, TWO_PLAYERS, exprs
 from matchloom.operators.meetings import attach
 from matchloom.operators.progress import champions
-from matchloom.operators.skew import lookup, over, partitions_for
+from matchloom.operators.skew import lookup, over, partitions_for, slice_width
 from matchloom.operators.standings import with_records
-from matchloom.scratch import materialize
+from matchloom.scratch import materialize, measure
 from matchloom.session import configured
 
 MEMBER_PAIR = ["member_lo", "member_hi"]
@@ -18,6 +19,9 @@ MEMBER_PAIR = ["member_lo", "member_hi"]
 # Lets two tables that are partitioned by one of their join keys be joined where they are.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
+# Members' values are broadcast up to this many slices of members: by default 262,144 ids and numbers, or 4 MiB.
+_BROADCAST_SLICES = 16
+
 
 def member_games(players: DataFrame, matches: DataFrame) -> DataFrame:
     """The matches between two different members, with ``lo_won`` and ``hi_won``. A draw has neither."""
@@ -59,14 +63,19 @@ def with_member_values(rows: DataFrame, members: DataFrame, column: str) -> Data
 
 @contextmanager
 def resident_pairs(pairs: DataFrame, n_pairs: int) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Shuffle written pairs once, and give a form of ``with_member_values`` that moves only the members' values.
+    """Give a form of ``with_member_values`` for written pairs that moves only their members' values.
 
-    A pair lives in the cell of its less busy member, so no cell grows with a very busy one. A member's value
-    travels once to each cell that needs it.
+    The values of few members are broadcast. Otherwise the pairs are shuffled once, each to the cell of its less busy
+    member, so that no cell grows with a very busy one. A value then travels once to each cell that needs it.
     """
     ends, n_partitions = "explode(array(member_lo, member_hi)) AS member_id", partitions_for(pairs, n_pairs)
+    counts, seen = measure(pairs.selectExpr(ends).groupBy("member_id").count(), n_members="count(*)")
+    if seen["n_members"] <= _BROADCAST_SLICES * slice_width(pairs):
+        yield lambda members, column: with_member_values(pairs, F.broadcast(members), column)
+        return
+
     cell = f"pmod(xxhash64(if(count_lo <= count_hi, member_lo, member_hi)), {4 * n_partitions}) AS cell"
-    counted = with_member_values(pairs, pairs.selectExpr(ends).groupBy("member_id").count(), "count")
+    counted = with_member_values(pairs, counts, "count")
     resident = materialize(counted.selectExpr(*pairs.columns, cell)).repartition(n_partitions, "cell").persist()
     routes = resident.selectExpr("cell", ends).distinct().repartition(n_partitions, "member_id").persist()
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from matchloom.operators.skew import SLICE_BITS_SETTING
 from matchloom.plans import careers, models
 from matchloom.plans.shared_sql import FIELDS, GAMES, PLAY_MONTH
 from matchloom.sources.store import Store
@@ -72,6 +73,11 @@ def test_member_strengths(spark, source):
     assert_strengths_are_optimal(spark, source)
 
 
+def test_strengths_of_members_too_many_to_broadcast(spark, awkward, configured):
+    with configured({SLICE_BITS_SETTING: 1}):
+        assert_strengths_are_optimal(spark, awkward)
+
+
 def test_strengths_settle_although_two_members_play_most_games(spark, tmp_path):
     results = [(1, 2)] * 20_000 + [(2, 1)] * 9_000 + [(3, 1)] * 300 + [(2, 4), (4, 5), (5, 3)]
     players = [(1, player, None, False, player) for player in range(1, 6)]

@@ -114,12 +114,14 @@ def test_one_long_chain_that_no_task_may_hold(spark, configured):
     assert 1 < passes.call_count <= 16
 
 
-def test_resident_pairs_are_not_shuffled_to_get_their_members_values(spark, configured):
-    pairs = spark.range(1, 9000).selectExpr("if(id % 2 = 0, 0, id - 1) AS member_lo", "id AS member_hi")
-    with configured(LARGE_DATA), resident_pairs(pairs, 9000) as with_values:
-        joined = with_values(spark.range(9000).selectExpr("id AS member_id", "-id AS skill"), "skill")
+@pytest.mark.parametrize(("n_members", "is_broadcast"), [(9000, False), (8000, True)])
+def test_resident_pairs_are_not_shuffled_to_get_their_members_values(spark, configured, n_members, is_broadcast):
+    pairs = spark.range(1, n_members).selectExpr("if(id % 2 = 0, 0, id - 1) AS member_lo", "id AS member_hi")
+    with configured(LARGE_DATA), resident_pairs(pairs, n_members) as with_values:
+        joined = with_values(spark.range(n_members).selectExpr("id AS member_id", "-id AS skill"), "skill")
         rows = joined.collect()
-        assert sum(row.skill_lo == -row.member_lo and row.skill_hi == -row.member_hi for row in rows) == 8999
+        assert sum(row.skill_lo == -row.member_lo and row.skill_hi == -row.member_hi for row in rows) == n_members - 1
+        assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
         assert not re.search(r"Exchange hashpartitioning\([^)]*member_(lo|hi)", plan_of(joined))
 
 
