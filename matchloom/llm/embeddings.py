@@ -4,8 +4,8 @@ A pass gives each vector a key of concatenated random-hyperplane bits, sorts all
 with the next few. Similar vectors share long key prefixes, so each pass has a fair chance of placing them close
 together. The verified pairs of all passes are united into components.
 
-A window cannot hold a large group of near copies, so the links within each component are then counted exactly, in
-tiles. Equal vectors take part only once.
+A window cannot hold a large group of near copies, so the links within each component are then counted exactly: those
+of its tight core by one sum, and those of its fringe in tiles. Equal vectors take part only once.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from matchloom.functions.expressions import exprs
 from matchloom.llm.arrays import run_bounds, small_batches
 from matchloom.llm.components import merge_stars, smallest_reachable
+from matchloom.llm.cores import COMPONENT, links_within, vector_cores
 from matchloom.llm.exchange import deal
 from matchloom.llm.ranking import with_positions
 from matchloom.operators.skew import lookup
@@ -58,7 +59,8 @@ def embedding_groups(
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and whether the vector is
     ``kept`` as its component's first. The number of passes follows from ``recall``; see ``passes_for_recall``.
-    Counting weighs every pair of a component, spread over many tasks; without ``count_links`` it is left out.
+    Counting takes linear time in a tight group of near copies, and weighs the pairs of a loose one in many tasks.
+    Without ``count_links`` it is left out.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Vectors of
     different lengths are not compared. Rows without an id are left out. Rows with the same id are one vector, the
@@ -118,15 +120,32 @@ def _run_passes(vectors: DataFrame, passes: range, threshold: float, window: int
 
 
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Each component is cut into parts, and a tile compares two of them, or one with itself."""
-    n_parts = f"greatest(ceil(count(*) / {_TILE}), least(ceil(count(*) / {_SMALL_TILE}), {_TILE // _SMALL_TILE}))"
+    """The ``n_links`` of each vector with the different ones of its component."""
+    large = components.groupBy(COMPONENT).count().where(f"count > {_SMALL_TILE}")
+    crowded = vectors.join(lookup(components, large, COMPONENT, "left_semi"), "id")
+    cores = crowded.limit(0) if large.isEmpty() else vector_cores(crowded, threshold)
+    members = components.join(cores.selectExpr("id", "true AS in_core"), "id", "left").fillna(False, ["in_core"])
+    counts = _count_fringe_links(vectors, members, threshold).union(links_within(cores).drop("root"))
+    return counts.groupBy("id").agg(*exprs("sum(n_links) AS n_links"))
+
+
+def _count_fringe_links(vectors: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Fringe and core are cut into parts, and a tile compares a part of the fringe with itself or any other."""
+    parts = f"greatest(ceil({{0}} / {_TILE}), least(ceil({{0}} / {_SMALL_TILE}), {_TILE // _SMALL_TILE}))".format
     sizes, seen = measure(
-        components.groupBy("component_id").agg(*exprs("count(*) AS size", f"{n_parts} AS n_parts")),
-        n_seats="sum(size * n_parts)",
+        members.groupBy(COMPONENT)
+        .agg(*exprs("count_if(in_core) AS n_core", "count_if(NOT in_core) AS n_fringe"))
+        .where("n_fringe > 0")
+        .selectExpr("*", f"{parts('n_core')} AS core_parts", f"{parts('n_fringe')} AS fringe_parts"),
+        n_seats="sum(n_core * fringe_parts + n_fringe * (fringe_parts + core_parts))",
     )
     seats = (
-        vectors.join(lookup(components, sizes, ["component_id"]), "id")
-        .selectExpr("*", "pmod(xxhash64(id), n_parts) AS own", "explode(sequence(0, n_parts - 1)) AS other")
+        vectors.join(lookup(members, sizes, COMPONENT, "inner"), "id")
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(id), if(in_core, core_parts, fringe_parts)) + if(in_core, fringe_parts, 0) AS own",
+            "explode(sequence(0, fringe_parts + if(in_core, 0, core_parts) - 1)) AS other",
+        )
         .selectExpr(
             "id",
             "embedding",
@@ -137,8 +156,7 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
         )
     )
     tiles = deal(seats, "tile", seen["n_seats"], _TILE // 2).rows.groupBy("shard")
-    counts = tiles.applyInArrow(lambda shard: _count_in_tiles(threshold, shard), "id bigint, n_links bigint")
-    return counts.groupBy("id").agg(*exprs("sum(n_links) AS n_links"))
+    return tiles.applyInArrow(lambda shard: _count_in_tiles(threshold, shard), "id bigint, n_links bigint")
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.expressions import exprs
 from matchloom.llm import arrays
 from matchloom.llm.components import merge_stars, smallest_reachable
+from matchloom.llm.cores import links_within, set_cores
 from matchloom.llm.exchange import CountOf, deal, deal_documents, one_text_per_id, with_counts
 from matchloom.llm.selection import without_documents
 from matchloom.llm.skipping import Sets, least_overlap, least_size, similar_hosts
@@ -48,8 +49,8 @@ def jaccard_groups(
     """Link all documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and, with
-    ``count_links``, ``n_links``. Counting weighs every pair of a group of different near copies, spread over many
-    tasks. Without it the components are the same, but sets that are already connected are not compared.
+    ``count_links``, ``n_links``. Counting takes linear time in a tight group of near copies, and weighs the pairs of a
+    loose one in many tasks. Without it the components are the same, but connected sets are never compared.
 
     Words are split at ASCII white space with A-Z lower-cased, and shingles are told apart by 64-bit hashes. A text
     of fewer words has them all as its one shingle; a null or blank text has none and links with nothing. Rows
@@ -70,7 +71,7 @@ def jaccard_groups(
     shared_tokens = entries.groupBy("token").agg(*exprs("count(*) > 1 AND NOT every(diluted) AS links")).where("links")
     entries = materialize(lookup(entries, shared_tokens, ["token"], "left_semi"))
     sets = materialize(sets.drop("prefix").join(entries.selectExpr("id", "false AS connected").distinct(), "id"))
-    stars = _join_families(sets, entries, ratio)[0] if count_links else _connect_families(sets, entries, ratio)
+    stars = _link_sets(sets, entries, ratio, count_links)
 
     classes = (
         distinct.join(merge_stars(stars), "id", "left")
@@ -89,11 +90,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return without_documents(docs, groups.where("doc_id <> component_id"))
 
 
-def _connect_families(sets: DataFrame, entries: DataFrame, ratio: Fraction) -> DataFrame:
+def _link_sets(sets: DataFrame, entries: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
     """Stars with the components of all links, in time linear in a tight group of near copies.
 
     The first row of each grid connects most of such a group. Each large component so far then becomes a
-    ``connected`` family, which need not be joined with itself.
+    ``connected`` family, which need not be joined with itself. Where links are counted, only its core does.
     """
     stars, n_rows = _join_families(sets, entries, ratio, first_row_only=True)
     if n_rows <= 1:
@@ -101,6 +102,9 @@ def _connect_families(sets: DataFrame, entries: DataFrame, ratio: Fraction) -> D
     members = materialize(sets.select("id", "size").join(merge_stars(stars), "id"))
     large = members.groupBy("component_id").agg(*exprs(f"sum({_WEIGHT}) AS weight")).where(f"weight > {_room(sets)}")
     members = materialize(lookup(members, large, ["component_id"], "left_semi").drop("size"))
+    if count_links:
+        cores = set_cores(sets.join(members, "id"), ratio)
+        members, stars = cores.drop("copies"), materialize(links_within(cores))
     regrouped = {"family": F.coalesce("component_id", "family"), "connected": F.isnotnull("component_id")}
     sets, entries = (rows.join(members, "id", "left").withColumns(regrouped) for rows in (sets, entries))
     return stars.union(_join_families(sets, entries, ratio)[0])

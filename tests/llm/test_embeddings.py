@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from matchloom.llm import embeddings
 from matchloom.llm.components import merge_stars, smallest_reachable
 from matchloom.llm.embeddings import embedding_groups, passes_for_recall
 from tests.comparing import assert_rows, tuples
@@ -15,8 +16,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def grouped(spark, vectors: np.ndarray, **options) -> np.ndarray:
-    embeddings = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    return np.array(sorted(tuples(embedding_groups(embeddings, **options))))
+    rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    return np.array(sorted(tuples(embedding_groups(rows, **options))))
 
 
 def test_recall_of_pairs_just_above_the_threshold_and_none_just_below(spark):
@@ -39,6 +40,15 @@ def test_links_of_a_group_larger_than_window_and_tile_are_counted_exactly(spark)
     assert result[:, 2].tolist() == smallest_reachable(len(vectors), *np.nonzero(is_linked)).tolist()
 
 
+def test_links_of_a_tight_group_are_counted_without_comparing_its_pairs(spark, seats_of):
+    lot = np.random.default_rng(2)
+    cloud = (1 + 0.05 * lot.standard_normal((6000, 16))) * 10.0 ** lot.integers(-300, 300, (6000, 1))
+    n_seats = seats_of(embeddings)
+    result = grouped(spark, np.vstack((cloud, cloud[:50])), recall=0.5)
+    assert result[:, 1:3].tolist() == [[6049, 0]] * 6050
+    assert n_seats == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usual = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [1.0, 1.0, 0.0])]

@@ -10,12 +10,11 @@ from hypothesis import strategies as st
 
 from matchloom.llm import jaccard
 from matchloom.llm.arrays import bounds_of
-from matchloom.llm.exchange import deal
 from matchloom.llm.jaccard import drop_near_duplicates, jaccard_groups
 from matchloom.llm.skipping import BlockIndex, Sets, similar_hosts
 from matchloom.operators.skew import SLICE_BITS_SETTING
 from tests.comparing import assert_rows
-from tests.llm.corpus import ascii_lower, by_id, frame, prose, tangled_corpus, words_of
+from tests.llm.corpus import ascii_lower, by_id, edited, frame, prose, tangled_corpus, words_of
 
 
 def by_brute_force(rows: list[tuple], length: int, percent: int) -> list[tuple]:
@@ -54,24 +53,29 @@ def test_the_threshold_itself_links_and_one_document_of_a_chain_stays(spark):
 
 
 @pytest.mark.parametrize("count_links", [True, False])
-def test_pages_that_share_only_a_template_are_not_compared_with_each_other(spark, configured, monkeypatch, count_links):
+def test_pages_that_share_only_a_template_are_not_compared_with_each_other(spark, configured, seats_of, count_links):
     lot = random.Random(3)
     template = prose(lot, 100)
     rows = [(doc_id, f"{template} {prose(lot, lot.randint(16, 28))}") for doc_id in range(400)]
     rows += [(400, template), (401, f"{template} {prose(lot, 8)}")]
-    n_seats = []
-
-    def count_seats(seats, *arguments):
-        n_seats.append(seats.count())
-        return deal(seats, *arguments)
-
-    monkeypatch.setattr(jaccard, "deal", count_seats)
+    n_seats = seats_of(jaccard)
     with configured({SLICE_BITS_SETTING: 9}):
         groups = jaccard_groups(frame(spark, rows), count_links=count_links)
     assert_rows(groups, [row[: 3 + count_links] for row in by_brute_force(rows, 5, 80)])
     assert max(n_seats) < len(rows)
 
 
+def test_links_of_a_tight_group_are_counted_without_comparing_its_pairs(spark, configured, seats_of):
+    lot = random.Random(4)
+    original = prose(lot, 200)
+    rows = list(enumerate(edited(lot, original, n_edits) for n_edits in [1] * 800 + [3, 4, 5, 6] * 5))
+    n_seats = seats_of(jaccard)
+    with configured({SLICE_BITS_SETTING: 9}):
+        groups = jaccard_groups(frame(spark, rows), 3, 0.9)
+    assert_rows(groups, by_brute_force(rows, 3, 90))
+    assert sum(n_seats) < 6 * len(rows)
+
+
 def test_empty_table(spark):
     assert jaccard_groups(frame(spark, [])).count() == 0
 
