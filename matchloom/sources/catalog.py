@@ -6,7 +6,7 @@ Each query looks up the store's latest version, so it sees whatever any job has
 from pyspark.sql.types import StructType
 
 from matchloom.sources.store import Store
-from matchloom.sources.tables import SCHEMAS
+from matchloom.sources.tables import APPEND_ONLY, SCHEMAS
 
 TABLES = ["players", "match_records"]
 
@@ -37,6 +37,8 @@ _CURRENT_ROWS = """
     stored AS (SELECT * FROM parquet.`{folder}/{table}`)
     SELECT {columns}
     FROM (SELECT * FROM stored WHERE map_contains_key((SELECT entry FROM latest).parts, part))
+"""
+_NOT_SUPERSEDED = """
     LEFT JOIN (
         SELECT {key}, max(part) AS newest_part
         FROM stored WHERE array_contains((SELECT entry FROM latest).upserts, part) GROUP BY ALL
@@ -63,4 +65,5 @@ def create_database(tables: Store, database: str) -> None:
 def _current_rows(folder: str, table: str) -> str:
     columns = StructType.fromDDL(SCHEMAS[table]).fieldNames()
     names = {"columns": ", ".join(columns), "key": ", ".join(columns[:2])}
-    return _CURRENT_ROWS.format(folder=folder.replace("`", "``"), table=table, **names)
+    query = _CURRENT_ROWS if table in APPEND_ONLY else _CURRENT_ROWS + _NOT_SUPERSEDED
+    return query.format(folder=folder.replace("`", "``"), table=table, **names)

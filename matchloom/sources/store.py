@@ -26,7 +26,7 @@ from matchloom.scratch import new_folder
 from matchloom.sources import buckets
 from matchloom.sources.files import Files
 from matchloom.sources.formats import reader_for, writer_for
-from matchloom.sources.tables import SCHEMAS, empty_table, read_table, with_defaults
+from matchloom.sources.tables import APPEND_ONLY, SCHEMAS, empty_table, read_table, with_defaults
 
 # Once a table has more parts than this, its latest changes are merged to keep reads cheap.
 MAX_PARTS = 64
@@ -223,6 +223,8 @@ class Store:
             entry = {"schema": schema, "format": file_format, "parts": {}, "upserts": [], "bucketed": False}
         part = f"{len(entry['parts']):04d}-{uuid.uuid4().hex}"
         if isinstance(change, Upsert):
+            if table in APPEND_ONLY:
+                raise ValueError(f"{table} can only be appended to or replaced")
             if entry.get("key", list(change.key)) != list(change.key):
                 raise ValueError(f"{table} is keyed by {entry['key']}, not by {change.key}")
             hiding = [part] if entry["parts"] else []

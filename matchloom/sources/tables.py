@@ -37,6 +37,9 @@ SCHEMAS = {
 # The values of columns that a write leaves out, as SQL.
 DEFAULTS = {"players": {"had_bye": "false"}}
 
+# Tables that are only added to or replaced whole, so that reading them takes no join with their later changes.
+APPEND_ONLY = {"match_records"}
+
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """An input table without rows."""

@@ -162,6 +162,7 @@ def test_sql_tables_are_replaced_and_their_views_follow_writes(spark, tmp_path,
         tables.write(match_records=Append(spark.createDataFrame([(1, 1, 2, 1, None, None)], SCHEMAS["match_records"])))
     assert_rows(spark.sql("SELECT player_id, had_bye FROM club.players"), [(1, True), (2, False)])
     assert_rows(spark.table("club.num_matches_wins"), [(1, 1, 0, 1), (1, 2, 1, 1)])
+    assert "Join" not in spark.sql("EXPLAIN SELECT * FROM club.match_records").first().plan
 
 
 def test_somebody_elses_managed_table_is_not_dropped(spark, tmp_path):

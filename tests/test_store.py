@@ -50,6 +50,13 @@ def test_a_writer_that_missed_a_version_is_refused(spark, store, rows):
     assert_rows(Store(spark, store).read("notes"), [(1, "a")])
 
 
+def test_a_recorded_match_cannot_be_upserted(spark, store):
+    tables = Store(spark, store)
+    with pytest.raises(ValueError, match="appended to or replaced"):
+        tables.write(match_records=Upsert(tables.read("match_records"), ["tournament_id", "match_id"]))
+    assert "match_records" not in Store(spark, store)
+
+
 def test_many_changes_are_merged_without_rewriting_the_bulk(spark, store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 4)
     tables = Store(spark, store)
