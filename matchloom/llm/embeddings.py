@@ -4,6 +4,10 @@ A pass gives each vector a key of concatenated random-hyperplane bits, sorts all
 with the next few. Similar vectors share long key prefixes, so each pass has a fair chance of placing them close
 together. The verified pairs of all passes are united into components.
 
+Recall rests on comparing all pairs of a *run*, the vectors that share a key prefix of some *depth*. Where many vectors
+lean the same way, a run is too long for that. Such *crowded* vectors get passes of their own, at a depth chosen from
+the counts of their key prefixes, and there a run of any length is compared in tiles.
+
 A window cannot hold a large group of near copies, so the links within each component are then counted exactly: those
 of its tight core by one sum, and those of its fringe in tiles. Equal vectors take part only once.
 """
@@ -11,11 +15,12 @@ of its tight core by one sum, and those of its fringe in tiles. Equal vectors ta
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from matchloom.functions.expressions import exprs
 from matchloom.llm.arrays import run_bounds, small_batches
@@ -36,13 +41,23 @@ _SMALL_TILE = 128
 # Each pass shuffles all vectors, so only this many run at a time.
 _PASSES_AT_ONCE = 3
 
+# A run of more than this many windows is crowded.
+_WINDOWS_PER_RUN = 4
+
+_RUN = f"xxhash64(pass, length, if(depth = 0, 0, shiftrightunsigned(key, {_KEY_BITS} - depth)))"
+_STARS = "id bigint, root bigint"
+
 
 def passes_for_recall(n_vectors: int, threshold: float, window: int, recall: float) -> int:
     """The passes after which a pair just at the threshold has been compared with probability ``recall``.
 
     The pair must agree on as many leading bits as cut evenly spread vectors into runs of one window.
     """
-    agreement = (1 - math.acos(threshold) / math.pi) ** math.log2(max(n_vectors / window, 1))
+    return _passes_at_depth(math.log2(max(n_vectors / window, 1)), threshold, recall)
+
+
+def _passes_at_depth(depth: float, threshold: float, recall: float) -> int:
+    agreement = (1 - math.acos(threshold) / math.pi) ** depth
     return 1 if agreement == 1 else math.ceil(math.log1p(-recall) / math.log1p(-agreement))
 
 
@@ -58,7 +73,8 @@ def embedding_groups(
     """Link vectors whose cosine, in double precision, is at least ``threshold``. No pair below it is linked.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and whether the vector is
-    ``kept`` as its component's first. The number of passes follows from ``recall``; see ``passes_for_recall``.
+    ``kept`` as its component's first. A pair just at the threshold is linked with a probability of at least
+    ``recall``, however the vectors are spread. The more of them lean the same way, the longer that takes.
     Counting takes linear time in a tight group of near copies, and weighs the pairs of a loose one in many tasks.
     Without ``count_links`` it is left out.
 
@@ -82,12 +98,7 @@ def embedding_groups(
     )
     members = materialize(rows.drop("embedding"))
     discard(rows)
-    passes = range(passes_for_recall(seen["n"], threshold, window, recall))
-    stars = [
-        _run_passes(vectors, passes[first : first + _PASSES_AT_ONCE], threshold, window, seed)
-        for first in passes[::_PASSES_AT_ONCE]
-    ]
-    components = materialize(merge_stars(reduce(DataFrame.union, stars)))
+    components = _find_components(vectors, seen["n"], threshold, window, recall, seed)
 
     classes = (
         vectors.join(components, "id", "left")
@@ -103,44 +114,126 @@ def embedding_groups(
 
 
 @keeps_only_result
-def _run_passes(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
-    """The stars of the links that some passes find. Only keys are sorted; the vectors join them afterwards."""
-    vectors = vectors.select("id", "embedding")
-    keys = vectors.mapInArrow(partial(_project, passes, seed), "id bigint, pass bigint, length bigint, key bigint")
-    ordered = with_positions(materialize(keys), "pass", "length", "key", "xxhash64(pass, id)", "id")
-    # The first window of a block also closes the block before it.
-    size = max(2 * _TILE, window)
-    blocks = f"sequence(greatest(position - {window}, 0) DIV {size}, position DIV {size})"
+def _find_components(
+    vectors: DataFrame, n_vectors: int, threshold: float, window: int, recall: float, seed: int
+) -> DataFrame:
+    """The ``component_id`` of each linked vector."""
+    # The passes over all vectors and those over the crowded ones may each miss half of what is allowed.
+    recall = min((1 + recall) / 2, math.nextafter(1, 0))
+    depth = math.ceil(math.log2(max(n_vectors / window, 1)))
+    passes = range(passes_for_recall(window << depth, threshold, window, recall))
+    found = reduce(
+        DataFrame.union, [_run_passes(vectors, some, depth, threshold, window, seed) for some in _in_turns(passes)]
+    )
+    components = merge_stars(found.where("root IS NOT NULL"))
+    crowded = found.where("root IS NULL").select("id")
+    if crowded.isEmpty():
+        return components
+
+    components = materialize(components)
+    crowd = materialize(
+        vectors.join(crowded, "id", "left_semi")
+        .join(components, "id", "left")
+        .selectExpr("id", "embedding", "copies", "coalesce(component_id, id) AS root")
+    )
+    trials = range(passes.stop, passes.stop + _PASSES_AT_ONCE)
+    depth = _cheapest_depth(crowd, trials, threshold, recall, seed)
+    if depth is None:
+        return components
+    passes = range(trials.stop, trials.stop + _passes_at_depth(depth, threshold, recall))
+    stars = [_run_crowd_passes(crowd, some, depth, threshold, seed) for some in _in_turns(passes)]
+    return merge_stars(reduce(DataFrame.union, stars, components.toDF("id", "root")))
+
+
+def _in_turns(passes: range) -> list[range]:
+    return [passes[first : first + _PASSES_AT_ONCE] for first in range(0, len(passes), _PASSES_AT_ONCE)]
+
+
+def _keys(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
+    schema = "id bigint, pass bigint, length bigint, key bigint"
+    return vectors.select("id", "embedding").mapInArrow(partial(_project, passes, seed), schema)
+
+
+@keeps_only_result
+def _run_passes(vectors: DataFrame, passes: range, depth: int, threshold: float, window: int, seed: int) -> DataFrame:
+    """The stars of the links that some passes find, and a row without a ``root`` for each crowded vector.
+
+    Only keys are sorted; the vectors join them afterwards.
+    """
+    keys = materialize(_keys(vectors, passes, seed))
+    ordered = with_positions(keys, "pass", "length", "key", "xxhash64(pass, id)", "id")
+    # The start of a block also closes the block before it, so a run is either whole in a block or seen to be crowded.
+    overlap = _WINDOWS_PER_RUN * window
+    size = max(4 * _TILE, overlap)
+    blocks = f"sequence(greatest(position - {overlap}, 0) DIV {size}, position DIV {size})"
     return (
         ordered.join(vectors, "id")
-        .selectExpr("id", "embedding", "pass", "length", "position", f"explode({blocks}) AS block")
+        .selectExpr("id", "embedding", "pass", "length", "key", "position", f"explode({blocks}) AS block")
         .groupBy("pass", "length", "block")
-        .applyInArrow(lambda block: _compare_neighbours(threshold, window, block), "id bigint, root bigint")
+        .applyInArrow(lambda block: _compare_neighbours(depth, threshold, window, block), _STARS)
+    )
+
+
+def _cheapest_depth(crowd: DataFrame, trials: range, threshold: float, recall: float, seed: int) -> int | None:
+    """The depth at which a crowd's passes move the fewest vectors, or none if it has no components left to unite.
+
+    Deeper runs are shorter but need more passes. At depth 0 a single pass compares all pairs.
+    """
+    keys = _keys(crowd, trials, seed).join(crowd.select("id", "root"), "id")
+    members = keys.selectExpr("*", f"explode(sequence(0, {_KEY_BITS}, 4)) AS depth").selectExpr("*", f"{_RUN} AS run")
+    seats = f"(n_core + n_fringe) * ceil(n_fringe / {_TILE}) + n_fringe * ceil(n_core / {_TILE})"
+    loads = _runs(members).groupBy("depth").agg(*exprs("sum(n_core + n_fringe)", f"sum({seats})")).collect()
+    if not any(n_seats for _, _, n_seats in loads):
+        return None
+    return min((_passes_at_depth(depth, threshold, recall) * (n + n_seats), depth) for depth, n, n_seats in loads)[1]
+
+
+def _runs(members: DataFrame) -> DataFrame:
+    """The sizes of runs. One's largest component needs no comparing with itself, and is its core where that pays."""
+    return (
+        members.groupBy("depth", "run", "root")
+        .count()
+        .groupBy("depth", "run")
+        .agg(*exprs("sum(count) AS n", "max(count) AS most", "max(struct(count, root)).root AS largest"))
+        .selectExpr("*", f"if(most = n OR most > {_SMALL_TILE}, most, 0) AS n_core")
+        .selectExpr("depth", "run", "largest", "n_core", "n - n_core AS n_fringe")
     )
 
 
+@keeps_only_result
+def _run_crowd_passes(crowd: DataFrame, passes: range, depth: int, threshold: float, seed: int) -> DataFrame:
+    """The stars of the links within the runs of some passes, however long the runs are."""
+    keys = _keys(crowd, passes, seed).join(crowd.select("id", "root"), "id").selectExpr("*", f"{depth} AS depth")
+    members = materialize(keys.selectExpr("id", "root", "depth", f"{_RUN} AS run"))
+    members = lookup(members, _runs(members).where("n_fringe > 0"), ["depth", "run"], "inner")
+    members = materialize(members.selectExpr("id", "run", "n_core > 0 AND root = largest AS in_core"))
+    return _tiles(crowd, members, "run", _TILE).applyInArrow(lambda shard: _link_in_tiles(threshold, shard), _STARS)
+
+
 def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """The ``n_links`` of each vector with the different ones of its component."""
     large = components.groupBy(COMPONENT).count().where(f"count > {_SMALL_TILE}")
     crowded = vectors.join(lookup(components, large, COMPONENT, "left_semi"), "id")
     cores = crowded.limit(0) if large.isEmpty() else vector_cores(crowded, threshold)
     members = components.join(cores.selectExpr("id", "true AS in_core"), "id", "left").fillna(False, ["in_core"])
-    counts = _count_fringe_links(vectors, members, threshold).union(links_within(cores).drop("root"))
+    tiles = _tiles(vectors, members, "component_id", _SMALL_TILE)
+    counts = tiles.applyInArrow(lambda shard: _count_in_tiles(threshold, shard), "id bigint, n_links bigint")
+    counts = counts.union(links_within(cores).drop("root"))
     return counts.groupBy("id").agg(*exprs("sum(n_links) AS n_links"))
 
 
-def _count_fringe_links(vectors: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Fringe and core are cut into parts, and a tile compares a part of the fringe with itself or any other."""
-    parts = f"greatest(ceil({{0}} / {_TILE}), least(ceil({{0}} / {_SMALL_TILE}), {_TILE // _SMALL_TILE}))".format
+def _tiles(vectors: DataFrame, members: DataFrame, group: str, small_tile: int) -> GroupedData:
+    """Shards of tiles. A group is cut into parts, and a tile compares a part of its fringe with itself or any other."""
+    parts = f"greatest(ceil({{0}} / {_TILE}), least(ceil({{0}} / {small_tile}), {_TILE // small_tile}))".format
     sizes, seen = measure(
-        members.groupBy(COMPONENT)
+        members.groupBy(group)
         .agg(*exprs("count_if(in_core) AS n_core", "count_if(NOT in_core) AS n_fringe"))
         .where("n_fringe > 0")
         .selectExpr("*", f"{parts('n_core')} AS core_parts", f"{parts('n_fringe')} AS fringe_parts"),
         n_seats="sum(n_core * fringe_parts + n_fringe * (fringe_parts + core_parts))",
     )
     seats = (
-        vectors.join(lookup(members, sizes, COMPONENT, "inner"), "id")
+        vectors.join(lookup(members, sizes, [group], "inner"), "id")
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(in_core, core_parts, fringe_parts)) + if(in_core, fringe_parts, 0) AS own",
@@ -150,13 +243,12 @@ def _count_fringe_links(vectors: DataFrame, members: DataFrame, threshold: float
             "id",
             "embedding",
             "copies",
-            "xxhash64(component_id, least(own, other), greatest(own, other)) AS tile",
+            f"xxhash64({group}, least(own, other), greatest(own, other)) AS tile",
             "own <= other AS is_row",
             "own >= other AS is_column",
         )
     )
-    tiles = deal(seats, "tile", seen["n_seats"], _TILE // 2).rows.groupBy("shard")
-    return tiles.applyInArrow(lambda shard: _count_in_tiles(threshold, shard), "id bigint, n_links bigint")
+    return deal(seats, "tile", seen["n_seats"], _TILE // 2).rows.groupBy("shard")
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -182,30 +274,55 @@ def _project(passes: range, seed: int, batches: Iterable[pa.RecordBatch]) -> Ite
                 yield pa.record_batch({"id": alike["id"], **constants, "key": keys})
 
 
-def _compare_neighbours(threshold: float, window: int, block: pa.Table) -> pa.Table:
+def _stars(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """The stars of the links between some places of ``ids``."""
+    ids, nodes = np.unique(ids, return_inverse=True)
+    roots = smallest_reachable(len(ids), nodes[left], nodes[right])
+    is_linked = np.bincount(roots)[roots] > 1
+    return pa.table({"id": ids[is_linked], "root": ids[roots[is_linked]]})
+
+
+def _compare_neighbours(depth: int, threshold: float, window: int, block: pa.Table) -> pa.Table:
+    """Each vector meets at least the next ``window``, and all the rest of its run unless that is crowded."""
     block = block.sort_by("position")
-    matrix = _matrix(block["embedding"])
-    ids, nodes = np.unique(block["id"].to_numpy(), return_inverse=True)
+    ids, matrix = block["id"].to_numpy(), _matrix(block["embedding"])
+    runs = run_bounds(block["key"].to_numpy().view(np.uint64) >> (_KEY_BITS - depth))
+    lengths = np.diff(runs)
+    is_crowded = np.repeat(lengths > _WINDOWS_PER_RUN * window, lengths)
+    ends = np.maximum(np.arange(len(ids)) + window + 1, np.where(is_crowded, 0, np.repeat(runs[1:], lengths)))
     found, step = [], _TILE // 4
     for first in range(0, len(matrix), step):
-        is_close = _cosines(matrix[first : first + step], matrix[first : first + step + window]) >= threshold
-        found.append(first + np.argwhere(np.tril(np.triu(is_close, 1), window)))
-    pairs = nodes[np.concatenate(found)]
-    linked = np.unique(pairs)
-    return pa.table({"id": ids[linked], "root": ids[smallest_reachable(len(ids), *pairs.T)[linked]]})
+        rows = slice(first, first + step)
+        is_close = _cosines(matrix[rows], matrix[first : ends[rows].max()]) >= threshold
+        found.append(first + np.argwhere(np.triu(is_close, 1)))
+    crowded = pa.table({"id": ids[is_crowded], "root": pa.nulls(is_crowded.sum(), pa.int64())})
+    return pa.concat_tables([_stars(ids, *np.concatenate(found).T), crowded])
 
 
-def _count_in_tiles(threshold: float, shard: pa.Table) -> pa.Table:
+def _compare_tiles(threshold: float, shard: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each tile, the places of its rows and of its columns, and which of their pairs are linked."""
     shard = shard.sort_by([("tile", "ascending"), ("id", "ascending")])
-    copies, is_row, is_column = (shard[column].to_numpy() for column in ("copies", "is_row", "is_column"))
-    n_links = np.zeros(len(shard), np.int64)
-    bounds = run_bounds(shard["tile"].to_numpy()).tolist()
-    for tile in map(slice, bounds, bounds[1:]):
-        matrix = _matrix(shard["embedding"][tile])
-        rows, columns = np.flatnonzero(is_row[tile]), np.flatnonzero(is_column[tile])
+    for first, last in pairwise(run_bounds(shard["tile"].to_numpy()).tolist()):
+        tile = shard[first:last]
+        matrix = _matrix(tile["embedding"])
+        rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
         is_close = _cosines(matrix[rows], matrix[columns]) >= threshold
-        if np.array_equal(rows, columns):
-            is_close = np.triu(is_close, 1)
-        n_links[tile][rows] += is_close @ copies[tile][columns]
-        n_links[tile][columns] += copies[tile][rows] @ is_close
-    return pa.table({"id": shard["id"], "n_links": n_links})
+        yield tile, rows, columns, np.triu(is_close, 1) if np.array_equal(rows, columns) else is_close
+
+
+def _link_in_tiles(threshold: float, shard: pa.Table) -> pa.Table:
+    stars = []
+    for tile, rows, columns, is_close in _compare_tiles(threshold, shard):
+        left, right = np.nonzero(is_close)
+        stars.append(_stars(tile["id"].to_numpy(), rows[left], columns[right]))
+    return pa.concat_tables(stars)
+
+
+def _count_in_tiles(threshold: float, shard: pa.Table) -> pa.Table:
+    counts = []
+    for tile, rows, columns, is_close in _compare_tiles(threshold, shard):
+        copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        n_links[rows] += is_close @ copies[columns]
+        n_links[columns] += copies[rows] @ is_close
+        counts.append(pa.table({"id": tile["id"], "n_links": n_links}))
+    return pa.concat_tables(counts)

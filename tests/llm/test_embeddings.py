@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from matchloom.llm import embeddings
 from matchloom.llm.components import merge_stars, smallest_reachable
@@ -30,6 +31,32 @@ def test_recall_of_pairs_just_above_the_threshold_and_none_just_below(spark):
     assert not result[3000:, 1].any()
 
 
+@pytest.mark.parametrize("depth", [None, 4], ids=["measured depth", "several passes"])
+def test_recall_with_a_third_of_the_vectors_in_one_cluster(spark, monkeypatch, depth):
+    lot = np.random.default_rng(3)
+    bases = np.column_stack((np.full(1000, 0.8**0.5), 0.2**0.5 * unit(lot.standard_normal((1000, 63)))))
+    others = lot.standard_normal((1000, 64))
+    sideways = unit(others - bases * (bases * others).sum(axis=1, keepdims=True))
+    partners = 0.9001 * bases + math.sqrt(1 - 0.9001**2) * sideways
+    vectors = np.vstack((bases, partners, unit(lot.standard_normal((4000, 64)))))
+    left, right = np.nonzero(np.triu(vectors @ vectors.T >= 0.9, 1))
+    if depth:
+        monkeypatch.setattr(embeddings, "_cheapest_depth", lambda *_: depth)
+    _, n_links, components, _ = grouped(spark, vectors, window=8).T
+    is_found = components[left] == components[right]
+    assert is_found.mean() >= 0.99
+    assert components.tolist() == smallest_reachable(len(vectors), left[is_found], right[is_found]).tolist()
+    assert n_links.tolist() == np.bincount([*left[is_found], *right[is_found]], minlength=len(vectors)).tolist()
+
+
+def test_a_vector_finds_its_only_link_inside_a_large_group_of_near_copies(spark):
+    offsets = unit(np.random.default_rng(4).standard_normal((3000, 63)))
+    angles = np.repeat([[0.1], [0.1 + math.acos(0.9001)]], [3000, 100], axis=0)
+    result = grouped(spark, np.hstack((np.cos(angles), np.sin(angles) * np.vstack((offsets, offsets[:100])))))
+    assert result[:, 1].tolist() == [3000] * 100 + [2999] * 2900 + [1] * 100
+    assert not result[:, 2].any()
+
+
 def test_links_of_a_group_larger_than_window_and_tile_are_counted_exactly(spark):
     lot = np.random.default_rng(1)
     cloud = 1 + 0.3 * lot.standard_normal((2500, 16))
