@@ -16,7 +16,7 @@ def starts_character(data: np.ndarray) -> np.ndarray:
 
 
 class Lattice:
-    """Every way to spell some short chunks with pieces, each way weighted by its probability to the power ``alpha``.
+    """Every way to spell some chunks with pieces, each way weighted by its probability to the power ``alpha``.
 
     An *edge* is a piece at a place. Edges are grouped by the byte at which they end, longest first.
     """
@@ -28,7 +28,8 @@ class Lattice:
         # A node is a byte at which edges end. Numbered by offset, the nodes of each forward step are adjacent.
         fan_in = np.bincount(np.concatenate([ends for _, ends, _ in matches]))
         by_offset = np.flatnonzero(fan_in)
-        by_offset = by_offset[np.argsort(offsets[by_offset].astype(np.uint16), kind="stable")]
+        narrowest = np.min_scalar_type(offsets.max(initial=0))
+        by_offset = by_offset[np.argsort(offsets[by_offset].astype(narrowest), kind="stable")]
         self._node_of = np.empty(len(data), np.int32)
         self._node_of[by_offset] = np.arange(len(by_offset))
         self._origin = len(by_offset)
@@ -47,26 +48,25 @@ class Lattice:
     def sample(self, chunks: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path for each of the numbered chunks, from its end backward. Returns the pieces and their bounds."""
         active, nodes = np.arange(len(chunks)), self._node_of[self._bounds[1:] - 1][chunks]
-        drawn, n_pieces = [], np.zeros(len(chunks), np.int64)
+        # Each chunk has room for one piece per byte, and fills it from the end.
+        room = bounds_of(np.diff(self._bounds)[chunks])
+        drawn, ends = np.empty(room[-1], np.int32), room[1:]
+        step, n_pieces = 0, np.zeros(len(chunks), np.int64)
         while len(active):
-            lots = (mix(seeds[active] + len(drawn)) >> 11) * 2.0**-53
+            lots = (mix(seeds[active] + step) >> 11) * 2.0**-53
             edges = self._first_edges[nodes]
             undecided = np.flatnonzero(lots >= self._chances[edges])
             while len(undecided):
                 lots[undecided] -= self._chances[edges[undecided]]
                 edges[undecided] += 1
                 undecided = undecided[lots[undecided] >= self._chances[edges[undecided]]]
-            drawn.append((active, self._pieces[edges]))
-            n_pieces[active] = len(drawn)
+            step += 1
+            drawn[ends[active] - step] = self._pieces[edges]
+            n_pieces[active] = step
             nodes = self._sources[edges]
             unfinished = np.flatnonzero(nodes != self._origin)
             active, nodes = active[unfinished], nodes[unfinished]
-
-        bounds = bounds_of(n_pieces)
-        path = np.empty(bounds[-1], np.int32)
-        for from_end, (active, pieces) in enumerate(drawn, 1):
-            path[bounds[active + 1] - from_end] = pieces
-        return path, bounds
+        return drawn[ranges(ends - n_pieces, n_pieces)], bounds_of(n_pieces)
 
     def _filter_forward(self, weights: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """The chance of each edge given that the path passes its end, from the log weights of all paths so far."""

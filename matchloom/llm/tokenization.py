@@ -15,13 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from matchloom.llm.arrays import bounds_of, mix, pack, ranges, small_batches, unpack
+from matchloom.llm.arrays import bounds_of, mix, pack, small_batches, unpack
 from matchloom.llm.lattice import Lattice, starts_character
 from matchloom.llm.vocabulary import Vocabulary
 
-# A longer run without a natural break gets a piece boundary about this often.
-MAX_CHUNK_BYTES = 512
-
 
 def encode(
     docs: DataFrame,
@@ -96,18 +93,10 @@ def _sample_ids(vocabulary: Vocabulary, alpha: float, texts: pa.Array, keys: np.
 
 
 def _chunk_bounds(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    is_start = np.append(starts_character(data), True)
-    is_cut = is_start.copy()
+    is_cut = np.append(starts_character(data), True)
     is_cut[1:-1] &= ~vocabulary.adjacent.ravel().take(data[:-1] * np.uint16(256) + data[1:])
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    long = np.flatnonzero(np.diff(cuts) > MAX_CHUNK_BYTES)
-    n_forced = (cuts[long + 1] - cuts[long] - 1) // MAX_CHUNK_BYTES
-    forced = np.repeat(cuts[long], n_forced) + MAX_CHUNK_BYTES * ranges(np.ones_like(long), n_forced)
-    for _ in range(3):
-        forced -= ~is_start[forced]
-    return np.insert(cuts, np.repeat(long + 1, n_forced), forced)
+    return np.flatnonzero(is_cut)
 
 
 def _spell(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:

@@ -66,6 +66,21 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, alpha):
         assert counts[(*way, ord("!"))] / 20_000 == pytest.approx(weight / sum(weights.values()), abs=0.012)
 
 
+def test_a_long_run_without_a_break_gets_its_likeliest_segmentation(spark):
+    small = Vocabulary.build({256: "a", 257: "aaa"}, np.full(258, -1.0), list(range(256)), adds_space=False)
+    encoded = encode(frame(spark, [(1, "aaa" * 23_000)]), small, alpha=40)
+    assert Counter(encoded.first().token_ids) == {257: 23_000}
+
+
+def test_pieces_end_equally_often_everywhere_inside_a_long_run(spark):
+    small = Vocabulary.build({256: "a", 257: "aa"}, np.full(258, -1.0), list(range(256)), adds_space=False)
+    docs = spark.range(2000, numPartitions=2).selectExpr("id AS doc_id", "repeat('a', 600) AS text")
+    ends = [np.cumsum(np.array(ids) - 255) for ids, in tuples(encode(docs, small, alpha=0).select("token_ids"))]
+    # The segmentations of a run are counted by the Fibonacci numbers.
+    expected = (1 + math.sqrt(5)) / 2 / math.sqrt(5)
+    assert np.bincount(np.concatenate(ends))[20:580] / 2000 == pytest.approx(expected, abs=0.05)
+
+
 def test_tables_without_any_text(spark, vocabulary):
     assert decode(encode(frame(spark, []), vocabulary), vocabulary).collect() == []
     blank = encode(frame(spark, [(1, None), (2, "")]), vocabulary, verify=True)
