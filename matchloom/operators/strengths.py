@@ -1,33 +1,45 @@
 """Playing strengths by the Bradley-Terry model, in which a beats b with probability a / (a + b).
 
 The logarithms of the strengths, ``skill``, minimise the log loss of all decisive games plus half the sum
-of their squares. They are found with L-BFGS. All of its vectors are columns of one table of members, and
+of their squares. They are found with L-BFGS. All of its vectors are split over shards of members, and
 only their dot products leave the cluster (Chen, Wang and Zhou, 2014), so the model may be of any size.
 """
 
-from collections.abc import Callable
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.functions.expressions import exprs
-from matchloom.operators.members import MEMBER_PAIR, head_to_head, resident_pairs
-from matchloom.scratch import discard, keeps_only_result, measure
+from matchloom.operators.members import MEMBER_PAIR, head_to_head
+from matchloom.operators.tiles import Grid, deliver, lay_out
+from matchloom.scratch import keeps_only_result, materialize, measure
 
 _REMEMBERED_STEPS = 3
 _MAX_PASSES = 1000
 
+# The shards are written after this many passes, which cuts the lineage and limits what a lost executor costs.
+_PASSES_PER_SAVE = 32
+
+# Curvatures only scale the steps. Once no skill has further to go than this they hardly change, and are kept.
+_NEARLY_SETTLED = 0.01
+
+_MEMBERS_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class _Point:
-    """A table of members with ``skill``, ``slope`` and ``curvature`` of the loss, and its totals.
+    """Cached shards of members with ``skill``, ``slope`` and ``curvature`` of the loss, and their totals.
 
-    Columns ``s0``, ``s1``, ... hold the latest changes in skill, newest first, and ``y0``, ``y1``, ... the
-    changes in slope that came with them.
+    A shard's ``s`` holds the latest changes in skill, newest first, and ``y`` the changes in slope that came with
+    them. Its ``routes`` are the positions of the members that each tile needs.
     """
 
-    members: DataFrame
+    shards: RDD
     n_steps: int
     totals: dict[str, float]
 
@@ -40,90 +52,155 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """
     decisive = head_to_head(games.where("lo_won OR hi_won")).select(*MEMBER_PAIR, "n_games", "lo_wins")
     scores, seen = measure(decisive, n="count(*)")
-    point, stride = _start(scores), 1.0
-    with resident_pairs(scores, seen["n"]) as with_values:
-        for _ in range(_MAX_PASSES):
-            if (point.totals["steepest"] or 0) <= tolerance:
-                return point.members.selectExpr("member_id", "n_games", "n_wins", "exp(skill) AS strength")
-            trial = _advance(with_values, point, f"{stride!r}D * ({_direction(point)})")
+    spark, grid = games.sparkSession, Grid.for_scores(scores, seen["n"])
+    with ExitStack() as release:
+
+        def cached(records: RDD) -> RDD:
+            release.callback(records.unpersist)
+            return records.persist(StorageLevel.MEMORY_AND_DISK)
+
+        tiles = cached(lay_out(scores, grid))
+        point, stride = _summarize(cached(_start(tiles, grid)), 0), 1.0
+        for number in range(1, _MAX_PASSES + 1):
+            if point.totals["steepest"] <= tolerance:
+                return _strengths(spark, point.shards)
+            shards = _advance(tiles, point, stride)
+            trial = _summarize(cached(shards), min(point.n_steps + 1, _REMEMBERED_STEPS))
             point, spent, stride = (trial, point, 1.0) if _is_progress(point, trial) else (point, trial, stride / 4)
-            discard(spent.members)
+            spent.shards.unpersist()
+            if number % _PASSES_PER_SAVE == 0:
+                point, spent = _Point(cached(_saved(spark, point.shards)), point.n_steps, point.totals), point
+                spent.shards.unpersist()
     raise ArithmeticError(f"The strengths did not settle within {_MAX_PASSES} passes")
 
 
-def _start(scores: DataFrame) -> _Point:
+def _start(tiles: RDD, grid: Grid) -> RDD:
     """Everybody equally strong."""
-    members = (
-        scores.selectExpr("stack(2, member_lo, lo_wins, member_hi, n_games - lo_wins) AS (member_id, wins)", "n_games")
-        .groupBy("member_id")
-        .agg(*exprs("sum(n_games) AS n_games", "sum(wins) AS n_wins"))
-        .selectExpr("*", "0D AS skill", "n_games / 2 - n_wins AS slope", "1 + n_games / 4 AS curvature")
-        .selectExpr("*", "n_wins * ln(2) AS loss")
-    )
-    return _summarize(members, 0)
 
-
-def _advance(with_values: Callable[[DataFrame, str], DataFrame], point: _Point, step: str) -> _Point:
+    def count(records: Iterable[dict]) -> Iterator[tuple]:
+        chunks = iter(records)
+        if heading := next(chunks, None):
+            games, wins = np.zeros((2, len(heading["ids"])), np.int64)
+            for chunk in chunks:
+                n_games, lo_wins = (chunk[name].astype(np.int64) for name in ("n_games", "lo_wins"))
+                for side, won in (("lo", lo_wins), ("hi", n_games - lo_wins)):
+                    np.add.at(games, chunk[side], n_games)
+                    np.add.at(wins, chunk[side], won)
+            for shard, span in heading["spans"].items():
+                yield shard, (heading["tile"], heading["ids"][span], games[span], wins[span])
+
+    def gather(messages: Iterable[tuple]) -> Iterator[dict]:
+        if counts := [content for _, content in messages]:
+            ids, routes = np.unique(np.concatenate([members for _, members, _, _ in counts])), {}
+            n_games, n_wins = np.zeros((2, len(ids)), np.int64)
+            for tile, members, games, wins in counts:
+                routes[tile] = np.searchsorted(ids, members).astype(np.int32)
+                n_games[routes[tile]] += games
+                n_wins[routes[tile]] += wins
+            yield {"ids": ids, "n_games": n_games, "n_wins": n_wins, "routes": routes, "s": [], "y": []} | {
+                "skill": np.zeros(len(ids)),
+                "slope": n_games / 2 - n_wins,
+                "curvature": 1 + n_games / 4,
+                "loss": n_wins.sum() * math.log(2),
+            }
+
+    return tiles.mapPartitions(count).partitionBy(grid.n_shards).mapPartitions(gather, preservesPartitioning=True)
+
+
+def _advance(tiles: RDD, point: _Point, stride: float) -> RDD:
     """Take a step and evaluate the loss there, in one pass over the scores."""
-    moved = point.members.selectExpr("*", f"{step} AS step")
-    sums = (
-        with_values(moved.selectExpr("member_id", "skill + step AS skill"), "skill")
-        .selectExpr("*", "skill_lo - skill_hi AS lead")
-        .selectExpr("*", "1 / (1 + exp(-lead)) AS chance", "greatest(lead, 0) + log1p(exp(-abs(lead))) AS defeat_loss")
-        .selectExpr("*", "n_games * chance - lo_wins AS shortfall", "n_games * defeat_loss - lo_wins * lead AS loss")
-        .selectExpr(
-            "stack(2, member_lo, shortfall, member_hi, -shortfall) AS (member_id, pull)",
-            "n_games * chance * (1 - chance) AS variance",
-            "loss",
-        )
-        .groupBy("member_id")
-        .agg(*exprs("sum(pull) AS pull", "sum(variance) AS variance", "sum(loss) / 2 AS game_loss"))
-    )
-    n_steps = min(point.n_steps + 1, _REMEMBERED_STEPS)
-    members = moved.join(sums, "member_id").selectExpr(
-        "member_id",
-        "n_games",
-        "n_wins",
-        "skill + step AS skill",
-        "skill + step + pull AS slope",
-        "1 + variance AS curvature",
-        "game_loss + (skill + step) * (skill + step) / 2 AS loss",
-        "step AS s0",
-        "skill + step + pull - slope AS y0",
-        *(f"{vector}{age - 1} AS {vector}{age}" for age in range(1, n_steps) for vector in "sy"),
-    )
-    return _summarize(members, n_steps)
-
-
-def _summarize(members: DataFrame, n_steps: int) -> _Point:
-    totals = {"loss": "sum(loss)", "steepest": "max(abs(slope))", "g_mean": "avg(slope / curvature)"}
-    for i in range(n_steps):
-        totals[f"y_mean{i}"] = f"avg(y{i} / curvature)"
-        totals |= {f"sg{i}": f"sum(s{i} * slope)", f"yg{i}": f"sum(y{i} * slope / curvature)"}
-        for j in range(i + 1):
-            totals |= {f"sy{i}{j}": f"sum(s{i} * y{j})", f"yy{i}{j}": f"sum(y{i} * y{j} / curvature)"}
-    members, measured = measure(members, **totals)
-    return _Point(members, n_steps, measured)
-
-
-def _direction(point: _Point) -> str:
-    """The L-BFGS direction as an expression: its two loops run on the weights of the stored columns.
+    direction, is_bending = _direction(point), point.totals["furthest"] > _NEARLY_SETTLED
+
+    def send(number: int, shards: Iterable[dict]) -> Iterator[tuple]:
+        for shard in shards:
+            skill = shard["skill"] + stride * direction(shard)
+            yield from ((tile, (number, skill[route])) for tile, route in shard["routes"].items())
+
+    def evaluate(records: list[dict], skills: dict) -> Iterator[tuple]:
+        heading, *chunks = records
+        pull, variance, loss = _game_sums(chunks, np.concatenate([skills[shard] for shard in heading["spans"]]))
+        for shard, span in heading["spans"].items():
+            bend = variance[span].astype(np.float32) if is_bending else 0.0
+            yield shard, (heading["tile"], (pull[span], bend, loss / len(skills)))
+
+    def move(records: list[dict], sums: dict) -> Iterator[dict]:
+        [shard] = records
+        step = stride * direction(shard)
+        skill = shard["skill"] + step
+        slope, curvature, loss = skill.copy(), np.ones(len(skill)), np.square(skill).sum() / 2
+        for tile, route in sorted(shard["routes"].items()):
+            pull, variance, game_loss = sums[tile]
+            slope[route] += pull
+            curvature[route] += variance
+            loss += game_loss
+        yield shard | {
+            "skill": skill,
+            "slope": slope,
+            "curvature": curvature if is_bending else shard["curvature"],
+            "loss": loss,
+            "s": [step, *shard["s"]][:_REMEMBERED_STEPS],
+            "y": [slope - shard["slope"], *shard["y"]][:_REMEMBERED_STEPS],
+        }
+
+    return deliver(deliver(point.shards.mapPartitionsWithIndex(send), tiles, evaluate), point.shards, move)
+
+
+def _game_sums(chunks: list[dict], skill: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """What the games of a tile add to its members' slopes and curvatures, and to the loss."""
+    (pull, variance), loss = np.zeros((2, len(skill))), 0.0
+    for chunk in chunks:
+        lo, hi, n_games, lo_wins = (chunk[name].astype(np.int64) for name in ("lo", "hi", "n_games", "lo_wins"))
+        lead = skill[lo] - skill[hi]
+        odds = np.exp(-np.abs(lead))
+        chance = np.where(lead > 0, 1, odds) / (1 + odds)
+        shortfall, spread = n_games * chance - lo_wins, n_games * chance * (1 - chance)
+        loss += (n_games * (np.maximum(lead, 0) + np.log1p(odds)) - lo_wins * lead).sum()
+        for side, signed in ((lo, shortfall), (hi, -shortfall)):
+            np.add.at(pull, side, signed)
+            np.add.at(variance, side, spread)
+    return pull, variance, loss
+
+
+def _summarize(shards: RDD, n_steps: int) -> _Point:
+    def products(shard: dict) -> tuple[dict, dict]:
+        s, y, slope, curvature = (shard[name] for name in ("s", "y", "slope", "curvature"))
+        sums = {"n": len(slope), "loss": shard["loss"], "g_sum": (slope / curvature).sum()}
+        for i in range(n_steps):
+            scaled = y[i] / curvature
+            sums |= {f"y_sum{i}": scaled.sum(), f"sg{i}": (s[i] * slope).sum(), f"yg{i}": (scaled * slope).sum()}
+            for j in range(i + 1):
+                sums |= {f"sy{i}{j}": (s[i] * y[j]).sum(), f"yy{i}{j}": (scaled * y[j]).sum()}
+        return sums, {"steepest": np.abs(slope).max(), "furthest": np.abs(slope / curvature).max()}
+
+    def combine(one: tuple[dict, dict], other: tuple[dict, dict]) -> tuple[dict, dict]:
+        sums = {name: one[0].get(name, 0) + other[0].get(name, 0) for name in one[0] | other[0]}
+        return sums, {name: np.maximum(peak, other[1][name]) for name, peak in one[1].items()}
+
+    sums, peaks = shards.map(products).fold(({}, {"steepest": 0.0, "furthest": 0.0}), combine)
+    return _Point(shards, n_steps, sums | peaks)
+
+
+def _direction(point: _Point) -> Callable[[dict], np.ndarray]:
+    """The L-BFGS direction as a function of a shard: its two loops run on the weights of the stored vectors.
 
     Games only show differences in skill, so the best skills average zero. Keeping that average fixed
     removes the direction in which the fit would otherwise creep most slowly.
     """
     ages, totals = range(point.n_steps), point.totals
-    terms, mean = ["-slope / curvature"], -totals["g_mean"]
+    y_weights = s_weights = ()
     if point.n_steps:
         sy = np.array([[totals.get(f"sy{i}{j}", 0.0) for j in ages] for i in ages])
         yy = np.array([[totals[f"yy{max(i, j)}{min(i, j)}"] for j in ages] for i in ages])
         sg, yg = (np.array([totals[f"{product}{i}"] for i in ages]) for product in ("sg", "yg"))
         y_weights = np.linalg.solve(sy, sg)
         s_weights = np.linalg.solve(sy.T, np.diag(sy) * y_weights - yg + yy @ y_weights)
-        for age, y_weight, s_weight in zip(ages, y_weights.tolist(), s_weights.tolist()):
-            terms += [f"{y_weight!r}D * y{age} / curvature", f"{-s_weight!r}D * s{age}"]
-            mean += y_weight * totals[f"y_mean{age}"]
-    return " + ".join([*terms, f"{-mean!r}D"])
+    mean = (sum(y_weights[age] * totals[f"y_sum{age}"] for age in ages) - totals["g_sum"]) / totals["n"]
+
+    def direction(shard: dict) -> np.ndarray:
+        slope = shard["slope"] - sum(weight * y for weight, y in zip(y_weights, shard["y"]))
+        return -slope / shard["curvature"] - sum(weight * s for weight, s in zip(s_weights, shard["s"])) - mean
+
+    return direction
 
 
 def _is_progress(point: _Point, trial: _Point) -> bool:
@@ -134,3 +211,25 @@ def _is_progress(point: _Point, trial: _Point) -> bool:
     if abs(change) <= 1e-10 * point.totals["loss"]:
         change = (start_slope + end_slope) / 2
     return change <= 1e-4 * start_slope
+
+
+def _saved(spark: SparkSession, shards: RDD) -> RDD:
+    """The same shards, read back from the shared folder."""
+    rows = shards.mapPartitionsWithIndex(lambda number, records: ((number, pickle.dumps(shard)) for shard in records))
+    written = materialize(spark.createDataFrame(rows, "number int, shard binary"))
+    placed = written.rdd.partitionBy(shards.getNumPartitions())
+    return placed.map(lambda row: pickle.loads(row[1]), preservesPartitioning=True)
+
+
+def _strengths(spark: SparkSession, shards: RDD) -> DataFrame:
+    """A row for each member, written while the shards are still cached."""
+
+    def stretches(shard: dict) -> Iterator[list]:
+        columns = [shard["ids"], shard["n_games"], shard["n_wins"], shard["skill"]]
+        for start in range(0, len(shard["ids"]), _MEMBERS_PER_ROW):
+            yield [column[start : start + _MEMBERS_PER_ROW].tolist() for column in columns]
+
+    schema = "member_id array<bigint>, n_games array<bigint>, n_wins array<bigint>, skill array<double>"
+    packed = spark.createDataFrame(shards.flatMap(stretches), schema, verifySchema=False)
+    members = packed.selectExpr("inline(arrays_zip(member_id, n_games, n_wins, skill))")
+    return materialize(members.selectExpr("member_id", "n_games", "n_wins", "exp(skill) AS strength"))
