@@ -36,9 +36,10 @@ def match_outcome_model(
     games = materialize(member_games(*current_play(spark, source, store)).where("lo_won OR hi_won"))
     is_early = is_before("played_at", cutoff)
     tables = Store(spark, store)
-    with temporary_tables(), tables.transaction():
-        tables.write(outcome_model=Replace(forecasts.fit_outcome_model(games.where(is_early))))
-        forecast = forecasts.forecast_outcomes(tables.read("outcome_model"), games.where(~is_early))
+    with tables.transaction():
+        with temporary_tables():
+            tables.write(outcome_model=Replace(forecasts.fit_outcome_model(games.where(is_early))))
+        forecast = materialize(forecasts.forecast_outcomes(tables.read("outcome_model"), games.where(~is_early)))
         tables.write(outcome_model_scores=Replace(forecasts.score_outcomes(forecast)))
     return forecast.drop("p_baseline")
 

@@ -1,6 +1,7 @@
 """Jobs do not shuffle or write the same rows again and again. All names and results are made up."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from matchloom.operators import strengths
 from matchloom.operators.skew import SLICE_BITS_SETTING
 from matchloom.operators.tiles import Grid, lay_out
+from matchloom.plans import models
+from tests.awkward import START, write_source
 from tests.comparing import assert_rows, tuples
 
 
@@ -46,3 +49,14 @@ def test_the_scores_of_a_member_who_meets_everybody_are_spread_over_tiles(spark,
         tiles = lay_out(scores, Grid.for_scores(scores, 9000))
     sizes = tiles.glom().map(lambda records: sum(len(chunk["lo"]) for chunk in records[1:])).collect()
     assert sum(sizes) == 9000 and max(sizes) < 3000
+
+
+def test_forecasts_are_not_joined_again_after_they_were_scored(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        players=[(1, player, None, False, player) for player in (1, 2)],
+        match_records=[(1, day, 1, 2, False, START + timedelta(days=day)) for day in (0, 1)],
+    )
+    forecasts = models.match_outcome_model(spark, source)
+    assert "Join" not in plan_of(forecasts)
+    assert_rows(forecasts.selectExpr("match_id", "p_lo_wins > 0.5"), [(1, True)])
