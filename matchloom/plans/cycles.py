@@ -1,6 +1,6 @@
 """Jobs that take one store through several other jobs, and show it after each."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from matchloom.operators.standings import with_places, with_records
 from matchloom.plans import offsite, recording, upkeep
 from matchloom.plans.league import League
 from matchloom.scratch import keeps_only_result, materialize, temporary_tables
+from matchloom.sources import catalog
 from matchloom.sources.store import Store
 from matchloom.sources.tables import read_table
 
@@ -69,15 +70,18 @@ def _overview(spark: SparkSession, database: str, stage: str) -> DataFrame:
     def relation(name: str) -> DataFrame:
         return spark.table(f"{database}.{name}")
 
-    totals = {
-        "num_wins": "sum(wins) AS total_wins",
-        "num_matches": "sum(matches) AS total_matches",
-        "num_matches_wins": "min_by(player_id, struct(-wins, player_id)) AS leader_id",
-    }
-    overview = table_sizes(relation("players"), relation("match_records"))
-    for view, total in totals.items():
-        overview = overview.join(relation(view).groupBy(TOURNAMENT).agg(*exprs(total)), TOURNAMENT, "left")
-    return materialize(overview.fillna(0, ["total_wins", "total_matches"]).selectExpr(f"'{stage}' AS stage", "*"))
+    shown = {"num_wins": "wins", "num_matches": "matches", "num_matches_wins": "wins AS score"}
+    totals = exprs(
+        "sum(wins) AS total_wins",
+        "sum(matches) AS total_matches",
+        "min_by(player_id, struct(-score, player_id)) FILTER (WHERE score IS NOT NULL) AS leader_id",
+    )
+    with catalog.counted_once(spark, database):
+        views = (relation(view).selectExpr(*PLAYER, column) for view, column in shown.items())
+        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), views)
+        sizes = table_sizes(relation("players"), relation("match_records"))
+        overview = sizes.join(records.groupBy(TOURNAMENT).agg(*totals), TOURNAMENT, "left")
+        return materialize(overview.fillna(0, ["total_wins", "total_matches"]).selectExpr(f"'{stage}' AS stage", "*"))
 
 
 @keeps_only_result

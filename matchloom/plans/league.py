@@ -151,6 +151,7 @@ class League:
         """Ids that include the highest of each requesting tournament. The table is read only where none is noted."""
         tournaments, (_, noted) = requests.select(TOURNAMENT), _SERIALS[table]
         if noted not in self.store:
-            return self.store.read(table, among=tournaments)
+            return self.store.read(table, among=tournaments, exact=False)
         known = self.store.read(noted, among=tournaments)
-        return known.union(self.store.read(table, among=without_tournaments(tournaments, known)).select(known.columns))
+        others = self.store.read(table, among=without_tournaments(tournaments, known), exact=False)
+        return known.union(others.select(known.columns))

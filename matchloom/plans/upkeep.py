@@ -33,7 +33,9 @@ def create_tables(
     catalog.create_database(tables, database)
     created = _count_relations(spark, database, "created")
     tables.write(**{table: Replace(read_table(spark, source, table)) for table in catalog.TABLES})
-    return spark.createDataFrame(pa.Table.from_pylist(created + _count_relations(spark, database, "filled")))
+    with catalog.counted_once(spark, database):
+        filled = _count_relations(spark, database, "filled")
+    return spark.createDataFrame(pa.Table.from_pylist(created + filled))
 
 
 def delete_matches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ WHOLE = 1
 
 _MOST_BITS = 16
 
+# Up to 32 buckets, each task writes a file into every bucket. With more, such files would be too many and too small.
+_UNSHUFFLED_BITS = 5
+
 
 def bucket_bits(rows: DataFrame) -> int:
     """The logarithm of the number of buckets for some rows, judged by the files that they come from."""
@@ -27,11 +30,12 @@ def bucket_bits(rows: DataFrame) -> int:
 def in_buckets(rows: DataFrame, bits: int) -> DataFrame:
     """Add ``bucket`` and lay the rows out for writing.
 
-    Spark spreads a bucket with an open event over many tasks. Each file is sorted by the first two columns, so
-    Parquet's statistics skip most of such a bucket too.
+    Rows are shuffled only if the buckets are many, and Spark then spreads a bucket with an open event over many tasks.
+    Each file is sorted by the first two columns, so Parquet's statistics skip most of such a bucket too.
     """
     numbered = rows.selectExpr("*", f"shiftright({_leaf(rows.columns[0])}, {_MOST_BITS - bits}) AS bucket")
-    return numbered.hint("rebalance", "bucket").sortWithinPartitions("bucket", *rows.columns[:2])
+    placed = numbered.hint("rebalance", "bucket") if bits > _UNSHUFFLED_BITS else numbered
+    return placed.sortWithinPartitions("bucket", *rows.columns[:2])
 
 
 def may_hold(keys: DataFrame, first: StructField) -> Column:

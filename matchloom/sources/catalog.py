@@ -3,6 +3,10 @@
 Each query looks up the store's latest version, so it sees whatever any job has recorded, and nothing half done.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from matchloom.sources.store import Store
@@ -25,24 +29,26 @@ VIEWS = {
     "num_matches": "SELECT tournament_id, player_id, matches FROM {database}.num_matches_wins",
 }
 
-# Spark evaluates the subqueries first, and opens only the parts that they name.
-_CURRENT_ROWS = """
-    WITH latest AS (
-        SELECT from_json(
-            value, 'tables map<string, struct<parts map<string, bigint>, upserts array<string>>>'
-        ).tables['{table}'] AS entry
-        FROM (SELECT value, _metadata.file_name FROM text.`{folder}/_versions/*.json`)
-        ORDER BY int(substring_index(file_name, '.', 1)) DESC LIMIT 1
-    ),
-    stored AS (SELECT * FROM parquet.`{folder}/{table}`)
-    SELECT {columns}
-    FROM (SELECT * FROM stored WHERE map_contains_key((SELECT entry FROM latest).parts, part))
-"""
+# Spark evaluates the subquery first, and opens only the parts that it names.
+_ROWS_OF_PARTS = """(
+    SELECT * FROM parquet.`{folder}/{table}`
+    WHERE array_contains((
+        SELECT {parts} FROM (
+            SELECT from_json(
+                max_by(value, int(substring_index(_metadata.file_name, '.', 1))),
+                'tables map<string, struct<parts map<string, bigint>, upserts array<string>>>'
+            ).tables['{table}'] AS entry
+            FROM text.`{folder}/_versions/*.json`
+        )
+    ), part)
+)"""
+
+# Only one half has rows, so a table without upserts is not shuffled.
 _NOT_SUPERSEDED = """
-    LEFT JOIN (
-        SELECT {key}, max(part) AS newest_part
-        FROM stored WHERE array_contains((SELECT entry FROM latest).upserts, part) GROUP BY ALL
-    ) USING ({key})
+    SELECT {columns} FROM {plain}
+    UNION ALL
+    SELECT {columns} FROM {amended}
+    LEFT JOIN (SELECT {key}, max(part) AS newest_part FROM {upserts} GROUP BY ALL) USING ({key})
     WHERE newest_part IS NULL OR part >= newest_part
 """
 
@@ -62,8 +68,27 @@ def create_database(tables: Store, database: str) -> None:
         tables.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
+@contextmanager
+def counted_once(spark: SparkSession, database: str) -> Iterator[None]:
+    """Let the three views share one count of the matches. The store must not change during the block."""
+    records = spark.table(f"{database}.num_matches_wins").persist()
+    try:
+        yield
+    finally:
+        records.unpersist()
+
+
 def _current_rows(folder: str, table: str) -> str:
+    def rows_of(parts: str) -> str:
+        return _ROWS_OF_PARTS.format(folder=folder.replace("`", "``"), table=table, parts=parts)
+
     columns = StructType.fromDDL(SCHEMAS[table]).fieldNames()
-    names = {"columns": ", ".join(columns), "key": ", ".join(columns[:2])}
-    query = _CURRENT_ROWS if table in APPEND_ONLY else _CURRENT_ROWS + _NOT_SUPERSEDED
-    return query.format(folder=folder.replace("`", "``"), table=table, **names)
+    if table in APPEND_ONLY:
+        return f"SELECT {', '.join(columns)} FROM {rows_of('map_keys(entry.parts)')}"
+    return _NOT_SUPERSEDED.format(
+        columns=", ".join(columns),
+        key=", ".join(columns[:2]),
+        plain=rows_of("if(size(entry.upserts) = 0, map_keys(entry.parts), array())"),
+        amended=rows_of("if(size(entry.upserts) > 0, map_keys(entry.parts), array())"),
+        upserts=rows_of("entry.upserts"),
+    )

@@ -13,11 +13,14 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A store keeps every version of a table, so its files are packed more tightly than by default.
+_WRITE_OPTIONS = {"csv": _CSV, "parquet": {"compression": "zstd"}}
+
 
 def writer_for(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer that refuses to touch a folder that already exists."""
     writer = rows.write.format(file_format).mode("errorifexists")
-    return writer.options(**_CSV) if file_format == "csv" else writer
+    return writer.options(**_WRITE_OPTIONS.get(file_format, {}))
 
 
 def reader_for(spark: SparkSession, file_format: str) -> DataFrameReader:

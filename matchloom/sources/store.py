@@ -83,16 +83,17 @@ class Store:
         """The folders that hold the table's current files."""
         return [self._path(table, part) for part in self._tables[table]["parts"]]
 
-    def read(self, table: str, among: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, among: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
         With ``among``, a DataFrame of some key columns that include the table's first, only rows that occur
-        there are returned, and only the files that may hold them are opened.
+        there are returned, and only the files that may hold them are opened. Unless ``exact``, other rows of those
+        files may come with them, which saves a join.
         """
         if table in self:
-            return self._current_rows(table, self._tables[table]["parts"], among)
+            return self._current_rows(table, self._tables[table]["parts"], among, exact)
         rows = read_table(self.spark, self.source, table) if self.source else empty_table(self.spark, table)
-        return _among(rows, among)
+        return _among(rows, among if exact else None)
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
         """The rows of a feed whose key is not yet in the table that lists the handled ones. Some may be repeats."""
@@ -163,19 +164,22 @@ class Store:
     def _path(self, table: str, part: str) -> str:
         return f"{self.folder}/{table}/part={part}"
 
-    def _current_rows(self, table: str, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def _current_rows(
+        self, table: str, parts: Sequence[str], among: DataFrame | None = None, exact: bool = True
+    ) -> DataFrame:
         """The rows of some parts that no later upsert has replaced."""
         entry = self._tables[table]
         columns = StructType.fromJson(entry["schema"]).fieldNames()
         schema = StructType.fromJson(entry["schema"]).add("part", "string")
         reader = reader_for(self.spark, entry["format"]).schema(schema).option("basePath", f"{self.folder}/{table}")
         wanted = buckets.may_hold(among, schema[0]) if among is not None and entry["bucketed"] else F.lit(True)
+        keys = among if exact else None
 
         def scan(some_parts: Sequence[str]) -> DataFrame:
             rows = reader.load([self._path(table, part) for part in some_parts])
             # Parts without rows have no bucket folders.
             rows = rows.where(wanted) if "bucket" in rows.columns else rows
-            return _among(rows.withColumn("part", F.substring_index("part", "-", 1).cast("int")), among)
+            return _among(rows.withColumn("part", F.substring_index("part", "-", 1).cast("int")), keys)
 
         rows = scan(parts)
         if entry["upserts"]:

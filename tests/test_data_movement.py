@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from matchloom.operators import strengths
 from matchloom.operators.skew import SLICE_BITS_SETTING
 from matchloom.operators.tiles import Grid, lay_out
-from matchloom.plans import models
+from matchloom.plans import cycles, models
+from matchloom.sources import buckets, catalog
+from matchloom.sources.store import Append, Replace, Store
 from tests.awkward import START, write_source
 from tests.comparing import assert_rows, tuples
 
@@ -31,6 +33,16 @@ def written(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def fields_of_four(tmp_path):
+    """Five tournaments. The first is ready for its second round, and the others are in the middle of their first."""
+    return write_source(
+        tmp_path,
+        players=[(number, player, f"P{player}", False) for number in range(5) for player in range(1, 5)],
+        match_records=[(0, 2, 3, 4), *((number, 1, 1, 2) for number in range(5))],
+    )
+
+
 def test_a_fit_writes_no_table_per_pass_and_goes_on_unchanged_from_a_save(spark, written, monkeypatch):
     games = spark.range(1, 12, numPartitions=1).selectExpr(
         "id DIV 3 AS member_lo", "id AS member_hi", "id % 4 > 0 AS lo_won", "id % 4 = 0 AS hi_won", "0 AS played_at"
@@ -60,3 +72,18 @@ def test_forecasts_are_not_joined_again_after_they_were_scored(spark, tmp_path):
     forecasts = models.match_outcome_model(spark, source)
     assert "Join" not in plan_of(forecasts)
     assert_rows(forecasts.selectExpr("match_id", "p_lo_wins > 0.5"), [(1, True)])
+
+
+def test_an_overview_counts_the_matches_once_and_leaves_the_views_live(spark, fields_of_four, store, written):
+    tables = Store(spark, store, fields_of_four)
+    tables.write(**{table: Replace(tables.read(table)) for table in catalog.TABLES})
+    catalog.create_database(tables, "shared_count")
+    assert_rows(cycles._overview(spark, "shared_count", "now").where("tournament_id = 0"), [("now", 0, 4, 2, 2, 4, 1)])
+    assert written[-1].count("InMemoryRelation") == len(catalog.VIEWS)
+    tables.write(match_records=Append(tables.read("match_records")))
+    assert_rows(spark.table("shared_count.num_wins").selectExpr("sum(wins)"), [(12,)])
+
+
+@pytest.mark.parametrize(("bits", "is_shuffled"), [(5, False), (6, True)])
+def test_rows_are_shuffled_only_into_many_buckets(spark, bits, is_shuffled):
+    assert ("Exchange" in plan_of(buckets.in_buckets(spark.range(9), bits))) == is_shuffled
