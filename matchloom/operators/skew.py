@@ -6,12 +6,14 @@ they need to know about earlier slices comes from a summary that has one row per
 that is long, because the group is vast or its numbers lie far apart, it is sliced in the same way.
 
 Groups are columns, and slices and orders SQL expressions. They must not be null, and they sort ascending:
-write ``-wins`` for most wins first. These helpers read their input twice, once to count the groups.
+write ``-wins`` for most wins first. These helpers read their input up to three times: to count the groups,
+and for the small and the large ones.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchloom.functions.expressions import TOURNAMENT, exprs
 from matchloom.scratch import materialize, measure
@@ -22,6 +24,9 @@ DEFAULT_SLICE_BITS = 14
 # Summary rows are narrow, so one task may sort 16 times as many of them as a slice holds.
 _SUMMARY_EXTRA_BITS = 4
 
+# Rows of a few numbers are broadcast up to this many slices of them: by default about two million.
+_BROADCAST_SLICES = 128
+
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -49,6 +54,16 @@ def partitions_for(rows: DataFrame, n_rows: int) -> int:
     return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // (4 * slice_width(rows)) + 1)
 
 
+def are_few(facts: DataFrame, n_facts: int) -> bool:
+    """Whether so many rows of a few numbers each may be broadcast."""
+    return n_facts <= _BROADCAST_SLICES * slice_width(facts)
+
+
+def broadcast_if_few(facts: DataFrame, n_facts: int) -> DataFrame:
+    """Mark counted facts for broadcast. By itself Spark may find them small only after shuffling the other side."""
+    return F.broadcast(facts) if are_few(facts, n_facts) else facts
+
+
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, one per key, to ``rows``, of which any number may share a key.
 
@@ -102,10 +117,10 @@ def running(
     if large is None:
         return _accumulate(values, group, [], [*slices, *order], functions, _SO_FAR)
 
-    marked = materialize(lookup(values, large, group))
+    marked = lookup(values if census is None else materialize(values), large, group)
     small, large = (marked.where(kind).select(values.columns) for kind in ("_large IS NULL", "_large"))
     whole = _accumulate(small, group, [], [*slices, *order], functions, _SO_FAR)
-    return whole.union(_accumulate(large, group, slices, order, functions, _SO_FAR))
+    return whole.union(_accumulate(materialize(large), group, slices, order, functions, _SO_FAR))
 
 
 def slice_large_groups(rows: DataFrame, group: Sequence[str], serial: str) -> tuple[DataFrame, list[str]]:
@@ -160,7 +175,8 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
 def _large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The groups with more rows than a slice holds, marked ``_large``, if there are any."""
     large = rows.groupBy(*group).count().where(f"count > {slice_width(rows)}").selectExpr(*group, "true AS _large")
-    return None if large.isEmpty() else large
+    large, seen = measure(large, n="count(*)")
+    return broadcast_if_few(large, seen["n"]) if seen["n"] else None
 
 
 def _accumulate(

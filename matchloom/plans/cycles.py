@@ -14,7 +14,7 @@ from matchloom.operators.skew import lookup
 from matchloom.operators.standings import with_places, with_records
 from matchloom.plans import offsite, recording, upkeep
 from matchloom.plans.league import League
-from matchloom.scratch import keeps_only_result, materialize, temporary_tables
+from matchloom.scratch import materialize, temporary_tables
 from matchloom.sources import catalog
 from matchloom.sources.store import Store
 from matchloom.sources.tables import read_table
@@ -84,11 +84,14 @@ def _overview(spark: SparkSession, database: str, stage: str) -> DataFrame:
         return materialize(overview.fillna(0, ["total_wins", "total_matches"]).selectExpr(f"'{stage}' AS stage", "*"))
 
 
-@keeps_only_result
 def _positions(league: League, seed: int) -> DataFrame:
-    fields = Fields.from_records(with_records(league.players, league.matches), "name")
-    due = next_round(fields, league.matches, seed)
-    seated = with_places(fields.records).join(seats(due.boards), PLAYER, "left")
-    return lookup(seated, due.outcomes, TOURNAMENT).selectExpr(
+    """Names outweigh all the other columns together, so they are joined last and moved only once."""
+    players, matches = league.players, league.matches
+    fields = Fields.from_records(with_records(players, matches))
+    due = next_round(fields, matches, seed)
+    placed = lookup(with_places(fields.records), due.outcomes, TOURNAMENT)
+    names = players.select(*PLAYER, "name").repartition(*PLAYER).distinct()
+    seated = placed.join(seats(due.boards), PLAYER, "left").join(names, PLAYER, "left")
+    return seated.selectExpr(
         *PLAYER, "name", "had_bye", "wins", "matches", "place", "n_players", "outcome AS status", "board", "opponent_id"
     )

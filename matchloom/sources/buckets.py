@@ -20,11 +20,12 @@ _UNSHUFFLED_BITS = 5
 
 def bucket_bits(rows: DataFrame) -> int:
     """The logarithm of the number of buckets for some rows, judged by the files that they come from."""
-    limit = int(rows.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    largest = max((scan.relation().sizeInBytes() for scan in scans), default=0)
-    return min((largest // limit).bit_length(), _MOST_BITS)
+    return min(int(_buckets_filled(rows)).bit_length(), _MOST_BITS)
+
+
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether the rows come from files so large that sparing them a shuffle is worth a job of its own."""
+    return _buckets_filled(rows) > 1 / 16
 
 
 def in_buckets(rows: DataFrame, bits: int) -> DataFrame:
@@ -51,5 +52,12 @@ def may_hold(keys: DataFrame, first: StructField) -> Column:
     return condition
 
 
+def _buckets_filled(rows: DataFrame) -> float:
+    limit = int(rows.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return max((scan.relation().sizeInBytes() for scan in scans), default=0) / limit
+
+
 def _leaf(column: str) -> str:
     return f"int({1 << _MOST_BITS} + shiftrightunsigned(xxhash64({column}), {64 - _MOST_BITS}))"

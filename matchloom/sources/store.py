@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchloom.operators.skew import lookup
-from matchloom.scratch import new_folder
+from matchloom.operators.skew import broadcast_if_few, lookup
+from matchloom.scratch import measure, new_folder
 from matchloom.sources import buckets
 from matchloom.sources.files import Files
 from matchloom.sources.formats import reader_for, writer_for
@@ -93,7 +93,7 @@ class Store:
         if table in self:
             return self._current_rows(table, self._tables[table]["parts"], among, exact)
         rows = read_table(self.spark, self.source, table) if self.source else empty_table(self.spark, table)
-        return _among(rows, among if exact else None)
+        return _among(rows, _distinct_keys(among, rows) if exact else None)
 
     def unseen(self, feed: DataFrame, ledger: str, key: list[str]) -> DataFrame:
         """The rows of a feed whose key is not yet in the table that lists the handled ones. Some may be repeats."""
@@ -172,18 +172,24 @@ class Store:
         columns = StructType.fromJson(entry["schema"]).fieldNames()
         schema = StructType.fromJson(entry["schema"]).add("part", "string")
         reader = reader_for(self.spark, entry["format"]).schema(schema).option("basePath", f"{self.folder}/{table}")
-        wanted = buckets.may_hold(among, schema[0]) if among is not None and entry["bucketed"] else F.lit(True)
-        keys = among if exact else None
 
-        def scan(some_parts: Sequence[str]) -> DataFrame:
-            rows = reader.load([self._path(table, part) for part in some_parts])
+        def load(some_parts: Sequence[str]) -> DataFrame:
+            return reader.load([self._path(table, part) for part in some_parts])
+
+        stored = load(parts)
+        keys = _distinct_keys(among, stored) if exact else None
+        wanted = F.lit(True)
+        if among is not None and entry["bucketed"]:
+            wanted = buckets.may_hold(keys if exact else among, schema[0])
+
+        def narrow(rows: DataFrame) -> DataFrame:
             # Parts without rows have no bucket folders.
             rows = rows.where(wanted) if "bucket" in rows.columns else rows
             return _among(rows.withColumn("part", F.substring_index("part", "-", 1).cast("int")), keys)
 
-        rows = scan(parts)
+        rows = narrow(stored)
         if entry["upserts"]:
-            newest = scan(entry["upserts"]).groupBy(entry["key"]).agg(F.max("part").alias("newest_part"))
+            newest = narrow(load(entry["upserts"])).groupBy(entry["key"]).agg(F.max("part").alias("newest_part"))
             rows = lookup(rows, newest, entry["key"]).where("newest_part IS NULL OR part >= newest_part")
         return rows.select(columns)
 
@@ -261,8 +267,18 @@ def current_play(spark: SparkSession, source: str, store: str | None) -> list[Da
     return current(spark, source, store, "players", "match_records")
 
 
+def _distinct_keys(among: DataFrame | None, rows: DataFrame) -> DataFrame | None:
+    """The keys to look for. For a bulky table they are counted, so that it is not shuffled to find a few."""
+    if among is None:
+        return None
+    if not buckets.is_bulky(rows):
+        return among.distinct()
+    keys, seen = measure(among.distinct(), n="count(*)")
+    return broadcast_if_few(keys, seen["n"])
+
+
 def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else lookup(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+    return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def _save(rows: DataFrame, file_format: str, folder: str, bits: int) -> None:

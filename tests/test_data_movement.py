@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matchloom.operators import strengths
-from matchloom.operators.skew import SLICE_BITS_SETTING
+from matchloom.operators.skew import SLICE_BITS_SETTING, number_rows
 from matchloom.operators.tiles import Grid, lay_out
 from matchloom.plans import cycles, models
+from matchloom.plans.league import League
 from matchloom.sources import buckets, catalog
 from matchloom.sources.store import Append, Replace, Store
 from tests.awkward import START, write_source
 from tests.comparing import assert_rows, tuples
 
+NOTHING_LOOKS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def plan_of(rows):
     return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
@@ -87,3 +90,25 @@ def test_an_overview_counts_the_matches_once_and_leaves_the_views_live(spark, fi
 @pytest.mark.parametrize(("bits", "is_shuffled"), [(5, False), (6, True)])
 def test_rows_are_shuffled_only_into_many_buckets(spark, bits, is_shuffled):
     assert ("Exchange" in plan_of(buckets.in_buckets(spark.range(9), bits))) == is_shuffled
+
+
+def test_positions_are_read_back_without_copying_names_into_intermediate_tables(spark, fields_of_four, written):
+    positions = cycles._positions(League.open(spark, fields_of_four), 1).where("tournament_id = 0")
+    assert written and not any("name:string" in plan for plan in written)
+    expected = [("P1", 1, 3), ("P3", 2, 1), ("P2", 3, 4), ("P4", 4, 2)]
+    assert_rows(positions.select("name", "place", "opponent_id"), expected)
+
+
+def test_a_bulky_table_is_not_shuffled_to_find_a_few_rows(spark, fields_of_four, store, configured):
+    with configured(NOTHING_LOOKS_SMALL | {buckets.BUCKET_BYTES_SETTING: 4096}):
+        keys = spark.range(2).selectExpr("3L AS tournament_id", "2L AS player_id")
+        found = Store(spark, store, fields_of_four).read("players", among=keys)
+        assert "hashpartitioning" not in plan_of(found)
+        assert_rows(found, [(3, 2, "P2", False, None)])
+
+
+def test_rows_are_not_shuffled_to_tell_large_groups_from_small(spark, configured, written):
+    rows = spark.range(12).selectExpr("id DIV 10 AS grp", "id")
+    with configured(NOTHING_LOOKS_SMALL | {SLICE_BITS_SETTING: 2}):
+        assert_rows(number_rows(rows, ["grp"], "id", "place"), [(n // 10, n, n % 10 + 1) for n in range(12)])
+    assert not any("SortMergeJoin" in plan for plan in written)
