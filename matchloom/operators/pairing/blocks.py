@@ -24,8 +24,9 @@ def pack_blocks(fields: Fields, matches: DataFrame) -> DataFrame:
     pools, width = fields.pools(), slice_width(matches)
     placed = pools.where(f"pool_size <= {width}").selectExpr("*", "0L AS block")
     if fields.has_large_pools:
-        placed = placed.unionByName(materialize(_cut(pools.where(f"pool_size > {width}"), width)))
-    return _pack(placed, matches)
+        large = materialize(pools.where(f"pool_size > {width}"))
+        placed = placed.unionByName(materialize(_cut(large, width)))
+    return _pack(placed, fields.for_pools(matches))
 
 
 def _cut(pools: DataFrame, width: int) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from matchloom.functions.expressions import PLAYER, TOURNAMENT
 from matchloom.operators.progress import summarize_fields
-from matchloom.operators.skew import lookup, slice_width
+from matchloom.operators.skew import broadcast_if_few, lookup, slice_width, thinned
 from matchloom.operators.standings import with_records
 from matchloom.scratch import materialize, measure
 
+_POOLED = "pool_size > 0"
+_STARTING = "status = 'FIRST_ROUND'"
+
 
 @dataclass(frozen=True)
 class Fields:
@@ -22,6 +25,8 @@ class Fields:
     records: DataFrame
     summary: DataFrame
     has_large_pools: bool
+    n_pools: int
+    n_starting: int
 
     @classmethod
     def from_matches(cls, players: DataFrame, matches: DataFrame) -> "Fields":
@@ -39,13 +44,26 @@ class Fields:
             """if(status = 'READY' AND (n_players % 2 = 0 OR n_candidates > 0), n_players DIV 2 * 2, 0)
                AS pool_size""",
         )
-        summary, seen = measure(summary, large=f"count_if(pool_size > {slice_width(records)})")
-        return cls(records, summary, seen["large"] > 0)
+        kinds = {"large": f"pool_size > {slice_width(records)}", "pools": _POOLED, "starting": _STARTING}
+        summary, seen = measure(summary, **{name: f"count_if({kind})" for name, kind in kinds.items()})
+        return cls(records, summary, seen["large"] > 0, seen["pools"], seen["starting"])
+
+    def starting(self) -> DataFrame:
+        """The summary of the tournaments in which nobody has played."""
+        return broadcast_if_few(self.summary.where(_STARTING), self.n_starting)
+
+    def for_pools(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of the tournaments that have a pool."""
+        return thinned(rows, self.summary.where(_POOLED), self.n_pools)
+
+    def for_sheets(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of the tournaments that may get boards."""
+        return thinned(rows, self.summary.where(f"{_POOLED} OR {_STARTING}"), self.n_pools + self.n_starting)
 
     def pools(self) -> DataFrame:
         """The players who need an opponent, with the number of matches that each of them has ``played``."""
         return (
-            lookup(self.records, self.summary.where("pool_size > 0"), TOURNAMENT, "inner")
+            lookup(self.records, broadcast_if_few(self.summary.where(_POOLED), self.n_pools), TOURNAMENT, "inner")
             .where("player_id IS DISTINCT FROM bye_id")
             .select(*PLAYER, "wins", "played", "pool_size")
         )

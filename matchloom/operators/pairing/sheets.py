@@ -45,7 +45,7 @@ def next_round(
     byes = ready.where("bye_id IS NOT NULL").selectExpr("*", "1L AS board", "bye_id AS id1", "bye_id AS id2")
     paired = lookup(pairs, ready, TOURNAMENT, "inner").selectExpr("*", "pair_no + n_players % 2 AS board")
 
-    starting = fields.summary.where("status = 'FIRST_ROUND'")
+    starting = fields.starting()
     drawn = draw_boards(lookup(fields.records.select(PLAYER), starting, TOURNAMENT, "left_semi"), starting, seed, event)
     boards = drawn.union(byes.select(drawn.columns)).union(paired.select(drawn.columns))
     return NextRound(boards, outcomes.drop("bye_id"))

@@ -88,6 +88,13 @@ def without_tournaments(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
     return lookup(rows, tournaments.select(TOURNAMENT).distinct(), TOURNAMENT, "left_anti")
 
 
+def thinned(rows: DataFrame, tournaments: DataFrame, n_tournaments: int) -> DataFrame:
+    """Rows that include those of some distinct tournaments. The others are left out if that takes no shuffle."""
+    if not are_few(tournaments, n_tournaments):
+        return rows
+    return lookup(rows, F.broadcast(tournaments), TOURNAMENT, "left_semi")
+
+
 def over(group: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window."""
     partition = f"PARTITION BY {', '.join(group)}" if group else ""

@@ -93,7 +93,7 @@ def advance_round(
         due = next_round(fields, league.matches, seed)
         tables.write(
             standings=Replace(standings.with_places(fields.records.drop("had_bye"))),
-            pairings=Replace(with_names(due.boards, fields.records)),
+            pairings=Replace(with_names(due.boards, fields.for_sheets(fields.records))),
             pairing_outcomes=Replace(due.outcomes),
         )
     return seat_players(tables.read("standings"), tables.read("pairing_outcomes"), tables.read("pairings"))

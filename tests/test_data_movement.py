@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matchloom.operators import strengths
+from matchloom.operators.pairing.fields import Fields
 from matchloom.operators.skew import SLICE_BITS_SETTING, number_rows
 from matchloom.operators.tiles import Grid, lay_out
 from matchloom.plans import cycles, models
@@ -112,3 +113,13 @@ def test_rows_are_not_shuffled_to_tell_large_groups_from_small(spark, configured
     with configured(NOTHING_LOOKS_SMALL | {SLICE_BITS_SETTING: 2}):
         assert_rows(number_rows(rows, ["grp"], "id", "place"), [(n // 10, n, n % 10 + 1) for n in range(12)])
     assert not any("SortMergeJoin" in plan for plan in written)
+
+
+def test_tournaments_in_mid_round_are_left_out_of_pairing_before_any_shuffle(spark, fields_of_four, configured):
+    league = League.open(spark, fields_of_four)
+    fields = Fields.from_matches(league.players, league.matches)
+    with configured(NOTHING_LOOKS_SMALL):
+        assert "hashpartitioning" not in plan_of(fields.pools())
+        for rows, n_rows in ((fields.for_pools(league.matches), 2), (fields.for_sheets(league.players), 4)):
+            assert "hashpartitioning" not in plan_of(rows)
+            assert_rows(rows.select("tournament_id"), [(0,)] * n_rows)
