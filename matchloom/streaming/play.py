@@ -20,6 +20,10 @@ _NO_RESULTS = ["0L AS wins", "0L AS matches"]
 # A sheet belongs to a tournament and to the number of rounds that were played before it.
 _SHEET = ["tournament_id", "played"]
 
+# A batch with this many rows per player is merged into the whole table. That costs about as much as picking its
+# players out, and leaves no superseded rows for later reads to join away.
+_BULK_SHARE = 0.5
+
 
 def stream_standings(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
@@ -49,15 +53,16 @@ def stream_next_rounds(
 
     ``round_sheets`` keeps every sheet ever published. A sheet stands while the tournament's row in
     ``round_statuses`` says so, and the next match to arrive withdraws it by changing that row. In mid-round a
-    batch reads only the players that it names; a whole field is read when its round is complete.
+    small batch reads only the players that it names; a whole field is read when its round is complete.
     """
     tables = Store(spark, store, source)
     if "round_statuses" not in tables:
         _open_first_rounds(tables, tables.read("players"), seed)
+    bulk = _BULK_SHARE * tables.read("players").count()
 
     def apply(matches: DataFrame) -> None:
         progress = exprs("max(matches) AS played", "count(*) = 1 AS is_complete")
-        changed = _count_matches(tables, matches).groupBy(TOURNAMENT).agg(*progress)
+        changed = _count_matches(tables, matches, matches.count() >= bulk).groupBy(TOURNAMENT).agg(*progress)
         changed, seen = measure(changed, complete="count_if(is_complete)")
         statuses = changed.where("NOT is_complete").selectExpr(
             *_SHEET, "'INCOMPLETE' AS status", "'INCOMPLETE' AS outcome", "false AS sheet_stands"
@@ -90,18 +95,22 @@ def stream_playing_sessions(
     return tables.read("sessions")
 
 
-def _count_matches(tables: Store, matches: DataFrame) -> DataFrame:
+def _count_matches(tables: Store, matches: DataFrame, is_bulk: bool) -> DataFrame:
     """Store a batch of matches, and return how many players of the changed tournaments have played how often."""
-    records = materialize(add_results(tables.read("round_records", among=named_players(matches)), matches))
-    moves = records.selectExpr("tournament_id", "stack(2, old_matches, -1L, matches, 1L) AS (matches, n_players)")
+    earlier = tables.read("round_records", among=None if is_bulk else named_players(matches))
+    records = materialize(add_results(earlier, matches))
+    changed = records.where("matches <> old_matches")
+    moves = changed.selectExpr("tournament_id", "stack(2, old_matches, -1L, matches, 1L) AS (matches, n_players)")
     counts = materialize(
-        moves.union(tables.read("round_counts", among=records.select(TOURNAMENT)))
+        moves.union(tables.read("round_counts", among=changed.select(TOURNAMENT)))
         .groupBy(*TOURNAMENT, "matches")
         .agg(*exprs("sum(n_players) AS n_players"))
         .where("n_players > 0")
     )
     tables.write(
-        round_matches=Append(matches), round_records=Upsert(records, PLAYER), round_counts=Upsert(counts, TOURNAMENT)
+        round_matches=Append(matches),
+        round_records=Replace(records.select(earlier.columns)) if is_bulk else Upsert(changed, PLAYER),
+        round_counts=Upsert(counts, TOURNAMENT),
     )
     return counts
 

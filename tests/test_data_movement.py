@@ -14,7 +14,9 @@ from matchloom.plans import cycles, models
 from matchloom.plans.league import League
 from matchloom.sources import buckets, catalog
 from matchloom.sources.store import Append, Replace, Store
-from tests.awkward import START, write_source
+from matchloom.streaming import play
+from tests import by_hand
+from tests.awkward import START, add_file, write_source
 from tests.comparing import assert_rows, tuples
 
 NOTHING_LOOKS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -123,3 +125,14 @@ def test_tournaments_in_mid_round_are_left_out_of_pairing_before_any_shuffle(spa
         for rows, n_rows in ((fields.for_pools(league.matches), 2), (fields.for_sheets(league.players), 4)):
             assert "hashpartitioning" not in plan_of(rows)
             assert_rows(rows.select("tournament_id"), [(0,)] * n_rows)
+
+
+def test_round_records_are_rewritten_by_a_backlog_and_only_amended_by_a_small_batch(
+    spark, tmp_path, fields_of_four, store
+):
+    backlog = [(number, 2, 3, 4) for number in (1, 2)] + [(2, 3, 1, 3), (2, 4, 2, 4), (3, 2, 1, 99), (9, 1, 1, 2)]
+    for batch, n_parts in ((backlog, 1), ([(4, 2, 4, 3)], 2)):
+        add_file(tmp_path, "match_records", batch)
+        expected = [seat for t in by_hand.stored_tournaments(fields_of_four).values() for seat in t.seats()]
+        assert_rows(play.stream_next_rounds(spark, fields_of_four, store), expected)
+        assert len(Store(spark, store).paths("round_records")) == n_parts
