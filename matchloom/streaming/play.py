@@ -28,14 +28,21 @@ _BULK_SHARE = 0.5
 def stream_standings(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every player's wins and matches up to date, writing only the players that a batch changes."""
+    """Keep every player's wins and matches up to date by upserting the players that a batch changes.
+
+    A small batch writes only those. One that changes most players is merged into the table in a single join.
+    """
     tables = Store(spark, store, source)
     if "live_standings" not in tables:
         tables.write(live_standings=Replace(tables.read("players").selectExpr(*PLAYER, "name", *_NO_RESULTS)))
+    bulk = _BULK_SHARE * tables.read("players").count()
 
     def apply(totals: DataFrame) -> None:
-        named = tables.read("live_standings", among=totals.select(PLAYER)).select(*PLAYER, "name")
-        tables.write(live_standings=Upsert(named.join(totals, PLAYER), PLAYER))
+        if totals.count() >= bulk:
+            tables.write(live_standings=Replace(_upserted(tables.read("live_standings"), totals)))
+        else:
+            named = tables.read("live_standings", among=totals.select(PLAYER)).select(*PLAYER, "name")
+            tables.write(live_standings=Upsert(named.join(totals, PLAYER), PLAYER))
 
     totals = tally(pace.read(spark, source, "match_records")).drop("draws")
     run_stream("live_standings", totals, tables, apply, pace)
@@ -95,6 +102,14 @@ def stream_playing_sessions(
     return tables.read("sessions")
 
 
+def _upserted(standings: DataFrame, totals: DataFrame) -> DataFrame:
+    """All standings, with the new totals of the players who have any."""
+    latest = totals.selectExpr(*PLAYER, "wins AS new_wins", "matches AS new_matches")
+    return standings.join(latest, PLAYER, "left").selectExpr(
+        *PLAYER, "name", "coalesce(new_wins, wins) AS wins", "coalesce(new_matches, matches) AS matches"
+    )
+
+
 def _count_matches(tables: Store, matches: DataFrame, is_bulk: bool) -> DataFrame:
     """Store a batch of matches, and return how many players of the changed tournaments have played how often."""
     earlier = tables.read("round_records", among=None if is_bulk else named_players(matches))

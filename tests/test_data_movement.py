@@ -14,10 +14,10 @@ from matchloom.plans import cycles, models
 from matchloom.plans.league import League
 from matchloom.sources import buckets, catalog
 from matchloom.sources.store import Append, Replace, Store
-from matchloom.streaming import play
+from matchloom.streaming import play, results_sql
 from tests import by_hand
 from tests.awkward import START, add_file, write_source
-from tests.comparing import assert_rows, tuples
+from tests.comparing import assert_matches_sql, assert_rows, tuples
 
 NOTHING_LOOKS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -136,3 +136,14 @@ def test_round_records_are_rewritten_by_a_backlog_and_only_amended_by_a_small_ba
         expected = [seat for t in by_hand.stored_tournaments(fields_of_four).values() for seat in t.seats()]
         assert_rows(play.stream_next_rounds(spark, fields_of_four, store), expected)
         assert len(Store(spark, store).paths("round_records")) == n_parts
+
+
+def test_live_standings_are_rewritten_by_a_backlog_and_only_amended_by_a_small_batch(
+    spark, tmp_path, fields_of_four, store
+):
+    backlog = [(number, 4, 2, 3) for number in range(6)]
+    for batch, n_parts in (([], 1), ([(4, 2, 4, 99)], 2), (backlog, 1)):
+        add_file(tmp_path, "match_records", batch)
+        standings = play.stream_standings(spark, fields_of_four, store)
+        assert_matches_sql(standings, results_sql.LIVE_STANDINGS, fields_of_four)
+        assert len(Store(spark, store).paths("live_standings")) == n_parts
